@@ -110,6 +110,12 @@ def replace_table(
     return stored
 
 
+def publish(frame: DataFrame, table: str) -> DataFrame:
+    """Replace a plain Parquet table by the frame, and return the table's rows as stored."""
+    replace_table(frame, table)
+    return frame.sparkSession.table(table)
+
+
 def recover_table(spark: SparkSession, table: str) -> bool:
     """Settle a replacement that was interrupted, and tell whether the table exists."""
     exists = spark.catalog.tableExists(table)

@@ -74,6 +74,9 @@ def arrange(rows: DataFrame, layout: Layout, tasks: int, cluster_by: Sequence[st
     are buckets. Ranges over partition, bucket and sort order give every task the same number of rows, from one or
     two buckets. A hash of the whole row comes last, to split rows that agree in all of those.
     """
+    if layout.partition_by and not (layout.bucket_by or layout.sort_by or cluster_by):
+        # With no order to keep, adaptive execution can split large partitions, and the input needn't be sampled.
+        return rows.hint("rebalance", *map(quoted, layout.partition_by))
     bucket = [F.pmod(F.hash(*map(quoted, layout.bucket_by)), F.lit(layout.buckets))] if layout.bucket_by else []
     folders, order = [*map(quoted, layout.partition_by)], [*map(quoted, layout.sort_by)]
     hashable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]

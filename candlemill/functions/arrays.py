@@ -8,15 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed one time per row.
-
-    Spark evaluates whatever a lambda mentions anew for each element, so a sort or search of the whole array
-    inside a lambda would make the work quadratic.
-    """
-    return F.transform(F.array(value), use)[0]
-
-
 def count_where(values: Column, condition: Callable[[Column], Column]) -> Column:
     """How many elements meet the condition."""
     return F.array_size(F.filter(values, condition))

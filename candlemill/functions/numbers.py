@@ -31,17 +31,21 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether the text is a decimal number, with optional sign and exponent."""
+    return text.rlike(DECIMAL_PATTERN)
+
+
 def parse_decimal(text: Column) -> Column:
-    """The value of a decimal number with optional sign and exponent; null for any other text."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    """The value of a decimal number; null for any other text."""
+    return F.when(is_decimal(text), text.try_cast("double"))
 
 
-def parse_whole(text: Column) -> Column:
-    """A decimal number without its fraction, exact over the whole range of a bigint; else null."""
-    value = text.try_cast("double")
-    exact = text.try_cast("decimal(38,18)").try_cast("bigint")
-    whole = F.when(F.abs(value) < LARGEST_EXACT_DOUBLE, value.try_cast("bigint")).otherwise(exact)
-    return F.when(text.rlike(DECIMAL_PATTERN), whole)
+def whole_part(number: Column) -> Column:
+    """A decimal number in text without its fraction; exact over the whole range of a bigint, and null beyond it."""
+    value = number.try_cast("double")
+    exact = number.try_cast("decimal(38,18)").try_cast("bigint")
+    return F.when(F.abs(value) < LARGEST_EXACT_DOUBLE, value.try_cast("bigint")).otherwise(exact)
 
 
 def change(new: Column, old: Column) -> Column:

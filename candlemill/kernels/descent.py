@@ -3,9 +3,12 @@
 A learner is an array of three rows: the weights with the bias last, and two rows of memory for its rule.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+ROWS_PER_OUTPUT_BATCH = 50_000
 EPSILON = 1e-7
 MOMENTUM_DECAY, SQUARE_DECAY = 0.9, 0.999
 
@@ -70,22 +73,28 @@ def ftrl(weights, pull, squares, gradient, step):
 RULES = {rule.__name__: rule for rule in (sgd, adam, rmsprop, adagrad, adadelta, adamax, nadam, ftrl)}
 
 
-def train_shard(batches, learners: np.ndarray, rules: list[str], steps_done: int, batch_size: int):
-    """One pass of all learners over a shard of series; yields its number of windows and the learners after it.
+def _windows(series: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A view of every run of ``width`` values in the series laid end to end, and the runs that lie within one series.
 
-    Windows are views into the series, so the data that a task reads is not multiplied by their length.
+    So the data that a task reads is not multiplied by the length of the windows.
     """
-    learners, width, seen = learners.copy(), learners.shape[2], 0
-    shuffler = np.random.default_rng(steps_done)
+    owner = series.value_parent_indices().to_numpy()
+    runs = np.lib.stride_tricks.sliding_window_view(series.flatten().to_numpy(), width)
+    return runs, np.flatnonzero(owner[: 1 - width] == owner[width - 1 :])
+
+
+def train_shard(
+    batches: Iterable[pa.RecordBatch], learners: np.ndarray, rules: list[str], epochs: int, step: int, batch_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Train all learners on a shard for some epochs, going on from ``step``; yields its window count and the result."""
+    learners, shuffler, seen = learners.copy(), np.random.default_rng(step), 0
     for batch in batches:
-        series = batch.column("series")
-        owner = series.value_parent_indices().to_numpy()
-        starts = shuffler.permutation(np.flatnonzero(owner[: 1 - width] == owner[width - 1 :]))
-        windows = np.lib.stride_tricks.sliding_window_view(series.flatten().to_numpy(), width)
-        for chosen in np.array_split(starts, max(1, len(starts) // batch_size)):
-            steps_done += 1
-            _descend(learners, rules, windows[chosen], steps_done)
-        seen += len(starts)
+        runs, valid = _windows(batch["closes"], learners.shape[2])
+        seen += len(valid)
+        for _ in range(epochs):
+            for chosen in np.array_split(shuffler.permutation(valid), max(1, len(valid) // batch_size)):
+                step += 1
+                _descend(learners, rules, runs[chosen], step)
     yield pa.record_batch({"windows": [seen], "learners": [learners.ravel()]})
 
 
@@ -95,3 +104,20 @@ def _descend(learners: np.ndarray, rules: list[str], windows: np.ndarray, step:
     gradients = np.sign(windows @ learners[:, 0].T - targets).T @ windows / len(windows)
     for learner, rule, gradient in zip(learners, rules, gradients, strict=True):
         learner[:] = RULES[rule](*learner, gradient, step)
+
+
+def predict_series(batches: Iterable[pa.RecordBatch], models: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A row per window: its series' other columns, its ``trade_date`` and ``target``, and each model's prediction."""
+    weights = np.array(list(models.values()))
+    width = weights.shape[1]
+    for batch in batches:
+        runs, valid = _windows(batch["closes"], width)
+        owner, dates = batch["closes"].value_parent_indices(), batch["dates"].flatten()
+        for chosen in np.array_split(valid, len(valid) // ROWS_PER_OUTPUT_BATCH + 1):
+            windows = runs[chosen]
+            details = batch.drop_columns(["dates", "closes"]).take(owner.take(chosen))
+            predicted = weights[:, :-1] @ windows[:, :-1].T + weights[:, -1:]
+            yield pa.record_batch(
+                [*details.columns, dates.take(chosen + width - 1), windows[:, -1], *predicted],
+                names=[*details.schema.names, "trade_date", "target", *models],
+            )

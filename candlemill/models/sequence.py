@@ -1,6 +1,6 @@
 """A linear model of the next scaled close given the thirty before it, trained by several optimizers side by side.
 
-An epoch is one Spark job, shared by all optimizers. Each task runs mini-batch descent on its shard, and the
+Each task runs mini-batch descent on its shard of the tickers, for all optimizers at once, and every few epochs the
 results are averaged. Only the weights travel, a few kilobytes per task, and there are no more tasks than cores.
 """
 
@@ -8,68 +8,79 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.kernels import descent
 from candlemill.operators.features import SEQUENCE_LENGTH
-from candlemill.workspace import checkpoint, materialise
+from candlemill.workspace import checkpoint
 
 OPTIMIZERS = tuple(descent.RULES)
-WINDOWS_PER_SHARD = 50_000
+EPOCHS_PER_AVERAGE = 5
+WINDOWS_PER_SHARD = 25_000
 STEPS_PER_EPOCH = 32
-SMALLEST_BATCH, LARGEST_BATCH = 32, 8192
+SMALLEST_BATCH, LARGEST_BATCH = 32, 4096
 
 
-def train_series(scaled: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The train windows in compact form: per ticker that has any, its scaled train closes in date order."""
+def split_series(scaled: DataFrame) -> DataFrame:
+    """The sequence windows in compact form: the ``dates`` and scaled ``closes`` of each ticker and split that has any."""
+    bars = F.sort_array(F.collect_list(F.struct("trade_date", "target")))
     return (
-        scaled.where(F.col("split_name") == "train")
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "target")))["target"].alias("series"))
-        .where(F.array_size("series") > length)
+        scaled.groupBy("ticker", "split_name", "scale_min", "scale_range")
+        .agg(bars.alias("bars"))
+        .where(F.array_size("bars") > SEQUENCE_LENGTH)
+        .withColumns({"dates": F.col("bars.trade_date"), "closes": F.col("bars.target")})
+        .drop("bars")
     )
 
 
-def train(
-    scaled: DataFrame, optimizers: Sequence[str] = OPTIMIZERS, epochs: int = 50, length: int = SEQUENCE_LENGTH
-) -> tuple[dict[str, np.ndarray], float | None]:
-    """Each optimizer's weights, bias last, after training from zero; and the mean train target, if there is one."""
-    if unknown := set(optimizers) - set(OPTIMIZERS):
-        raise ValueError(f"Unknown optimizer {', '.join(sorted(unknown))}; choose from {', '.join(OPTIMIZERS)}.")
-    series = materialise(train_series(scaled, length))
-    targets = series.select(F.explode(F.slice("series", length + 1, F.array_size("series"))).alias("target"))
-    windows, mean_target = targets.agg(F.count("*"), F.avg("target")).first()
-    learners = np.zeros((len(optimizers), 3, length + 1))
-    if windows:
-        learners = _run_epochs(series, windows, learners, list(optimizers), epochs)
-    return dict(zip(optimizers, learners[:, 0], strict=True)), mean_target
-
-
-def _run_epochs(series: DataFrame, windows: int, learners: np.ndarray, rules: list[str], epochs: int) -> np.ndarray:
-    shard_count = min(math.ceil(windows / WINDOWS_PER_SHARD), series.sparkSession.sparkContext.defaultParallelism)
+@dataclass(frozen=True)
+class SequenceModels:
+    """Each optimizer's weights, with the bias last; and the mean train target, if there was anything to train on."""
+
+    weights: Mapping[str, np.ndarray]
+    mean_target: float | None
+
+    @classmethod
+    def fit(cls, series: DataFrame, optimizers: Sequence[str] = OPTIMIZERS, epochs: int = 50) -> SequenceModels:
+        """Minimise the absolute error on the train windows of :func:`split_series`, starting from zero weights."""
+        if unknown := set(optimizers) - set(OPTIMIZERS):
+            raise ValueError(f"Unknown optimizer {', '.join(sorted(unknown))}; choose from {', '.join(OPTIMIZERS)}.")
+        train = series.where(F.col("split_name") == "train").select("ticker", "closes")
+        targets = train.select(F.explode(F.slice("closes", SEQUENCE_LENGTH + 1, F.array_size("closes"))).alias("target"))
+        windows, mean_target = targets.agg(F.count("*"), F.avg("target")).first()
+        learners = np.zeros((len(optimizers), 3, SEQUENCE_LENGTH + 1))
+        if windows:
+            learners = _run_epochs(train, windows, learners, list(optimizers), epochs)
+        return cls(dict(zip(optimizers, learners[:, 0], strict=True)), mean_target)
+
+    def predict(self, series: DataFrame) -> DataFrame:
+        """Every window of the series with its scaled ``target`` and, under each optimizer's name, the prediction."""
+        details = series.drop("dates", "closes").schema.toDDL()
+        scores = ", ".join(f"{name} double" for name in ("target", *self.weights))
+        predict = partial(descent.predict_series, models=dict(self.weights))
+        return series.mapInArrow(predict, f"{details}, trade_date date, {scores}")
+
+
+def _run_epochs(train: DataFrame, windows: int, learners: np.ndarray, rules: list[str], epochs: int) -> np.ndarray:
+    shard_count = min(math.ceil(windows / WINDOWS_PER_SHARD), train.sparkSession.sparkContext.defaultParallelism)
     batch_size = min(max(windows // (shard_count * STEPS_PER_EPOCH), SMALLEST_BATCH), LARGEST_BATCH)
-    steps = max(1, windows // (shard_count * batch_size))
+    steps_per_epoch = max(1, windows // (shard_count * batch_size))
     # Shards and their order depend on the tickers alone, so that a repeated run or task takes the same steps.
-    ordered = series.repartition(shard_count, "ticker").sortWithinPartitions(F.xxhash64("ticker"), "ticker")
-    shards = checkpoint(ordered.select("series"))
-    for epoch in range(epochs):
-        one_pass = partial(
-            descent.train_shard, learners=learners, rules=rules, steps_done=epoch * steps, batch_size=batch_size
+    shards = checkpoint(train.repartition(shard_count, "ticker").sortWithinPartitions(F.xxhash64("ticker"), "ticker"))
+    for done in range(0, epochs, EPOCHS_PER_AVERAGE):
+        stretch = partial(
+            descent.train_shard,
+            learners=learners,
+            rules=rules,
+            epochs=min(EPOCHS_PER_AVERAGE, epochs - done),
+            step=done * steps_per_epoch,
+            batch_size=batch_size,
         )
-        counts, results = zip(*shards.mapInArrow(one_pass, "windows bigint, learners array<double>").collect())
+        counts, results = zip(*shards.mapInArrow(stretch, "windows bigint, learners array<double>").collect())
         learners = np.average(results, axis=0, weights=counts).reshape(learners.shape)
     return learners
-
-
-def predictions(models: Mapping[str, np.ndarray]) -> dict[str, Column]:
-    """Each model's prediction from a window's ``features``, as an expression that runs in the JVM."""
-
-    def linear(weights: list[float]) -> Column:
-        terms = (f"{weight!r}D * features[{index}]" for index, weight in enumerate(weights[:-1]))
-        return F.expr(" + ".join(terms)) + weights[-1]
-
-    return {name: linear(weights.tolist()) for name, weights in models.items()}

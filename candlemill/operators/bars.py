@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import in_year
 from candlemill.functions.numbers import finite_or_null
+from candlemill.operators.joins import lookup_join
 
 BAR_KEY = ("ticker", "trade_date")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -72,23 +73,18 @@ def latest_day(feed: DataFrame) -> date | None:
 
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """The tickers and days that were loaded more than once, and whether the loads disagree on the close."""
+    # Counting distinct values multiplies the rows that are shuffled, so only the few repeated keys go through it.
+    repeated = feed.groupBy(*BAR_KEY).count().where(F.col("count") > 1).drop("count")
+    closes = F.count_distinct(finite_or_null(F.col("close_price")))
     return (
-        feed.groupBy(*BAR_KEY)
+        lookup_join(feed, repeated, BAR_KEY, "left_semi")
+        .groupBy(*BAR_KEY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("fetch_id").alias("fetch_count"),
-            F.count_distinct(finite_or_null(F.col("close_price"))).alias("distinct_closes"),
+            closes.alias("distinct_closes"),
+            (closes > 1).alias("has_conflict"),
             F.min("bar_id").alias("first_bar_id"),
             F.max("bar_id").alias("last_bar_id"),
         )
-        .where(F.col("row_count") > 1)
-        .select(
-            *BAR_KEY,
-            "row_count",
-            "fetch_count",
-            "distinct_closes",
-            (F.col("distinct_closes") > 1).alias("has_conflict"),
-            "first_bar_id",
-            "last_bar_id",
-        )
     )

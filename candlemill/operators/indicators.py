@@ -32,9 +32,9 @@ BAND_DEVIATIONS = 2
 
 def with_indicators(bars: DataFrame) -> DataFrame:
     """Add averages, Bollinger bands, momentum, RSI, MACD and calendar features, with one shuffle for all."""
-    close, move = F.col("close_price"), F.col("move")
+    move = F.col("move")
     smoothed = with_ema(
-        bars.withColumns({"bar_no": bar_no(), "move": close - close_before(), **_trend_columns()}),
+        _with_trend(bars),
         {
             "ema_20": Ema.of_close(TREND_PERIOD),
             "fast": Ema.of_close(MACD_FAST),
@@ -62,18 +62,31 @@ def _from_bar(first: int, value: Column) -> Column:
     return F.when(F.col("bar_no") >= first, value)
 
 
-def _trend_columns() -> dict[str, Column]:
+def _with_trend(bars: DataFrame) -> DataFrame:
+    """Add what follows from the last twenty bars, and the ``bar_no`` and ``move`` that the oscillators start from."""
     close, period = F.col("close_price"), last_bars(TREND_PERIOD)
-    mean = F.when(bar_no() >= TREND_PERIOD, F.avg(close).over(period))
-    width = BAND_DEVIATIONS * F.stddev_pop(close).over(period)
-    return {
-        "sma_20": mean,
-        "bb_upper": mean + width,
-        "bb_lower": mean - width,
-        "volume_sma_20": F.when(F.count("volume").over(period) == TREND_PERIOD, F.avg("volume").over(period)),
-        "price_change": change(close, close_before()),
-        "price_change_20d": change(close, close_before(TREND_PERIOD)),
+    windowed = {
+        "_mean": F.avg(close).over(period),
+        "_deviation": F.stddev_pop(close).over(period),
+        "_previous": close_before(),
+        "_period_ago": close_before(TREND_PERIOD),
     }
+    mean, width = _from_bar(TREND_PERIOD, F.col("_mean")), BAND_DEVIATIONS * F.col("_deviation")
+    volume_mean = F.when(F.count("volume").over(period) == TREND_PERIOD, F.avg("volume").over(period))
+    return (
+        bars.withColumns({"bar_no": bar_no(), "volume_sma_20": volume_mean, **windowed})
+        .withColumns(
+            {
+                "sma_20": mean,
+                "bb_upper": mean + width,
+                "bb_lower": mean - width,
+                "price_change": change(close, F.col("_previous")),
+                "price_change_20d": change(close, F.col("_period_ago")),
+                "move": close - F.col("_previous"),
+            }
+        )
+        .drop(*windowed)
+    )
 
 
 def coverage(indicators: DataFrame) -> DataFrame:
@@ -105,13 +118,14 @@ def pass_errors(bars: DataFrame, periods: Sequence[int], passes: int) -> DataFra
     Both follow the same recurrence, so their gap after k passes is the gap at the start, k bars earlier, times
     ``(1 - a) ** k``. That gives all periods and passes from one window and one aggregation.
     """
+    series = by_date()
     exact = with_ema(
         with_sma(bars.withColumn("bar_no", bar_no()), periods),
         {f"ema_{period}": Ema.of_close(period) for period in periods},
     ).withColumns({f"gap_{period}": F.col(f"sma_{period}") - F.col(f"ema_{period}") for period in periods})
 
     def error(period: int, pass_no: int) -> Column:
-        gap = F.lag(f"gap_{period}", pass_no, 0.0).over(by_date()) if pass_no else F.col(f"gap_{period}")
+        gap = F.lag(f"gap_{period}", pass_no, 0.0).over(series)
         return 100 * (1 - smoothing_factor(period)) ** pass_no * F.abs(gap) / F.col(f"ema_{period}")
 
     cases = {f"error_{period}_{pass_no}": (period, pass_no) for period in periods for pass_no in range(passes + 1)}

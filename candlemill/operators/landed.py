@@ -1,30 +1,28 @@
 """Parsing landed CSV files, each by its own header, and deciding which of them load.
 
-A file arrives as one row and stays one row, with its columns as arrays. So whatever can be said about a file is
-said by the task that read it, and neither checking nor loading shuffles a line. Spark leaves out the arrays
-that a job does not use.
+A file arrives as one row. The task that read it turns it into lines and reduces those to one row of findings
+again, so judging the files shuffles a row per file and none of their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arrays import count_where, once
 from candlemill.functions.dates import parse_instant
-from candlemill.functions.numbers import DECIMAL_PATTERN, parse_decimal, parse_whole
+from candlemill.functions.numbers import is_decimal, parse_decimal, whole_part
 from candlemill.functions.text import empty_to_null, last_segment
 
 # The header names of a bar file, and the bronze columns that they fill.
 PRICE_FIELDS = {"Open": "open_price", "High": "high_price", "Low": "low_price", "Close": "close_price"}
 OPTIONAL_FIELDS = {"Dividends": "dividends", "Stock Splits": "stock_splits", "Capital Gains": "capital_gains"}
 REQUIRED_COLUMNS = ["Date", "Open", "High", "Low", "Close", "Volume", "Ticker"]
-
-LINE_COLUMNS = ("ticker", "bar_time", *PRICE_FIELDS.values(), "volume", *OPTIONAL_FIELDS.values())
+NUMBER_COLUMNS = [*PRICE_FIELDS, "Volume"]
+KNOWN_COLUMNS = [*REQUIRED_COLUMNS, *OPTIONAL_FIELDS]
 
 # Folders with reports and backups, and the name of the machine that downloaded a file.
 SKIPPED_FOLDERS = r"(?:\A|/)(?:validation_results|_[^/]*)/"
@@ -34,117 +32,114 @@ NODE_PATTERN = r"node-\d{2}"
 def data_files(files: DataFrame) -> DataFrame:
     """The CSV files outside report and backup folders, each with the ``ticker`` that its name gives."""
     path = F.col("file_path")
-    name = last_segment(path)
-    return files.where(path.endswith(".csv") & ~path.rlike(SKIPPED_FOLDERS)).withColumn(
-        "ticker", F.left(name, F.length(name) - len(".csv"))
-    )
+    ticker = F.regexp_extract(path, r"(?:\A|/)([^/]*)\.csv\z", 1)
+    return files.where(path.endswith(".csv") & ~path.rlike(SKIPPED_FOLDERS)).withColumn("ticker", ticker)
 
 
-def has_column(name: str) -> Column:
-    """Whether a parsed file's header holds the name, exactly."""
-    return F.array_contains("header", name)
+def file_lines(files: DataFrame) -> DataFrame:
+    """One row per data line, with its ``fields``, its ``position`` from 0 and its file's ``header_line``.
 
-
-def fields(name: str, convert: Callable[[Column], Column] = lambda text: text) -> Column:
-    """A parsed file's column by its header name, one element per line; null where the line or header lacks it."""
-    position = (F.array_position("header", name) - 1).cast("int")
-    return once(position, lambda at: F.transform("lines", lambda line: convert(F.get(line, at))))
+    Empty lines don't count. A file without data lines keeps one row, whose position and fields are null.
+    """
+    lines = F.array_remove(F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    indexes = F.transform(F.lit(KNOWN_COLUMNS), lambda name: F.array_position(F.split("header_line", ","), name) - 1)
+    return (
+        files.withColumn("lines", lines)
+        .withColumn("header_line", F.get("lines", 0))
+        .withColumn("indexes", indexes.cast("array<int>"))
+        .select("*", F.posexplode_outer(F.slice("lines", 2, F.array_size("lines"))).alias("position", "line"))
+        .withColumn("fields", F.split("line", ","))
+        .drop("csv_text", "lines", "line")
+    )
 
 
-def filled_count(name: str) -> Column:
-    """How many lines of a parsed file have any text in a column."""
-    return count_where(fields(name), lambda text: text != "")
+def field(name: str) -> Column:
+    """A line's text in one of the known columns; null if the header lacks the column or the line is too short."""
+    return F.expr(f"get(fields, indexes[{KNOWN_COLUMNS.index(name)}])")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Split each data file into ``header`` and ``lines``, and read its times and prices as arrays.
+def profile_files(files: DataFrame, measures: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per data file with its ``header``, ``line_count`` and any further aggregates over its lines.
 
-    A file ``is_readable`` if it has a header and no line with more fields than that.
+    Those can use :func:`field`, and the lines' ``bar_time`` and prices, which are null where they don't parse. A file
+    ``is_readable`` if it has a header and no line with more fields than that.
     """
-    text_lines = F.array_remove(F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    cells, width = F.col("cells"), F.array_size("header")
+    parsed = {column: parse_decimal(field(name)) for name, column in PRICE_FIELDS.items()}
+    header = F.split("header_line", ",")
+    fits_header = F.coalesce(F.max(F.array_size("fields")), F.lit(0)) <= F.array_size(header)
     return (
-        data_files(files)
-        .select("file_path", "ticker", F.transform(text_lines, lambda line: F.split(line, ",")).alias("cells"))
-        .select(
-            "file_path",
-            "ticker",
-            F.get(cells, 0).alias("header"),
-            F.slice(cells, 2, F.array_size(cells)).alias("lines"),
-        )
-        .withColumns(
-            {
-                "is_readable": width.isNotNull() & ~F.exists("lines", lambda line: F.array_size(line) > width),
-                "line_count": F.array_size("lines").cast("bigint"),
-                "bar_time": fields("Date", parse_instant),
-                **{column: fields(name, parse_decimal) for name, column in PRICE_FIELDS.items()},
-            }
+        file_lines(data_files(files))
+        .withColumns({"bar_time": parse_instant(field("Date")), **parsed})
+        .groupBy("file_path", "ticker", "header_line")
+        .agg(
+            header.alias("header"),
+            F.coalesce(fits_header, F.lit(False)).alias("is_readable"),
+            F.count("position").alias("line_count"),
+            *(measure.alias(name) for name, measure in (measures or {}).items()),
         )
+        .drop("header_line")
     )
 
 
-def load_columns() -> dict[str, Column]:
-    """For a parsed file: why it is rejected, if it is; the required columns that it lacks; and its typed lines."""
-    lacking = F.array_except(F.lit(REQUIRED_COLUMNS), "header")
+def lacking(names: list[str]) -> Column:
+    """Those of the names that are not in a profiled file's header, in their order."""
+    return F.array_except(F.lit(names), "header")
 
-    def has_unparsed(name: str, parsed: str) -> Column:
-        return filled_count(name) > F.array_size(F.array_compact(parsed))
 
-    bad_price = reduce(or_, (has_unparsed(name, column) for name, column in PRICE_FIELDS.items()))
-    bad_volume = F.exists(fields("Volume"), lambda text: (text != "") & ~text.rlike(DECIMAL_PATTERN))
-    return {
-        "reject_reason": (
-            F.when(~F.col("is_readable"), "unreadable")
-            .when(F.array_size(lacking) > 0, "missing_columns")
-            .when(has_unparsed("Date", "bar_time"), "bad_date")
-            .when(bad_price | bad_volume, "bad_number")
-        ),
-        "lacking_columns": F.when(F.col("is_readable"), lacking).otherwise(F.array()),
-        "typed_lines": F.arrays_zip(
-            fields("Ticker", empty_to_null).alias("ticker"),
-            "bar_time",
-            *PRICE_FIELDS.values(),
-            fields("Volume", parse_whole).alias("volume"),
-            *(
-                fields(name, lambda text: F.coalesce(parse_decimal(text), F.lit(0.0))).alias(column)
-                for name, column in OPTIONAL_FIELDS.items()
-            ),
-        ),
-    }
+def load_measures() -> dict[str, Column]:
+    """What :func:`load_report` needs in a profile."""
 
+    def is_bad_number(text: Column) -> Column:
+        return (text != "") & ~is_decimal(text)
 
-def load_files(files: DataFrame) -> DataFrame:
-    """Each data file with the columns of :func:`load_columns`."""
-    columns = load_columns()
-    return parse_files(files).withColumns(columns).select("file_path", "line_count", *columns)
+    return {
+        "has_bad_date": F.bool_or((field("Date") != "") & F.isnull("bar_time")),
+        "has_bad_number": F.bool_or(reduce(or_, (is_bad_number(field(name)) for name in NUMBER_COLUMNS))),
+    }
 
 
-def load_report(loaded: DataFrame) -> DataFrame:
-    """Per file, whether it loads, why not, and how many rows it brings."""
-    accepted = F.col("reject_reason").isNull()
-    return loaded.select(
+def load_report(profile: DataFrame) -> DataFrame:
+    """Per file, whether it loads, why not, and how many rows it brings. One bad line rejects the whole file."""
+    missing = F.when(F.col("is_readable"), lacking(REQUIRED_COLUMNS)).otherwise(F.array())
+    reason = (
+        F.when(~F.col("is_readable"), "unreadable")
+        .when(F.array_size(missing) > 0, "missing_columns")
+        .when(F.col("has_bad_date"), "bad_date")
+        .when(F.col("has_bad_number"), "bad_number")
+    )
+    return profile.select(
         "file_path",
         F.regexp_substr("file_path", F.lit(NODE_PATTERN)).alias("source_node"),
-        accepted.alias("accepted"),
-        "reject_reason",
-        F.col("lacking_columns").alias("missing_columns"),
-        F.when(accepted, F.col("line_count")).otherwise(0).alias("loaded_rows"),
+        reason.isNull().alias("accepted"),
+        reason.alias("reject_reason"),
+        missing.alias("missing_columns"),
+        F.when(reason.isNull(), F.col("line_count")).otherwise(0).alias("loaded_rows"),
     )
 
 
+def judge_files(files: DataFrame) -> DataFrame:
+    """The :func:`load_report` of landed files."""
+    return load_report(profile_files(files, load_measures()))
+
+
 def rejected_files(report: DataFrame) -> DataFrame:
     """The files of a load report that don't load, with the reason."""
     return report.where(~F.col("accepted")).select("file_path", "reject_reason", "missing_columns")
 
 
-def bronze_rows(loaded: DataFrame, *file_columns: str) -> DataFrame:
-    """One typed row per line of each accepted file, with its origin and any further columns of the file."""
-    accepted_lines = F.when(F.col("reject_reason").isNull(), F.col("typed_lines"))
-    return loaded.select("file_path", *file_columns, F.posexplode(accepted_lines).alias("position", "line")).select(
+def bronze_rows(files: DataFrame, rejected: DataFrame, *file_columns: str) -> DataFrame:
+    """One typed row per line of each file that was not rejected, with its origin and any further columns of the file."""
+    accepted = data_files(files).join(rejected, "file_path", "left_anti")
+    lines = file_lines(accepted).where(F.isnotnull("position"))
+    return lines.select(
         "file_path",
         (F.col("position") + 1).alias("line_no"),
         last_segment(F.col("file_path")).alias("source_file"),
-        *(f"line.{column}" for column in LINE_COLUMNS),
+        empty_to_null(field("Ticker")).alias("ticker"),
+        parse_instant(field("Date")).alias("bar_time"),
+        *(empty_to_null(field(name)).try_cast("double").alias(column) for name, column in PRICE_FIELDS.items()),
+        whole_part(empty_to_null(field("Volume"))).alias("volume"),
+        *(F.coalesce(parse_decimal(field(name)), F.lit(0.0)).alias(column) for name, column in OPTIONAL_FIELDS.items()),
         *file_columns,
     )
 

@@ -1,37 +1,34 @@
 """Quality checks of landed files.
 
-:func:`profile_files` measures each file once. The issue tables and summaries are selections from that profile,
-which is small enough to store when several of them are wanted.
+A check has measures, which go into the files' profile, and an issue, which is read off the profile. A job that
+wants several checks takes all their measures in one pass and stores the profile, which has one row per file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arrays import count_where, once, without
+from candlemill.functions.arrays import count_where, without
 from candlemill.functions.dates import business_days, in_year, utc_day
 from candlemill.functions.numbers import parse_decimal
-from candlemill.operators.bars import PRICES
-from candlemill.operators.landed import PRICE_FIELDS, fields, filled_count, has_column, parse_files
+from candlemill.operators.landed import NUMBER_COLUMNS, PRICE_FIELDS, field, lacking
 from candlemill.operators.ranking import top_ranked
-from candlemill.operators.repair import is_flat, is_stale
+from candlemill.operators.repair import is_flat_bar_of, is_stale
 
 # The columns that a download should have, besides Ticker.
 VALUE_COLUMNS = ["Date", "Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits"]
 EXPECTED_COLUMNS = [*VALUE_COLUMNS, "Ticker"]
 
-MISSING_COUNTS = {name: f"missing_{name.lower()}" for name in (*PRICE_FIELDS, "Volume")}
+MISSING_COUNTS = {name: f"missing_{name.lower()}" for name in NUMBER_COLUMNS}
 NEGATIVE_COUNTS = {column: f"negative_{name.lower()}" for name, column in PRICE_FIELDS.items()}
 RULE_COUNTS = (*NEGATIVE_COUNTS.values(), "high_below_low", "zero_volume_days")
 GAP_PATTERNS = ("Start", "End", "Scattered", "Complete")
 LISTED_MISSING_DAYS = 10
-# The part of a profile that says whether files are consistent. It needs no number or date parsed.
-CONSISTENCY_COLUMNS = ("file_path", "ticker", "is_readable", "header", "line_count", "foreign_rows", "tickers_inside")
 
 
 @dataclass(frozen=True)
@@ -43,78 +40,65 @@ class Expectations:
     flat_year: int = 2025
 
 
-def profile_files(
-    files: DataFrame, expectations: Expectations | None = None, extra: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """One row of findings per data file, and any ``extra`` columns computed from the same parse."""
-    expectations = expectations or Expectations()
-    findings = {
-        **_ticker_findings(),
-        **_value_findings(),
-        **_flat_findings(expectations.flat_year),
-        "gaps": _gaps(expectations),
-        "repeated_days": _repeated_days(),
-        **(extra or {}),
-    }
-    return parse_files(files).select(
-        "file_path",
-        "ticker",
-        "is_readable",
-        "header",
-        "line_count",
-        *(finding.alias(name) for name, finding in findings.items()),
-    )
+def ticker_measures() -> dict[str, Column]:
+    """Which tickers a file's lines name, and how many name another than the file does."""
+    named = F.when(F.isnotnull("position"), F.coalesce(field("Ticker"), F.lit("")))
+    return {"foreign_rows": F.count_if(named != F.col("ticker")), "tickers_inside": F.sort_array(F.collect_set(named))}
 
 
-def _ticker_findings() -> dict[str, Column]:
-    tickers = fields("Ticker", lambda text: F.coalesce(text, F.lit("")))
+def gap_measures(expectations: Expectations) -> dict[str, Column]:
+    """The expected days that a file lacks, and the first and last day that it has."""
+    day, period = utc_day(F.col("bar_time")), (expectations.first_day, expectations.last_day)
     return {
-        "foreign_rows": count_where(tickers, lambda ticker: ticker != F.col("ticker")).cast("bigint"),
-        "tickers_inside": F.sort_array(F.array_distinct(tickers)),
+        "absent_days": F.array_except(business_days(*period), F.collect_set(F.when(day.between(*period), day))),
+        "first_day": F.min(day),
+        "last_day": F.max(day),
     }
 
 
-def _value_findings() -> dict[str, Column]:
-    inverted = F.zip_with("high_price", "low_price", lambda high, low: high < low)
-    counts = {
-        **{out: F.when(has_column(name), F.col("line_count") - filled_count(name)) for name, out in MISSING_COUNTS.items()},
-        **{out: count_where(F.col(column), lambda price: price < 0) for column, out in NEGATIVE_COUNTS.items()},
-        "high_below_low": count_where(inverted, lambda is_inverted: is_inverted),
-        "zero_volume_days": count_where(fields("Volume", parse_decimal), lambda volume: volume == 0),
-    }
-    return {name: count.cast("bigint") for name, count in counts.items()}
+def duplicate_measures() -> dict[str, Column]:
+    """The day of every line that shares its instant with another line of its file, ascending."""
+    times = F.sort_array(F.collect_list("bar_time"))
+    before = F.array_prepend(times, F.lit(None))
+    after = F.slice(times, 2, F.array_size(times))
+    neighbours = F.arrays_zip(before.alias("before"), times.alias("time"), after.alias("after"))
+    repeated = F.filter(neighbours, lambda line: line["time"].isin(line["before"], line["after"]))
+    return {"repeated_days": F.transform(repeated["time"], utc_day)}
 
 
-def _flat_findings(year: int) -> dict[str, Column]:
-    def is_of_year(time: Column) -> Column:
-        return in_year(utc_day(time), year)
+def missing_value_measures() -> dict[str, Column]:
+    """How many lines have no text for each price and for the volume."""
+    return {count: F.count("position") - F.count_if(field(name) != "") for name, count in MISSING_COUNTS.items()}
 
-    def is_flat_in_year(line: Column) -> Column:
-        return is_flat(*(line[price] for price in PRICES)) & is_of_year(line["bar_time"])
 
+def price_rule_measures() -> dict[str, Column]:
+    """How many lines break each rule on prices and volume."""
     return {
-        "year_rows": count_where(F.col("bar_time"), is_of_year).cast("bigint"),
-        "flat_rows": count_where(F.arrays_zip("bar_time", *PRICES), is_flat_in_year).cast("bigint"),
+        **{count: F.count_if(F.col(price) < 0) for price, count in NEGATIVE_COUNTS.items()},
+        "high_below_low": F.count_if(F.col("high_price") < F.col("low_price")),
+        "zero_volume_days": F.count_if(parse_decimal(field("Volume")) == 0),
     }
 
 
-def _gaps(expectations: Expectations) -> Column:
-    """The expected days that a file lacks, and the first and last day that it has."""
-    expected = business_days(expectations.first_day, expectations.last_day)
-    return F.struct(
-        F.array_except(expected, F.transform("bar_time", utc_day)).alias("days"),
-        utc_day(F.array_min("bar_time")).alias("first_present"),
-        utc_day(F.array_max("bar_time")).alias("last_present"),
-    )
+def flat_measures(expectations: Expectations) -> dict[str, Column]:
+    """How many lines are of the checked year, and how many of those are flat candles."""
+    day, year = utc_day(F.col("bar_time")), expectations.flat_year
+    return {"year_rows": F.count_if(in_year(day, year)), "flat_rows": F.count_if(is_flat_bar_of(year, day))}
 
 
-def _repeated_days() -> Column:
-    """The day of every line that shares its instant with another, ascending."""
+def issue_measures(expectations: Expectations) -> dict[str, Column]:
+    """The measures behind all of :data:`ISSUES`."""
+    return {
+        **ticker_measures(),
+        **gap_measures(expectations),
+        **duplicate_measures(),
+        **missing_value_measures(),
+        **price_rule_measures(),
+    }
 
-    def equal_to_neighbour(times: Column) -> Column:
-        return F.filter(times, lambda time, at: (time == F.get(times, at - 1)) | (time == F.get(times, at + 1)))
 
-    return F.transform(once(F.sort_array("bar_time"), equal_to_neighbour), utc_day)
+def _has_column(name: str) -> Column:
+    return F.array_contains("header", name)
 
 
 def _issue(applies: Column, **details: Column) -> Column:
@@ -125,7 +109,7 @@ def _issue(applies: Column, **details: Column) -> Column:
 def column_issue() -> Column:
     """A readable file's columns differ from the expected nine."""
     header = F.col("header")
-    missing, extra = F.array_except(F.lit(VALUE_COLUMNS), header), without(header, EXPECTED_COLUMNS)
+    missing, extra = lacking(VALUE_COLUMNS), without(header, EXPECTED_COLUMNS)
     differs = (F.array_size(missing) + F.array_size(extra) > 0) | (F.array_size(header) != len(EXPECTED_COLUMNS))
     return _issue(
         F.col("is_readable") & differs,
@@ -140,7 +124,7 @@ def ticker_issue() -> Column:
     """A file can't be read, names no tickers, or holds rows of another ticker than its name says."""
     kind = (
         F.when(~F.col("is_readable"), "unreadable")
-        .when(~has_column("Ticker"), "no_ticker_column")
+        .when(~_has_column("Ticker"), "no_ticker_column")
         .when(F.col("foreign_rows") > 0, "mismatch")
     )
     return _issue(
@@ -153,14 +137,14 @@ def ticker_issue() -> Column:
 
 
 def _missing_days() -> Column:
-    return F.when(F.col("is_readable") & has_column("Date"), F.col("gaps.days"))
+    return F.when(F.col("is_readable") & _has_column("Date"), F.col("absent_days"))
 
 
 def gap_issue() -> Column:
     """A file lacks business days. ``Complete`` means that the days it has are unbroken, with gaps at both ends."""
-    days = F.col("gaps.days")
-    at_start = count_where(days, lambda day: day < F.col("gaps.first_present"))
-    at_end = count_where(days, lambda day: day > F.col("gaps.last_present"))
+    days = F.col("absent_days")
+    at_start = count_where(days, lambda day: day < F.col("first_day"))
+    at_end = count_where(days, lambda day: day > F.col("last_day"))
     in_middle = F.array_size(days) - at_start - at_end
     return _issue(
         F.array_size(_missing_days()) > 0,
@@ -190,8 +174,8 @@ def duplicate_issue() -> Column:
 
 def missing_value_issue() -> Column:
     """A file has empty prices or volumes."""
-    counts = {name: F.col(name) for name in MISSING_COUNTS.values()}
-    return _issue(F.col("is_readable") & (F.greatest(*counts) > 0), total_rows=F.col("line_count"), **counts)
+    counts = {count: F.when(_has_column(name), F.col(count)) for name, count in MISSING_COUNTS.items()}
+    return _issue(F.col("is_readable") & (F.greatest(*counts.values()) > 0), total_rows=F.col("line_count"), **counts)
 
 
 def price_rule_issue() -> Column:
@@ -211,7 +195,7 @@ ISSUES: dict[str, Callable[[], Column]] = {
 
 
 def _files_with(profile: DataFrame, details: Column) -> DataFrame:
-    # Spark would move a filter below the parse and repeat the parse inside it. A generator stays where it is.
+    # Spark would move a filter on the header down to the scan and split the text once more for it; not so a generator.
     return profile.select("file_path", "ticker", F.inline(F.array_compact(F.array(details))))
 
 
@@ -236,7 +220,7 @@ def problem_tickers(profile: DataFrame) -> DataFrame:
 
 def ticker_standing(profile: DataFrame) -> DataFrame:
     """Per ticker, its number of files, and whether it ``is_good``: no file is in doubt and one has all columns."""
-    is_complete = F.array_size(F.array_except(F.lit(EXPECTED_COLUMNS), "header")) == 0
+    is_complete = F.array_size(lacking(EXPECTED_COLUMNS)) == 0
     is_sound = ticker_issue().isNull() & (F.col("line_count") > 0)
     return (
         profile.select("ticker", is_sound.alias("is_sound"), is_complete.alias("is_complete"))
@@ -308,7 +292,7 @@ def column_names(profile: DataFrame) -> DataFrame:
 def flat_shares(profile: DataFrame) -> DataFrame:
     """Each file's share of flat candles in the checked year, and whether that marks its ticker as stale."""
     year_rows, flat_rows = F.col("year_rows"), F.col("flat_rows")
-    has_prices = F.array_size(F.array_except(F.lit(list(PRICE_FIELDS)), "header")) == 0
+    has_prices = F.array_size(lacking(list(PRICE_FIELDS))) == 0
     share = _issue(
         F.col("is_readable") & has_prices & (year_rows > 0),
         year_rows=year_rows,

@@ -16,14 +16,11 @@ STALE_PERCENT = 90
 JITTER_BY_PRICE = {100: 0.005, 10: 0.0075, 1: 0.01, 0.1: 0.015, 0.001: 0.02}
 
 
-def is_flat(open_price: Column, high: Column, low: Column, close: Column) -> Column:
-    """Whether the four prices are finite and equal."""
-    return (open_price == high) & (open_price == low) & (open_price == close) & is_finite(open_price)
-
-
 def is_flat_bar_of(year: int, day: Column) -> Column:
-    """Whether a row is a flat candle of the year; never null."""
-    return F.coalesce(in_year(day, year) & is_flat(*map(F.col, PRICES)), F.lit(False))
+    """Whether a row is of the year and its four prices are finite and equal; never null."""
+    open_price, high, low, close = map(F.col, PRICES)
+    is_flat = (open_price == high) & (open_price == low) & (open_price == close) & is_finite(open_price)
+    return F.coalesce(is_flat & in_year(day, year), F.lit(False))
 
 
 def is_stale(flat_rows: Column, rows: Column) -> Column:

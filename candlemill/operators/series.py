@@ -2,6 +2,8 @@
 
 All of these take one row per ticker and day. They share the partitioning by ticker, so any number of them
 costs one shuffle, and the work for a row does not grow with the length of its series.
+
+Spark evaluates a window expression once for each mention. One that is needed twice is made a column first.
 """
 
 from __future__ import annotations
@@ -9,8 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -86,20 +86,20 @@ def with_sma(bars: DataFrame, periods: Sequence[int]) -> DataFrame:
     one huge price. So closes are summed in short tiles, and a long period adds up the tiles that it spans.
     """
     series = by_date()
-    tiles = [F.lag("_tile", index * TILE_ROWS, 0.0).over(series) for index in range(max(periods) // TILE_ROWS)]
+    tiles = {f"_tile_{age}": F.lag("_tile", age, 0.0).over(series) for age in range(0, max(periods), TILE_ROWS)}
 
     def mean(period: int) -> Column:
         whole_tiles, rest = divmod(period, TILE_ROWS)
-        parts = tiles[:whole_tiles]
+        total = F.expr(" + ".join(["0", *list(tiles)[:whole_tiles]]))
         if rest:
-            oldest = series.rowsBetween(1 - period, rest - period)
-            parts.append(F.coalesce(F.sum("close_price").over(oldest), F.lit(0.0)))
-        return reduce(add, parts) / F.least("_bars", F.lit(period))
+            total += F.coalesce(F.sum("close_price").over(series.rowsBetween(1 - period, rest - period)), F.lit(0.0))
+        return total / F.least("_bars", F.lit(period))
 
     return (
         bars.withColumns({"_tile": F.sum("close_price").over(last_bars(TILE_ROWS)), "_bars": bar_no()})
+        .withColumns(tiles)
         .withColumns({f"sma_{period}": mean(period) for period in periods})
-        .drop("_tile", "_bars")
+        .drop("_tile", "_bars", *tiles)
     )
 
 
@@ -111,15 +111,22 @@ def with_iterated_ema(bars: DataFrame, periods: Sequence[int], passes: int) -> D
     since; so no pass is actually run. Before its start, a series counts as standing at its first close.
     """
     series = by_date()
-    start = first_close()
-    closes = [F.coalesce(close_before(age), start) for age in reversed(range(passes))]
+    closes = {f"_close_{age}": F.lag("close_price", age).over(series) for age in range(passes)}
+    seeds = {f"_seed_{period}": F.lag(f"sma_{period}", passes).over(series) for period in periods}
 
     def average(period: int) -> Column:
         alpha = smoothing_factor(period)
-        seed = F.coalesce(F.lag(f"sma_{period}", passes).over(series), start)
-        return reduce(lambda value, close: alpha * close + (1 - alpha) * value, closes, seed)
+        weights = {name: alpha * (1 - alpha) ** age for age, name in enumerate(closes)}
+        weights[f"_seed_{period}"] = (1 - alpha) ** passes
+        # The weights sum to 1. Applied to distances from the close, they leave a constant price exactly as it is.
+        pulls = (f"{weight!r}D * (coalesce({name}, _start) - close_price)" for name, weight in weights.items())
+        return F.expr(f"close_price + ({' + '.join(pulls)})")
 
-    return bars.withColumns({f"ema_{period}": average(period) for period in periods})
+    return (
+        bars.withColumns({"_start": first_close(), **closes, **seeds})
+        .withColumns({f"ema_{period}": average(period) for period in periods})
+        .drop("_start", *closes, *seeds)
+    )
 
 
 @dataclass(frozen=True)

@@ -125,16 +125,18 @@ def signal_insights(signals: DataFrame) -> DataFrame:
 
 def growth_path(bars: DataFrame) -> DataFrame:
     """Day by day, the value of one unit invested at the ticker's first bar, with its highest value so far."""
-    close, start = F.col("close_price"), first_close()
-    return bars.select(
+    closes = bars.select(
         *BAR_KEY,
         F.first("trade_date").over(so_far()).alias("start_date"),
-        change(close, close_before()).alias("daily_return"),
-        (close / start).alias("investment_value"),
-        (F.min(close).over(whole_series()) / start).alias("minimum_value"),
-        (F.max(close).over(whole_series()) / start).alias("maximum_value"),
-        (F.max(close).over(so_far()) / start).alias("peak_value"),
+        change(F.col("close_price"), close_before()).alias("daily_return"),
+        first_close().alias("first_close"),
+        F.col("close_price").alias("investment_value"),
+        F.min("close_price").over(whole_series()).alias("minimum_value"),
+        F.max("close_price").over(whole_series()).alias("maximum_value"),
+        F.max("close_price").over(so_far()).alias("peak_value"),
     )
+    values = ("investment_value", "minimum_value", "maximum_value", "peak_value")
+    return closes.withColumns({name: F.col(name) / F.col("first_close") for name in values}).drop("first_close")
 
 
 def growth_summary(path: DataFrame) -> DataFrame:

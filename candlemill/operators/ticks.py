@@ -5,33 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arrays import once
 from candlemill.functions.dates import floor_instant, utc_text
 from candlemill.operators.ranking import number_rows
 
 MINUTE_KEY = ("coin", "minute_start")
-QUOTED_AMOUNT_PATTERN = r'(?<=\A")\d+(?:\.\d+)?(?="\z)'
 
-
-def _amount(payload: Column) -> Column:
-    """The text of ``data.amount``, if the payload is JSON and that is a string holding a plain decimal number.
-
-    Only the variant parser is strict about quotes and keeps ``"1.5"`` apart from ``1.5``. Even it ignores what
-    follows the first value, so the payload is parsed as the first element of a list that has to end properly.
-    """
-
-    def amount_of(wrapped: Column) -> Column:
-        as_json = F.to_json(F.try_variant_get(wrapped, "$[0].data.amount", "variant"))
-        ends_properly = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-        return F.when(ends_properly, F.regexp_substr(as_json, F.lit(QUOTED_AMOUNT_PATTERN)))
-
-    return once(F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]'))), amount_of)
+# Spark's JSON reader is lenient by default. Read as a variant, the amount "1.5" stays apart from the number 1.5.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+WRAPPED_REPLY_SCHEMA = "reply struct<data: struct<amount: variant>>, complete boolean"
+QUOTED_AMOUNT_PATTERN = r'\A"(\d+(?:\.\d+)?)"\z'
 
 
 def parse_ticks(replies: DataFrame) -> DataFrame:
-    """Each reply with its coin in upper case and its ``amount`` as text; null if it carries no price."""
-    amount = _amount(F.col("payload"))
-    return replies.select("tick_id", F.upper("coin").alias("coin"), "polled_at", amount.alias("amount"))
+    """Each reply with its coin in upper case and its ``amount`` as text.
+
+    The amount is null unless the payload is JSON whose ``data.amount`` is a string holding a plain decimal number.
+    """
+    # The reader ignores what follows the first value, so the payload is put before a field that must be reached.
+    wrapped = F.concat(F.lit('{"reply":'), "payload", F.lit(',"complete":true}'))
+    amount_as_json = F.when(F.col("complete"), F.to_json("reply.data.amount"))
+    # Generators keep Spark from parsing again for each field, and for each filter on the result.
+    return (
+        replies.select("*", F.inline(F.array(F.from_json(wrapped, WRAPPED_REPLY_SCHEMA, STRICT_JSON))))
+        .withColumn("amount", F.explode_outer(F.regexp_extract_all(amount_as_json, F.lit(QUOTED_AMOUNT_PATTERN))))
+        .select("tick_id", F.upper("coin").alias("coin"), "polled_at", "amount")
+    )
 
 
 def _message(polled_at: Column, amount: Column) -> Column:

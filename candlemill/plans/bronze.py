@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.catalog.publish import replace_table
+from candlemill.catalog.publish import publish
 from candlemill.operators import landed, repair
 from candlemill.operators.bars import BAR_KEY, PRICES
-from candlemill.session import run_together
 from candlemill.sources.landing import landed_files
 from candlemill.sources.tables import read_table
 from candlemill.workspace import Workspace, materialise, new_run_id
 
 
-def publish_bronze(rows: DataFrame, report: DataFrame, workspace: Workspace) -> DataFrame:
-    """Replace the tables ``bronze_bars`` and ``quarantined_files``, and return the former as stored."""
-    bronze, quarantine = run_together(
-        workspace.spark,
-        lambda: replace_table(rows, workspace.table("bronze_bars")),
-        lambda: replace_table(landed.rejected_files(report), workspace.table("quarantined_files")),
-    )
-    workspace.report("bronze", rows=bronze["rows"], rejected_files=quarantine["rows"])
-    return workspace.spark.table(workspace.table("bronze_bars"))
+def publish_quarantine(report: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace ``quarantined_files`` by the rejected files of a load report, and return it as stored."""
+    return publish(landed.rejected_files(report), workspace.table("quarantined_files"))
+
+
+def publish_bronze(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace ``bronze_bars`` once its files are found to hold all rows, and return it as stored."""
+    return publish(rows, workspace.table("bronze_bars"))
 
 
 def bar_files_to_bronze(
@@ -30,8 +28,9 @@ def bar_files_to_bronze(
 ) -> DataFrame:
     """Combine per-ticker CSV files with drifting headers into one typed table, and quarantine the invalid files."""
     workspace = workspace or Workspace.scratch(spark)
-    loaded = materialise(landed.load_files(landed_files(spark, data_dir, landing_dir)))
-    return publish_bronze(landed.bronze_rows(loaded), landed.load_report(loaded), workspace)
+    files = landed_files(spark, data_dir, landing_dir)
+    rejected = publish_quarantine(landed.judge_files(files), workspace)
+    return publish_bronze(landed.bronze_rows(files, rejected), workspace)
 
 
 def bar_files_load_report(
@@ -39,7 +38,7 @@ def bar_files_load_report(
 ) -> DataFrame:
     """Tell for each landed file whether it loads and why not, and add the rejected ones to ``reject_log``."""
     workspace = workspace or Workspace.scratch(spark)
-    report = materialise(landed.load_report(landed.load_files(landed_files(spark, data_dir, landing_dir))))
+    report = materialise(landed.judge_files(landed_files(spark, data_dir, landing_dir)))
     rejected = landed.rejected_files(report).withColumn("run_id", F.lit(new_run_id()))
     rejected.write.mode("append").parquet(workspace.path("reject_log"))
     return report
@@ -51,7 +50,6 @@ def flat_candle_repair(
     """Copy the feed to ``repaired_bars`` with stale tickers' flat candles jittered, and list them in ``stale_tickers``."""
     workspace = workspace or Workspace.scratch(spark)
     feed = read_table(spark, data_dir, "daily_bars")
-    stale, repaired = workspace.table("stale_tickers"), workspace.table("repaired_bars")
-    replace_table(repair.stale_tickers(feed, year), stale)
-    replace_table(repair.repair_feed(feed, spark.table(stale), year), repaired)
-    return spark.table(repaired).select("bar_id", *BAR_KEY, *PRICES, "is_synthetic", "jitter_factor")
+    stale = publish(repair.stale_tickers(feed, year), workspace.table("stale_tickers"))
+    repaired = publish(repair.repair_feed(feed, stale, year), workspace.table("repaired_bars"))
+    return repaired.select("bar_id", *BAR_KEY, *PRICES, "is_synthetic", "jitter_factor")

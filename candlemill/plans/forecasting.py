@@ -5,25 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.losses import mean_absolute_error
-from candlemill.models import sequence
 from candlemill.models.next_close import NextCloseModel
+from candlemill.models.sequence import OPTIMIZERS, SequenceModels, split_series
 from candlemill.operators import features
 from candlemill.operators.bars import BAR_KEY, clean_bars
 from candlemill.operators.features import SEQUENCE_LENGTH
-from candlemill.sources.tables import frame_of, read_table
-from candlemill.workspace import Workspace, materialise
+from candlemill.sources.tables import read_table
+from candlemill.workspace import Workspace, materialise, store
 
 START, END = date(2021, 3, 25), date(2022, 3, 23)
 
-COMPARISON_SCHEMA = (
-    "optimizer string, train_windows bigint, test_windows bigint, "
-    "baseline_mae double, train_mae double, test_mae double"
-)
-
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(read_table(spark, data_dir, "daily_bars"))
@@ -74,41 +69,31 @@ def optimizer_comparison(
     data_dir: str,
     workspace: Workspace | None = None,
     *,
-    optimizers: Sequence[str] = sequence.OPTIMIZERS,
+    optimizers: Sequence[str] = OPTIMIZERS,
     epochs: int = 50,
 ) -> DataFrame:
     """Train the same sequence model with each optimizer and compare their errors, in scaled units.
 
-    The test predictions go to ``optimizer_predictions`` as prices, one column per optimizer. The errors of both
-    splits are measured in the pass that writes them.
+    The test predictions are written to ``optimizer_predictions`` as prices, in one column per optimizer.
     """
     workspace = workspace or Workspace.scratch(spark)
-    scaled = features.scaled_closes(_bars(spark, data_dir))
-    models, mean_target = sequence.train(scaled, optimizers, epochs)
-
-    targets = {split: F.when(F.col("split_name") == split, F.col("target")) for split in ("train", "test")}
-    measures = {
-        **{f"{split}_windows": F.count(target) for split, target in targets.items()},
-        "baseline_mae": mean_absolute_error(targets["test"], F.lit(mean_target)),
-        **{
-            f"{split}_{name}": mean_absolute_error(target, F.col(name))
-            for split, target in targets.items()
-            for name in models
-        },
-    }
-    observed = Observation()
-    (
-        features.sequence_windows(scaled)
-        .withColumns(sequence.predictions(models))
-        .drop("features")
-        .observe(observed, *(measure.alias(name) for name, measure in measures.items()))
-        .where(F.col("split_name") == "test")
-        .select(*BAR_KEY, *(features.unscaled(F.col(name)).alias(name) for name in ("target", *models)))
-        .write.parquet(workspace.path("optimizer_predictions"), mode="overwrite")
-    )
-    errors = observed.get
-    rows = [
-        {**errors, "optimizer": name, "train_mae": errors[f"train_{name}"], "test_mae": errors[f"test_{name}"]}
-        for name in models
-    ]
-    return frame_of(spark, rows, COMPARISON_SCHEMA)
+    series = materialise(split_series(features.scaled_closes(_bars(spark, data_dir))))
+    models = SequenceModels.fit(series, optimizers, epochs)
+    is_test = F.col("split_name") == "test"
+
+    prices = (features.unscaled(F.col(name)).alias(name) for name in ("target", *optimizers))
+    store(models.predict(series.where(is_test)).select(*BAR_KEY, *prices), workspace.path("optimizer_predictions"))
+
+    train_target, test_target = F.when(~is_test, F.col("target")), F.when(is_test, F.col("target"))
+
+    def errors(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("optimizer"),
+            F.count(train_target).alias("train_windows"),
+            F.count(test_target).alias("test_windows"),
+            mean_absolute_error(test_target, F.lit(models.mean_target)).alias("baseline_mae"),
+            mean_absolute_error(train_target, F.col(name)).alias("train_mae"),
+            mean_absolute_error(test_target, F.col(name)).alias("test_mae"),
+        )
+
+    return models.predict(series).agg(F.array(*map(errors, optimizers)).alias("errors")).select(F.inline("errors"))

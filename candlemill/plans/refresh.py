@@ -22,20 +22,22 @@ def market_refresh_full_run(
     workspace: Workspace | None = None,
     *,
     landing_dir: str | None = None,
-    expectations: Expectations | None = None,
+    expectations: Expectations = Expectations(),
 ) -> DataFrame:
     """Validate and repair the landed files, build bronze, silver, the union view and gold, and return gold.
 
-    The files come from the folder tree ``landing_dir``, or else from the ``bar_files`` table. They are parsed once
-    and never changed. The tables go to the workspace's database. Every step replaces its own output whole, so
-    after a stop at any point the job is simply started again.
+    The files come from the folder tree ``landing_dir``, or else from the ``bar_files`` table. They are never changed.
+    The tables go to the workspace's database. Every step replaces its own output whole, so after a stop at any point
+    the job is simply started again.
     """
-    workspace, expectations = workspace or Workspace.scratch(spark), expectations or Expectations()
+    workspace = workspace or Workspace.scratch(spark)
     files = landed_files(spark, data_dir, landing_dir)
-    parsed = materialise(quality.profile_files(files, expectations, landed.load_columns()))
+    measures = {**quality.issue_measures(expectations), **quality.flat_measures(expectations), **landed.load_measures()}
+    profile = materialise(landed.profile_files(files, measures))
 
     def build_tables() -> DataFrame:
-        rows = bronze.publish_bronze(_repaired_rows(parsed, expectations), landed.load_report(parsed), workspace)
+        rejected = bronze.publish_quarantine(landed.load_report(profile), workspace)
+        rows = bronze.publish_bronze(_repaired_rows(files, profile, rejected, expectations.flat_year), workspace)
         silver.publish_silver(bars_from_bronze(rows), read_optional_table(spark, data_dir, "instruments"), workspace)
         silver.register_archive(workspace, data_dir)
         return silver.publish_sector_summary(records_per_ticker(silver.publish_union_view(workspace)), workspace)
@@ -43,14 +45,15 @@ def market_refresh_full_run(
     gold, *_ = run_together(
         spark,
         build_tables,
-        lambda: validation.write_validation(parsed, read_table(spark, data_dir, "master_tickers"), workspace),
-        lambda: validation.write_good_tickers(parsed, workspace),
+        lambda: validation.write_validation(profile, read_table(spark, data_dir, "master_tickers"), workspace),
+        lambda: validation.write_good_tickers(profile, workspace),
     )
     return gold
 
 
-def _repaired_rows(parsed: DataFrame, expectations: Expectations) -> DataFrame:
-    """The bronze rows, with the flat candles of stale files jittered. Each file knows that of itself, without a join."""
-    marked = parsed.withColumn("is_stale", repair.is_stale(F.col("flat_rows"), F.col("year_rows")))
-    chosen = F.col("is_stale") & repair.is_flat_bar_of(expectations.flat_year, utc_day(F.col("bar_time")))
-    return repair.jitter(landed.bronze_rows(marked, "is_stale"), chosen, ["file_path", "line_no"]).drop("is_stale")
+def _repaired_rows(files: DataFrame, profile: DataFrame, rejected: DataFrame, year: int) -> DataFrame:
+    """The bronze rows, with the flat candles of stale files jittered."""
+    stale = quality.flat_shares(profile).where("is_flagged").select("file_path", "is_flagged")
+    rows = landed.bronze_rows(files.join(stale, "file_path", "left"), rejected, "is_flagged")
+    chosen = F.col("is_flagged") & repair.is_flat_bar_of(year, utc_day(F.col("bar_time")))
+    return repair.jitter(rows, chosen, ["file_path", "line_no"]).drop("is_flagged")

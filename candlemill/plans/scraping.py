@@ -12,7 +12,7 @@ from candlemill.workspace import Workspace, materialise
 
 
 def _pages(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "web_pages").where(F.col("page_kind").isin(*kinds)))
+    return spread(read_table(spark, data_dir, "web_pages").where(F.col("page_kind").isin(*kinds)), "page_id")
 
 
 def watchlist_scrape(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.catalog.publish import replace_table
+from candlemill.catalog.publish import publish
 from candlemill.operators import indicators, signals
 from candlemill.operators.bars import clean_bars
 from candlemill.operators.extracts import export_size
@@ -50,15 +50,10 @@ def _growth(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return with_company_name(growth, instruments).select("ticker", "company_name", *growth.columns[1:])
 
 
-def _publish(frame: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    replace_table(frame, workspace.table(name))
-    return workspace.spark.table(workspace.table(name))
-
-
 def indicator_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Build ``indicators``: averages, RSI, MACD, Bollinger bands, momentum and calendar features for every bar."""
     workspace = workspace or Workspace.scratch(spark)
-    stored = _publish(_indicators(spark, data_dir), workspace, "indicators")
+    stored = publish(_indicators(spark, data_dir), workspace.table("indicators"))
     write_csv(indicators.coverage(stored), workspace.path("reports", "indicator_coverage"))
     return stored
 
@@ -74,7 +69,7 @@ def gold_trading_signals(
     """Build ``gold_signals``: each bar against its month's market extremes, with RSI and band signals."""
     months = signals.market_months(_since(_bars(spark, data_dir), since))
     gold = signals.trading_signals(_since(_indicators(spark, data_dir), since), months)
-    return _publish(gold, workspace or Workspace.scratch(spark), "gold_signals")
+    return publish(gold, (workspace or Workspace.scratch(spark)).table("gold_signals"))
 
 
 def monthly_market_extremes(spark: SparkSession, data_dir: str, *, since: date = ANALYSIS_START) -> DataFrame:
@@ -87,7 +82,7 @@ def gold_investment_growth(
 ) -> DataFrame:
     """Build ``gold_investment_growth``: what one unit in each ticker became, with its volatility and drawdown."""
     growth = _growth(_since(_bars(spark, data_dir), since), read_table(spark, data_dir, "instruments"))
-    return _publish(growth, workspace or Workspace.scratch(spark), "gold_investment_growth")
+    return publish(growth, (workspace or Workspace.scratch(spark)).table("gold_investment_growth"))
 
 
 def investment_growth_path(spark: SparkSession, data_dir: str, *, since: date = ANALYSIS_START) -> DataFrame:
@@ -111,10 +106,11 @@ def signal_insights_full_run(
     workspace = workspace or Workspace.scratch(spark)
     recent = _since(indicator_table(spark, data_dir, workspace), since)
     growth = _growth(recent, read_table(spark, data_dir, "instruments"))
+    signalled = signals.trading_signals(recent, signals.market_months(recent))
     gold, _ = run_together(
         spark,
-        lambda: _publish(signals.trading_signals(recent, signals.market_months(recent)), workspace, "gold_signals"),
-        lambda: _publish(growth, workspace, "gold_investment_growth"),
+        lambda: publish(signalled, workspace.table("gold_signals")),
+        lambda: publish(growth, workspace.table("gold_investment_growth")),
     )
     export = write_measured_csv(gold, f"{export_dir or workspace.path('exports')}/gold_signals", compression="gzip")
     workspace.report("signal_export", **export_size(export["rows"], len(gold.columns)))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.catalog.publish import recover_table, replace_table
+from candlemill.catalog.publish import publish, recover_table, replace_table
 from candlemill.catalog.tables import register_inputs
 from candlemill.functions.dates import utc_day
 from candlemill.operators import silver
@@ -52,9 +52,7 @@ def publish_union_view(workspace: Workspace) -> DataFrame:
 
 def publish_sector_summary(ticker_counts: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace ``gold_sector_summary`` and return it as stored."""
-    table = workspace.table("gold_sector_summary")
-    replace_table(silver.sector_summary(ticker_counts), table)
-    return workspace.spark.table(table)
+    return publish(silver.sector_summary(ticker_counts), workspace.table("gold_sector_summary"))
 
 
 def silver_moving_averages(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from candlemill.catalog.publish import Layout, new_location, recover_table
 from candlemill.catalog.tables import register_inputs
 from candlemill.functions.numbers import finite_or_null
 from candlemill.session import run_together
-from candlemill.sources.tables import frame_of, read_table, spread
+from candlemill.sources.tables import frame_of, read_table
 from candlemill.workspace import Workspace
 
 LARGE_TABLES = ("daily_bars", "archive_bars", "crypto_bars", "spot_ticks", "work_tickets")
@@ -144,7 +144,7 @@ def columnar_partitioned_rewrite(
     workspace = workspace or Workspace.scratch(spark)
     table, close = workspace.table("bars_by_year"), F.col("close_price")
     if not recover_table(spark, table):
-        as_csv = Layout.plain("csv").writer(spread(read_table(spark, data_dir, "daily_bars")))
+        as_csv = Layout.plain("csv").writer(read_table(spark, data_dir, "daily_bars"))
         as_csv.saveAsTable(table, path=new_location(spark, table))
     converted = tuning.convert_to_columnar(spark, table, {"bar_year": F.year("trade_date")})
     workspace.report("columnar", converted=converted, **tuning.pruning_report(spark, table, "bar_year", probe_year))

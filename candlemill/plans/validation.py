@@ -5,13 +5,14 @@ Every job here reads the ``bar_files`` table, or else the folder ``landing_dir``
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import quality
-from candlemill.operators.landed import data_files
+from candlemill.operators.landed import data_files, profile_files
 from candlemill.operators.quality import Expectations
 from candlemill.session import run_together
 from candlemill.sources.files import write_csv
@@ -23,9 +24,9 @@ REPORTED_FILES = 10
 
 
 def _profile(
-    spark: SparkSession, data_dir: str, landing_dir: str | None, expectations: Expectations | None = None
+    spark: SparkSession, data_dir: str, landing_dir: str | None, measures: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    return quality.profile_files(landed_files(spark, data_dir, landing_dir), expectations)
+    return profile_files(landed_files(spark, data_dir, landing_dir), measures)
 
 
 def write_validation(profile: DataFrame, master_tickers: DataFrame, workspace: Workspace) -> DataFrame:
@@ -74,10 +75,10 @@ def bar_files_validation_run(
     workspace: Workspace | None = None,
     *,
     landing_dir: str | None = None,
-    expectations: Expectations | None = None,
+    expectations: Expectations = Expectations(),
 ) -> DataFrame:
     """Run all checks in one pass over the files, write their findings, and return the one-row summary."""
-    profile = materialise(_profile(spark, data_dir, landing_dir, expectations))
+    profile = materialise(_profile(spark, data_dir, landing_dir, quality.issue_measures(expectations)))
     master_tickers = read_table(spark, data_dir, "master_tickers")
     return write_validation(profile, master_tickers, workspace or Workspace.scratch(spark))
 
@@ -86,7 +87,7 @@ def good_tickers_list(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
     """List the tickers whose files are all consistent, so that later runs can trust or skip them."""
-    profile = materialise(_profile(spark, data_dir, landing_dir).select(*quality.CONSISTENCY_COLUMNS))
+    profile = materialise(_profile(spark, data_dir, landing_dir, quality.ticker_measures()))
     return write_good_tickers(profile, workspace or Workspace.scratch(spark))
 
 
@@ -97,29 +98,30 @@ def file_column_issues(spark: SparkSession, data_dir: str, *, landing_dir: str |
 
 def file_ticker_mismatches(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Find the files that can't be read, or whose rows don't belong to the ticker in their name."""
-    return quality.issue_table(_profile(spark, data_dir, landing_dir), "ticker")
+    return quality.issue_table(_profile(spark, data_dir, landing_dir, quality.ticker_measures()), "ticker")
 
 
 def file_duplicate_dates(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Find the files that hold the same date more than once."""
-    return quality.issue_table(_profile(spark, data_dir, landing_dir), "duplicate_dates")
+    return quality.issue_table(_profile(spark, data_dir, landing_dir, quality.duplicate_measures()), "duplicate_dates")
 
 
 def file_missing_values(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Count the missing prices and volumes of each file that has any."""
-    return quality.issue_table(_profile(spark, data_dir, landing_dir), "missing_values")
+    profile = _profile(spark, data_dir, landing_dir, quality.missing_value_measures())
+    return quality.issue_table(profile, "missing_values")
 
 
 def file_price_rule_breaks(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Count the negative prices, highs below lows and zero-volume days of each file that has any."""
-    return quality.issue_table(_profile(spark, data_dir, landing_dir), "price_rules")
+    return quality.issue_table(_profile(spark, data_dir, landing_dir, quality.price_rule_measures()), "price_rules")
 
 
 def missing_business_days(
-    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, expectations: Expectations | None = None
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, expectations: Expectations = Expectations()
 ) -> DataFrame:
     """Find the business days that each file lacks, and whether they lie at its start, middle or end."""
-    return quality.issue_table(_profile(spark, data_dir, landing_dir, expectations), "date_range")
+    return quality.issue_table(_profile(spark, data_dir, landing_dir, quality.gap_measures(expectations)), "date_range")
 
 
 def commonest_missing_dates(
@@ -127,18 +129,19 @@ def commonest_missing_dates(
     data_dir: str,
     *,
     landing_dir: str | None = None,
-    expectations: Expectations | None = None,
+    expectations: Expectations = Expectations(),
     count: int = 5,
 ) -> DataFrame:
     """Name the business days that most files lack, which tells holidays and outages from single gaps."""
-    return quality.commonest_missing_dates(_profile(spark, data_dir, landing_dir, expectations), count)
+    profile = _profile(spark, data_dir, landing_dir, quality.gap_measures(expectations))
+    return quality.commonest_missing_dates(profile, count)
 
 
 def problem_tickers(
-    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, expectations: Expectations | None = None
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, expectations: Expectations = Expectations()
 ) -> DataFrame:
     """List every ticker that has an issue in any of its files, with the kinds of issue."""
-    return quality.problem_tickers(_profile(spark, data_dir, landing_dir, expectations))
+    return quality.problem_tickers(_profile(spark, data_dir, landing_dir, quality.issue_measures(expectations)))
 
 
 def missing_ticker_files(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
@@ -163,11 +166,12 @@ def flat_candle_files(
     workspace: Workspace | None = None,
     *,
     landing_dir: str | None = None,
-    expectations: Expectations | None = None,
+    expectations: Expectations = Expectations(),
 ) -> DataFrame:
     """Measure each file's share of flat candles, flag the stale files and report the worst."""
     workspace = workspace or Workspace.scratch(spark)
-    shares = materialise(quality.flat_shares(_profile(spark, data_dir, landing_dir, expectations)))
+    profile = _profile(spark, data_dir, landing_dir, quality.flat_measures(expectations))
+    shares = materialise(quality.flat_shares(profile))
     worst = shares.where("is_flagged").orderBy(F.desc("flat_pct"), "file_path").take(REPORTED_FILES)
     workspace.report("flat_candles", flattest_files=[file.asDict() for file in worst])
     return shares

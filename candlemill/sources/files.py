@@ -21,6 +21,8 @@ WRITE_OPTIONS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
+        # Where gzip is asked for: a tenth more bytes than the default level, for a fraction of the work.
+        "zlib.compress.level": "BEST_SPEED",
     },
     "json": {"timestampFormat": TIMESTAMP_FORMAT},
 }

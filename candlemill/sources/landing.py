@@ -11,7 +11,9 @@ from candlemill.sources.tables import read_table, spread
 
 def landed_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The landed files, one per row: from ``landing_dir`` if given, else from the ``bar_files`` table."""
-    return read_folder(spark, landing_dir) if landing_dir else spread(read_table(spark, data_dir, "bar_files"))
+    if landing_dir:
+        return read_folder(spark, landing_dir)
+    return spread(read_table(spark, data_dir, "bar_files"), "file_path")
 
 
 def read_folder(spark: SparkSession, landing_dir: str) -> DataFrame:

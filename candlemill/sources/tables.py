@@ -68,13 +68,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores before costly parsing, if it has too few splits to occupy them.
+def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a scan's rows out to all cores before costly parsing, if it has too few files and splits to occupy them.
 
-    Input of any real size has more splits than cores and is returned as it is, without a shuffle.
+    Larger input is returned as it is, without a shuffle. A unique key spares the sort that dealing in turn needs.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= cores else frame
+    is_narrow = frame.rdd.getNumPartitions() <= cores and len(frame.inputFiles()) < cores
+    return frame.repartition(cores, *unique_key) if is_narrow else frame
 
 
 def frame_of(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

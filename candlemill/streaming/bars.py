@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import is_present
 from candlemill.operators import landed, segments
 from candlemill.operators.bars import BAR_KEY, has_usable_close, keep_first
-from candlemill.session import run_together
 from candlemill.sources.tables import BYTES_PER_BATCH, spread, stream_table
-from candlemill.streaming.sink import StreamTable, cached, run_available, with_shard
+from candlemill.streaming.sink import StreamTable, run_available, with_shard
 from candlemill.workspace import Workspace
 
+# Earlier years share this one's partition: few tickers reach back so far, and they bring those years all at once.
+OLDEST_PARTITION = 2018
+
 PRICES_SCHEMA = "ticker string, trade_date date, bar_id bigint, open_price double, close_price double, bar_year int"
 CLOSES_SCHEMA = "ticker string, trade_date date, bar_id bigint, close_price double, bar_year int"
 YEARS_SCHEMA = (
@@ -32,7 +34,7 @@ QUARANTINE_SCHEMA = "file_path string, reject_reason string, missing_columns arr
 
 
 def _with_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bar_year", F.year("trade_date"))
+    return rows.withColumn("bar_year", F.greatest(F.year("trade_date"), F.lit(OLDEST_PARTITION)))
 
 
 def _first_rows_win(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -92,16 +94,10 @@ def bar_files_stream_ingest(
     bronze = StreamTable(workspace, name, "bronze", BRONZE_SCHEMA, "batch_no")
     quarantine = StreamTable(workspace, name, "quarantine", QUARANTINE_SCHEMA, "batch_no")
 
-    def apply(files: DataFrame, batch_no: int) -> None:
-        def write(table: StreamTable, rows: DataFrame) -> None:
-            table.overwrite(rows.withColumn("batch_no", F.lit(batch_no)))
-
-        with cached(landed.load_files(spread(files))) as loaded:
-            run_together(
-                spark,
-                lambda: write(bronze, landed.bronze_rows(loaded)),
-                lambda: write(quarantine, landed.rejected_files(landed.load_report(loaded))),
-            )
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        files = spread(batch, "file_path")
+        quarantine.overwrite(landed.rejected_files(landed.judge_files(files)).withColumn("batch_no", F.lit(batch_no)))
+        bronze.overwrite(landed.bronze_rows(files, quarantine.read([batch_no])).withColumn("batch_no", F.lit(batch_no)))
 
     run_available(stream_table(spark, data_dir, "bar_files", bytes_per_batch), workspace, name, apply)
     return landed.bronze_summary(bronze.read())
