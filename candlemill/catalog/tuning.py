@@ -48,7 +48,7 @@ def table_size(spark: SparkSession, table: str) -> int:
 
 
 def compute_statistics(spark: SparkSession, table: str) -> dict[str, int]:
-    """Record statistics of the table and its plain columns for the optimiser; return ``size_in_bytes`` and ``num_rows``."""
+    """Record table and column statistics for the optimiser, and return ``size_in_bytes`` and ``num_rows``."""
     columns = [
         quoted(field.name)
         for field in spark.table(table).schema
@@ -59,11 +59,13 @@ def compute_statistics(spark: SparkSession, table: str) -> dict[str, int]:
 
 
 def bloom_filter_options(column: str) -> dict[str, str]:
-    """Writer options for a Parquet Bloom filter on a column, sized to the values that each row group turns out to hold."""
+    """Writer options for a Parquet Bloom filter on a column, sized to the values that each row group holds."""
     return {
         f"parquet.bloom.filter.enabled#{column}": "true",
         f"parquet.bloom.filter.fpp#{column}": str(BLOOM_FALSE_POSITIVES),
         "parquet.bloom.filter.adaptive.enabled": "true",
+        # Parquet silently leaves the filter out of a column that is dictionary-encoded throughout.
+        f"parquet.enable.dictionary#{column}": "false",
     }
 
 

@@ -61,7 +61,7 @@ class NextCloseModel:
         return windows.select(*BAR_KEY, "split_name", "target", self.next_close(*map(F.col, LAGS)).alias("predicted"))
 
     def predict_recursively(self, windows: DataFrame) -> DataFrame:
-        """Forecast all that follows each ticker's train period from its last train closes and the model's own output."""
+        """Forecast all that follows each ticker's train period, from its last train closes and earlier forecasts."""
         is_train, ahead = F.col("split_name") == "train", F.col("ahead")
         held_out = F.when(~is_train, F.struct("trade_date", "split_name", "target", F.array(*LAGS).alias("inputs")))
 

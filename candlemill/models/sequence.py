@@ -27,7 +27,7 @@ SMALLEST_BATCH, LARGEST_BATCH = 32, 4096
 
 
 def split_series(scaled: DataFrame) -> DataFrame:
-    """The sequence windows in compact form: the ``dates`` and scaled ``closes`` of each ticker and split that has any."""
+    """The sequence windows in compact form: the ``dates`` and scaled ``closes`` of each ticker's splits."""
     bars = F.sort_array(F.collect_list(F.struct("trade_date", "target")))
     return (
         scaled.groupBy("ticker", "split_name", "scale_min", "scale_range")
@@ -51,7 +51,8 @@ class SequenceModels:
         if unknown := set(optimizers) - set(OPTIMIZERS):
             raise ValueError(f"Unknown optimizer {', '.join(sorted(unknown))}; choose from {', '.join(OPTIMIZERS)}.")
         train = series.where(F.col("split_name") == "train").select("ticker", "closes")
-        targets = train.select(F.explode(F.slice("closes", SEQUENCE_LENGTH + 1, F.array_size("closes"))).alias("target"))
+        after_first_window = F.slice("closes", SEQUENCE_LENGTH + 1, F.array_size("closes"))
+        targets = train.select(F.explode(after_first_window).alias("target"))
         windows, mean_target = targets.agg(F.count("*"), F.avg("target")).first()
         learners = np.zeros((len(optimizers), 3, SEQUENCE_LENGTH + 1))
         if windows:

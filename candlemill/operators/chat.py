@@ -29,13 +29,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     pieces = F.split(text, ",")
     period = F.coalesce(F.trim(F.get(pieces, 1)), F.lit(""))
     is_default = (period == "") | F.lower(text).contains(DEFAULT_RANGE_PHRASE)
+    default_start = F.trunc(F.add_months(today, -1), "month")
     start, end = (F.regexp_extract(period, PERIOD_PATTERN, group) for group in (1, 2))
     return (
         requests.where(F.col("origin") == "chat")
         .select(
             "request_id",
             F.upper(F.trim(F.get(pieces, 0))).alias("ticker"),
-            F.when(is_default, F.trunc(F.add_months(today, -1), "month")).otherwise(parse_day(start)).alias("start_date"),
+            F.when(is_default, default_start).otherwise(parse_day(start)).alias("start_date"),
             F.when(is_default | (end == ""), today).otherwise(parse_day(end)).alias("end_date"),
         )
         .dropna()
@@ -54,7 +55,8 @@ def requested_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """
     start, end, day = F.col("start_date"), F.col("end_date"), F.col("trade_date")
     spans = requests.withColumn("span", F.explode(F.when(start <= end, F.sequence(_span(start), _span(end)))))
-    paired = salted_join(spans, bars.withColumn("span", _span(day)), ["ticker", "span"], "request_id", REQUESTS_PER_TASK)
+    bars = bars.withColumn("span", _span(day))
+    paired = salted_join(spans, bars, ["ticker", "span"], "request_id", REQUESTS_PER_TASK)
     return paired.where(day.between(start, end)).drop("span")
 
 

@@ -99,7 +99,8 @@ def day_masks(feed: DataFrame) -> DataFrame:
     """
     day = F.col("trade_date")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), F.lit(DAYS_PER_MASK)))
-    return feed.where(has_usable_close()).groupBy("ticker", _mask_no(day).alias("mask_no")).agg(F.bit_or(bit).alias("days"))
+    usable = feed.where(has_usable_close())
+    return usable.groupBy("ticker", _mask_no(day).alias("mask_no")).agg(F.bit_or(bit).alias("days"))
 
 
 def _wanted_days(queries: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def lag_windows(bars: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def scaled_closes(bars: DataFrame) -> DataFrame:
-    """Each close as ``target``, scaled so that its ticker's train closes span 0 to 1. Test closes never set the scale."""
+    """Each close as ``target``, scaled so that its ticker's train closes span 0 to 1. Test closes may lie outside."""
     train_close = F.when(F.col("split_name") == "train", F.col("close_price"))
     lowest, highest = F.min(train_close).over(whole_series()), F.max(train_close).over(whole_series())
     return (

@@ -128,7 +128,7 @@ def rejected_files(report: DataFrame) -> DataFrame:
 
 
 def bronze_rows(files: DataFrame, rejected: DataFrame, *file_columns: str) -> DataFrame:
-    """One typed row per line of each file that was not rejected, with its origin and any further columns of the file."""
+    """One typed row per line of each file that was not rejected, with its origin and any further file columns."""
     accepted = data_files(files).join(rejected, "file_path", "left_anti")
     lines = file_lines(accepted).where(F.isnotnull("position"))
     return lines.select(

@@ -46,7 +46,8 @@ def log_returns(prices: DataFrame) -> DataFrame:
 
 def level_shifts(prices: DataFrame) -> DataFrame:
     """Per file and ticker, the ``shift`` that moves the ticker's mean close to the file's."""
-    tickers = prices.groupBy(*SERIES_KEY).agg(F.sum("close_price").alias("total"), F.count("close_price").alias("closes"))
+    close = F.col("close_price")
+    tickers = prices.groupBy(*SERIES_KEY).agg(F.sum(close).alias("total"), F.count(close).alias("closes"))
     files = tickers.groupBy("file_name").agg(F.try_divide(F.sum("total"), F.sum("closes")).alias("file_mean"))
     shift = F.col("file_mean") - F.try_divide("total", "closes")
     return lookup_join(tickers, files, "file_name").select(*SERIES_KEY, shift.alias("shift"))

@@ -40,6 +40,7 @@ def current_figures(summaries: DataFrame) -> DataFrame:
     """Each ticker at its latest bar, from the summaries of all its segments."""
     history, recent = F.col("history"), F.col("recent")
     first, last = F.get(history, 0)["first_close"], F.element_at(recent, -1)
+    recent_total = F.aggregate(recent, F.lit(0.0), lambda total, close: total + close)
     segment = F.struct("last_date", "bar_count", "first_close", "last_closes", "weighted_sum")
 
     def advance(ema: Column, summary: Column) -> Column:
@@ -60,7 +61,7 @@ def current_figures(summaries: DataFrame) -> DataFrame:
             "bar_count",
             change_pct(last, F.try_element_at(recent, F.lit(-2))).alias("daily_return_pct"),
             change_pct(last, first).alias("cumulative_return_pct"),
-            (F.aggregate(recent, F.lit(0.0), lambda total, close: total + close) / F.array_size(recent)).alias("sma_20"),
+            (recent_total / F.array_size(recent)).alias("sma_20"),
             F.aggregate(history, first, advance).alias("ema_20"),
         )
     )

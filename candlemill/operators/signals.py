@@ -77,7 +77,9 @@ def trading_signals(indicators: DataFrame, months: DataFrame) -> DataFrame:
     readings = {
         "stock_deviation": change_pct(close, F.col("avg_stock_close")),
         "market_deviation": change_pct(close, F.col("avg_market_close")),
-        "rsi_signal": F.when(rsi > RSI_OVERBOUGHT, "Overbought").when(rsi < RSI_OVERSOLD, "Oversold").otherwise("Neutral"),
+        "rsi_signal": (
+            F.when(rsi > RSI_OVERBOUGHT, "Overbought").when(rsi < RSI_OVERSOLD, "Oversold").otherwise("Neutral")
+        ),
         "bb_signal": (
             F.when(close - F.col("bb_upper") > margin, "Above Upper Band")
             .when(F.col("bb_lower") - close > margin, "Below Lower Band")
@@ -98,6 +100,7 @@ def trading_signals(indicators: DataFrame, months: DataFrame) -> DataFrame:
 def signal_insights(signals: DataFrame) -> DataFrame:
     """Per ticker, the counts of its signals and what they say in plain words."""
     overbought, oversold = F.col("overbought_count"), F.col("oversold_count")
+    momentum = F.when(overbought > 2 * oversold, "upward").when(oversold > 2 * overbought, "downward")
     is_stable = F.abs("avg_stock_deviation") < STABLE_DEVIATION_PCT
     is_volatile = F.col("volatility_events") > MANY_VOLATILITY_EVENTS
     return (
@@ -116,7 +119,7 @@ def signal_insights(signals: DataFrame) -> DataFrame:
             {
                 "stability_label": F.when(is_stable, "stable").otherwise("moving"),
                 "market_label": F.when(F.col("avg_market_deviation") > 0, "above").otherwise("below"),
-                "momentum_label": F.when(overbought > 2 * oversold, "upward").when(oversold > 2 * overbought, "downward"),
+                "momentum_label": momentum,
                 "volatility_label": F.when(is_volatile, "high").otherwise("manageable"),
             }
         )

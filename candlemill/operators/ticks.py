@@ -12,7 +12,7 @@ MINUTE_KEY = ("coin", "minute_start")
 
 # Spark's JSON reader is lenient by default. Read as a variant, the amount "1.5" stays apart from the number 1.5.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-WRAPPED_REPLY_SCHEMA = "reply struct<data: struct<amount: variant>>, complete boolean"
+WRAPPED_REPLY_SCHEMA = "replies array<struct<data: struct<amount: variant>>>, complete boolean"
 QUOTED_AMOUNT_PATTERN = r'\A"(\d+(?:\.\d+)?)"\z'
 
 
@@ -21,9 +21,10 @@ def parse_ticks(replies: DataFrame) -> DataFrame:
 
     The amount is null unless the payload is JSON whose ``data.amount`` is a string holding a plain decimal number.
     """
-    # The reader ignores what follows the first value, so the payload is put before a field that must be reached.
-    wrapped = F.concat(F.lit('{"reply":'), "payload", F.lit(',"complete":true}'))
-    amount_as_json = F.when(F.col("complete"), F.to_json("reply.data.amount"))
+    # The reader ignores what follows the first value. So the payload must fill a list, and a field after it be reached.
+    wrapped = F.concat(F.lit('{"replies":['), "payload", F.lit('],"complete":true}'))
+    is_one_value = F.col("complete") & (F.array_size("replies") == 1)
+    amount_as_json = F.when(is_one_value, F.to_json(F.get("replies", 0)["data"]["amount"]))
     # Generators keep Spark from parsing again for each field, and for each filter on the result.
     return (
         replies.select("*", F.inline(F.array(F.from_json(wrapped, WRAPPED_REPLY_SCHEMA, STRICT_JSON))))

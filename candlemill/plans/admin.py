@@ -74,7 +74,8 @@ def csv_import_mapped(
         lines.write.mode("overwrite").partitionBy("file_name").text(csv_dir)
     if mode != "create" and not recover_table(spark, target):
         day = utc_day(F.col("bar_time")).alias("trade_date")
-        replace_table(read_table(spark, data_dir, "archive_bars").select("ticker", day, "close_price", "volume"), target)
+        archive = read_table(spark, data_dir, "archive_bars")
+        replace_table(archive.select("ticker", day, "close_price", "volume"), target)
     # Spark's CSV reader judges a line only by the columns that are used, and so would let over-long lines through.
     uploaded = spark.read.text(csv_dir, recursiveFileLookup=True).toDF("line_text")
     tables.import_rows(usable_lines(uploaded), target, mapping, mode)
@@ -135,7 +136,7 @@ def table_schema_change(
     file_format: str = "parquet",
     second_load_from: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Build ``coin_quotes`` in two loads, adding the column ``load_note`` in between and dropping the open afterwards."""
+    """Build ``coin_quotes`` in two loads, adding ``load_note`` in between and dropping the open afterwards."""
     workspace = workspace or Workspace.scratch(spark)
     table, quotes = workspace.table("coin_quotes"), read_table(spark, data_dir, "crypto_bars")
     is_early = F.col("trade_date") < second_load_from

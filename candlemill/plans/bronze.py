@@ -47,7 +47,7 @@ def bar_files_load_report(
 def flat_candle_repair(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, year: int = 2025
 ) -> DataFrame:
-    """Copy the feed to ``repaired_bars`` with stale tickers' flat candles jittered, and list them in ``stale_tickers``."""
+    """List ``stale_tickers``, and copy the feed to ``repaired_bars`` with their flat candles jittered."""
     workspace = workspace or Workspace.scratch(spark)
     feed = read_table(spark, data_dir, "daily_bars")
     stale = publish(repair.stale_tickers(feed, year), workspace.table("stale_tickers"))

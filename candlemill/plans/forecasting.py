@@ -41,7 +41,7 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str, *, start: date =
 
 
 def direction_cross_entropy(spark: SparkSession, data_dir: str, *, history: int = 30) -> DataFrame:
-    """Score the frequencies of each ticker's recent moves as a prediction of its next, by cross-entropy and accuracy."""
+    """Score the frequencies of each ticker's recent moves as a prediction of its next move."""
     return features.direction_losses(_bars(spark, data_dir), history)
 
 

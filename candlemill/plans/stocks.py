@@ -45,7 +45,9 @@ def top_volume_days(spark: SparkSession, data_dir: str, *, year: int = YEAR, cou
     return screens.busiest_days(_bars_of(spark, data_dir, year), count)
 
 
-def top_closes_last_month(spark: SparkSession, data_dir: str, *, today: date | None = None, count: int = 5) -> DataFrame:
+def top_closes_last_month(
+    spark: SparkSession, data_dir: str, *, today: date | None = None, count: int = 5
+) -> DataFrame:
     """Find each ticker's highest closes of the month up to ``today``, by default the latest day with a bar."""
     day, end = F.col("trade_date"), _today(spark, data_dir, today)
     return screens.highest_closes(_bars(spark, data_dir).where((day > F.add_months(end, -1)) & (day <= end)), count)

@@ -36,9 +36,12 @@ BLOOM_ADVICE_SCHEMA = (
     "table_name string, column_name string, row_count bigint, distinct_count bigint, distinct_ratio double, "
     "is_candidate boolean, is_chosen boolean"
 )
+SETTINGS_SCHEMA = "table_name string, num_rows bigint, size_in_bytes bigint, setting string, value string"
 
 
-def _profiles(spark: SparkSession, data_dir: str, tables: Sequence[str], **parts: bool) -> dict[str, advice.TableProfile]:
+def _profiles(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], **parts: bool
+) -> dict[str, advice.TableProfile]:
     tasks = (partial(advice.profile_table, read_table(spark, data_dir, name), **parts) for name in tables)
     return dict(zip(tables, run_together(spark, *tasks), strict=True))
 
@@ -82,7 +85,7 @@ def session_settings_advice(
         for table, figures in zip(tables, statistics, strict=True)
         for setting, value in advice.suggest_settings(figures["size_in_bytes"]).items()
     ]
-    return frame_of(spark, rows, "table_name string, num_rows bigint, size_in_bytes bigint, setting string, value string")
+    return frame_of(spark, rows, SETTINGS_SCHEMA)
 
 
 def approx_row_counts(

@@ -120,6 +120,7 @@ def sector_extract_export(
     workspace = workspace or Workspace.scratch(spark)
     members = listed_tickers(read_table(spark, data_dir, "instruments"), F.col("sector") == sector)
     bars = only_tickers(clean_bars(read_table(spark, data_dir, "daily_bars")), members)
-    rows, folder = extracts.extract(bars, ["trade_date", "ticker", *metrics], start, end), workspace.path("sector_extract")
+    rows = extracts.extract(bars, ["trade_date", "ticker", *metrics], start, end)
+    folder = workspace.path("sector_extract")
     workspace.report("sector_extract", sector=sector, **write_measured_csv(rows, folder))
     return read_csv(spark, folder, rows.schema)

@@ -67,7 +67,7 @@ def write_csv(frame: DataFrame, path: str, *, header: bool = True, **options: st
 def write_measured_csv(
     frame: DataFrame, path: str, measures: Mapping[str, Column] | None = None, **options: str | bool
 ) -> dict[str, Any]:
-    """Write CSV and return the number of ``rows`` and any other aggregates, taken on the way out, not by a second pass."""
+    """Write CSV, and return the number of ``rows`` and any other aggregates without a second pass."""
     written, wanted = Observation(), {"rows": F.count("*"), **(measures or {})}
     write_csv(frame.observe(written, *(measure.alias(name) for name, measure in wanted.items())), path, **options)
     return written.get

@@ -55,7 +55,7 @@ class StreamTable:
     def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
         """The stored rows, of some partitions or of all. The folders of other partitions are not even listed."""
         spark = self.workspace.spark
-        wanted = [self.path] if partitions is None else [f"{self.path}/{self.partition}={value}" for value in partitions]
+        wanted = [self.path] if partitions is None else [f"{self.path}/{self.partition}={one}" for one in partitions]
         if folders := [folder for folder in wanted if path_exists(spark, folder)]:
             return spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return frame_of(spark, [], self.schema)

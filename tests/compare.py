@@ -1,7 +1,9 @@
-"""Comparing a job's result with rows from elsewhere, whatever their order."""
+"""Comparing a job's result and files with rows from elsewhere."""
 
 from __future__ import annotations
 
+import csv
+import gzip
 import math
 from pathlib import Path
 
@@ -64,3 +66,21 @@ def _agree(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(one) and math.isnan(other))
     return one == other
+
+
+def csv_parts(folder: str) -> list[list[list[str]]]:
+    """The lines of each CSV part file below a folder, in order of name, as read without Spark."""
+
+    def lines(path: Path) -> list[list[str]]:
+        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", encoding="utf-8", newline="") as file:
+            return list(csv.reader(file))
+
+    return [lines(path) for path in sorted(Path(folder).rglob("part-*"))]
+
+
+def csv_rows(folder: str, header: list[str] | None = None) -> list[list[str]]:
+    """The data lines below a folder. If a header is given, every part file must start with it."""
+    parts = csv_parts(folder)
+    assert parts, f"{folder} holds no part files"
+    assert header is None or all(part[0] == header for part in parts)
+    return [line for part in parts for line in part[1 if header else 0 :]]
