@@ -69,20 +69,19 @@ def bloom_filter_options(column: str) -> dict[str, str]:
     }
 
 
-def arrange(rows: DataFrame, layout: Layout, tasks: int, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Shuffle and sort rows so that writing them in the layout gives few files of even size.
+def _arrange(rows: DataFrame, layout: Layout, tasks: int, cluster_by: Sequence[str]) -> DataFrame:
+    """Shuffle and sort a table's rows so that writing them in the layout gives few files of even size.
 
     Hashing by bucket or partition would hand a hot one to a single task, and never occupy more tasks than there
     are buckets. Ranges over partition, bucket and sort order give every task the same number of rows, from one or
-    two buckets. A hash of the whole row comes last, to split rows that agree in all of those.
+    two buckets. A row's place in the scan comes last: it splits even identical rows, and a retried task repeats it.
     """
     if layout.partition_by and not (layout.bucket_by or layout.sort_by or cluster_by):
         # With no order to keep, adaptive execution can split large partitions, and the input needn't be sampled.
         return rows.hint("rebalance", *map(quoted, layout.partition_by))
     bucket = [F.pmod(F.hash(*map(quoted, layout.bucket_by)), F.lit(layout.buckets))] if layout.bucket_by else []
     folders, order = [*map(quoted, layout.partition_by)], [*map(quoted, layout.sort_by)]
-    hashable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    ranges = [*folders, *bucket, *map(quoted, cluster_by), *order, F.xxhash64(F.lit(0), *hashable)]
+    ranges = [*folders, *bucket, *map(quoted, cluster_by), *order, F.monotonically_increasing_id()]
     ranged = rows.repartitionByRange(tasks, *ranges)
     # The writer sorts the files of a bucketed table itself.
     return ranged.sortWithinPartitions(*folders, *order) if order and not bucket else ranged
@@ -104,7 +103,7 @@ def rewrite_table(
     rows = open_table(spark, table)
     size = table_size(spark, table)
     tasks = max(advice.target_files(size), math.ceil(size / BYTES_PER_TASK))
-    arranged = arrange(rows.withColumns(dict(derived or {})), layout, tasks, cluster_by)
+    arranged = _arrange(rows.withColumns(dict(derived or {})), layout, tasks, cluster_by)
     expected = rows.count() if row_count is None else row_count
     return replace_table(arranged, table, layout, expected_rows=expected)["rows"]
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import in_year
 from candlemill.functions.numbers import finite_or_null
-from candlemill.operators.joins import lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join
+from candlemill.workspace import materialise
 
 BAR_KEY = ("ticker", "trade_date")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -74,10 +75,10 @@ def latest_day(feed: DataFrame) -> date | None:
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """The tickers and days that were loaded more than once, and whether the loads disagree on the close."""
     # Counting distinct values multiplies the rows that are shuffled, so only the few repeated keys go through it.
-    repeated = feed.groupBy(*BAR_KEY).count().where(F.col("count") > 1).drop("count")
+    repeated = materialise(feed.groupBy(*BAR_KEY).count().where(F.col("count") > 1).drop("count"))
     closes = F.count_distinct(finite_or_null(F.col("close_price")))
     return (
-        lookup_join(feed, repeated, BAR_KEY, "left_semi")
+        broadcast_or_salted_join(feed, repeated, BAR_KEY, "left_semi", row_id="bar_id")
         .groupBy(*BAR_KEY)
         .agg(
             F.count("*").alias("row_count"),

@@ -56,7 +56,7 @@ def requested_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     start, end, day = F.col("start_date"), F.col("end_date"), F.col("trade_date")
     spans = requests.withColumn("span", F.explode(F.when(start <= end, F.sequence(_span(start), _span(end)))))
     bars = bars.withColumn("span", _span(day))
-    paired = salted_join(spans, bars, ["ticker", "span"], "request_id", REQUESTS_PER_TASK)
+    paired = salted_join(spans, bars, ["ticker", "span"], row_id="request_id", rows_per_task=REQUESTS_PER_TASK)
     return paired.where(day.between(start, end)).drop("span")
 
 

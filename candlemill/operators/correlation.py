@@ -40,7 +40,7 @@ def correlation_within_lists(
     sizes = members.groupBy("list_type").agg(F.ceil(F.count("*") / members_per_block).alias("blocks"))
     block, partner = F.pmod(F.xxhash64("ticker"), F.col("blocks")), F.col("partner")
     tiles = (
-        lookup_join(lookup_join(members, sizes, "list_type"), series, "ticker")
+        lookup_join(lookup_join(members, sizes, ["list_type"]), series, ["ticker"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "list_type",

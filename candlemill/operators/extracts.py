@@ -53,10 +53,10 @@ def extract(
     tickers: DataFrame | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """Chosen columns of the bars in a period, newest first. No ticker list, or an empty one, means all tickers."""
+    """Chosen columns of the bars in a period, newest first; of all tickers unless some are given."""
     day = F.col("trade_date")
     rows = bars.where(day.between(start, end) if end else day >= start)
-    if tickers is not None and not tickers.isEmpty():
+    if tickers is not None:
         rows = only_tickers(rows, tickers.distinct())
     needed = dict.fromkeys(["ticker", "trade_date", *columns])
     return first_rows(rows.select(*needed), [day.desc(), "ticker"], limit).select(*columns)
@@ -103,6 +103,29 @@ def day_masks(feed: DataFrame) -> DataFrame:
     return usable.groupBy("ticker", _mask_no(day).alias("mask_no")).agg(F.bit_or(bit).alias("days"))
 
 
+def _bars_per_day(masks: DataFrame) -> DataFrame:
+    """The number of ``bars`` at each ``mask_no`` and ``bit``: one row per day, however many tickers there are."""
+    return (
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_MASK - 1))))
+        .groupBy("mask_no", "bit")
+        .agg(F.sum(F.getbit("days", "bit")).alias("bars"))
+    )
+
+
+def start_of_newest(feed: DataFrame, tickers: DataFrame | None, count: int) -> date | None:
+    """The earliest day that the newest ``count`` bars reach back to; None if there aren't so many.
+
+    It lets a limited extract clean and sort a few days instead of the whole history.
+    """
+    masks = day_masks(feed) if tickers is None else only_tickers(day_masks(feed), tickers.distinct())
+    day = F.date_from_unix_date(F.col("mask_no") * DAYS_PER_MASK + F.col("bit"))
+    for reached, bars in sorted(_bars_per_day(masks).where("bars > 0").select(day, "bars").collect(), reverse=True):
+        count -= bars
+        if count <= 0:
+            return reached
+    return None
+
+
 def _wanted_days(queries: DataFrame) -> DataFrame:
     """Each valid query's period as masks like those of :func:`day_masks`, once per listed ticker."""
     start, end = F.col("start_date"), F.col("end_date")
@@ -126,13 +149,11 @@ def _matching_bars(queries: DataFrame, masks: DataFrame) -> DataFrame:
     of_listed = lookup_join(wanted.where(has_list), masks, ["ticker", "mask_no"]).select(
         "request_id", F.bit_count(F.col("days").bitwiseAND(F.col("wanted"))).alias("bars")
     )
-    # One row per day, so the calendar bounds the broadcast.
-    bars_per_day = F.broadcast(
-        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_MASK - 1))))
-        .groupBy("mask_no", "bit")
-        .agg(F.sum(F.getbit("days", "bit")).alias("bars"))
+    of_all = (
+        wanted.where(~has_list)
+        .join(F.broadcast(_bars_per_day(masks)), "mask_no")
+        .where(F.getbit("wanted", "bit") == 1)
     )
-    of_all = wanted.where(~has_list).join(bars_per_day, "mask_no").where(F.getbit("wanted", "bit") == 1)
     return of_listed.union(of_all.select("request_id", "bars")).groupBy("request_id").agg(F.sum("bars").alias("bars"))
 
 

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows. None of them drops or repeats a row."""
 
 from __future__ import annotations
 
@@ -7,26 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LARGEST_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_BROADCAST_ROW = 64
+ROWS_PER_TASK = 1_000_000
 # Bounds the broadcast list of hot keys. A key that misses the list has under 1/10,000 of the rows and joins unsplit.
 MAX_HOT_KEYS = 10_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with skewed keys to a lookup that has at most one row per key.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: str,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """An inner, left, semi or anti join with the left side's hot keys split over many tasks.
 
-    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits oversized partitions
-    over several tasks. It can only split when both sides come straight from a shuffle, which a lookup fresh from
-    ``groupBy(keys)`` does not; the rebalance gives it a shuffle of its own.
-    """
-    return rows.join(lookup.hint("rebalance"), [keys] if isinstance(keys, str) else list(keys), how)
-
-
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, rows_per_task: int) -> DataFrame:
-    """An inner join in which each left row meets many right rows, with the left side's hot keys split.
-
-    Adaptive execution judges a task by its input and misses one whose output explodes. Here the left rows of
-    a key are dealt out by ``row_id`` in shares of about ``rows_per_task``, and each share gets a copy of the
-    key's right rows. Keys below that size are not copied.
+    The left rows of a key are dealt out by ``row_id`` in shares of about ``rows_per_task``, and each share gets a
+    copy of the key's right rows; keys below that size are not copied. Where each left row meets many right rows,
+    choose small shares: adaptive execution goes by a task's input, and would miss one whose output explodes.
     """
     hot_keys = F.broadcast(
         left.groupBy(*keys)
@@ -38,4 +39,30 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id:
     shares = F.coalesce("_shares", F.lit(1))
     dealt = left.join(hot_keys, list(keys), "left").withColumn("_share", F.pmod(F.xxhash64(row_id), shares))
     copied = right.join(hot_keys, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"]).drop("_share")
+    return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored frame is small enough to copy to every executor, by the measured size of its values."""
+    as_text = F.concat_ws("", *(stored[name].cast("string") for name in stored.columns))
+    size = stored.agg(F.sum(F.octet_length(as_text) + BYTES_PER_BROADCAST_ROW)).first()[0]
+    return (size or 0) <= LARGEST_BROADCAST_BYTES
+
+
+def broadcast_or_salted_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", *, row_id: str
+) -> DataFrame:
+    """Join raw rows to a stored summary of them: without any shuffle if that is small, and salted if it is not."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how, row_id=row_id)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with skewed keys to a lookup that has at most one row per key, computing each side only once.
+
+    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits oversized partitions
+    over several tasks, even those of identical rows. It can only split when both sides come straight from a shuffle,
+    which a lookup fresh from ``groupBy(keys)`` does not; the rebalance gives it a shuffle of its own.
+    """
+    return rows.join(lookup.hint("rebalance"), list(keys), how)

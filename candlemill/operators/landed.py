@@ -1,7 +1,7 @@
 """Parsing landed CSV files, each by its own header, and deciding which of them load.
 
-A file arrives as one row. The task that read it turns it into lines and reduces those to one row of findings
-again, so judging the files shuffles a row per file and none of their text.
+A file arrives as one row, and a long one is cut into several. The task that holds such a row turns it into lines and
+reduces those to findings again, so checking the files shuffles about a row per file and none of their lines.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import parse_instant
 from candlemill.functions.numbers import is_decimal, parse_decimal, whole_part
 from candlemill.functions.text import empty_to_null, last_segment
+from candlemill.sources.tables import spread
 
 # The header names of a bar file, and the bronze columns that they fill.
 PRICE_FIELDS = {"Open": "open_price", "High": "high_price", "Low": "low_price", "Close": "close_price"}
@@ -28,6 +29,9 @@ KNOWN_COLUMNS = [*REQUIRED_COLUMNS, *OPTIONAL_FIELDS]
 SKIPPED_FOLDERS = r"(?:\A|/)(?:validation_results|_[^/]*)/"
 NODE_PATTERN = r"node-\d{2}"
 
+LONGEST_UNCUT_BYTES = 2**19
+LINES_PER_PIECE = 5_000
+
 
 def data_files(files: DataFrame) -> DataFrame:
     """The CSV files outside report and backup folders, each with the ``ticker`` that its name gives."""
@@ -36,15 +40,42 @@ def data_files(files: DataFrame) -> DataFrame:
     return files.where(path.endswith(".csv") & ~path.rlike(SKIPPED_FOLDERS)).withColumn("ticker", ticker)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per data line, with its ``fields``, its ``position`` from 0 and its file's ``header_line``.
+def _text_lines() -> Column:
+    return F.array_remove(F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+
+
+def file_pieces(
+    files: DataFrame, longest_uncut: int = LONGEST_UNCUT_BYTES, lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """The data files, long ones cut into pieces that different tasks can parse.
+
+    Each piece's ``csv_text`` starts with the file's header, and ``lines_before`` counts the data lines before it.
+    """
+
+    def piece(lines_before: Column, text: Column) -> Column:
+        return F.struct(lines_before.alias("lines_before"), text.alias("csv_text"))
+
+    def cut(at: Column) -> Column:
+        return piece(at, F.concat_ws("\r\n", F.get("lines", 0), F.slice("lines", at + 2, lines_per_piece)))
+
+    data_lines = F.array_size("lines") - 1
+    pieces = F.when(data_lines > 0, F.transform(F.sequence(F.lit(0), data_lines - 1, F.lit(lines_per_piece)), cut))
+    cut_files = (
+        data_files(files)
+        .withColumn("lines", F.when(F.octet_length("csv_text") > longest_uncut, _text_lines()))
+        .select("file_path", "ticker", F.inline(pieces.otherwise(F.array(piece(F.lit(0), F.col("csv_text"))))))
+    )
+    return spread(cut_files, "file_path", "lines_before")
+
+
+def file_lines(pieces: DataFrame) -> DataFrame:
+    """One row per data line, with its ``fields``, its ``position`` in its piece and its file's ``header_line``.
 
     Empty lines don't count. A file without data lines keeps one row, whose position and fields are null.
     """
-    lines = F.array_remove(F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
     indexes = F.transform(F.lit(KNOWN_COLUMNS), lambda name: F.array_position(F.split("header_line", ","), name) - 1)
     return (
-        files.withColumn("lines", lines)
+        pieces.withColumn("lines", _text_lines())
         .withColumn("header_line", F.get("lines", 0))
         .withColumn("indexes", indexes.cast("array<int>"))
         .select("*", F.posexplode_outer(F.slice("lines", 2, F.array_size("lines"))).alias("position", "line"))
@@ -58,7 +89,7 @@ def field(name: str) -> Column:
     return F.expr(f"get(fields, indexes[{KNOWN_COLUMNS.index(name)}])")
 
 
-def profile_files(files: DataFrame, measures: Mapping[str, Column] | None = None) -> DataFrame:
+def profile_files(pieces: DataFrame, measures: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per data file with its ``header``, ``line_count`` and any further aggregates over its lines.
 
     Those can use :func:`field`, and the lines' ``bar_time`` and prices, which are null where they don't parse. A file
@@ -68,7 +99,7 @@ def profile_files(files: DataFrame, measures: Mapping[str, Column] | None = None
     header = F.split("header_line", ",")
     fits_header = F.coalesce(F.max(F.array_size("fields")), F.lit(0)) <= F.array_size(header)
     return (
-        file_lines(data_files(files))
+        file_lines(pieces)
         .withColumns({"bar_time": parse_instant(field("Date")), **parsed})
         .groupBy("file_path", "ticker", "header_line")
         .agg(
@@ -117,9 +148,9 @@ def load_report(profile: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def assess_files(pieces: DataFrame) -> DataFrame:
     """The :func:`load_report` of landed files."""
-    return load_report(profile_files(files, load_measures()))
+    return load_report(profile_files(pieces, load_measures()))
 
 
 def rejected_files(report: DataFrame) -> DataFrame:
@@ -127,13 +158,13 @@ def rejected_files(report: DataFrame) -> DataFrame:
     return report.where(~F.col("accepted")).select("file_path", "reject_reason", "missing_columns")
 
 
-def bronze_rows(files: DataFrame, rejected: DataFrame, *file_columns: str) -> DataFrame:
+def bronze_rows(pieces: DataFrame, rejected: DataFrame, *file_columns: str) -> DataFrame:
     """One typed row per line of each file that was not rejected, with its origin and any further file columns."""
-    accepted = data_files(files).join(rejected, "file_path", "left_anti")
+    accepted = pieces.join(rejected, "file_path", "left_anti")
     lines = file_lines(accepted).where(F.isnotnull("position"))
     return lines.select(
         "file_path",
-        (F.col("position") + 1).alias("line_no"),
+        (F.col("lines_before") + F.col("position") + 1).alias("line_no"),
         last_segment(F.col("file_path")).alias("source_file"),
         empty_to_null(field("Ticker")).alias("ticker"),
         parse_instant(field("Date")).alias("bar_time"),

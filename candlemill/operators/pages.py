@@ -134,7 +134,7 @@ def product_offers(links: DataFrame, products: DataFrame) -> DataFrame:
     latest = keep_least(downloads, ["product_url"], [F.bitwise_not("page_id")]).drop("page_id")
     has_markup = reduce(or_, (F.col(name).contains("<") for name in ("address", *OFFER_FIELDS)))
     return (
-        lookup_join(links, latest, "product_url")
+        lookup_join(links, latest, ["product_url"])
         .where((F.col("title") != "") & ~has_markup)
         .select(*links.columns, *OFFER_FIELDS)
     )

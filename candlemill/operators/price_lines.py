@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import DAY_PATTERN
 from candlemill.functions.numbers import parse_decimal
 from candlemill.operators.bars import keep_first
-from candlemill.operators.joins import lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join, lookup_join
 from candlemill.operators.series import with_log_returns
+from candlemill.workspace import materialise
 
 SERIES_KEY = ("file_name", "ticker")
 # Four fields, of which the first starts like a date and the second is not empty.
@@ -44,21 +45,20 @@ def log_returns(prices: DataFrame) -> DataFrame:
     return with_log_returns(closes, *SERIES_KEY)
 
 
-def level_shifts(prices: DataFrame) -> DataFrame:
+def _level_shifts(prices: DataFrame) -> DataFrame:
     """Per file and ticker, the ``shift`` that moves the ticker's mean close to the file's."""
     close = F.col("close_price")
     tickers = prices.groupBy(*SERIES_KEY).agg(F.sum(close).alias("total"), F.count(close).alias("closes"))
     files = tickers.groupBy("file_name").agg(F.try_divide(F.sum("total"), F.sum("closes")).alias("file_mean"))
     shift = F.col("file_mean") - F.try_divide("total", "closes")
-    return lookup_join(tickers, files, "file_name").select(*SERIES_KEY, shift.alias("shift"))
+    return lookup_join(tickers, files, ["file_name"]).select(*SERIES_KEY, shift.alias("shift"))
 
 
-def shifted_closes(prices: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Each line with its ``normalised_close``: the close plus its ticker's shift."""
+def normalised_closes(prices: DataFrame) -> DataFrame:
+    """Each line with its ``normalised_close``, shifted so that all tickers of a file have the same mean."""
+    shifted = broadcast_or_salted_join(prices, materialise(_level_shifts(prices)), SERIES_KEY, "left", row_id="line_id")
     normalised = (F.col("shift") + F.col("close_price")).alias("normalised_close")
-    return prices.join(shifts, list(SERIES_KEY), "left").select(
-        "line_id", *SERIES_KEY, "trade_date", "close_price", normalised
-    )
+    return shifted.select("line_id", *SERIES_KEY, "trade_date", "close_price", normalised)
 
 
 def assign_ranges(prices: DataFrame, ranges: Sequence[tuple[date, date | None]]) -> DataFrame:

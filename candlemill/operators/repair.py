@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import in_year
 from candlemill.functions.numbers import is_finite, uniform_from
 from candlemill.operators.bars import PRICES
+from candlemill.operators.joins import broadcast_or_salted_join
 
 STALE_PERCENT = 90
 # The largest relative jitter for an open above each price. Cheaper bars are left as they are.
@@ -63,13 +64,14 @@ def jitter(bars: DataFrame, chosen: Column, identity: Sequence[str]) -> DataFram
 
 
 def repair_feed(feed: DataFrame, stale: DataFrame, year: int) -> DataFrame:
-    """The whole feed, with the year's flat bars of the stale tickers jittered.
+    """The whole feed, with the year's flat bars jittered for the tickers in ``stale``, a stored list.
 
     Only flat bars of that year take part in the join. All other rows go from scan to output without a shuffle.
     """
     day = F.col("trade_date")
     is_candidate = is_flat_bar_of(year, day)
+    candidates = feed.where(in_year(day, year) & is_candidate)
     marks = stale.select("ticker", F.lit(True).alias("is_stale"))
-    candidates = feed.where(in_year(day, year) & is_candidate).join(marks, "ticker", "left")
-    rows = feed.where(~is_candidate).unionByName(candidates, allowMissingColumns=True)
+    marked = broadcast_or_salted_join(candidates, marks, ["ticker"], "left", row_id="bar_id")
+    rows = feed.where(~is_candidate).unionByName(marked, allowMissingColumns=True)
     return jitter(rows, F.col("is_stale"), ["bar_id"]).drop("is_stale")

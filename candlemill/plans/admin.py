@@ -99,9 +99,10 @@ def filtered_table_export(
     rows = apply_filters(read_table(spark, data_dir, table), filters)
     exported = rows
     if sort_by or limit is not None:
-        # The hash spreads equal sort values over tasks, and makes a limit keep the same rows for every format.
+        # A row's place in the scan spreads equal values over tasks, and makes a limit keep the same rows each time.
         order = [F.desc(sort_by) if descending else F.asc(sort_by)] if sort_by else []
-        exported = first_rows(rows, [*order, F.xxhash64(*rows.columns)], limit)
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        exported = first_rows(placed, [*order, "_place"], limit).drop("_place")
 
     def write(file_format: str) -> None:
         write_files(exported, workspace.path("exports", table, file_format), file_format, header=True)

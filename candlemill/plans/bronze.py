@@ -28,9 +28,9 @@ def bar_files_to_bronze(
 ) -> DataFrame:
     """Combine per-ticker CSV files with drifting headers into one typed table, and quarantine the invalid files."""
     workspace = workspace or Workspace.scratch(spark)
-    files = landed_files(spark, data_dir, landing_dir)
-    rejected = publish_quarantine(landed.judge_files(files), workspace)
-    return publish_bronze(landed.bronze_rows(files, rejected), workspace)
+    pieces = landed.file_pieces(landed_files(spark, data_dir, landing_dir))
+    rejected = publish_quarantine(landed.assess_files(pieces), workspace)
+    return publish_bronze(landed.bronze_rows(pieces, rejected), workspace)
 
 
 def bar_files_load_report(
@@ -38,7 +38,7 @@ def bar_files_load_report(
 ) -> DataFrame:
     """Tell for each landed file whether it loads and why not, and add the rejected ones to ``reject_log``."""
     workspace = workspace or Workspace.scratch(spark)
-    report = materialise(landed.judge_files(landed_files(spark, data_dir, landing_dir)))
+    report = materialise(landed.assess_files(landed.file_pieces(landed_files(spark, data_dir, landing_dir))))
     rejected = landed.rejected_files(report).withColumn("run_id", F.lit(new_run_id()))
     rejected.write.mode("append").parquet(workspace.path("reject_log"))
     return report

@@ -68,9 +68,7 @@ def min_max_with_dates(spark: SparkSession, data_dir: str, workspace: Workspace
 
 def normalised_close_levels(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Shift every ticker's closes to its file's common level, so that all fit on one chart."""
-    prices = _prices(spark, data_dir)
-    shifts = materialise(price_lines.level_shifts(prices))
-    return _export(price_lines.shifted_closes(prices, shifts), workspace, "normalised")
+    return _export(price_lines.normalised_closes(_prices(spark, data_dir)), workspace, "normalised")
 
 
 def price_lines_month_slice(

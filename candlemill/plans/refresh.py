@@ -31,13 +31,13 @@ def market_refresh_full_run(
     the job is simply started again.
     """
     workspace = workspace or Workspace.scratch(spark)
-    files = landed_files(spark, data_dir, landing_dir)
+    pieces = landed.file_pieces(landed_files(spark, data_dir, landing_dir))
     measures = {**quality.issue_measures(expectations), **quality.flat_measures(expectations), **landed.load_measures()}
-    profile = materialise(landed.profile_files(files, measures))
+    profile = materialise(landed.profile_files(pieces, measures))
 
     def build_tables() -> DataFrame:
         rejected = bronze.publish_quarantine(landed.load_report(profile), workspace)
-        rows = bronze.publish_bronze(_repaired_rows(files, profile, rejected, expectations.flat_year), workspace)
+        rows = bronze.publish_bronze(_repaired_rows(pieces, profile, rejected, expectations.flat_year), workspace)
         silver.publish_silver(bars_from_bronze(rows), read_optional_table(spark, data_dir, "instruments"), workspace)
         silver.register_archive(workspace, data_dir)
         return silver.publish_sector_summary(records_per_ticker(silver.publish_union_view(workspace)), workspace)
@@ -51,9 +51,9 @@ def market_refresh_full_run(
     return gold
 
 
-def _repaired_rows(files: DataFrame, profile: DataFrame, rejected: DataFrame, year: int) -> DataFrame:
+def _repaired_rows(pieces: DataFrame, profile: DataFrame, rejected: DataFrame, year: int) -> DataFrame:
     """The bronze rows, with the flat candles of stale files jittered."""
     stale = quality.flat_shares(profile).where("is_flagged").select("file_path", "is_flagged")
-    rows = landed.bronze_rows(files.join(stale, "file_path", "left"), rejected, "is_flagged")
+    rows = landed.bronze_rows(pieces.join(stale, "file_path", "left"), rejected, "is_flagged")
     chosen = F.col("is_flagged") & repair.is_flat_bar_of(year, utc_day(F.col("bar_time")))
     return repair.jitter(rows, chosen, ["file_path", "line_no"]).drop("is_flagged")

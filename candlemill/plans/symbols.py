@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import instruments, quality
-from candlemill.operators.landed import profile_files
+from candlemill.operators.landed import file_pieces, profile_files
 from candlemill.sources.files import write_csv
 from candlemill.sources.landing import landed_files
 from candlemill.sources.tables import read_table
@@ -55,7 +55,7 @@ def pending_ticker_fetch_plan(
 ) -> DataFrame:
     """Resume a download: deal the listed tickers that have no good file yet out to the workers, a list for each."""
     workspace = workspace or Workspace.scratch(spark)
-    profile = profile_files(landed_files(spark, data_dir, landing_dir), quality.ticker_measures())
+    profile = profile_files(file_pieces(landed_files(spark, data_dir, landing_dir)), quality.ticker_measures())
     standing = quality.ticker_standing(profile)
     pending = instruments.pending_tickers(read_table(spark, data_dir, "master_tickers"), standing)
     plan = instruments.deal_to_workers(pending, workers)

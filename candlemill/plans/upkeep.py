@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.catalog import advice, tuning
 from candlemill.catalog.browse import estimate_row_counts
-from candlemill.catalog.publish import Layout, new_location, recover_table
+from candlemill.catalog.publish import Layout, describe, new_location, recover_table
 from candlemill.catalog.tables import register_inputs
 from candlemill.functions.numbers import finite_or_null
 from candlemill.session import run_together
@@ -123,8 +123,10 @@ def bucketed_sorted_rewrite(
     bloom_filter = tuning.bloom_filter_options("fetch_id")
     layout = Layout(bucket_by=("ticker",), buckets=buckets, sort_by=("trade_date",), options=bloom_filter)
     tuning.rewrite_table(spark, table, layout)
+    # Read through the catalog, each bucket would go to one task, however hot.
     return (
-        spark.table(table)
+        spark.read.schema(spark.table(table).schema)
+        .parquet(describe(spark, table)["location"])
         .groupBy("ticker")
         .agg(
             F.count("*").alias("row_count"),

@@ -12,6 +12,7 @@ from candlemill.functions.dates import utc_day
 from candlemill.operators import chat, extracts
 from candlemill.operators.bars import clean_bars, has_usable_close
 from candlemill.operators.instruments import listed_tickers, only_tickers
+from candlemill.session import run_together
 from candlemill.sources.files import read_csv, write_csv, write_measured_csv, write_text
 from candlemill.sources.tables import frame_of, read_table
 from candlemill.workspace import Workspace, materialise
@@ -93,17 +94,24 @@ def query_builder_extract(
     ``tickers`` defaults to all symbols of the watch lists. An empty list means every ticker.
     """
     workspace = workspace or Workspace.scratch(spark)
-    choices = write_measured_csv(
-        builder_screen_choices(spark, data_dir).orderBy("ticker"),
-        workspace.path("builder_choices"),
-        {"first_date": F.min("first_date"), "last_date": F.max("last_date")},
-    )
-    workspace.report("builder_choices", **choices)
+    feed = read_table(spark, data_dir, "daily_bars").where(F.col("trade_date").between(start, end or date.max))
     if tickers is None:
-        wanted = read_table(spark, data_dir, "watch_lists").select(F.col("symbol").alias("ticker")).dropna()
+        listed = read_table(spark, data_dir, "watch_lists").select(F.col("symbol").alias("ticker")).dropna()
     else:
-        wanted = frame_of(spark, ({"ticker": ticker} for ticker in tickers), "ticker string")
-    return extracts.extract(clean_bars(read_table(spark, data_dir, "daily_bars")), columns, start, end, wanted, limit)
+        listed = frame_of(spark, ({"ticker": ticker} for ticker in tickers), "ticker string")
+    wanted = None if listed.isEmpty() else listed
+    reached, _ = run_together(
+        spark,
+        lambda: extracts.start_of_newest(feed, wanted, limit),
+        lambda: _write_choices(builder_screen_choices(spark, data_dir), workspace),
+    )
+    return extracts.extract(clean_bars(feed), columns, reached or start, end, wanted, limit)
+
+
+def _write_choices(choices: DataFrame, workspace: Workspace) -> None:
+    dates = {"first_date": F.min("first_date"), "last_date": F.max("last_date")}
+    figures = write_measured_csv(choices.orderBy("ticker"), workspace.path("builder_choices"), dates)
+    workspace.report("builder_choices", **figures)
 
 
 def sector_extract_export(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import quality
-from candlemill.operators.landed import data_files, profile_files
+from candlemill.operators.landed import data_files, file_pieces, profile_files
 from candlemill.operators.quality import Expectations
 from candlemill.session import run_together
 from candlemill.sources.files import write_csv
@@ -26,7 +26,7 @@ REPORTED_FILES = 10
 def _profile(
     spark: SparkSession, data_dir: str, landing_dir: str | None, measures: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    return profile_files(landed_files(spark, data_dir, landing_dir), measures)
+    return profile_files(file_pieces(landed_files(spark, data_dir, landing_dir)), measures)
 
 
 def write_validation(profile: DataFrame, master_tickers: DataFrame, workspace: Workspace) -> DataFrame:

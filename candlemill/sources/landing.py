@@ -6,14 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.sources.tables import read_table, spread
+from candlemill.sources.tables import read_table
 
 
 def landed_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The landed files, one per row: from ``landing_dir`` if given, else from the ``bar_files`` table."""
-    if landing_dir:
-        return read_folder(spark, landing_dir)
-    return spread(read_table(spark, data_dir, "bar_files"), "file_path")
+    return read_folder(spark, landing_dir) if landing_dir else read_table(spark, data_dir, "bar_files")
 
 
 def read_folder(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -63,19 +63,21 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
+    if not path_exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
     # A file stream takes a plain path for a folder. The braces make it a pattern, which a single file matches too.
     pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a scan's rows out to all cores before costly parsing, if it has too few files and splits to occupy them.
+    """Deal a scan's rows out evenly before costly parsing, if it has no more splits than there are cores.
 
-    Larger input is returned as it is, without a shuffle. A unique key spares the sort that dealing in turn needs.
+    Such a scan lasts as long as its fullest split. Larger input evens out by itself and is returned as it is,
+    without a shuffle. A unique key spares the sort that dealing in turn needs.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_narrow = frame.rdd.getNumPartitions() <= cores and len(frame.inputFiles()) < cores
-    return frame.repartition(cores, *unique_key) if is_narrow else frame
+    return frame.repartition(cores, *unique_key) if frame.rdd.getNumPartitions() <= cores else frame
 
 
 def frame_of(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

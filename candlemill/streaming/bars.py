@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import is_present
 from candlemill.operators import landed, segments
 from candlemill.operators.bars import BAR_KEY, has_usable_close, keep_first
-from candlemill.sources.tables import BYTES_PER_BATCH, spread, stream_table
+from candlemill.sources.tables import BYTES_PER_BATCH, stream_table
 from candlemill.streaming.sink import StreamTable, run_available, with_shard
 from candlemill.workspace import Workspace
 
@@ -95,9 +95,9 @@ def bar_files_stream_ingest(
     quarantine = StreamTable(workspace, name, "quarantine", QUARANTINE_SCHEMA, "batch_no")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        files = spread(batch, "file_path")
-        quarantine.overwrite(landed.rejected_files(landed.judge_files(files)).withColumn("batch_no", F.lit(batch_no)))
-        bronze.overwrite(landed.bronze_rows(files, quarantine.read([batch_no])).withColumn("batch_no", F.lit(batch_no)))
+        pieces, number = landed.file_pieces(batch), F.lit(batch_no)
+        quarantine.overwrite(landed.rejected_files(landed.assess_files(pieces)).withColumn("batch_no", number))
+        bronze.overwrite(landed.bronze_rows(pieces, quarantine.read([batch_no])).withColumn("batch_no", number))
 
     run_available(stream_table(spark, data_dir, "bar_files", bytes_per_batch), workspace, name, apply)
     return landed.bronze_summary(bronze.read())

@@ -10,11 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candlemill.jobs import all_jobs
-from candlemill.operators import ranking
+from candlemill.operators import joins, landed, quality, ranking
 from candlemill.operators.bars import clean_bars
 from candlemill.operators.correlation import correlation_within_lists
 from candlemill.operators.indicators import with_indicators
-from candlemill.operators.joins import lookup_join, salted_join
 from candlemill.operators.silver import silver_bars
 from candlemill.sources.tables import read_table, spread
 from candlemill.workspace import materialise, shared_folder
@@ -45,14 +44,31 @@ def largest_task_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_salted_join_splits_a_hot_key_and_loses_nothing(spark, configure, skewed):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salted_join_splits_a_hot_key_and_loses_nothing(spark, configure, skewed, how):
     configure({**NO_BROADCAST, **MANY_TASKS})
     other = spark.range(150).select((F.col("id") % 50).alias("key"), F.col("id").alias("partner"))
-    salted, plain = salted_join(skewed, other, ["key"], "id", rows_per_task=200), skewed.join(other, "key")
+    salted = joins.salted_join(skewed, other, ["key"], how, row_id="id", rows_per_task=200)
+    plain = skewed.join(other, "key", how)
     assert_same_rows(salted, plain)
     assert largest_task_share(plain) > 0.5 > 0.2 > largest_task_share(salted)
 
 
+@pytest.mark.parametrize("name", ["normalised_close_levels", "duplicate_bar_keys", "flat_candle_repair"])
+def test_a_summary_too_large_to_broadcast_is_joined_with_salt(spark, dirty_dir, monkeypatch, name):
+    broadcast = all_jobs()[name](spark, dirty_dir)
+    calls = []
+
+    def salt_finely(*arguments, salted_join=joins.salted_join, **options):
+        calls.append(name)
+        return salted_join(*arguments, **options, rows_per_task=2)
+
+    monkeypatch.setattr(joins, "LARGEST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "salted_join", salt_finely)
+    assert_same_rows(all_jobs()[name](spark, dirty_dir), broadcast)
+    assert calls
+
+
 def test_lookup_join_lets_spark_split_a_hot_key(configure, plan_of, skewed):
     configure(
         {
@@ -63,7 +79,7 @@ def test_lookup_join_lets_spark_split_a_hot_key(configure, plan_of, skewed):
         }
     )
     lookup = skewed.groupBy("key").count()
-    helped, plain = lookup_join(skewed, lookup, "key"), skewed.join(lookup, "key")
+    helped, plain = joins.lookup_join(skewed, lookup, ["key"]), skewed.join(lookup, "key")
     assert_same_rows(helped, plain)
     assert "skew=true" in plan_of(helped)
     assert "skew=true" not in plan_of(plain)
@@ -88,6 +104,23 @@ def test_cutting_watch_lists_into_tiles_changes_nothing(spark, dirty_dir):
     assert_same_rows(correlation_within_lists(bars, lists, members_per_block=2), correlation_within_lists(bars, lists))
 
 
+def test_cutting_files_into_pieces_changes_nothing(spark, dirty_dir):
+    files = read_table(spark, dirty_dir, "bar_files")
+    whole, cut = landed.file_pieces(files), landed.file_pieces(files, longest_uncut=0, lines_per_piece=6)
+    assert cut.count() > 5 * whole.count()
+    measures = {**quality.issue_measures(quality.Expectations()), **landed.load_measures()}
+    assert_same_rows(landed.profile_files(cut, measures), landed.profile_files(whole, measures))
+    rejected = landed.rejected_files(landed.assess_files(whole))
+    assert_same_rows(landed.bronze_rows(cut, rejected), landed.bronze_rows(whole, rejected))
+
+
+def test_a_limited_extract_reads_only_the_days_that_it_needs(spark, dirty_dir, plan_of):
+    extract = all_jobs()["query_builder_extract"]
+    newest, everything = extract(spark, dirty_dir, limit=100), extract(spark, dirty_dir).collect()
+    assert f"GreaterThanOrEqual(trade_date,{everything[99].trade_date})" in plan_of(newest)
+    assert_same_rows(newest, everything[:100])
+
+
 def test_all_indicators_share_one_shuffle_after_cleaning(spark, sample_dir, plan_of):
     plan = plan_of(with_indicators(clean_bars(read_table(spark, sample_dir, "daily_bars"))))
     assert plan.count("Exchange") == 2
