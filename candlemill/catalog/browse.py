@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.catalog.publish import RETIRED_SUFFIX, STAGED_SUFFIX
+from candlemill.catalog.publish import RETIRED_SUFFIX, STAGED_SUFFIX, SUPERSEDED_SUFFIX
 from candlemill.catalog.tables import quoted
 from candlemill.sources.tables import frame_of
 from candlemill.workspace import checkpoint
@@ -31,7 +31,8 @@ def list_databases(spark: SparkSession) -> list[str]:
 def list_objects(spark: SparkSession, database: str) -> list[str]:
     """The names of a database's tables and views, sorted. One that is being replaced appears once."""
     names = {row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect() if not row.isTemporary}
-    return sorted({name.removesuffix(RETIRED_SUFFIX) for name in names if not name.endswith(STAGED_SUFFIX)})
+    current = {name for name in names if not name.endswith((STAGED_SUFFIX, SUPERSEDED_SUFFIX))}
+    return sorted({name.removesuffix(RETIRED_SUFFIX) for name in current})
 
 
 def list_columns(spark: SparkSession, database: str) -> DataFrame:

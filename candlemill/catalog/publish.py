@@ -19,6 +19,7 @@ from candlemill.workspace import new_run_id
 
 STAGED_SUFFIX = "__staged"
 RETIRED_SUFFIX = "__retired"
+SUPERSEDED_SUFFIX = "__superseded"
 
 # A table has one set of options for writing and reading, so in CSV its nulls need a visible marker.
 TABLE_OPTIONS = {**READ_OPTIONS, "csv": {**READ_OPTIONS["csv"], "nullValue": r"\N"}}
@@ -121,7 +122,13 @@ def recover_table(spark: SparkSession, table: str) -> bool:
     exists = spark.catalog.tableExists(table)
     retired, staged = table + RETIRED_SUFFIX, table + STAGED_SUFFIX
     if spark.catalog.tableExists(retired):
-        spark.sql(f"DROP TABLE {retired}" if exists else f"ALTER TABLE {retired} RENAME TO {table}")
+        if not exists:
+            spark.sql(f"ALTER TABLE {retired} RENAME TO {table}")
+        elif describe(spark, retired)["type"] == "MANAGED":
+            # Dropping it would delete its files, so it is set aside for its owner to drop.
+            spark.sql(f"ALTER TABLE {retired} RENAME TO {table}_{new_run_id()}{SUPERSEDED_SUFFIX}")
+        else:
+            spark.sql(f"DROP TABLE {retired}")
         exists = True
     if spark.catalog.tableExists(staged):
         spark.sql(f"DROP TABLE {staged}")
@@ -153,4 +160,5 @@ def _switch(spark: SparkSession, staged: str, table: str) -> None:
 def _differ_only_in_location(spark: SparkSession, staged: str, table: str) -> bool:
     layout = Layout.of(spark, staged)
     same_columns = spark.table(staged).dtypes == spark.table(table).dtypes
-    return same_columns and not layout.partition_by and layout == Layout.of(spark, table)
+    is_external = describe(spark, table)["type"] == "EXTERNAL"
+    return is_external and same_columns and not layout.partition_by and layout == Layout.of(spark, table)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.catalog.publish import Layout, open_table, recover_table, replace_table
+from candlemill.catalog.publish import Layout, new_location, open_table, recover_table, replace_table
 from candlemill.session import run_together
 from candlemill.sources.files import FILE_FORMATS
 from candlemill.sources.tables import table_path
@@ -27,7 +27,8 @@ def quoted(name: str) -> str:
 def register_inputs(workspace: Workspace, data_dir: str, *names: str) -> list[str]:
     """Enter input tables into the workspace's database, unless they are there already, and return their full names.
 
-    Nothing is copied. Rewrites of such a table go to the workspace and leave the input's files as they are.
+    Nothing is copied. Rewrites of such a table go to the workspace and leave the input's files as they are; only
+    an INSERT before the first rewrite would write among them.
     """
     spark = workspace.spark
 
@@ -47,7 +48,8 @@ def create_table(spark: SparkSession, table: str, columns: Mapping[str, str], fi
     if recover_table(spark, table):
         raise ValueError(f"The table {table} exists already.")
     schema = StructType.fromDDL(", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items()))
-    spark.catalog.createTable(table, source=file_format, schema=schema, **Layout.plain(file_format).options)
+    options = Layout.plain(file_format).options
+    spark.catalog.createTable(table, new_location(spark, table), file_format, schema, **options)
 
 
 def create_statement(spark: SparkSession, table: str) -> str:
@@ -75,8 +77,8 @@ def insert_rows(rows: DataFrame, table: str, mapping: Mapping[str, str] | None =
     conform(rows, open_table(rows.sparkSession, table).schema, mapping).write.insertInto(table)
 
 
-def import_rows(rows: DataFrame, table: str, mapping: Mapping[str, str], mode: str = "append") -> None:
-    """Bring mapped columns into a table: ``append`` to its rows, ``overwrite`` them, or ``create`` it anew."""
+def import_rows(rows: DataFrame, table: str, mapping: Mapping[str, str] | None = None, mode: str = "append") -> None:
+    """Bring the mapped columns, or all, into a table: ``append`` to its rows, ``overwrite`` them, or ``create`` it."""
     spark = rows.sparkSession
     if mode == "append":
         insert_rows(rows, table, mapping)
@@ -87,7 +89,7 @@ def import_rows(rows: DataFrame, table: str, mapping: Mapping[str, str], mode: s
     elif recover_table(spark, table):
         raise ValueError(f"The table {table} exists already.")
     else:
-        replace_table(rows.select(*map(quoted, mapping)).toDF(*mapping.values()), table)
+        replace_table(rows.select(*map(quoted, mapping)).toDF(*mapping.values()) if mapping else rows, table)
 
 
 def update_rows(spark: SparkSession, table: str, values: Mapping[str, Column], condition: Column) -> None:
@@ -135,7 +137,7 @@ def empty_table(spark: SparkSession, table: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Take a table or view out of the catalog, if it is there."""
+    """Drop a table or view, if it is there. The library's own tables are external, so their files stay."""
     if recover_table(spark, table):
         kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} {table}")

@@ -32,10 +32,10 @@ SCREEN_COLUMNS = {
 
 _DAY = rf"({DAY_PATTERN}|'{DAY_PATTERN}')"
 SAVED_QUERY_PATTERN = (
-    rf"\A *SELECT +([\w ,*]+?) +FROM +bars +WHERE +Date +BETWEEN +{_DAY} +AND +{_DAY}"
+    rf"\A *SELECT ([\w ,*]+?) FROM +bars +WHERE +Date +BETWEEN +{_DAY} +AND +{_DAY}"
     r"(?: +AND +Ticker +IN *\(([^()]+)\))? +ORDER +BY +Date +DESC +LIMIT +(\d+) *\z"
 )
-LISTED_TICKER_PATTERN = r"\A(?:'[^']*'|[^' ]+)\z"
+LISTED_TICKER_PATTERN = r"\A(?:'[^'\r\n]*'|[^'\s]+)\z"
 
 # The rule of thumb for the size of an export.
 BYTES_PER_VALUE = 10

@@ -41,15 +41,24 @@ def market_extremes(bars: DataFrame) -> DataFrame:
 
 
 def market_months(bars: DataFrame) -> DataFrame:
-    """Per month: the extreme closes, how many distinct ``extremes`` that makes, and the sum and count of closes."""
+    """Per month, the highest and lowest close and how many distinct ``extremes`` that makes.
+
+    Every row also has ``avg_market_close``, the mean of all closes when each counts once per extreme of its month.
+    """
     high, low = F.max("close_price"), F.min("close_price")
-    return bars.groupBy(_month()).agg(
+    extremes = F.when(high > low, 2).otherwise(1)
+    months = bars.groupBy(_month()).agg(
         high.alias("market_high"),
         low.alias("market_low"),
-        F.when(high > low, 2).otherwise(1).alias("extremes"),
-        F.sum("close_price").alias("close_total"),
-        F.count("*").alias("bar_count"),
+        extremes.alias("extremes"),
+        (extremes * F.sum("close_price")).alias("close_total"),
+        (extremes * F.count("*")).alias("rows"),
     )
+    overall = months.agg(
+        F.collect_list(F.struct("month_start", "market_high", "market_low", "extremes")).alias("months"),
+        (F.sum("close_total") / F.sum("rows")).alias("avg_market_close"),
+    )
+    return overall.select(F.inline("months"), "avg_market_close")
 
 
 def trading_signals(indicators: DataFrame, months: DataFrame) -> DataFrame:
@@ -67,12 +76,7 @@ def trading_signals(indicators: DataFrame, months: DataFrame) -> DataFrame:
     def extreme(name: str, price: str) -> Column:
         return F.struct(F.lit(name).alias("market_extreme"), F.col(price).alias("benchmark_close"))
 
-    market_mean = months.agg(F.sum(weight * F.col("close_total")) / F.sum(weight * F.col("bar_count")))
-    means = {
-        "avg_stock_close": ticker_mean(close),
-        "avg_stock_volume": ticker_mean(F.col("volume")),
-        "avg_market_close": market_mean.scalar(),
-    }
+    means = {"avg_stock_close": ticker_mean(close), "avg_stock_volume": ticker_mean(F.col("volume"))}
     margin = BAND_TOLERANCE * close
     readings = {
         "stock_deviation": change_pct(close, F.col("avg_stock_close")),
@@ -93,7 +97,7 @@ def trading_signals(indicators: DataFrame, months: DataFrame) -> DataFrame:
         .withColumns(means)
         .withColumns(readings)
         .select("*", F.inline(extremes))
-        .select(*BAR_KEY, "market_extreme", *SIGNAL_INPUTS, "benchmark_close", *means, *readings)
+        .select(*BAR_KEY, "market_extreme", *SIGNAL_INPUTS, "benchmark_close", *means, "avg_market_close", *readings)
     )
 
 

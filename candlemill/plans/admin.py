@@ -1,6 +1,6 @@
 """Managing tables: import, export, edits of rows and columns, the catalog listing and ad-hoc SQL.
 
-These jobs work on tables in the workspace's database, and never change the input.
+These jobs work on tables in the workspace's database. Only a user's own SQL can write to the input.
 """
 
 from __future__ import annotations

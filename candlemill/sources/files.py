@@ -78,6 +78,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, header
     return read_files(spark, path, "csv", schema, header=header)
 
 
+def read_foreign_csv(spark: SparkSession, path: str, *, header: bool = True, delimiter: str = ",") -> DataFrame:
+    """Read CSV of unknown layout, inferring types, skipping malformed lines and writing names in snake case."""
+    # With pruning, a line would count as malformed or not depending on the columns that a query uses.
+    rows = spark.read.option("columnPruning", False).csv(
+        path, sep=delimiter, escape='"', header=header, inferSchema=True, mode="DROPMALFORMED"
+    )
+    return rows.toDF(*("_".join(name.lower().split()) for name in rows.columns))
+
+
 def write_text(spark: SparkSession, text: str, path: str) -> None:
     """Save one text, such as a query."""
     spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(path)
@@ -85,5 +94,17 @@ def write_text(spark: SparkSession, text: str, path: str) -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whichever file system the path names."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def absolute_uri_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, percent-encoded as in the URIs of Spark's file metadata."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects; PySpark has no interface of its own to them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,8 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.sources.files import absolute_uri_path
 from candlemill.sources.tables import read_table
 
+WHOLE_CSV_FILES = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+
 
 def landed_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The landed files, one per row: from ``landing_dir`` if given, else from the ``bar_files`` table."""
@@ -18,27 +21,36 @@ def read_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every ``.csv`` file below a folder, in the layout of the ``bar_files`` table.
 
     Files are read whole because each has a header of its own, whereas Spark's CSV reader applies one schema to
-    all files by position. Paths start at the folder's own name, so the names of its parents never matter.
+    all files by position. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(landing_dir)
-    root_uri = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri()
-    parents = root_uri.getRawPath().rpartition("/")[0]
-
-    def relative(uri: Column) -> Column:
-        inside = F.substr(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""), F.lit(len(parents) + 2))
-        return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))).alias("file_path")
-
-    scan = spark.read.load(landing_dir, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    filled = scan.select(
-        relative(F.col("_metadata.file_path")),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-    # Scans pass over files of zero bytes, but these must be reported too. Spark's own listing still has them.
+    scan = spark.read.load(landing_dir, **WHOLE_CSV_FILES)
+    filled = _as_bar_files(scan, landing_dir)
+    # Scans pass over files of zero bytes, but these must be reported too. The scan's own listing still has them.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     empty = (
-        listed.select(relative(F.col("uri")))
+        listed.select(_file_path(spark, F.col("uri"), landing_dir))
         .where(F.col("file_path").endswith(".csv"))
         .join(filled.select("file_path"), "file_path", "left_anti")
     )
     return filled.unionByName(empty.withColumn("csv_text", F.lit("")), allowMissingColumns=True)
+
+
+def stream_folder(spark: SparkSession, landing_dir: str, bytes_per_batch: int) -> DataFrame:
+    """The same as a stream of arriving files, less the empty ones. Files must be moved into place when complete."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return _as_bar_files(reader.load(landing_dir, **WHOLE_CSV_FILES, maxBytesPerTrigger=bytes_per_batch), landing_dir)
+
+
+def _as_bar_files(scan: DataFrame, landing_dir: str) -> DataFrame:
+    return scan.select(
+        _file_path(scan.sparkSession, F.col("_metadata.file_path"), landing_dir),
+        F.col("modificationTime").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
+
+
+def _file_path(spark: SparkSession, uri: Column, landing_dir: str) -> Column:
+    """A file's path from the landing folder's own name on, so that the names of its parents never matter."""
+    parents = absolute_uri_path(spark, landing_dir).rpartition("/")[0]
+    inside = F.substr(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""), F.lit(len(parents) + 2))
+    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))).alias("file_path")

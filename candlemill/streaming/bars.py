@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import is_present
 from candlemill.operators import landed, segments
 from candlemill.operators.bars import BAR_KEY, has_usable_close, keep_first
+from candlemill.session import run_together
+from candlemill.sources.landing import stream_folder
 from candlemill.sources.tables import BYTES_PER_BATCH, stream_table
 from candlemill.streaming.sink import StreamTable, run_available, with_shard
 from candlemill.workspace import Workspace
@@ -84,20 +86,38 @@ def moving_averages_stream(
 
 
 def bar_files_stream_ingest(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    landing_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Validate newly landed files, append each exactly once to bronze or quarantine, and summarise bronze per ticker.
 
-    Every batch has partitions of its own, so one that is delivered again replaces its first attempt.
+    Files arrive in the folder tree ``landing_dir``, or else as rows of ``bar_files``. Every batch has partitions of
+    its own, so one that is delivered again replaces its first attempt. A list of the paths taken keeps a file from
+    being loaded twice even if the ``bar_files`` table is compacted and all its rows arrive anew.
     """
     workspace, name = workspace or Workspace.scratch(spark), "bar_files"
     bronze = StreamTable(workspace, name, "bronze", BRONZE_SCHEMA, "batch_no")
     quarantine = StreamTable(workspace, name, "quarantine", QUARANTINE_SCHEMA, "batch_no")
+    taken = StreamTable(workspace, name, "taken", "file_path string, batch_no bigint", "batch_no")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        pieces, number = landed.file_pieces(batch), F.lit(batch_no)
-        quarantine.overwrite(landed.rejected_files(landed.assess_files(pieces)).withColumn("batch_no", number))
-        bronze.overwrite(landed.bronze_rows(pieces, quarantine.read([batch_no])).withColumn("batch_no", number))
-
-    run_available(stream_table(spark, data_dir, "bar_files", bytes_per_batch), workspace, name, apply)
+        def write(table: StreamTable, rows: DataFrame) -> None:
+            table.overwrite(rows.withColumn("batch_no", F.lit(batch_no)))
+
+        pieces = landed.file_pieces(batch).join(taken.read().where(F.col("batch_no") < batch_no), "file_path", "anti")
+        run_together(
+            spark,
+            lambda: write(quarantine, landed.rejected_files(landed.assess_files(pieces))),
+            lambda: write(taken, batch.select("file_path")),
+        )
+        write(bronze, landed.bronze_rows(pieces, quarantine.read([batch_no])))
+
+    if landing_dir:
+        run_available(stream_folder(spark, landing_dir, bytes_per_batch), workspace, name, apply)
+    else:
+        run_available(stream_table(spark, data_dir, "bar_files", bytes_per_batch), workspace, name, apply)
     return landed.bronze_summary(bronze.read())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlemill.catalog import advice, browse, tables, tuning
 from candlemill.catalog.publish import RETIRED_SUFFIX, Layout, TableCheckError, describe, replace_table
 from candlemill.plans import admin, upkeep
-from candlemill.sources.files import FILE_FORMATS
+from candlemill.sources.files import FILE_FORMATS, read_foreign_csv
 from candlemill.sources.tables import read_table
 from tests.compare import assert_same_rows
 
@@ -106,6 +106,26 @@ def test_csv_files_are_appended_overwrite_or_make_a_new_table(spark, sample_dir,
         imported(mapping={"close_price": "price"})
 
 
+def test_csv_of_any_layout_becomes_a_typed_table(spark, tmp_path, workspace):
+    # Made-up lines, the last two of them malformed.
+    (tmp_path / "upload.csv").write_text('Name; Stock Splits\n"a;b";2.5\nshort\nlong;1;1\n')
+    uploaded = read_foreign_csv(spark, str(tmp_path), delimiter=";")
+    tables.import_rows(uploaded, workspace.table("whole"), mode="create")
+    tables.import_rows(uploaded, workspace.table("names"), {"name": "symbol"}, mode="create")
+    assert spark.table(workspace.table("whole")).first().asDict() == {"name": "a;b", "stock_splits": 2.5}
+    assert_same_rows(spark.table(workspace.table("names")), [("a;b",)])
+
+
+def test_a_managed_table_is_set_aside_rather_than_deleted(spark, rows, workspace):
+    table = workspace.table("items")
+    rows.write.saveAsTable(table)
+    tables.empty_table(spark, table)
+    assert spark.table(table).isEmpty()
+    assert browse.list_objects(spark, workspace.database) == ["items"]
+    [kept] = spark.catalog.listTables(workspace.database, "*__superseded")
+    assert_same_rows(spark.table(workspace.table(kept.name)), ROWS)
+
+
 def test_optimising_keeps_rows_views_and_input_files(spark, sample_dir, workspace):
     outcomes = {row.object_name: row for row in upkeep.optimise_all_tables(spark, sample_dir, workspace).collect()}
     assert tuple(outcomes.pop("recent_bars")) == ("recent_bars", "VIEW", False, None, None, None, None, None)

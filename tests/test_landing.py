@@ -13,6 +13,7 @@ from candlemill.operators.quality import ISSUES
 from candlemill.plans import bronze, refresh, silver, validation
 from candlemill.sources.landing import read_folder
 from candlemill.sources.tables import read_table
+from candlemill.streaming.bars import bar_files_stream_ingest
 from tests.compare import assert_same_rows, csv_parts, csv_rows
 from tests.made_up import HEADER, NOON, add_rows, feed_of
 
@@ -58,6 +59,16 @@ def test_bronze_takes_valid_files_and_quarantines_the_rest(spark, data_dir, land
     )
 
 
+def test_a_folder_is_streamed_file_by_file(spark, data_dir, landing_dir, workspace):
+    def ingest():
+        summary = bar_files_stream_ingest(spark, data_dir, workspace, landing_dir=landing_dir)
+        return summary.select("ticker", "row_count")
+
+    assert_same_rows(ingest(), [("FLAT", 3), ("^A+B %41", 1)])
+    Path(landing_dir, "FLAT.csv").write_text(FILES["node-02/FLAT.csv"])
+    assert_same_rows(ingest(), [("FLAT", 4), ("^A+B %41", 1)])
+
+
 def test_the_reject_log_keeps_every_run(spark, data_dir, landing_dir, workspace):
     for _ in range(2):
         bronze.bar_files_load_report(spark, data_dir, workspace, landing_dir=landing_dir)

@@ -47,12 +47,16 @@ def test_batch_borders_redelivery_and_a_stop_change_nothing(
         patch.setattr(StreamTable, "overwrite", stop_while_overwriting)
         job(spark, data, workspace)
 
-    redelivered = [] if table == "bar_files" else rows[:9]
-    add_rows(tmp_path, table, rows[2 * third :] + redelivered)
+    add_rows(tmp_path, table, rows[2 * third :] + rows[:9])
     add_rows(tmp_path, table, [])
     assert_same_table(job(spark, data, workspace, bytes_per_batch=1), run_duckdb(expected_sql(name), dirty_dir))
 
 
+def test_a_stream_refuses_a_table_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="daily_bars"):
+        incremental_bars_stream(spark, str(tmp_path))
+
+
 def test_a_batch_rewrites_only_the_years_that_it_touches(spark, tmp_path, workspace):
     def load(first_day: date) -> set[Path]:
         rows = [{**bar, "open_price": 1.0} for bar in feed_of({"A": [1, 2]}, first_day)]
