@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 DAY_PATTERN = r"\d{4}-\d{2}-\d{2}"
 INSTANT_PATTERN = rf"\A{DAY_PATTERN}(?: \d{{2}}:\d{{2}}:\d{{2}}(?:[+-]\d{{2}}:\d{{2}})?)?\z"
-# What a text lacks of its time and offset is taken from the same positions of this one.
-MIDNIGHT_UTC = "yyyy-MM-dd 00:00:00+00:00"
 SECONDS_PER_DAY = 86_400
 
 
@@ -21,8 +19,13 @@ def parse_day(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The instant of a valid ``yyyy-MM-dd[ HH:mm:ss[+HH:MM]]``, in UTC without an offset; else null."""
-    completed = F.concat(text, F.substr(F.lit(MIDNIGHT_UTC), F.length(text) + 1))
-    return F.when(text.rlike(INSTANT_PATTERN), completed.try_cast("timestamp"))
+    length = F.octet_length(text)
+    with_zone = (
+        F.when(length == len("yyyy-MM-dd"), F.concat(text, F.lit(" 00:00:00Z")))
+        .when(length == len("yyyy-MM-dd HH:mm:ss"), F.concat(text, F.lit("Z")))
+        .otherwise(text)
+    )
+    return F.when(text.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def utc_day(instant: Column) -> Column:

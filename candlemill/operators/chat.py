@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from candlemill.functions.aggregates import day_of_greatest, day_of_least
 from candlemill.functions.dates import DAY_PATTERN, parse_day, utc_day
 from candlemill.functions.numbers import change_pct
-from candlemill.operators.bars import PRICES
-from candlemill.operators.joins import salted_join
+from candlemill.operators.bars import PRICES, clean_bars
+from candlemill.operators.joins import fits_broadcast, salted_join
 from candlemill.operators.series import by_date, first_close, with_changes
+from candlemill.workspace import materialise
 
 DEFAULT_RANGE_PHRASE = "default date range"
 PERIOD_PATTERN = rf"\A({DAY_PATTERN})(?: to ({DAY_PATTERN}))?\z"
 
-DAYS_PER_SPAN = 128
-REQUESTS_PER_TASK = 5_000
+SPAN_KEY = ["ticker", "span"]
+DAYS_PER_SPAN = 64
+REQUESTS_PER_TASK = 500
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -47,25 +49,37 @@ def _span(day: Column) -> Column:
     return F.floor(F.unix_date(day) / DAYS_PER_SPAN)
 
 
-def requested_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each request with each bar of its ticker and period.
+def _request_spans(requests: DataFrame) -> DataFrame:
+    """Each request once per span of time that it touches, stored.
 
-    Joining on the ticker alone would hold every request against a whole history. So time is cut into spans, a
-    request meets only the spans that it touches, and those of a much-requested ticker are split further.
+    Joining on the ticker alone would hold every request against a whole history.
     """
-    start, end, day = F.col("start_date"), F.col("end_date"), F.col("trade_date")
-    spans = requests.withColumn("span", F.explode(F.when(start <= end, F.sequence(_span(start), _span(end)))))
-    bars = bars.withColumn("span", _span(day))
-    paired = salted_join(spans, bars, ["ticker", "span"], row_id="request_id", rows_per_task=REQUESTS_PER_TASK)
-    return paired.where(day.between(start, end)).drop("span")
+    start, end = F.col("start_date"), F.col("end_date")
+    touched = F.when(start <= end, F.sequence(_span(start), _span(end)))
+    return materialise(requests.withColumn("span", F.explode(touched)))
 
 
-def analyse_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
+def _bars_for(spans: DataFrame, feed: DataFrame) -> DataFrame:
+    """Clean bars with their span. If the requests are few enough to broadcast, all others are left at the scan."""
+    span = _span(F.col("trade_date"))
+    if fits_broadcast(wanted := spans.select(*SPAN_KEY)):
+        feed = feed.withColumn("span", span).join(F.broadcast(wanted), SPAN_KEY, "left_semi").drop("span")
+    return clean_bars(feed).withColumn("span", span)
+
+
+def _pair_up(spans: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request with each bar of its ticker and period. The requests for a popular ticker are split further."""
+    paired = salted_join(spans, bars, SPAN_KEY, row_id="request_id", rows_per_task=REQUESTS_PER_TASK)
+    return paired.where(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
+
+
+def analyse_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Per request: the volatility, mean and extremes of its ticker's closes in its period."""
-    changes = with_changes(bars.withColumn("previous_date", F.lag("trade_date").over(by_date())))
+    spans = _request_spans(requests)
+    changes = with_changes(_bars_for(spans, feed).withColumn("previous_date", F.lag("trade_date").over(by_date())))
     change_inside = F.when(F.col("previous_date") >= F.col("start_date"), F.col("change_pct"))
     measures = (
-        requested_bars(requests, changes)
+        _pair_up(spans, changes)
         .groupBy("request_id")
         .agg(
             F.count("*").alias("bar_count"),
@@ -80,9 +94,10 @@ def analyse_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     return requests.join(measures, "request_id", "left").fillna({"bar_count": 0})
 
 
-def request_candles(requests: DataFrame, bars: DataFrame) -> DataFrame:
+def request_candles(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """The candles that each request asks for, with the return since the first of them."""
+    spans = _request_spans(requests)
     since_start = change_pct(F.col("close_price"), first_close("request_id"))
-    return requested_bars(requests, bars).select(
+    return _pair_up(spans, _bars_for(spans, feed)).select(
         "request_id", "trade_date", "ticker", *PRICES, since_start.alias("cumulative_return_pct")
     )

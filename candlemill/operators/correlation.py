@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.aggregates import correlation
 from candlemill.kernels import correlation as kernel
+from candlemill.operators.instruments import only_tickers
 from candlemill.operators.joins import lookup_join
 
 MEMBERS_PER_BLOCK = 64
@@ -33,10 +34,12 @@ def correlation_within_lists(
     Bars are never joined with bars. Each ticker's series travels as one row to the lists that hold it. A long
     list is cut into blocks, and every two blocks form a tile of bounded size that any task can work on.
     """
-    series = bars.groupBy("ticker").agg(
-        F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "close_price")).alias("bars")
-    )
     members = watch_lists.dropna().select("list_type", F.col("symbol").alias("ticker")).distinct()
+    series = (
+        only_tickers(bars, members.select("ticker").distinct())
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "close_price")).alias("bars"))
+    )
     sizes = members.groupBy("list_type").agg(F.ceil(F.count("*") / members_per_block).alias("blocks"))
     block, partner = F.pmod(F.xxhash64("ticker"), F.col("blocks")), F.col("partner")
     tiles = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import DAY_PATTERN, parse_day
 from candlemill.functions.text import comma_items
-from candlemill.operators.bars import has_usable_close
+from candlemill.operators.day_masks import bars_per_day, traded_days, with_period_masks
 from candlemill.operators.instruments import only_tickers
 from candlemill.operators.joins import lookup_join
 from candlemill.operators.ranking import first_rows
@@ -42,7 +42,6 @@ BYTES_PER_VALUE = 10
 COMPRESSED_SHARE = 0.15
 
 NO_LIMIT = 2**63 - 1
-DAYS_PER_MASK = 64
 
 
 def extract(
@@ -62,6 +61,19 @@ def extract(
     return first_rows(rows.select(*needed), [day.desc(), "ticker"], limit).select(*columns)
 
 
+def start_of_newest(feed: DataFrame, tickers: DataFrame | None, count: int) -> date | None:
+    """The earliest day that the newest ``count`` bars reach back to; None if there aren't so many.
+
+    It lets a limited extract clean and sort a few days instead of the whole history. One count per day is fetched.
+    """
+    masks = traded_days(feed) if tickers is None else only_tickers(traded_days(feed), tickers.distinct())
+    for day, bars in sorted(bars_per_day(masks).select("trade_date", "bars").collect(), reverse=True):
+        count -= bars
+        if count <= 0:
+            return day
+    return None
+
+
 def parse_saved_queries(texts: DataFrame) -> DataFrame:
     """Add to each ``request_text`` whether it ``is_valid``, and its ``columns``, dates, ``tickers`` and ``row_limit``.
 
@@ -88,70 +100,17 @@ def parse_saved_queries(texts: DataFrame) -> DataFrame:
     return texts.withColumns(parts).withColumns({"is_valid": is_valid, "tickers": unquoted})
 
 
-def _mask_no(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / DAYS_PER_MASK).cast("int")
-
-
-def day_masks(feed: DataFrame) -> DataFrame:
-    """Per ticker and run of 64 days, a bit for each day that has a bar.
-
-    Setting a bit twice changes nothing, so this counts repeated downloads once without shuffling them.
-    """
-    day = F.col("trade_date")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), F.lit(DAYS_PER_MASK)))
-    usable = feed.where(has_usable_close())
-    return usable.groupBy("ticker", _mask_no(day).alias("mask_no")).agg(F.bit_or(bit).alias("days"))
-
-
-def _bars_per_day(masks: DataFrame) -> DataFrame:
-    """The number of ``bars`` at each ``mask_no`` and ``bit``: one row per day, however many tickers there are."""
-    return (
-        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_MASK - 1))))
-        .groupBy("mask_no", "bit")
-        .agg(F.sum(F.getbit("days", "bit")).alias("bars"))
-    )
-
-
-def start_of_newest(feed: DataFrame, tickers: DataFrame | None, count: int) -> date | None:
-    """The earliest day that the newest ``count`` bars reach back to; None if there aren't so many.
-
-    It lets a limited extract clean and sort a few days instead of the whole history.
-    """
-    masks = day_masks(feed) if tickers is None else only_tickers(day_masks(feed), tickers.distinct())
-    day = F.date_from_unix_date(F.col("mask_no") * DAYS_PER_MASK + F.col("bit"))
-    for reached, bars in sorted(_bars_per_day(masks).where("bars > 0").select(day, "bars").collect(), reverse=True):
-        count -= bars
-        if count <= 0:
-            return reached
-    return None
-
-
-def _wanted_days(queries: DataFrame) -> DataFrame:
-    """Each valid query's period as masks like those of :func:`day_masks`, once per listed ticker."""
-    start, end = F.col("start_date"), F.col("end_date")
-    first_day, all_days = F.col("mask_no") * DAYS_PER_MASK, F.lit(-1).cast("bigint")
-    too_early = F.greatest(F.unix_date(start) - first_day, F.lit(0))
-    too_late = F.greatest(first_day + DAYS_PER_MASK - 1 - F.unix_date(end), F.lit(0))
-    wanted = F.call_function("shiftleft", all_days, too_early).bitwiseAND(
-        F.call_function("shiftrightunsigned", all_days, too_late)
-    )
-    return (
-        queries.where(F.col("is_valid") & (start <= end))
-        .select("request_id", start, end, F.explode_outer("tickers").alias("ticker"))
-        .withColumn("mask_no", F.explode(F.sequence(_mask_no(start), _mask_no(end))))
-        .select("request_id", "ticker", "mask_no", wanted.alias("wanted"))
-    )
-
-
 def _matching_bars(queries: DataFrame, masks: DataFrame) -> DataFrame:
-    """How many ``bars`` each query matches, counted without pairing queries with bars."""
-    wanted, has_list = _wanted_days(queries), F.col("ticker").isNotNull()
+    """How many ``bars`` each valid query matches, counted without pairing queries with bars."""
+    start, end, has_list = F.col("start_date"), F.col("end_date"), F.col("ticker").isNotNull()
+    per_ticker = queries.where("is_valid").select("request_id", start, end, F.explode_outer("tickers").alias("ticker"))
+    wanted = with_period_masks(per_ticker, start, end)
     of_listed = lookup_join(wanted.where(has_list), masks, ["ticker", "mask_no"]).select(
         "request_id", F.bit_count(F.col("days").bitwiseAND(F.col("wanted"))).alias("bars")
     )
     of_all = (
         wanted.where(~has_list)
-        .join(F.broadcast(_bars_per_day(masks)), "mask_no")
+        .join(F.broadcast(bars_per_day(masks)), "mask_no")  # One row per day, whatever the number of tickers.
         .where(F.getbit("wanted", "bit") == 1)
     )
     return of_listed.union(of_all.select("request_id", "bars")).groupBy("request_id").agg(F.sum("bars").alias("bars"))
@@ -173,5 +132,5 @@ def profile_saved_queries(queries: DataFrame, feed: DataFrame) -> DataFrame:
     is_valid = F.col("is_valid")
     rows = F.when(is_valid, F.least(F.coalesce("bars", F.lit(0)), "row_limit"))
     sizes = export_size(rows, F.when(is_valid, F.array_size("columns")))
-    counted = queries.join(_matching_bars(queries, day_masks(feed)), "request_id", "left")
+    counted = queries.join(_matching_bars(queries, traded_days(feed)), "request_id", "left")
     return counted.withColumns(sizes).select("request_id", is_valid, *sizes)

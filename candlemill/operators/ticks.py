@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import floor_instant, utc_text
+from candlemill.functions.text import empty_to_null
 from candlemill.operators.ranking import number_rows
 
 MINUTE_KEY = ("coin", "minute_start")
 
+AMOUNT_PATTERN = r'"(\d+(?:\.\d+)?)"'
+# Nearly all replies have just this shape, which a pattern reads in a tenth of a JSON parser's time.
+USUAL_REPLY_PATTERN = rf'\A\{{"data":\{{"amount":{AMOUNT_PATTERN},"base":"\w*","currency":"\w*"\}}\}}\z'
 # Spark's JSON reader is lenient by default. Read as a variant, the amount "1.5" stays apart from the number 1.5.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WRAPPED_REPLY_SCHEMA = "replies array<struct<data: struct<amount: variant>>>, complete boolean"
-QUOTED_AMOUNT_PATTERN = r'\A"(\d+(?:\.\d+)?)"\z'
 
 
 def parse_ticks(replies: DataFrame) -> DataFrame:
@@ -22,14 +25,15 @@ def parse_ticks(replies: DataFrame) -> DataFrame:
     The amount is null unless the payload is JSON whose ``data.amount`` is a string holding a plain decimal number.
     """
     # The reader ignores what follows the first value. So the payload must fill a list, and a field after it be reached.
-    wrapped = F.concat(F.lit('{"replies":['), "payload", F.lit('],"complete":true}'))
+    wrapped = F.when(F.isnull("usual"), F.concat(F.lit('{"replies":['), "payload", F.lit('],"complete":true}')))
     is_one_value = F.col("complete") & (F.array_size("replies") == 1)
     amount_as_json = F.when(is_one_value, F.to_json(F.get("replies", 0)["data"]["amount"]))
+    unusual = empty_to_null(F.regexp_extract(amount_as_json, rf"\A{AMOUNT_PATTERN}\z", 1))
     # Generators keep Spark from parsing again for each field, and for each filter on the result.
     return (
-        replies.select("*", F.inline(F.array(F.from_json(wrapped, WRAPPED_REPLY_SCHEMA, STRICT_JSON))))
-        .withColumn("amount", F.explode_outer(F.regexp_extract_all(amount_as_json, F.lit(QUOTED_AMOUNT_PATTERN))))
-        .select("tick_id", F.upper("coin").alias("coin"), "polled_at", "amount")
+        replies.withColumn("usual", F.explode_outer(F.regexp_extract_all("payload", F.lit(USUAL_REPLY_PATTERN))))
+        .select("*", F.inline(F.array(F.from_json(wrapped, WRAPPED_REPLY_SCHEMA, STRICT_JSON))))
+        .select("tick_id", F.upper("coin").alias("coin"), "polled_at", F.coalesce("usual", unusual).alias("amount"))
     )
 
 

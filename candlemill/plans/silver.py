@@ -12,6 +12,7 @@ from candlemill.catalog.tables import register_inputs
 from candlemill.functions.dates import utc_day
 from candlemill.operators import silver
 from candlemill.operators.bars import BAR_KEY, PRICES, clean_bars, newest_downloads, repeated_keys
+from candlemill.operators.day_masks import bars_per_ticker, traded_days
 from candlemill.operators.instruments import with_sector
 from candlemill.sources.files import path_exists
 from candlemill.sources.tables import read_optional_table, read_table, table_path
@@ -74,8 +75,8 @@ def silver_union_view(spark: SparkSession, data_dir: str, workspace: Workspace |
 
 
 def gold_sector_summary(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Count tickers and records per sector over feed and archive, without computing the averages of silver."""
-    bars = clean_bars(read_table(spark, data_dir, "daily_bars")).groupBy("ticker").agg(F.count("*").alias("records"))
+    """Count tickers and records per sector over feed and archive, as in the union view but without building silver."""
+    bars = bars_per_ticker(traded_days(read_table(spark, data_dir, "daily_bars"))).withColumnRenamed("bars", "records")
     current = with_sector(bars, read_optional_table(spark, data_dir, "instruments"))
     archived = silver.records_per_ticker(silver.archive_records(read_table(spark, data_dir, "archive_bars")))
     return publish_sector_summary(current.unionByName(archived), workspace or Workspace.scratch(spark))

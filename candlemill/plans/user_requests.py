@@ -24,13 +24,13 @@ SECTOR_METRICS = ("open_price", "low_price", "high_price", "close_price", "volum
 def chat_request_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every chat request with its ticker's volatility, mean price and extremes over the period it names."""
     requests = chat.parse_requests(read_table(spark, data_dir, "data_requests"))
-    return chat.analyse_requests(requests, clean_bars(read_table(spark, data_dir, "daily_bars")))
+    return chat.analyse_requests(requests, read_table(spark, data_dir, "daily_bars"))
 
 
 def chat_request_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the candles that every chat request asks to chart, with the return since its period began."""
     requests = chat.parse_requests(read_table(spark, data_dir, "data_requests"))
-    return chat.request_candles(requests, clean_bars(read_table(spark, data_dir, "daily_bars")))
+    return chat.request_candles(requests, read_table(spark, data_dir, "daily_bars"))
 
 
 def saved_query_export(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
