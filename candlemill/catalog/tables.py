@@ -5,8 +5,8 @@ Plain file tables know no UPDATE, DELETE or DROP COLUMN. Those are rewrites here
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from candlemill.sources.files import FILE_FORMATS
 from candlemill.sources.tables import table_path
 from candlemill.workspace import Workspace
 
+Edit = Callable[[DataFrame], DataFrame]
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever spaces or dots it holds."""
@@ -92,24 +94,24 @@ def import_rows(rows: DataFrame, table: str, mapping: Mapping[str, str] | None =
         replace_table(rows.select(*map(quoted, mapping)).toDF(*mapping.values()) if mapping else rows, table)
 
 
-def update_rows(spark: SparkSession, table: str, values: Mapping[str, Column], condition: Column) -> None:
-    """Set columns in the rows for which the condition is true. As in SQL, all expressions see the old row."""
-    rows = open_table(spark, table)
-    updated = rows.withColumns(
-        {
-            name: F.when(condition, value.cast(rows.schema[name].dataType)).otherwise(F.col(quoted(name)))
-            for name, value in values.items()
-        }
-    )
-    if not rows.where(condition).isEmpty():
-        replace_table(updated, table, Layout.of(spark, table))
-
-
-def delete_rows(spark: SparkSession, table: str, condition: Column) -> None:
-    """Delete the rows for which the condition is true; those for which it is null stay."""
-    rows = open_table(spark, table)
-    if not rows.where(condition).isEmpty():
-        replace_table(rows.where(~condition.eqNullSafe(True)), table, Layout.of(spark, table))
+def update(values: Mapping[str, Column], where: Column) -> Edit:
+    """An edit that sets columns in the rows for which ``where`` is true. As in SQL, it all sees the old row."""
+
+    def apply(rows: DataFrame) -> DataFrame:
+        typed = {name: value.cast(rows.schema[name].dataType) for name, value in values.items()}
+        return rows.withColumns({name: F.when(where, new).otherwise(rows[quoted(name)]) for name, new in typed.items()})
+
+    return apply
+
+
+def delete(where: Column) -> Edit:
+    """An edit that deletes the rows for which ``where`` is true; those for which it is null stay."""
+    return lambda rows: rows.where(~where.eqNullSafe(True))
+
+
+def edit_rows(spark: SparkSession, table: str, *edits: Edit) -> None:
+    """Apply updates and deletes one after the other. They share one rewrite, so all take effect or none."""
+    replace_table(reduce(DataFrame.transform, edits, open_table(spark, table)), table, Layout.of(spark, table))
 
 
 def add_column(spark: SparkSession, table: str, name: str, sql_type: str) -> None:

@@ -33,9 +33,9 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def floor_instant(instant: Column, seconds: int) -> Column:
-    """The start of the UTC minute, hour or other span of ``seconds`` that holds the instant."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / seconds) * seconds)
+def minute_start(instant: Column) -> Column:
+    """The first instant of the minute that holds an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 60) * 60)
 
 
 def utc_text(instant: Column) -> Column:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import floor_instant, utc_text
+from candlemill.functions.dates import utc_text
 from candlemill.functions.text import empty_to_null
 from candlemill.operators.ranking import number_rows
 
-MINUTE_KEY = ("coin", "minute_start")
+_TICK = "struct<polled_at: timestamp, tick_id: bigint, amount: string>"
+SUMMARY_SCHEMA = (
+    f"first_tick {_TICK}, last_tick {_TICK}, high_price double, low_price double, "
+    "tick_count bigint, rejected_count bigint"
+)
 
 AMOUNT_PATTERN = r'"(\d+(?:\.\d+)?)"'
 # Nearly all replies have just this shape, which a pattern reads in a tenth of a JSON parser's time.
@@ -55,45 +59,54 @@ def message_log(ticks: DataFrame) -> DataFrame:
     )
 
 
-def with_minute(ticks: DataFrame) -> DataFrame:
-    """Add ``minute_start``, the first instant of the minute in which the tick was polled."""
-    return ticks.withColumn("minute_start", floor_instant(F.col("polled_at"), 60))
-
-
-def minute_summaries(ticks: DataFrame) -> DataFrame:
-    """Per coin and minute: the candle, the counts of priced and rejected ticks, and the last priced tick.
-
-    The ticks have their ``minute_start``. One that was delivered twice counts once.
-    """
+def summarise(ticks: DataFrame, *keys: str) -> DataFrame:
+    """Per group of distinct ticks: the first and last priced one, the price range, and how many had a price or none."""
     amount = F.col("amount")
     price, priced = amount.cast("double"), F.when(amount.isNotNull(), F.struct("polled_at", "tick_id", amount))
-    return (
-        ticks.distinct()
-        .groupBy(*MINUTE_KEY)
-        .agg(
-            F.min(priced)["amount"].cast("double").alias("open_price"),
-            F.max(price).alias("high_price"),
-            F.min(price).alias("low_price"),
-            F.max(priced)["amount"].cast("double").alias("close_price"),
-            F.count(amount).alias("tick_count"),
-            F.count_if(amount.isNull()).alias("rejected_count"),
-            F.max(priced).alias("last_tick"),
-        )
+    return ticks.groupBy(*keys).agg(
+        F.min(priced).alias("first_tick"),
+        F.max(priced).alias("last_tick"),
+        F.max(price).alias("high_price"),
+        F.min(price).alias("low_price"),
+        F.count(amount).alias("tick_count"),
+        F.count_if(amount.isNull()).alias("rejected_count"),
     )
 
 
+def add_summaries(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The summaries of two disjoint sets of ticks, as if they had been summarised together."""
+    rules = {
+        "first_tick": F.min,
+        "last_tick": F.max,
+        "high_price": F.max,
+        "low_price": F.min,
+        "tick_count": F.sum,
+        "rejected_count": F.sum,
+    }
+    keys = [name for name in some.columns if name not in rules]
+    return some.unionByName(others).groupBy(*keys).agg(*(rule(name).alias(name) for name, rule in rules.items()))
+
+
 def candles(minutes: DataFrame) -> DataFrame:
-    """The candles among minute summaries: those with at least one price."""
-    priced = minutes.where(F.col("tick_count") > 0)
-    return priced.select(*MINUTE_KEY, "open_price", "high_price", "low_price", "close_price", "tick_count")
+    """The candles of summaries per coin and minute; a minute without a price has none."""
+    return minutes.where(F.col("tick_count") > 0).select(
+        "coin",
+        "minute_start",
+        F.col("first_tick.amount").cast("double").alias("open_price"),
+        "high_price",
+        "low_price",
+        F.col("last_tick.amount").cast("double").alias("close_price"),
+        "tick_count",
+    )
 
 
-def latest_prices(minutes: DataFrame) -> DataFrame:
-    """Per coin, from its minute summaries: its counts, and the time, price and message of its last priced tick."""
-    last = F.max("last_tick")
-    return minutes.groupBy("coin").agg(
-        F.sum("tick_count").alias("tick_count"),
-        F.sum("rejected_count").alias("rejected_count"),
+def latest_prices(coins: DataFrame) -> DataFrame:
+    """From summaries per coin: the counts, and the time, price and message of the last priced tick."""
+    last = F.col("last_tick")
+    return coins.select(
+        "coin",
+        "tick_count",
+        "rejected_count",
         last["polled_at"].alias("last_polled_at"),
         last["amount"].cast("double").alias("last_price"),
         _message(last["polled_at"], last["amount"]).alias("message"),

@@ -27,6 +27,8 @@ from candlemill.workspace import Workspace
 # From the fields of a price line to the columns of the table of closes. The open has no place there.
 CLOSE_MAPPING = {"trade_date": "trade_date", "ticker": "ticker", "close_price": "close_price"}
 
+RENAMED_SECTOR = {"sector": "Financial Services"}
+
 EXPORT_FILTERS = (
     Filter("sector", "in", ["Technology", "Financials", "Food, Drink & Farming"]),
     Filter("ticker", "is not null"),
@@ -117,15 +119,14 @@ def table_update_delete(
     workspace: Workspace | None = None,
     *,
     table: str = "archive_bars",
-    set_values: Mapping[str, Any] | None = None,
+    set_values: Mapping[str, Any] = RENAMED_SECTOR,
     update_where: str = "sector = 'Financials'",
     delete_where: str = "volume = 0",
 ) -> DataFrame:
     """Update and then delete rows of a stored table; by default, rename a sector and drop the days without volume."""
     [stored] = tables.register_inputs(workspace or Workspace.scratch(spark), data_dir, table)
-    values = set_values or {"sector": "Financial Services"}
-    tables.update_rows(spark, stored, {name: F.lit(value) for name, value in values.items()}, F.expr(update_where))
-    tables.delete_rows(spark, stored, F.expr(delete_where))
+    update = tables.update({name: F.lit(value) for name, value in set_values.items()}, F.expr(update_where))
+    tables.edit_rows(spark, stored, update, tables.delete(F.expr(delete_where)))
     return spark.table(stored)
 
 

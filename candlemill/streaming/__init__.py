@@ -1,8 +1,8 @@
 """Streaming jobs that keep stored tables up to date as files arrive.
 
 No row is ever too late for them: a download may bring a century of history. A watermark would drop such rows, and
-without one Spark's state store would grow for ever. So the jobs keep no state but their tables, which are
-partitioned by time, and a batch reads and rewrites only the partitions that it touches.
+without one Spark's state store would grow for ever. So the jobs keep no state but their tables. These are
+partitioned by time; a batch consults only the partitions that it touches, and mostly just adds files to them.
 
 Each job works off what has arrived and returns its table. Run again in the same workspace, it takes only new files.
 """

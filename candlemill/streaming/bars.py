@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import is_present
 from candlemill.operators import landed, segments
 from candlemill.operators.bars import BAR_KEY, has_usable_close, keep_first
+from candlemill.operators.instruments import only_tickers
 from candlemill.session import run_together
 from candlemill.sources.landing import stream_folder
 from candlemill.sources.tables import BYTES_PER_BATCH, stream_table
-from candlemill.streaming.sink import StreamTable, run_available, with_shard
-from candlemill.workspace import Workspace
+from candlemill.streaming.sink import Stream, StreamTable, with_shard
+from candlemill.workspace import Workspace, store
 
 # Earlier years share this one's partition: few tickers reach back so far, and they bring those years all at once.
 OLDEST_PARTITION = 2018
@@ -39,23 +42,39 @@ def _with_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bar_year", F.greatest(F.year("trade_date"), F.lit(OLDEST_PARTITION)))
 
 
-def _first_rows_win(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The lowest ``bar_id`` of each ticker and day, which is the same in whatever order, or how often, rows arrive."""
-    return _with_year(keep_first(stored.unionByName(arrived).drop("bar_year"), BAR_KEY, "bar_id"))
+def merge_first_bars(table: StreamTable, batch: DataFrame, batch_no: int) -> None:
+    """Merge a batch into a table that keeps the lowest ``bar_id`` of each ticker and day.
+
+    Most rows are new, and are appended, or repeat a stored day, and are ignored. A year is rewritten only in the
+    rare case that a row arrives after one with a higher id. Merging the same rows again finds nothing to do.
+    """
+    arrived = _with_year(keep_first(batch, BAR_KEY, "bar_id"))
+    if batch_no == 0:
+        table.upsert(arrived, batch_no, BAR_KEY)
+        return
+    table.finish_merge(batch_no)
+    # Stored, the batch has a known size. If that is small it is broadcast, and the table's keys are only scanned.
+    arrived = store(arrived, table.stream.path("checkpoint", "arrived"))
+    known = table.read(table.partitions_of(arrived)).join(arrived, list(BAR_KEY), "left_semi")
+    matched = arrived.join(known.select(*BAR_KEY, F.col("bar_id").alias("stored_id")), list(BAR_KEY), "left")
+    is_new, is_earlier = F.isnull("stored_id"), F.col("bar_id") < F.col("stored_id")
+    changes = store(matched.where(is_new | is_earlier), table.stream.path("checkpoint", "changes"))
+    table.upsert(changes.where(is_earlier).drop("stored_id"), batch_no, BAR_KEY)
+    table.append(changes.where(is_new).drop("stored_id").hint("rebalance", "bar_year"))
 
 
 def incremental_bars_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Load overlapping downloads into a table of opens and closes that holds each ticker and day once."""
-    workspace, name = workspace or Workspace.scratch(spark), "incremental_bars"
-    prices = StreamTable(workspace, name, "prices", PRICES_SCHEMA, "bar_year")
+    stream = Stream(workspace or Workspace.scratch(spark), "incremental_bars")
+    prices = stream.table("prices", PRICES_SCHEMA, "bar_year")
     arriving = (
         stream_table(spark, data_dir, "daily_bars", bytes_per_batch)
         .where(is_present(F.col("open_price")) & is_present(F.col("close_price")))
         .select(*BAR_KEY, "bar_id", "open_price", "close_price")
     )
-    run_available(_with_year(arriving), workspace, name, lambda batch, no: prices.merge(batch, no, _first_rows_win))
+    stream.run(arriving, partial(merge_first_bars, prices))
     return prices.read().drop("bar_year")
 
 
@@ -64,24 +83,28 @@ def moving_averages_stream(
 ) -> DataFrame:
     """Keep each ticker's current returns and 20-bar averages up to date as downloads and back-fills arrive.
 
-    Besides the closes, the job stores a summary of each ticker and year. A batch summarises again only the years
-    that it touches, and a ticker's figures follow from its summaries without reading its history.
+    Besides the closes, the job stores a summary of each ticker and year. A batch summarises again only the tickers
+    and years that it touches, and a ticker's figures follow from its summaries without reading its history.
     """
-    workspace, name = workspace or Workspace.scratch(spark), "moving_averages"
-    closes = StreamTable(workspace, name, "closes", CLOSES_SCHEMA, "bar_year")
-    years = StreamTable(workspace, name, "years", YEARS_SCHEMA, "bar_year")
-    averages = StreamTable(workspace, name, "averages", AVERAGES_SCHEMA, "shard")
+    stream = Stream(workspace or Workspace.scratch(spark), "moving_averages")
+    closes = stream.table("closes", CLOSES_SCHEMA, "bar_year")
+    years = stream.table("years", YEARS_SCHEMA, "bar_year")
+    averages = stream.table("averages", AVERAGES_SCHEMA, "shard")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        closes.merge(batch, batch_no, _first_rows_win)
-        summaries = segments.summarise(closes.read(closes.partitions_of(batch)), "bar_year")
-        years.overwrite(summaries.hint("rebalance", "bar_year"))
-        touched = years.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
-        averages.upsert(with_shard(segments.current_figures(touched), "ticker"), batch_no, ["ticker"])
+        keys = _with_year(batch).select("ticker", "bar_year").distinct()
+        touched, _ = run_together(
+            spark,
+            lambda: store(keys, stream.path("checkpoint", "touched")),
+            lambda: merge_first_bars(closes, batch, batch_no),
+        )
+        changed = closes.read(closes.partitions_of(touched)).join(touched, keys.columns, "left_semi")
+        years.upsert(segments.summarise(changed, "bar_year"), batch_no, keys.columns)
+        figures = segments.current_figures(only_tickers(years.read(), touched))
+        averages.upsert(with_shard(figures, "ticker"), batch_no, ["ticker"])
 
     feed = stream_table(spark, data_dir, "daily_bars", bytes_per_batch)
-    arriving = feed.where(has_usable_close()).select(*BAR_KEY, "bar_id", "close_price")
-    run_available(_with_year(arriving), workspace, name, apply)
+    stream.run(feed.where(has_usable_close()).select(*BAR_KEY, "bar_id", "close_price"), apply)
     return averages.read().drop("shard")
 
 
@@ -99,16 +122,17 @@ def bar_files_stream_ingest(
     its own, so one that is delivered again replaces its first attempt. A list of the paths taken keeps a file from
     being loaded twice even if the ``bar_files`` table is compacted and all its rows arrive anew.
     """
-    workspace, name = workspace or Workspace.scratch(spark), "bar_files"
-    bronze = StreamTable(workspace, name, "bronze", BRONZE_SCHEMA, "batch_no")
-    quarantine = StreamTable(workspace, name, "quarantine", QUARANTINE_SCHEMA, "batch_no")
-    taken = StreamTable(workspace, name, "taken", "file_path string, batch_no bigint", "batch_no")
+    stream = Stream(workspace or Workspace.scratch(spark), "bar_files")
+    bronze = stream.table("bronze", BRONZE_SCHEMA, "batch_no")
+    quarantine = stream.table("quarantine", QUARANTINE_SCHEMA, "batch_no")
+    taken = stream.table("taken", "file_path string, batch_no bigint", "batch_no")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         def write(table: StreamTable, rows: DataFrame) -> None:
             table.overwrite(rows.withColumn("batch_no", F.lit(batch_no)))
 
-        pieces = landed.file_pieces(batch).join(taken.read().where(F.col("batch_no") < batch_no), "file_path", "anti")
+        earlier = taken.read().where(F.col("batch_no") < batch_no)
+        pieces = landed.file_pieces(batch).join(earlier, "file_path", "left_anti")
         run_together(
             spark,
             lambda: write(quarantine, landed.rejected_files(landed.assess_files(pieces))),
@@ -117,7 +141,7 @@ def bar_files_stream_ingest(
         write(bronze, landed.bronze_rows(pieces, quarantine.read([batch_no])))
 
     if landing_dir:
-        run_available(stream_folder(spark, landing_dir, bytes_per_batch), workspace, name, apply)
+        stream.run(stream_folder(spark, landing_dir, bytes_per_batch), apply)
     else:
-        run_available(stream_table(spark, data_dir, "bar_files", bytes_per_batch), workspace, name, apply)
+        stream.run(stream_table(spark, data_dir, "bar_files", bytes_per_batch), apply)
     return landed.bronze_summary(bronze.read())

@@ -16,80 +16,100 @@ from candlemill.workspace import Workspace
 SHARDS = 8
 
 
-def run_available(stream: DataFrame, workspace: Workspace, name: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Apply a function to every batch that has arrived since the stream's last run.
-
-    Spark delivers a batch again if it was stopped half-way, so applying one twice must do no harm.
-    """
-    writer = stream.writeStream.option("checkpointLocation", workspace.path("streams", name, "checkpoint"))
-    writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
-
-
 def with_shard(rows: DataFrame, key: str) -> DataFrame:
     """Add ``shard``, the partition for tables that have one row per key and no time to partition by."""
     return rows.withColumn("shard", F.pmod(F.hash(key), F.lit(SHARDS)))
 
 
 @dataclass(frozen=True)
-class StreamTable:
-    """A Parquet table at ``streams/<stream>/<name>`` in the workspace, which that stream alone writes.
-
-    ``partition`` is a column with few values, such as a year or day, and never null.
-    """
+class Stream:
+    """A stream's folder in the workspace, ``streams/<name>``, with its checkpoint and the tables that it writes."""
 
     workspace: Workspace
-    stream: str
+    name: str
+
+    def path(self, *parts: str) -> str:
+        """A path inside the stream's folder."""
+        return self.workspace.path("streams", self.name, *parts)
+
+    def table(self, name: str, schema: str, *partition_by: str) -> StreamTable:
+        """One of the stream's tables. Its first partition column has few values, such as days, and no nulls."""
+        return StreamTable(self, name, schema, partition_by)
+
+    def run(self, source: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Apply a function to every batch that has arrived since the last run, and its number.
+
+        Spark delivers a batch again if it was stopped half-way, so applying one twice must do no harm.
+        """
+        writer = source.writeStream.option("checkpointLocation", self.path("checkpoint"))
+        writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
+
+
+@dataclass(frozen=True)
+class StreamTable:
+    """A partitioned Parquet folder that one stream alone writes."""
+
+    stream: Stream
     name: str
     schema: str
-    partition: str
+    partition_by: tuple[str, ...]
 
     @property
     def path(self) -> str:
         """The table's folder."""
-        return self.workspace.path("streams", self.stream, self.name)
+        return self.stream.path(self.name)
+
+    def partition_path(self, value: Any) -> str:
+        """The folder for a value of the first partition column."""
+        return f"{self.path}/{self.partition_by[0]}={value}"
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The partitions that some rows belong to."""
-        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+        """The values that some rows have in the first partition column."""
+        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
     def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
         """The stored rows, of some partitions or of all. The folders of other partitions are not even listed."""
-        spark = self.workspace.spark
-        wanted = [self.path] if partitions is None else [f"{self.path}/{self.partition}={one}" for one in partitions]
+        spark = self.stream.workspace.spark
+        wanted = [self.path] if partitions is None else map(self.partition_path, partitions)
         if folders := [folder for folder in wanted if path_exists(spark, folder)]:
             return spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return frame_of(spark, [], self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. A repeated batch adds them again, so readers must not mind copies."""
-        rows.write.partitionBy(self.partition).parquet(self.path, mode="append")
+        """Add rows. The caller must leave out those that an interrupted attempt has added already."""
+        rows.write.partitionBy(*self.partition_by).parquet(self.path, mode="append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Put the rows in place of the partitions that they belong to. They must not be read from this table."""
-        writer = rows.write.partitionBy(self.partition).option("partitionOverwriteMode", "dynamic")
+        """Put the rows in place of the partitions that they belong to. They must not be read from those."""
+        writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
     def merge(self, rows: DataFrame, batch_no: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that a batch's rows touch by ``combine(their stored rows, rows)``.
+        """Replace the partitions that a batch's rows touch by ``combine(their stored rows, rows)``, exactly once.
 
         Overwriting is not atomic, and a stop in the middle would lose stored rows. So the result is first written
         aside in full; if the batch is delivered again, it is copied from there instead of being combined again.
+        The rows of a stream's first batch have nothing to be combined with, and are stored as they are.
         """
-        spark = self.workspace.spark
-        aside = self.workspace.path("streams", self.stream, "checkpoint", f"pending_{self.name}")
-        pending = f"{aside}/batch_no={batch_no}"
-
-        def combined(stored: DataFrame) -> DataFrame:
-            return combine(stored, rows).hint("rebalance", self.partition)
-
-        if batch_no == 0 and not path_exists(spark, self.path):
-            self.overwrite(combined(self.read()))
-            return
-        if not (path_exists(spark, pending) and path_exists(spark, f"{aside}/_SUCCESS")):
-            result = combined(self.read(self.partitions_of(rows))).withColumn("batch_no", F.lit(batch_no))
-            result.write.partitionBy("batch_no").parquet(aside, mode="overwrite")
-        if path_exists(spark, pending):
+        if batch_no == 0:
+            self.overwrite(rows.hint("rebalance", *self.partition_by))
+        elif not self.finish_merge(batch_no):
+            combined = combine(self.read(self.partitions_of(rows)), rows).hint("rebalance", *self.partition_by)
+            numbered = combined.withColumn("batch_no", F.lit(batch_no))
+            numbered.write.parquet(self._aside, mode="overwrite", partitionBy="batch_no")
+            self.finish_merge(batch_no)
+
+    def finish_merge(self, batch_no: int) -> bool:
+        """Copy what :meth:`merge` has written aside for a batch into the table; False if there is nothing."""
+        spark, pending = self.stream.workspace.spark, f"{self._aside}/batch_no={batch_no}"
+        is_complete = path_exists(spark, pending) and path_exists(spark, f"{self._aside}/_SUCCESS")
+        if is_complete:
             self.overwrite(spark.read.schema(self.schema).parquet(pending))
+        return is_complete
+
+    @property
+    def _aside(self) -> str:
+        return self.stream.path("checkpoint", f"pending_{self.name}")
 
     def upsert(self, rows: DataFrame, batch_no: int, keys: Sequence[str]) -> None:
         """Put each of a batch's rows in place of the stored row with its key, or add it."""

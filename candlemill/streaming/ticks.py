@@ -5,71 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import utc_day
+from candlemill.functions.dates import minute_start, utc_day
 from candlemill.operators import ticks
 from candlemill.sources.tables import BYTES_PER_BATCH, read_table, spread, stream_table
-from candlemill.streaming.sink import StreamTable, run_available, with_shard
-from candlemill.workspace import Workspace
+from candlemill.streaming.sink import Stream, with_shard
+from candlemill.workspace import Workspace, store
 
-TICKS_SCHEMA = "tick_id bigint, coin string, polled_at timestamp, amount string, minute_start timestamp, poll_day date"
-MINUTES_SCHEMA = (
-    "coin string, minute_start timestamp, open_price double, high_price double, low_price double, "
-    "close_price double, tick_count bigint, rejected_count bigint, "
-    "last_tick struct<polled_at: timestamp, tick_id: bigint, amount: string>, poll_day date"
-)
-LATEST_SCHEMA = (
-    "coin string, tick_count bigint, rejected_count bigint, last_polled_at timestamp, last_price double, "
-    "message string, shard int"
-)
+LOG_SCHEMA = "tick_id bigint, coin string, polled_at timestamp, amount string, poll_day date, batch_no bigint"
+CANDLES_SCHEMA = f"coin string, minute_start timestamp, {ticks.SUMMARY_SCHEMA}, poll_day date"
+LATEST_SCHEMA = f"coin string, {ticks.SUMMARY_SCHEMA}, shard int"
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("poll_day", utc_day(F.col("minute_start")))
+def log_new_ticks(stream: Stream, replies: DataFrame, batch_no: int) -> DataFrame:
+    """Add the ticks that no earlier batch brought to the stream's log, and return them.
 
-
-class MinuteBook:
-    """A stream's log of parsed ticks, and the summary of each coin and minute that follows from it.
-
-    Summaries are never added to, but made again from the log. So a tick counts once however often it or its
-    batch is delivered, and a late one corrects its minute however old that is.
+    Copies of a tick were polled on the same day, so only the log of the batch's days is consulted. Each batch has
+    partitions of its own, and one that is delivered again arrives at the same ticks.
     """
-
-    def __init__(self, workspace: Workspace, stream: str) -> None:
-        self.log = StreamTable(workspace, stream, "ticks", TICKS_SCHEMA, "poll_day")
-        self.minutes = StreamTable(workspace, stream, "minutes", MINUTES_SCHEMA, "poll_day")
-
-    def record(self, replies: DataFrame, batch_no: int) -> None:
-        """Log a batch of replies and bring the minutes that they fall into up to date."""
-        self.log.append(_with_day(ticks.with_minute(ticks.parse_ticks(spread(replies)))))
-        touched = _with_day(ticks.with_minute(replies)).select("poll_day", "minute_start").distinct()
-        # At most 1,440 rows for each day that the batch touches, so the calendar bounds the broadcast.
-        logged = self.log.read(self.log.partitions_of(touched)).join(F.broadcast(touched), "minute_start", "left_semi")
-        self.minutes.upsert(_with_day(ticks.minute_summaries(logged)), batch_no, ticks.MINUTE_KEY)
+    log = stream.table("ticks", LOG_SCHEMA, "poll_day", "batch_no")
+    fresh = ticks.parse_ticks(spread(replies)).distinct().withColumn("poll_day", utc_day(F.col("polled_at")))
+    days = None
+    if batch_no > 0:
+        # Stored, the batch has a known size. If that is small it is broadcast, and the log's ids are only scanned.
+        arrived = store(fresh, stream.path("checkpoint", "arrived"))
+        days = log.partitions_of(arrived)
+        seen = log.read(days).where(F.col("batch_no") < batch_no).join(arrived, "tick_id", "left_semi")
+        fresh = arrived.join(seen, "tick_id", "left_anti")
+    log.overwrite(fresh.withColumn("batch_no", F.lit(batch_no)))
+    return log.read(days).where(F.col("batch_no") == batch_no)
 
 
 def spot_candles_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Turn the stream of polled prices into one-minute candles per coin."""
-    workspace, name = workspace or Workspace.scratch(spark), "spot_candles"
-    book = MinuteBook(workspace, name)
-    run_available(stream_table(spark, data_dir, "spot_ticks", bytes_per_batch), workspace, name, book.record)
-    return ticks.candles(book.minutes.read())
+    """Turn the stream of polled prices into one-minute candles per coin. A late tick corrects its candle."""
+    stream = Stream(workspace or Workspace.scratch(spark), "spot_candles")
+    candles = stream.table("candles", CANDLES_SCHEMA, "poll_day")
+
+    def apply(replies: DataFrame, batch_no: int) -> None:
+        fresh = log_new_ticks(stream, replies, batch_no).withColumn("minute_start", minute_start(F.col("polled_at")))
+        candles.merge(ticks.summarise(fresh, "coin", "minute_start", "poll_day"), batch_no, ticks.add_summaries)
+
+    stream.run(stream_table(spark, data_dir, "spot_ticks", bytes_per_batch), apply)
+    return ticks.candles(candles.read())
 
 
 def spot_tick_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Keep each coin's latest price, display message and running counts from the stream of polled replies."""
-    workspace, name = workspace or Workspace.scratch(spark), "spot_prices"
-    book, latest = MinuteBook(workspace, name), StreamTable(workspace, name, "latest", LATEST_SCHEMA, "shard")
+    stream = Stream(workspace or Workspace.scratch(spark), "spot_prices")
+    latest = stream.table("latest", LATEST_SCHEMA, "shard")
 
     def apply(replies: DataFrame, batch_no: int) -> None:
-        book.record(replies, batch_no)
-        latest.overwrite(with_shard(ticks.latest_prices(book.minutes.read()), "coin"))
+        fresh = log_new_ticks(stream, replies, batch_no)
+        latest.merge(with_shard(ticks.summarise(fresh, "coin"), "coin"), batch_no, ticks.add_summaries)
 
-    run_available(stream_table(spark, data_dir, "spot_ticks", bytes_per_batch), workspace, name, apply)
-    return latest.read().drop("shard")
+    stream.run(stream_table(spark, data_dir, "spot_ticks", bytes_per_batch), apply)
+    return ticks.latest_prices(latest.read())
 
 
 def spot_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:

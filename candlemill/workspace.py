@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import json
 import logging
+import re
 import shutil
 import tempfile
 import uuid
@@ -65,6 +66,8 @@ class Workspace:
     """One output folder and one catalog database, shared by the jobs that build on each other."""
 
     def __init__(self, spark: SparkSession, root: str, database: str) -> None:
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
+            raise ValueError(f"A database's name consists of letters, digits and underscores, unlike {database!r}.")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database

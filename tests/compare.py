@@ -26,9 +26,9 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert found.column_names == expected.column_names
     assert [_type_name(field.type) for field in found.schema] == [_type_name(field.type) for field in expected.schema]
     assert_same_rows(_rows(found), _rows(expected))

@@ -38,7 +38,7 @@ def files_of(spark, table) -> list[str]:
 
 def test_a_failed_write_leaves_the_old_table(spark, table):
     with pytest.raises(PySparkException):
-        tables.update_rows(spark, table, {"id": F.raise_error("stopped")}, F.col("id") == 3)
+        tables.edit_rows(spark, table, tables.update({"id": F.raise_error("stopped")}, F.col("id") == 3))
     assert_same_rows(spark.table(table), ROWS)
 
 
@@ -47,7 +47,7 @@ def test_a_wrong_row_count_leaves_the_old_table(spark, table, workspace):
         replace_table(spark.table(table).limit(1), table, expected_rows=3)
     assert_same_rows(spark.table(table), ROWS)
     assert browse.list_objects(spark, workspace.database) == ["items"]
-    tables.delete_rows(spark, table, F.col("the name") != "a")
+    tables.edit_rows(spark, table, tables.delete(F.col("the name") != "a"))
     assert_same_rows(spark.table(table), ROWS[:2])
 
 
@@ -64,7 +64,7 @@ def test_the_life_of_a_table(spark, rows, workspace, file_format):
     tables.create_table(spark, table, {"the name": "string", "id": "int"}, file_format)
     tables.insert_rows(rows, table)
     tables.add_column(spark, table, "note", "string")
-    tables.update_rows(spark, table, {"id": F.col("id") * 10, "note": F.col("id")}, F.col("id") < 2)
+    tables.edit_rows(spark, table, tables.update({"id": F.col("id") * 10, "note": F.col("id")}, F.col("id") < 2))
     assert_same_rows(spark.table(table), [("a", 10, "1"), (None, 2, None), ("", 3, None)])
 
     tables.drop_column(spark, table, "note")
@@ -84,7 +84,7 @@ def test_the_life_of_a_table(spark, rows, workspace, file_format):
 def test_edits_and_compaction_keep_a_tables_layout(spark, workspace):
     table, layout = workspace.table("items"), Layout("orc", ("part",), ("id",), 2, ("id",))
     replace_table(spark.range(40).withColumn("part", F.col("id") % 2), table, layout)
-    tables.delete_rows(spark, table, F.col("id") >= 10)
+    tables.edit_rows(spark, table, tables.delete(F.col("id") >= 10))
     assert tuning.compact_table(spark, table) == 10
     assert Layout.of(spark, table) == layout
     with pytest.raises(ValueError, match="arranged by id"):

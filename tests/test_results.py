@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from candlemill.jobs import all_jobs, expected_sql
@@ -14,21 +16,36 @@ STATED = [name for name in JOBS if expected_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def folders(tmp_path_factory, sample_dir, dirty_dir):
+    empty = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
-        add_rows(folder, table, [])
-    return str(folder)
+        add_rows(empty, table, [])
+    return {"sample": sample_dir, "dirty": dirty_dir, "empty": str(empty)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The coming result of each selected case. On tables this small, jobs mostly wait, so they run side by side."""
+
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "dirty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql_on_dirty_tables(spark, dirty_dir, name):
-    assert_same_table(JOBS[name](spark, dirty_dir), run_duckdb(expected_sql(name), dirty_dir))
+def test_job_agrees_with_its_sql(results, folders, name, tables):
+    assert_same_table(results[name, tables].result(), run_duckdb(expected_sql(name), folders[tables]))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    JOBS[name](spark, empty_dir).collect()
+def test_job_runs_without_rows(results, name, tables):
+    assert results[name, tables].result().num_columns > 0
 
 
 @pytest.mark.parametrize("other", [[("a", 1.001)], [("a", None)], [("A", 1.0)], [("a", 1.0)] * 2, []])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -26,30 +28,61 @@ STREAMS = {
 }
 
 
-def stop_while_overwriting(table: StreamTable, rows) -> None:
-    """The worst moment to stop: the old partitions are gone, and the new ones not yet in place."""
-    for value in table.partitions_of(rows):
-        shutil.rmtree(f"{table.path}/{table.partition}={value}", ignore_errors=True)
-    raise InterruptedError
+@pytest.fixture
+def stop_at_every_write(monkeypatch):
+    """From the call on, each table's next overwrite is stopped twice, and its next append once.
+
+    The first stop is the worst: the old partitions are gone, and the new ones not yet in place. The other stops
+    come after the write, but before Spark has noted the batch as done.
+    """
+    attempts = Counter()
+
+    def overwrite(table, rows, write=StreamTable.overwrite):
+        attempts[table.name] += 1
+        if attempts[table.name] == 1:
+            for partition in rows.select(*table.partition_by).distinct().collect():
+                folders = [f"{column}={value}" for column, value in partition.asDict().items()]
+                shutil.rmtree(Path(table.path, *folders), ignore_errors=True)
+        else:
+            write(table, rows)
+        if attempts[table.name] <= 2:
+            raise InterruptedError
+
+    def append(table, rows, write=StreamTable.append):
+        write(table, rows)
+        attempts["append"] += 1
+        if attempts["append"] == 1:
+            raise InterruptedError
+
+    def start():
+        monkeypatch.setattr(StreamTable, "overwrite", overwrite)
+        monkeypatch.setattr(StreamTable, "append", append)
+
+    return start
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMS.items())
-def test_batch_borders_redelivery_and_a_stop_change_nothing(
-    spark, dirty_dir, tmp_path, workspace, monkeypatch, name, table
+def test_batch_borders_redelivery_and_stops_change_nothing(
+    spark, dirty_dir, tmp_path, workspace, stop_at_every_write, name, table
 ):
-    job, rows = all_jobs()[name], pq.read_table(table_path(dirty_dir, table)).to_pylist()[::-1]
-    third = len(rows) // 3
-    data = add_rows(tmp_path, table, rows[:third])
+    job, rows = all_jobs()[name], pq.read_table(table_path(dirty_dir, table)).to_pylist()
+    random.Random(3).shuffle(rows)
+    half = len(rows) // 2
+    data = add_rows(tmp_path, table, rows[:half])
     job(spark, data, workspace)
 
-    add_rows(tmp_path, table, rows[third : 2 * third])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StreamTable, "overwrite", stop_while_overwriting)
-        job(spark, data, workspace)
-
-    add_rows(tmp_path, table, rows[2 * third :] + rows[:9])
+    add_rows(tmp_path, table, rows[half:] + rows[:9])
     add_rows(tmp_path, table, [])
-    assert_same_table(job(spark, data, workspace, bytes_per_batch=1), run_duckdb(expected_sql(name), dirty_dir))
+    stop_at_every_write()
+    stops, result = 0, None
+    while result is None:
+        try:
+            result = job(spark, data, workspace, bytes_per_batch=1)
+        except StreamingQueryException as error:
+            assert "InterruptedError" in str(error)
+            stops += 1
+    assert stops >= 3
+    assert_same_table(result, run_duckdb(expected_sql(name), dirty_dir))
 
 
 def test_a_stream_refuses_a_table_that_is_not_there(spark, tmp_path):
@@ -57,12 +90,16 @@ def test_a_stream_refuses_a_table_that_is_not_there(spark, tmp_path):
         incremental_bars_stream(spark, str(tmp_path))
 
 
-def test_a_batch_rewrites_only_the_years_that_it_touches(spark, tmp_path, workspace):
-    def load(first_day: date) -> set[Path]:
-        rows = [{**bar, "open_price": 1.0} for bar in feed_of({"A": [1, 2]}, first_day)]
+def test_a_year_is_rewritten_only_when_a_stored_row_loses(spark, tmp_path, workspace):
+    def load(*bars: tuple[int, date]) -> set[Path]:
+        [template] = feed_of({"A": [1]})
+        rows = [{**template, "bar_id": bar_id, "trade_date": day, "open_price": 1.0} for bar_id, day in bars]
         incremental_bars_stream(spark, add_rows(tmp_path, "daily_bars", rows), workspace)
         return set(Path(workspace.path("streams", "incremental_bars", "prices")).rglob("part-*"))
 
-    before, after = load(date(2023, 12, 31)), load(date(2024, 6, 1))
-    assert {file.parent.name for file in before & after} == {"bar_year=2023"}
-    assert {file.parent.name for file in after - before} == {"bar_year=2024"}
+    first = load((5, date(2023, 1, 1)), (6, date(2024, 1, 1)))
+    overlapping = load((7, date(2023, 1, 1)), (8, date(2024, 1, 2)))
+    late = load((1, date(2023, 1, 1)))
+    assert first < overlapping
+    assert [file.parent.name for file in overlapping - first] == ["bar_year=2024"]
+    assert [file.parent.name for file in overlapping - late] == ["bar_year=2023"]
