@@ -66,6 +66,7 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argum
         command.add_argument("--database", default="candlemill", help="database for its tables, used with --output")
         command.add_argument("--save", action="store_true", help="also write the result to results/JOB in that folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for keyword, hint in _keywords(job).items():
             option = f"--{keyword.replace('_', '-')}"
             command.add_argument(option, type=partial(parse_option, hint), default=argparse.SUPPRESS)
@@ -79,7 +80,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, spark = jobs[options.job], spark or build_session()
+    job = jobs[options.job]
+    spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     workspace = Workspace(spark, options.output, options.database) if options.output else Workspace.scratch(spark)
     keywords = {name: getattr(options, name) for name in _keywords(job) if name in options}
     if "workspace" in inspect.signature(job).parameters:

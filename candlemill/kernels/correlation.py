@@ -6,7 +6,7 @@ import pyarrow as pa
 
 def correlate_tile(tile: pa.Table) -> pa.Table:
     """Correlate each ticker of the tile's low block with each of its high block, which may be the same block."""
-    closes = _closes_by_day(tile)
+    tickers, closes = tile["ticker"].cast(pa.string()), _closes_by_day(tile)
     block, low, high = (tile[name].to_numpy() for name in ("block", "low_block", "high_block"))
     one, other = np.triu_indices(tile.num_rows, k=1)
     wanted = (block[one] != block[other]) | (low[0] == high[0])
@@ -22,8 +22,8 @@ def correlate_tile(tile: pa.Table) -> pa.Table:
     pearson = np.clip(_row_products(x, y) / np.where(scale > 0, scale, 1), -1, 1)
     return pa.table(
         {
-            "one": tile["ticker"].take(one),
-            "other": tile["ticker"].take(other),
+            "one": tickers.take(one),
+            "other": tickers.take(other),
             "shared_days": days,
             "correlation": pa.array(pearson, mask=scale == 0),
         }

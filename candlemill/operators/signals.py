@@ -131,7 +131,7 @@ def signal_insights(signals: DataFrame) -> DataFrame:
 
 
 def growth_path(bars: DataFrame) -> DataFrame:
-    """Day by day, the value of one unit invested at the ticker's first bar, with its highest value so far."""
+    """Day by day, the value of one unit invested at the ticker's first bar, and its fall from its peak."""
     closes = bars.select(
         *BAR_KEY,
         F.first("trade_date").over(so_far()).alias("start_date"),
@@ -140,9 +140,9 @@ def growth_path(bars: DataFrame) -> DataFrame:
         F.col("close_price").alias("investment_value"),
         F.min("close_price").over(whole_series()).alias("minimum_value"),
         F.max("close_price").over(whole_series()).alias("maximum_value"),
-        F.max("close_price").over(so_far()).alias("peak_value"),
+        change_pct(F.col("close_price"), F.max("close_price").over(so_far())).alias("drawdown_pct"),
     )
-    values = ("investment_value", "minimum_value", "maximum_value", "peak_value")
+    values = ("investment_value", "minimum_value", "maximum_value")
     return closes.withColumns({name: F.col(name) / F.col("first_close") for name in values}).drop("first_close")
 
 
@@ -156,7 +156,7 @@ def growth_summary(path: DataFrame) -> DataFrame:
         "maximum_value": F.max(value),
         "total_return_pct": 100 * (final - 1),
         "range_pct": change_pct(F.max(value), F.min(value)),
-        "max_drawdown_pct": F.min(change_pct(value, F.col("peak_value"))),
+        "max_drawdown_pct": F.min("drawdown_pct"),
         "annualized_return_pct": 100 * TRADING_DAYS_PER_YEAR * F.avg("daily_return"),
         "annualized_volatility_pct": 100 * math.sqrt(TRADING_DAYS_PER_YEAR) * F.stddev_samp("daily_return"),
     }

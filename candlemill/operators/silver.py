@@ -103,5 +103,6 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str] = B
     values = [name for name in target.columns if name != "change_kind"]
     known = target.select(*keys, F.lit("updated").alias("change_kind")).distinct()
     applied = changes.select(*values).join(known, keys, "left").fillna({"change_kind": "inserted"})
-    kept = lookup_join(target, changes.select(*keys), keys, "left_anti").withColumn("change_kind", F.lit("kept"))
+    replaced = known.join(changes, keys, "left_semi").select(*keys)
+    kept = lookup_join(target, replaced, keys, "left_anti").withColumn("change_kind", F.lit("kept"))
     return kept.select(*values, "change_kind").unionByName(applied)

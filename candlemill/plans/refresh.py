@@ -34,23 +34,32 @@ def market_refresh_full_run(
     pieces = landed.file_pieces(landed_files(spark, data_dir, landing_dir))
     measures = {**quality.issue_measures(expectations), **quality.flat_measures(expectations), **landed.load_measures()}
     profile = materialise(landed.profile_files(pieces, measures))
-
-    def build_tables() -> DataFrame:
-        rejected = bronze.publish_quarantine(landed.load_report(profile), workspace)
-        rows = bronze.publish_bronze(_repaired_rows(pieces, profile, rejected, expectations.flat_year), workspace)
-        silver.publish_silver(bars_from_bronze(rows), read_optional_table(spark, data_dir, "instruments"), workspace)
-        silver.register_archive(workspace, data_dir)
-        return silver.publish_sector_summary(records_per_ticker(silver.publish_union_view(workspace)), workspace)
-
+    loads = landed.load_report(profile)
+    rows = _repaired_rows(pieces, profile, landed.rejected_files(loads), expectations.flat_year)
     gold, *_ = run_together(
         spark,
-        build_tables,
+        lambda: _publish_layers(rows, data_dir, workspace),
+        lambda: bronze.publish_quarantine(loads, workspace),
         lambda: validation.write_validation(profile, read_table(spark, data_dir, "master_tickers"), workspace),
         lambda: validation.write_good_tickers(profile, workspace),
     )
     return gold
 
 
+def _publish_layers(rows: DataFrame, data_dir: str, workspace: Workspace) -> DataFrame:
+    """Replace bronze, silver, the union view and gold, each from the stored layer before it, and return gold."""
+    bars = bars_from_bronze(bronze.publish_bronze(rows, workspace))
+    silver.publish_silver(bars, read_optional_table(workspace.spark, data_dir, "instruments"), workspace)
+    silver.register_archive(workspace, data_dir)
+    view = silver.publish_union_view(workspace)
+    gold, _ = run_together(
+        workspace.spark,
+        lambda: silver.publish_sector_summary(records_per_ticker(view), workspace),
+        lambda: silver.report_repeated_days(view, workspace),
+    )
+    return gold
+
+
 def _repaired_rows(pieces: DataFrame, profile: DataFrame, rejected: DataFrame, year: int) -> DataFrame:
     """The bronze rows, with the flat candles of stale files jittered."""
     stale = quality.flat_shares(profile).where("is_flagged").select("file_path", "is_flagged")

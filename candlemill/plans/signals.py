@@ -87,7 +87,7 @@ def gold_investment_growth(
 
 def investment_growth_path(spark: SparkSession, data_dir: str, *, since: date = ANALYSIS_START) -> DataFrame:
     """Follow day by day the value of one unit invested in each ticker."""
-    return signals.growth_path(_since(_bars(spark, data_dir), since)).drop("peak_value")
+    return signals.growth_path(_since(_bars(spark, data_dir), since)).drop("drawdown_pct")
 
 
 def signal_insights_full_run(

@@ -40,17 +40,21 @@ def publish_silver(bars: DataFrame, instruments: DataFrame, workspace: Workspace
 
 
 def publish_union_view(workspace: Workspace) -> DataFrame:
-    """Create or replace the view ``all_bars`` over silver and archive, and report the days that it holds twice."""
+    """Create or replace the view ``all_bars`` over silver and archive, and return it."""
     spark, view = workspace.spark, workspace.table("all_bars")
     tables = [workspace.table("silver_bars"), workspace.table("archive_bars")]
     if absent := [table for table in tables if not recover_table(spark, table)]:
         raise LookupError(f"The view {view} can't be created, because there is no table {' and no '.join(absent)}.")
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {silver.union_view_query(*tables)}")
-    repeated = spark.table(view).groupBy(*BAR_KEY).count().where(F.col("count") > 1)
-    workspace.report("union_view", repeated_ticker_dates=repeated.count())
     return spark.table(view)
 
 
+def report_repeated_days(view: DataFrame, workspace: Workspace) -> None:
+    """Report how many tickers and days have more than one row in the union view."""
+    repeated = view.groupBy(*BAR_KEY).count().where(F.col("count") > 1)
+    workspace.report("union_view", repeated_ticker_dates=repeated.count())
+
+
 def publish_sector_summary(ticker_counts: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace ``gold_sector_summary`` and return it as stored."""
     return publish(silver.sector_summary(ticker_counts), workspace.table("gold_sector_summary"))
@@ -71,7 +75,9 @@ def silver_union_view(spark: SparkSession, data_dir: str, workspace: Workspace |
     workspace = workspace or Workspace.scratch(spark)
     register_archive(workspace, data_dir)
     silver_moving_averages(spark, data_dir, workspace)
-    return publish_union_view(workspace)
+    view = publish_union_view(workspace)
+    report_repeated_days(view, workspace)
+    return view
 
 
 def gold_sector_summary(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def write_files(
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; choose from {', '.join(FILE_FORMATS)}.")
     writer = frame.write.format(file_format).options(**{**WRITE_OPTIONS.get(file_format, {}), **options})
-    writer.mode(mode).partitionBy(*partition_by).save(path)
+    writer.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path)
 
 
 def read_files(
@@ -94,17 +94,17 @@ def write_text(spark: SparkSession, text: str, path: str) -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whichever file system the path names."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.exists(location)
 
 
 def absolute_uri_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, percent-encoded as in the URIs of Spark's file metadata."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects; PySpark has no interface of its own to them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,7 +13,8 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from candlemill.sources.files import hadoop_location, write_text
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +52,13 @@ def materialise(frame: DataFrame) -> DataFrame:
     """Compute the frame once into the shared folder, for results that several actions read.
 
     The copy survives the loss of any executor, can be pruned by column, and has a size that Spark knows
-    when it chooses between a broadcast and a shuffle.
+    when it chooses between a broadcast and a shuffle. It has a new folder of its own, which goes when Spark exits.
     """
-    return store(frame, f"{shared_folder(frame.sparkSession)}/candlemill/stages/{new_run_id()}")
+    folder = f"{shared_folder(frame.sparkSession)}/candlemill/stages/{new_run_id()}"
+    frame.write.parquet(folder, mode="errorifexists")
+    file_system, written = hadoop_location(frame.sparkSession, folder)
+    file_system.deleteOnExit(written)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -72,20 +77,24 @@ class Workspace:
         self.root = root.rstrip("/")
         self.database = database
         self.reports: dict[str, dict[str, Any]] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{folder}}", folder=self.path("tables"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
         """A new, empty workspace under the shared folder, for a run that needs no earlier results."""
         run_id = new_run_id()
-        return cls(spark, f"{shared_folder(spark)}/candlemill/runs/{run_id}", f"candlemill_{run_id}")
+        root = f"{shared_folder(spark)}/candlemill/runs/{run_id}"
+        log.info("No workspace was given; any output goes to %s", root)
+        return cls(spark, root, f"candlemill_{run_id}")
 
     def path(self, *parts: str) -> str:
         """The path of an output inside the workspace."""
         return "/".join((self.root, *parts))
 
     def table(self, name: str) -> str:
-        """The qualified name of a table in the workspace's database."""
+        """The qualified name of a table in the workspace's database, which is created on first use."""
+        if not self.spark.catalog.databaseExists(self.database):
+            statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}"
+            self.spark.sql(statement, folder=self.path("tables"))
         return f"{self.database}.{name}"
 
     def report(self, name: str, **figures: Any) -> None:
@@ -93,5 +102,4 @@ class Workspace:
         self.reports[name] = figures
         document = json.dumps(figures, default=str)
         log.info("%s: %s", name, document)
-        line = self.spark.range(1, numPartitions=1).select(F.lit(document))
-        line.write.mode("overwrite").text(self.path("reports", name))
+        write_text(self.spark, document, self.path("reports", name))

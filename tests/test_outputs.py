@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 
 from candlemill.operators.filters import apply_filters
 from candlemill.plans import admin, price_files, returns, signals, symbols, tickets, user_requests
-from candlemill.sources.files import FILE_FORMATS, read_files, write_text
-from candlemill.sources.tables import read_table
+from candlemill.sources.files import FILE_FORMATS, read_csv, read_files, write_csv, write_text
+from candlemill.sources.tables import frame_of, read_table
 from tests.compare import assert_same_rows, csv_rows
 from tests.made_up import NOON, add_rows, feed_of
 
@@ -25,6 +25,14 @@ def test_every_export_format_reads_back_unchanged_and_sorted(spark, dirty_dir, w
     assert times == sorted(times, reverse=True)
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_awkward_text_survives_csv(spark, workspace, header):
+    texts = [None, "", " ", "a\nb", "a\r\nb", "\r", '"', '""', "a,b", "\\", r"\N", "#", "null", "NaN", "text", "😀\t"]
+    rows = frame_of(spark, ({"text": text} for text in texts), "text string, nothing double")
+    write_csv(rows, workspace.path("texts"), header=header)
+    assert_same_rows(read_csv(spark, workspace.path("texts"), rows.schema, header=header), rows)
+
+
 def test_a_limited_export_holds_the_rows_that_are_returned(spark, dirty_dir, workspace):
     rows = admin.filtered_table_export(spark, dirty_dir, workspace, sort_by="volume", limit=3, formats=["json"])
     assert [row.volume for row in rows.collect()] == sorted((row.volume for row in rows.collect()), reverse=True)

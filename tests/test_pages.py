@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
 from candlemill.plans import scraping
+from candlemill.sources.tables import read_table
 from tests.compare import assert_same_rows, csv_rows
 from tests.made_up import NOON, add_rows
 
@@ -98,3 +102,43 @@ def test_links_lead_to_the_latest_download_of_a_product(spark, tmp_path):
     )
     offers = scraping.product_offers_scrape(spark, data).select("link_no", "product_url", "title")
     assert_same_rows(offers, [(number, f"{shop}/a?x=1&y=2", "new") for number in (2, 6)])
+
+
+def elements(tag: str, html: str | None, attribute: str = "") -> list[str]:
+    """The contents of some elements, found by pattern. That suffices for the tidy markup of the sample pages."""
+    visible = re.sub(r"(?is)<!--.*?-->|<script.*?</script>", "", html or "")
+    return re.findall(rf"(?is)<{tag}\b[^>]*?{attribute}[^>]*>(.*?)</{tag}>", visible)
+
+
+def text_of(contents: list[str], default: str = "") -> str:
+    return unescape(re.sub("<[^>]*>", "", contents[0])).strip() if contents else default
+
+
+def test_sample_pages_read_the_same_by_patterns(spark, larger_sample_dir):
+    products, rows, symbols = [], [], []
+    for page_id, kind, _, _, html in read_table(spark, larger_sample_dir, "web_pages").collect():
+        if kind == "product":
+            stock = elements("span", "".join(elements("div", html, "id=.availability")))
+            rating = elements("i", html, "a-star-4-5") or elements("span", html, "a-icon-alt")
+            digits = re.sub(r"\D", "", text_of(elements("span", html, "a-price-whole")))
+            title = text_of(elements("span", html, "productTitle"))
+            amount = int(digits) if digits else None
+            products.append((page_id, title, amount, text_of(rating), text_of(stock, "Not Available")))
+        elif kind == "indicator":
+            for table_no, table in enumerate(elements("table", html)):
+                for row_no, row in enumerate(elements("tr", table)):
+                    cells = [" ".join(text_of([cell]).split()) for cell in elements("t[dh]", row)]
+                    rows.append((page_id, table_no, row_no, cells))
+        elif kind in ("watchlist", "screener"):
+            tables = elements("table", html, "cwl-symbols(?!-)") or elements("table", html, r"W\(100%\)") or [""]
+            cells = filter(None, (elements("td", row) for row in elements("tr", tables[0])))
+            for row_no, text in enumerate(map(text_of, cells), start=1):
+                if kind == "screener":
+                    text = text.replace("Select ", "")
+                    text = text[: len(text) // 2] if len(text) in range(2, 19, 2) else text
+                symbols.append((page_id, row_no, text or None))
+
+    assert products and rows and symbols
+    assert_same_rows(scraping.product_page_fields(spark, larger_sample_dir).drop("url", "price", "reviews"), products)
+    assert_same_rows(scraping.html_tables_extract(spark, larger_sample_dir).drop("topic", "is_header"), rows)
+    assert_same_rows(scraping.watchlist_scrape(spark, larger_sample_dir).drop("list_type"), symbols)
