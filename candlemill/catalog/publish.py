@@ -10,6 +10,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +76,16 @@ def describe(spark: SparkSession, table: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
 
+def location_of(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    return describe(spark, table)["location"]
+
+
 def new_location(spark: SparkSession, table: str) -> str:
     """An unused folder for the table's next content, inside the folder of its database."""
     database, _, name = table.rpartition(".")
     facts = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}").collect()
-    return f"{dict(facts)['Location']}/{name}-{new_run_id()}"
+    return f"{unquote(dict(facts)['Location'])}/{name}-{new_run_id()}"
 
 
 def replace_table(
@@ -145,7 +151,7 @@ def _switch(spark: SparkSession, staged: str, table: str) -> None:
     if not spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     elif _differ_only_in_location(spark, staged, table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=describe(spark, staged)["location"])
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=location_of(spark, staged))
         spark.sql(f"DROP TABLE {staged}")
     else:
         # New columns or a new layout take two renames. After a stop between them, recover_table undoes the first.

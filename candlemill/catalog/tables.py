@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.catalog.publish import Layout, new_location, open_table, recover_table, replace_table
 from candlemill.session import run_together
-from candlemill.sources.files import FILE_FORMATS
+from candlemill.sources.files import FILE_FORMATS, absolute_path
 from candlemill.sources.tables import table_path
 from candlemill.workspace import Workspace
 
@@ -37,7 +37,7 @@ def register_inputs(workspace: Workspace, data_dir: str, *names: str) -> list[st
     def register(name: str) -> str:
         table = workspace.table(name)
         if not recover_table(spark, table):
-            spark.catalog.createTable(table, table_path(data_dir, name), "parquet")
+            spark.catalog.createTable(table, absolute_path(spark, table_path(data_dir, name)), "parquet")
         return table
 
     return run_together(spark, *(partial(register, name) for name in names))

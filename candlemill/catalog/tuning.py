@@ -22,6 +22,7 @@ from candlemill.session import run_together
 COLUMNAR_FORMATS = ("parquet", "orc")
 BLOOM_FALSE_POSITIVES = 0.05
 BYTES_PER_TASK = advice.GIB // 2
+SHARES_PER_PARTITION = 8
 # Caching a larger table would only push everything else out of memory.
 LARGEST_CACHED_TABLE = 4 * advice.GIB
 
@@ -76,9 +77,10 @@ def _arrange(rows: DataFrame, layout: Layout, tasks: int, cluster_by: Sequence[s
     are buckets. Ranges over partition, bucket and sort order give every task the same number of rows, from one or
     two buckets. A row's place in the scan comes last: it splits even identical rows, and a retried task repeats it.
     """
-    if layout.partition_by and not (layout.bucket_by or layout.sort_by or cluster_by):
-        # With no order to keep, adaptive execution can split large partitions, and the input needn't be sampled.
-        return rows.hint("rebalance", *map(quoted, layout.partition_by))
+    if layout.partition_by and not (layout.bucket_by or layout.sort_by):
+        # With no order to keep, the input needn't be sampled: adaptive execution splits whatever is still too large.
+        share = F.pmod(F.hash(F.lit(0), *map(quoted, cluster_by)), F.lit(SHARES_PER_PARTITION))
+        return rows.withColumn("_share", share).hint("rebalance", *layout.partition_by, "_share").drop("_share")
     bucket = [F.pmod(F.hash(*map(quoted, layout.bucket_by)), F.lit(layout.buckets))] if layout.bucket_by else []
     folders, order = [*map(quoted, layout.partition_by)], [*map(quoted, layout.sort_by)]
     ranges = [*folders, *bucket, *map(quoted, cluster_by), *order, F.monotonically_increasing_id()]
@@ -98,7 +100,8 @@ def rewrite_table(
 ) -> int:
     """Give a table a new layout, perhaps with ``derived`` columns to partition by, and return its row count.
 
-    The table is replaced only if the new files hold as many rows as the old; pass ``row_count`` if it is known.
+    Rows that agree in ``cluster_by`` are kept in the same files. The table is replaced only if the new files hold as
+    many rows as the old; pass ``row_count`` if it is known.
     """
     rows = open_table(spark, table)
     size = table_size(spark, table)
@@ -114,12 +117,15 @@ def compact_table(spark: SparkSession, table: str) -> int:
     return rewrite_table(spark, table, Layout.of(spark, table))
 
 
-def convert_to_columnar(spark: SparkSession, table: str, partition_by: Mapping[str, Column] | None = None) -> bool:
+def convert_to_columnar(
+    spark: SparkSession, table: str, partition_by: Mapping[str, Column] | None = None, cluster_by: Sequence[str] = ()
+) -> bool:
     """Convert a table in a row format to Parquet, optionally partitioned by new columns. Tells whether it did."""
     open_table(spark, table)
     if Layout.of(spark, table).file_format in COLUMNAR_FORMATS:
         return False
-    rewrite_table(spark, table, Layout(partition_by=tuple(partition_by or ())), derived=partition_by)
+    layout = Layout(partition_by=tuple(partition_by or ()))
+    rewrite_table(spark, table, layout, derived=partition_by, cluster_by=cluster_by)
     compute_statistics(spark, table)
     return True
 

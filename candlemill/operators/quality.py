@@ -246,13 +246,13 @@ def commonest_missing_dates(profile: DataFrame, count: int) -> DataFrame:
         .groupBy("missing_date")
         .agg(F.count("*").alias("file_count"))
     )
-    return top_ranked(files, [F.desc("file_count"), "missing_date"], count, "date_rank")
+    return top_ranked(files, [-F.col("file_count"), "missing_date"], count, "date_rank")
 
 
 def worst_gaps(profile: DataFrame, count: int) -> DataFrame:
     """The files that lack the most business days."""
     gaps = issue_table(profile, "date_range").select("file_path", "ticker", "missing_days", "missing_pattern")
-    return top_ranked(gaps, [F.desc("missing_days"), "file_path"], count, "gap_rank")
+    return top_ranked(gaps, [-F.col("missing_days"), "file_path"], count, "gap_rank")
 
 
 def _readable_headers(profile: DataFrame) -> DataFrame:

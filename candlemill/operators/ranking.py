@@ -13,9 +13,11 @@ from candlemill.workspace import materialise
 LARGEST_TOP_K = 100_000
 
 
-def top_ranked(frame: DataFrame, order: Sequence[str | Column], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1 in the column ``rank``. Only those rows enter the window."""
-    return frame.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+def top_ranked(frame: DataFrame, ascending: Sequence[str | Column], count: int, rank: str) -> DataFrame:
+    """The ``count`` rows that sort first, numbered from 1 in the column ``rank``. Negate a key to reverse it."""
+    keyed = F.struct(F.struct(*ascending).alias("key"), F.struct(*frame.columns).alias("row"))
+    best = frame.orderBy(*ascending).limit(count).agg(F.sort_array(F.collect_list(keyed)).alias("best"))
+    return best.select(F.posexplode("best.row")).select("col.*", (F.col("pos") + 1).alias(rank))
 
 
 def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -25,16 +27,16 @@ def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str, with
     slices then give every slice its offset. The sorted rows are stored, so that counts and numbers refer to
     the same slices even if executors are lost in between.
     """
+    group = F.struct(*within) if within else F.lit(0)
     sliced = materialise(
         frame.orderBy(*within, *order).withColumns(
             {
-                "_slice": F.struct(*within, F.spark_partition_id().alias("slice_no")),
+                "_slice": F.struct(group.alias("group"), F.spark_partition_id().alias("number")),
                 "_position": F.monotonically_increasing_id(),
             }
         )
     )
-    piece = F.col("_slice")
-    so_far = Window.partitionBy(*(piece[column] for column in within)).orderBy(piece["slice_no"])
+    so_far = Window.partitionBy("_slice.group").orderBy("_slice.number")
     offsets = (
         sliced.groupBy("_slice")
         .agg(F.count("*").alias("rows"), F.max("_position").alias("last_position"))

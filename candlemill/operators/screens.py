@@ -76,19 +76,19 @@ def price_leaders(bars: DataFrame, count: int) -> DataFrame:
         F.avg("close_price").alias("avg_price"),
         F.count("*").alias("days_traded"),
     )
-    return top_ranked(prices, [comparable(F.col("avg_price")).desc(), "ticker"], count, "price_rank")
+    return top_ranked(prices, [-comparable(F.col("avg_price")), "ticker"], count, "price_rank")
 
 
 def busiest_days(bars: DataFrame, count: int) -> DataFrame:
     """The bars with the greatest volume, over all tickers."""
     traded = bars.select(*BAR_KEY, "volume", "close_price").dropna(subset="volume")
-    return top_ranked(traded, [F.desc("volume"), "trade_date", "ticker"], count, "volume_rank")
+    return top_ranked(traded, [-F.col("volume"), "trade_date", "ticker"], count, "volume_rank")
 
 
 def newest_closes(bars: DataFrame, count: int) -> DataFrame:
     """The newest closes, over all tickers."""
     closes = bars.select("trade_date", "ticker", "close_price")
-    return top_ranked(closes, [F.desc("trade_date"), "ticker"], count, "row_no")
+    return top_ranked(closes, [-F.unix_date("trade_date"), "ticker"], count, "row_no")
 
 
 def highest_closes(bars: DataFrame, count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.catalog import advice, tuning
 from candlemill.catalog.browse import estimate_row_counts
-from candlemill.catalog.publish import Layout, describe, new_location, recover_table
+from candlemill.catalog.publish import Layout, location_of, new_location, recover_table
 from candlemill.catalog.tables import register_inputs
 from candlemill.functions.numbers import finite_or_null
 from candlemill.session import run_together
@@ -126,7 +126,7 @@ def bucketed_sorted_rewrite(
     # Read through the catalog, each bucket would go to one task, however hot.
     return (
         spark.read.schema(spark.table(table).schema)
-        .parquet(describe(spark, table)["location"])
+        .parquet(location_of(spark, table))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("row_count"),
@@ -151,7 +151,7 @@ def columnar_partitioned_rewrite(
     if not recover_table(spark, table):
         as_csv = Layout.plain("csv").writer(read_table(spark, data_dir, "daily_bars"))
         as_csv.saveAsTable(table, path=new_location(spark, table))
-    converted = tuning.convert_to_columnar(spark, table, {"bar_year": F.year("trade_date")})
+    converted = tuning.convert_to_columnar(spark, table, {"bar_year": F.year("trade_date")}, cluster_by=["ticker"])
     workspace.report("columnar", converted=converted, **tuning.pruning_report(spark, table, "bar_year", probe_year))
     return (
         spark.table(table)

@@ -98,6 +98,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path as reading and writing understand it. The catalog would take a relative one from its warehouse."""
+    file_system, location = hadoop_location(spark, path)
+    return path if location.isAbsolute() else file_system.makeQualified(location).toString()
+
+
 def absolute_uri_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, percent-encoded as in the URIs of Spark's file metadata."""
     file_system, location = hadoop_location(spark, path)

@@ -19,6 +19,8 @@ from candlemill.workspace import Workspace, store
 
 # Earlier years share this one's partition: few tickers reach back so far, and they bring those years all at once.
 OLDEST_PARTITION = 2018
+# Every so often a batch rewrites the years that it touches, which merges the files that the others appended.
+BATCHES_PER_COMPACTION = 100
 
 PRICES_SCHEMA = "ticker string, trade_date date, bar_id bigint, open_price double, close_price double, bar_year int"
 CLOSES_SCHEMA = "ticker string, trade_date date, bar_id bigint, close_price double, bar_year int"
@@ -59,8 +61,9 @@ def merge_first_bars(table: StreamTable, batch: DataFrame, batch_no: int) -> Non
     matched = arrived.join(known.select(*BAR_KEY, F.col("bar_id").alias("stored_id")), list(BAR_KEY), "left")
     is_new, is_earlier = F.isnull("stored_id"), F.col("bar_id") < F.col("stored_id")
     changes = store(matched.where(is_new | is_earlier), table.stream.path("checkpoint", "changes"))
-    table.upsert(changes.where(is_earlier).drop("stored_id"), batch_no, BAR_KEY)
-    table.append(changes.where(is_new).drop("stored_id").hint("rebalance", "bar_year"))
+    by_rewrite = F.lit(True) if batch_no % BATCHES_PER_COMPACTION == 0 else ~is_new
+    table.upsert(changes.where(by_rewrite).drop("stored_id"), batch_no, BAR_KEY)
+    table.append(changes.where(~by_rewrite).drop("stored_id"))
 
 
 def incremental_bars_stream(

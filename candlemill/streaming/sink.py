@@ -92,7 +92,7 @@ class StreamTable:
         The rows of a stream's first batch have nothing to be combined with, and are stored as they are.
         """
         if batch_no == 0:
-            self.overwrite(rows.hint("rebalance", *self.partition_by))
+            self.overwrite(rows)
         elif not self.finish_merge(batch_no):
             combined = combine(self.read(self.partitions_of(rows)), rows).hint("rebalance", *self.partition_by)
             numbered = combined.withColumn("batch_no", F.lit(batch_no))

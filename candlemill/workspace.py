@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.files import hadoop_location, write_text
+from candlemill.sources.files import absolute_path, hadoop_location, write_text
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ class Workspace:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
             raise ValueError(f"A database's name consists of letters, digits and underscores, unlike {database!r}.")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute_path(spark, root).rstrip("/")
         self.database = database
         self.reports: dict[str, dict[str, Any]] = {}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
@@ -37,3 +38,10 @@ def test_a_job_is_run_shown_and_saved(spark, sample_dir, tmp_path, capsys):
     main(["top_volume_days", "--data", sample_dir, "--output", str(tmp_path), "--count", "3", "--save"], spark)
     assert "volume_rank" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "results" / "top_volume_days")).count() == 3
+
+
+def test_relative_paths_start_at_the_working_directory(spark, sample_dir, tmp_path):
+    folders = ["--data", os.path.relpath(sample_dir), "--output", os.path.relpath(tmp_path / "my output")]
+    main(["table_update_delete", *folders, "--database", "relative"], spark)
+    assert list((tmp_path / "my output" / "tables").glob("archive_bars-*/part-*"))
+    assert not spark.table("relative.archive_bars").isEmpty()

@@ -90,7 +90,9 @@ def test_a_stream_refuses_a_table_that_is_not_there(spark, tmp_path):
         incremental_bars_stream(spark, str(tmp_path))
 
 
-def test_a_year_is_rewritten_only_when_a_stored_row_loses(spark, tmp_path, workspace):
+def test_a_year_is_rewritten_only_when_a_stored_row_loses_or_files_pile_up(spark, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr("candlemill.streaming.bars.BATCHES_PER_COMPACTION", 3)
+
     def load(*bars: tuple[int, date]) -> set[Path]:
         [template] = feed_of({"A": [1]})
         rows = [{**template, "bar_id": bar_id, "trade_date": day, "open_price": 1.0} for bar_id, day in bars]
@@ -103,3 +105,6 @@ def test_a_year_is_rewritten_only_when_a_stored_row_loses(spark, tmp_path, works
     assert first < overlapping
     assert [file.parent.name for file in overlapping - first] == ["bar_year=2024"]
     assert [file.parent.name for file in overlapping - late] == ["bar_year=2023"]
+    assert len(late) == 3
+    assert len(load((9, date(2024, 1, 3)))) == 2
+    assert incremental_bars_stream(spark, str(tmp_path), workspace).count() == 4
