@@ -62,16 +62,21 @@ def extract(
 
 
 def start_of_newest(feed: DataFrame, tickers: DataFrame | None, count: int) -> date | None:
-    """The earliest day that the newest ``count`` bars reach back to; None if there aren't so many.
+    """The earliest day that the newest ``count`` bars reach back to; None without bars.
 
-    It lets a limited extract clean and sort a few days instead of the whole history. One count per day is fetched.
+    It lets a limited extract clean and sort a few days instead of the whole history.
     """
+
+    def reach(bars: Column, day: Column) -> Column:
+        return F.struct(bars.cast("bigint").alias("bars"), day.cast("date").alias("day"))
+
+    def go_back(so_far: Column, earlier: Column) -> Column:
+        further = reach(so_far["bars"] + earlier["bars"], earlier["trade_date"])
+        return F.when(so_far["bars"] < count, further).otherwise(so_far)
+
     masks = traded_days(feed) if tickers is None else only_tickers(traded_days(feed), tickers.distinct())
-    for day, bars in sorted(bars_per_day(masks).select("trade_date", "bars").collect(), reverse=True):
-        count -= bars
-        if count <= 0:
-            return day
-    return None
+    calendar = F.sort_array(F.collect_list(F.struct("trade_date", "bars")), asc=False)
+    return bars_per_day(masks).agg(F.aggregate(calendar, reach(F.lit(0), F.lit(None)), go_back)["day"]).first()[0]
 
 
 def parse_saved_queries(texts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Returns and moving averages along each ticker's bars.
 
 All of these take one row per ticker and day. They share the partitioning by ticker, so any number of them
-costs one shuffle, and the work for a row does not grow with the length of its series.
+costs one shuffle, and none of them goes through a row's whole history again.
 
 Spark evaluates a window expression once for each mention. One that is needed twice is made a column first.
 """

@@ -20,7 +20,7 @@ from candlemill.operators.filters import Filter, apply_filters
 from candlemill.operators.price_lines import usable_lines
 from candlemill.operators.ranking import first_rows
 from candlemill.session import run_together
-from candlemill.sources.files import FILE_FORMATS, write_files
+from candlemill.sources.files import FILE_FORMATS, read_foreign_csv, write_files
 from candlemill.sources.tables import SCHEMAS, read_table
 from candlemill.workspace import Workspace
 
@@ -60,13 +60,15 @@ def csv_import_mapped(
     *,
     csv_dir: str | None = None,
     table: str = "closes",
-    mapping: Mapping[str, str] = CLOSE_MAPPING,
+    mapping: Mapping[str, str] | None = CLOSE_MAPPING,
     mode: str = "append",
+    any_layout: bool = False,
 ) -> DataFrame:
     """Import CSV price files into a table through a column mapping, skipping malformed lines, and return the table.
 
     ``mode`` is ``append``, ``overwrite``, or ``create`` for a new table of just the mapped columns. Otherwise an
     absent table starts with the archive's closes. Without ``csv_dir``, the files are those of ``price_lines``.
+    With ``any_layout`` they need not be price files: their header names the columns, and types are inferred.
     """
     workspace = workspace or Workspace.scratch(spark)
     target = workspace.table(table)
@@ -78,9 +80,11 @@ def csv_import_mapped(
         day = utc_day(F.col("bar_time")).alias("trade_date")
         archive = read_table(spark, data_dir, "archive_bars")
         replace_table(archive.select("ticker", day, "close_price", "volume"), target)
-    # Spark's CSV reader judges a line only by the columns that are used, and so would let over-long lines through.
-    uploaded = spark.read.text(csv_dir, recursiveFileLookup=True).toDF("line_text")
-    tables.import_rows(usable_lines(uploaded), target, mapping, mode)
+    if any_layout:
+        uploaded = read_foreign_csv(spark, csv_dir)
+    else:
+        uploaded = usable_lines(spark.read.text(csv_dir, recursiveFileLookup=True).toDF("line_text"))
+    tables.import_rows(uploaded, target, mapping, mode)
     return spark.table(target)
 
 

@@ -39,9 +39,6 @@ SCHEMAS = {
     "data_requests": "request_id bigint, origin string, asked_at timestamp, request_text string",
 }
 
-# A backlog is worked off in batches of about this size, so that a stop costs little.
-BYTES_PER_BATCH = 256 * 2**30
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -61,7 +58,7 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return frame_of(spark, [], SCHEMAS[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
     if not path_exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")

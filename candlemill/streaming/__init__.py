@@ -5,4 +5,5 @@ without one Spark's state store would grow for ever. So the jobs keep no state b
 partitioned by time; a batch consults only the partitions that it touches, and mostly just adds files to them.
 
 Each job works off what has arrived and returns its table. Run again in the same workspace, it takes only new files.
+Its ``pace`` can also keep it running.
 """

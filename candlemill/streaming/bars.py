@@ -13,8 +13,8 @@ from candlemill.operators.bars import BAR_KEY, has_usable_close, keep_first
 from candlemill.operators.instruments import only_tickers
 from candlemill.session import run_together
 from candlemill.sources.landing import stream_folder
-from candlemill.sources.tables import BYTES_PER_BATCH, stream_table
-from candlemill.streaming.sink import Stream, StreamTable, with_shard
+from candlemill.sources.tables import stream_table
+from candlemill.streaming.sink import Pace, Stream, StreamTable, with_shard
 from candlemill.workspace import Workspace, store
 
 # Earlier years share this one's partition: few tickers reach back so far, and they bring those years all at once.
@@ -67,22 +67,22 @@ def merge_first_bars(table: StreamTable, batch: DataFrame, batch_no: int) -> Non
 
 
 def incremental_bars_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Load overlapping downloads into a table of opens and closes that holds each ticker and day once."""
     stream = Stream(workspace or Workspace.scratch(spark), "incremental_bars")
     prices = stream.table("prices", PRICES_SCHEMA, "bar_year")
     arriving = (
-        stream_table(spark, data_dir, "daily_bars", bytes_per_batch)
+        stream_table(spark, data_dir, "daily_bars", pace.bytes_per_batch)
         .where(is_present(F.col("open_price")) & is_present(F.col("close_price")))
         .select(*BAR_KEY, "bar_id", "open_price", "close_price")
     )
-    stream.run(arriving, partial(merge_first_bars, prices))
+    stream.run(arriving, partial(merge_first_bars, prices), pace)
     return prices.read().drop("bar_year")
 
 
 def moving_averages_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each ticker's current returns and 20-bar averages up to date as downloads and back-fills arrive.
 
@@ -106,8 +106,8 @@ def moving_averages_stream(
         figures = segments.current_figures(only_tickers(years.read(), touched))
         averages.upsert(with_shard(figures, "ticker"), batch_no, ["ticker"])
 
-    feed = stream_table(spark, data_dir, "daily_bars", bytes_per_batch)
-    stream.run(feed.where(has_usable_close()).select(*BAR_KEY, "bar_id", "close_price"), apply)
+    feed = stream_table(spark, data_dir, "daily_bars", pace.bytes_per_batch)
+    stream.run(feed.where(has_usable_close()).select(*BAR_KEY, "bar_id", "close_price"), apply, pace)
     return averages.read().drop("shard")
 
 
@@ -117,7 +117,7 @@ def bar_files_stream_ingest(
     workspace: Workspace | None = None,
     *,
     landing_dir: str | None = None,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Validate newly landed files, append each exactly once to bronze or quarantine, and summarise bronze per ticker.
 
@@ -144,7 +144,7 @@ def bar_files_stream_ingest(
         write(bronze, landed.bronze_rows(pieces, quarantine.read([batch_no])))
 
     if landing_dir:
-        stream.run(stream_folder(spark, landing_dir, bytes_per_batch), apply)
+        stream.run(stream_folder(spark, landing_dir, pace.bytes_per_batch), apply, pace)
     else:
-        stream.run(stream_table(spark, data_dir, "bar_files", bytes_per_batch), apply)
+        stream.run(stream_table(spark, data_dir, "bar_files", pace.bytes_per_batch), apply, pace)
     return landed.bronze_summary(bronze.read())

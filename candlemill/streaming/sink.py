@@ -21,6 +21,17 @@ def with_shard(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("shard", F.pmod(F.hash(key), F.lit(SHARDS)))
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs. It works off a backlog in batches of about ``bytes_per_batch``, so that a stop costs little.
+
+    Then it ends, unless ``every_seconds`` tells it to keep looking for new files until it is stopped.
+    """
+
+    bytes_per_batch: int = 256 * 2**30
+    every_seconds: int | None = None
+
+
 @dataclass(frozen=True)
 class Stream:
     """A stream's folder in the workspace, ``streams/<name>``, with its checkpoint and the tables that it writes."""
@@ -36,13 +47,14 @@ class Stream:
         """One of the stream's tables. Its first partition column has few values, such as days, and no nulls."""
         return StreamTable(self, name, schema, partition_by)
 
-    def run(self, source: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+    def run(self, source: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
         """Apply a function to every batch that has arrived since the last run, and its number.
 
         Spark delivers a batch again if it was stopped half-way, so applying one twice must do no harm.
         """
         writer = source.writeStream.option("checkpointLocation", self.path("checkpoint"))
-        writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
+        trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
+        writer.foreachBatch(apply).trigger(**trigger).start().awaitTermination()
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import minute_start, utc_day
 from candlemill.operators import ticks
-from candlemill.sources.tables import BYTES_PER_BATCH, read_table, spread, stream_table
-from candlemill.streaming.sink import Stream, with_shard
+from candlemill.sources.tables import read_table, spread, stream_table
+from candlemill.streaming.sink import Pace, Stream, with_shard
 from candlemill.workspace import Workspace, store
 
 LOG_SCHEMA = "tick_id bigint, coin string, polled_at timestamp, amount string, poll_day date, batch_no bigint"
@@ -36,7 +36,7 @@ def log_new_ticks(stream: Stream, replies: DataFrame, batch_no: int) -> DataFram
 
 
 def spot_candles_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Turn the stream of polled prices into one-minute candles per coin. A late tick corrects its candle."""
     stream = Stream(workspace or Workspace.scratch(spark), "spot_candles")
@@ -46,12 +46,12 @@ def spot_candles_stream(
         fresh = log_new_ticks(stream, replies, batch_no).withColumn("minute_start", minute_start(F.col("polled_at")))
         candles.merge(ticks.summarise(fresh, "coin", "minute_start", "poll_day"), batch_no, ticks.add_summaries)
 
-    stream.run(stream_table(spark, data_dir, "spot_ticks", bytes_per_batch), apply)
+    stream.run(stream_table(spark, data_dir, "spot_ticks", pace.bytes_per_batch), apply, pace)
     return ticks.candles(candles.read())
 
 
 def spot_tick_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each coin's latest price, display message and running counts from the stream of polled replies."""
     stream = Stream(workspace or Workspace.scratch(spark), "spot_prices")
@@ -61,7 +61,7 @@ def spot_tick_stream(
         fresh = log_new_ticks(stream, replies, batch_no)
         latest.merge(with_shard(ticks.summarise(fresh, "coin"), "coin"), batch_no, ticks.add_summaries)
 
-    stream.run(stream_table(spark, data_dir, "spot_ticks", bytes_per_batch), apply)
+    stream.run(stream_table(spark, data_dir, "spot_ticks", pace.bytes_per_batch), apply, pace)
     return ticks.latest_prices(latest.read())
 
 

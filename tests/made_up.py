@@ -39,7 +39,9 @@ def add_rows(folder: Path, table: str, rows: Iterable[Sequence | dict]) -> str:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     location = folder / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), location / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(records, schema), location / "_incomplete")
+    (location / "_incomplete").rename(location / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -102,6 +102,8 @@ def test_csv_files_are_appended_overwrite_or_make_a_new_table(spark, sample_dir,
     assert imported().count() == read_table(spark, sample_dir, "archive_bars").count() + 1
     assert_same_rows(imported(mode="overwrite", mapping={"open_price": "volume"}), [(None, None, None, 1)])
     assert imported(mode="create", table="fresh", mapping={"ticker": "symbol"}).first().asDict() == {"symbol": "A"}
+    inferred = imported(mode="create", table="inferred", mapping=None, any_layout=True)
+    assert inferred.dtypes == [("date", "date"), ("ticker", "string"), ("open", "int"), ("close", "int")]
     with pytest.raises(ValueError, match="no column price"):
         imported(mapping={"close_price": "price"})
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import shutil
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -15,9 +17,10 @@ from pyspark.errors import StreamingQueryException
 from candlemill.jobs import all_jobs, expected_sql
 from candlemill.sources.tables import table_path
 from candlemill.streaming.bars import incremental_bars_stream
-from candlemill.streaming.sink import StreamTable
-from tests.compare import assert_same_table, run_duckdb
-from tests.made_up import add_rows, feed_of
+from candlemill.streaming.sink import Pace, StreamTable
+from candlemill.streaming.ticks import spot_tick_stream
+from tests.compare import assert_same_rows, assert_same_table, run_duckdb
+from tests.made_up import NOON, add_rows, feed_of
 
 STREAMS = {
     "incremental_bars_stream": "daily_bars",
@@ -77,7 +80,7 @@ def test_batch_borders_redelivery_and_stops_change_nothing(
     stops, result = 0, None
     while result is None:
         try:
-            result = job(spark, data, workspace, bytes_per_batch=1)
+            result = job(spark, data, workspace, pace=Pace(bytes_per_batch=1))
         except StreamingQueryException as error:
             assert "InterruptedError" in str(error)
             stops += 1
@@ -85,6 +88,24 @@ def test_batch_borders_redelivery_and_stops_change_nothing(
     assert_same_table(result, run_duckdb(expected_sql(name), dirty_dir))
 
 
+def test_a_stream_can_keep_running_until_it_is_stopped(spark, tmp_path):
+    def poll(tick_id: int) -> str:
+        return add_rows(tmp_path, "spot_ticks", [(tick_id, "coin", NOON, f'{{"data":{{"amount":"{tick_id}"}}}}')])
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(spot_tick_stream, spark, poll(1), pace=Pace(every_seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            poll(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result().select("tick_count", "last_price"), [(2, 2.0)])
+
+
 def test_a_stream_refuses_a_table_that_is_not_there(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="daily_bars"):
         incremental_bars_stream(spark, str(tmp_path))
