@@ -10,9 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import in_year
-from candlemill.functions.numbers import finite_or_null
-from candlemill.operators.joins import broadcast_or_salted_join
-from candlemill.workspace import materialise
 
 BAR_KEY = ("ticker", "trade_date")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -70,22 +67,3 @@ def newest_downloads(feed: DataFrame) -> DataFrame:
 def latest_day(feed: DataFrame) -> date | None:
     """The latest day that has a bar. It is fetched as a value so that filters built on it reach the scan."""
     return feed.where(has_usable_close()).agg(F.max("trade_date")).first()[0]
-
-
-def repeated_keys(feed: DataFrame) -> DataFrame:
-    """The tickers and days that were loaded more than once, and whether the loads disagree on the close."""
-    # Counting distinct values multiplies the rows that are shuffled, so only the few repeated keys go through it.
-    repeated = materialise(feed.groupBy(*BAR_KEY).count().where(F.col("count") > 1).drop("count"))
-    closes = F.count_distinct(finite_or_null(F.col("close_price")))
-    return (
-        broadcast_or_salted_join(feed, repeated, BAR_KEY, "left_semi", row_id="bar_id")
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("fetch_id").alias("fetch_count"),
-            closes.alias("distinct_closes"),
-            (closes > 1).alias("has_conflict"),
-            F.min("bar_id").alias("first_bar_id"),
-            F.max("bar_id").alias("last_bar_id"),
-        )
-    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.bars import has_usable_close
 
 DAYS_PER_MASK = 64
+MASK_KEY = ("ticker", "mask_no")
 
 
 def _mask_no(day: Column) -> Column:
@@ -22,12 +23,24 @@ def _shifted(direction: str, bits: int, places: Column) -> Column:
     return F.call_function(direction, F.lit(bits).cast("bigint"), places)
 
 
+def _days() -> Column:
+    return F.bit_or(_shifted("shiftleft", 1, F.pmod(F.unix_date("trade_date"), F.lit(DAYS_PER_MASK))))
+
+
+def with_mask_no(rows: DataFrame) -> DataFrame:
+    """Add ``mask_no``, which numbers the run of 64 days that holds the row's date."""
+    return rows.withColumn("mask_no", _mask_no(F.col("trade_date")))
+
+
 def traded_days(feed: DataFrame) -> DataFrame:
     """Per ticker and ``mask_no``, the ``days`` that have a bar."""
-    day = F.col("trade_date")
-    bit = _shifted("shiftleft", 1, F.pmod(F.unix_date(day), F.lit(DAYS_PER_MASK)))
-    usable = feed.where(has_usable_close())
-    return usable.groupBy("ticker", _mask_no(day).alias("mask_no")).agg(F.bit_or(bit).alias("days"))
+    return with_mask_no(feed.where(has_usable_close())).groupBy(*MASK_KEY).agg(_days().alias("days"))
+
+
+def runs_with_repeats(feed: DataFrame) -> DataFrame:
+    """Each ticker and ``mask_no`` that has more rows than days."""
+    runs = with_mask_no(feed).groupBy(*MASK_KEY).agg((F.count("*") > F.bit_count(_days())).alias("has_repeats"))
+    return runs.where("has_repeats").select(*MASK_KEY)
 
 
 def with_period_masks(rows: DataFrame, start: Column, end: Column) -> DataFrame:

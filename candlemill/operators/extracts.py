@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import DAY_PATTERN, parse_day
 from candlemill.functions.text import comma_items
-from candlemill.operators.day_masks import bars_per_day, traded_days, with_period_masks
+from candlemill.operators.day_masks import MASK_KEY, bars_per_day, traded_days, with_period_masks
 from candlemill.operators.instruments import only_tickers
 from candlemill.operators.joins import lookup_join
 from candlemill.operators.ranking import first_rows
@@ -110,7 +110,7 @@ def _matching_bars(queries: DataFrame, masks: DataFrame) -> DataFrame:
     start, end, has_list = F.col("start_date"), F.col("end_date"), F.col("ticker").isNotNull()
     per_ticker = queries.where("is_valid").select("request_id", start, end, F.explode_outer("tickers").alias("ticker"))
     wanted = with_period_masks(per_ticker, start, end)
-    of_listed = lookup_join(wanted.where(has_list), masks, ["ticker", "mask_no"]).select(
+    of_listed = lookup_join(wanted.where(has_list), masks, MASK_KEY).select(
         "request_id", F.bit_count(F.col("days").bitwiseAND(F.col("wanted"))).alias("bars")
     )
     of_all = (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.workspace import materialise
 
-# Up to this many rows, each task keeps its best rows and one task merges them.
-LARGEST_TOP_K = 100_000
+# In Spark's top-k, every task keeps its first k rows and a single one merges them all. It gets no more than this.
+LARGEST_MERGE = 10_000_000
 
 
 def top_ranked(frame: DataFrame, ascending: Sequence[str | Column], count: int, rank: str) -> DataFrame:
@@ -51,6 +51,6 @@ def first_rows(frame: DataFrame, order: Sequence[str | Column], limit: int | Non
     """The rows in order, up to an optional limit of any size."""
     if limit is None:
         return frame.orderBy(*order)
-    if limit <= LARGEST_TOP_K:
+    if limit * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= LARGEST_MERGE:
         return frame.orderBy(*order).limit(limit)
     return number_rows(frame, order, "_row_no").where(F.col("_row_no") <= limit).drop("_row_no").orderBy(*order)

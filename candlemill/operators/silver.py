@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import SECONDS_PER_DAY, utc_day
-from candlemill.functions.numbers import DECIMAL_PATTERN
+from candlemill.functions.numbers import DECIMAL_PATTERN, finite_or_null
 from candlemill.operators.bars import BAR_KEY, BAR_VALUES, PRICES, keep_least
+from candlemill.operators.day_masks import MASK_KEY, runs_with_repeats, with_mask_no
 from candlemill.operators.instruments import with_sector
-from candlemill.operators.joins import lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join, lookup_join
 from candlemill.operators.series import with_iterated_ema, with_sma
+from candlemill.workspace import materialise
 
 SMA_PERIODS = (20, 50, 200)
 EMA_PERIODS = (9, 20, 50, 200)
@@ -94,6 +96,28 @@ def freshness(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(feed: DataFrame) -> DataFrame:
+    """The tickers and days that were loaded more than once, and whether the loads disagree on the close.
+
+    Counting distinct values multiplies the rows that are shuffled, so only stretches with a repeat go through it.
+    """
+    suspect = materialise(runs_with_repeats(feed))
+    closes = F.count_distinct(finite_or_null(F.col("close_price")))
+    return (
+        broadcast_or_salted_join(with_mask_no(feed), suspect, MASK_KEY, "left_semi", row_id="bar_id")
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("fetch_id").alias("fetch_count"),
+            closes.alias("distinct_closes"),
+            (closes > 1).alias("has_conflict"),
+            F.min("bar_id").alias("first_bar_id"),
+            F.max("bar_id").alias("last_bar_id"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
 def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
     """The target after an upsert, with each row's ``change_kind``: updated, inserted or kept.
 

@@ -22,7 +22,7 @@ from candlemill.operators.ranking import first_rows
 from candlemill.session import run_together
 from candlemill.sources.files import FILE_FORMATS, read_foreign_csv, write_files
 from candlemill.sources.tables import SCHEMAS, read_table
-from candlemill.workspace import Workspace
+from candlemill.workspace import Workspace, checkpoint
 
 # From the fields of a price line to the columns of the table of closes. The open has no place there.
 CLOSE_MAPPING = {"trade_date": "trade_date", "ticker": "ticker", "close_price": "close_price"}
@@ -100,21 +100,24 @@ def filtered_table_export(
     limit: int | None = None,
     formats: Sequence[str] = FILE_FORMATS,
 ) -> DataFrame:
-    """Export the rows of a table that pass up to five filters, optionally sorted and limited, in several formats."""
+    """Export the rows of a table that pass up to five filters, optionally sorted and limited, in several formats.
+
+    The table is one of the workspace's, or else an input table. It is read and sorted once for all formats.
+    """
     workspace = workspace or Workspace.scratch(spark)
-    rows = apply_filters(read_table(spark, data_dir, table), filters)
-    exported = rows
+    [stored] = tables.register_inputs(workspace, data_dir, table)
+    rows = apply_filters(spark.table(stored), filters)
     if sort_by or limit is not None:
         # A row's place in the scan spreads equal values over tasks, and makes a limit keep the same rows each time.
         order = [F.desc(sort_by) if descending else F.asc(sort_by)] if sort_by else []
         placed = rows.withColumn("_place", F.monotonically_increasing_id())
-        exported = first_rows(placed, [*order, "_place"], limit).drop("_place")
+        rows = checkpoint(first_rows(placed, [*order, "_place"], limit).drop("_place"))
 
     def write(file_format: str) -> None:
-        write_files(exported, workspace.path("exports", table, file_format), file_format, header=True)
+        write_files(rows, workspace.path("exports", table, file_format), file_format, header=True)
 
     run_together(spark, *(partial(write, file_format) for file_format in formats))
-    return rows if limit is None else exported
+    return rows
 
 
 def table_update_delete(

@@ -11,7 +11,7 @@ from candlemill.catalog.publish import publish, recover_table, replace_table
 from candlemill.catalog.tables import register_inputs
 from candlemill.functions.dates import utc_day
 from candlemill.operators import silver
-from candlemill.operators.bars import BAR_KEY, PRICES, clean_bars, newest_downloads, repeated_keys
+from candlemill.operators.bars import BAR_KEY, PRICES, clean_bars, newest_downloads
 from candlemill.operators.day_masks import bars_per_ticker, traded_days
 from candlemill.operators.instruments import with_sector
 from candlemill.sources.files import path_exists
@@ -102,7 +102,7 @@ def archive_latest_upsert(spark: SparkSession, data_dir: str, workspace: Workspa
 
 def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tickers and days that were loaded more than once, and whether their closes disagree."""
-    return repeated_keys(read_table(spark, data_dir, "daily_bars"))
+    return silver.repeated_keys(read_table(spark, data_dir, "daily_bars"))
 
 
 def silver_freshness_check(spark: SparkSession, data_dir: str, *, since: date = date(2025, 3, 25)) -> DataFrame:

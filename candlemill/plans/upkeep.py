@@ -96,18 +96,22 @@ def approx_row_counts(
 
 
 def optimise_all_tables(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, layout_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    inputs: Sequence[str] = LARGE_TABLES,
+    layout_only: bool = False,
 ) -> DataFrame:
     """Compact, bucket, sort and analyse every table of the workspace's database, without changing a row.
 
-    The database is first given the large input tables and the view ``recent_bars``, where it lacks them.
+    The ``inputs`` are entered into the database first, the feed together with its view ``recent_bars``. Name none to
+    work only on what is there.
     """
     workspace = workspace or Workspace.scratch(spark)
-    register_inputs(workspace, data_dir, *LARGE_TABLES)
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {workspace.table('recent_bars')} AS "
-        f"SELECT * FROM {workspace.table('daily_bars')} WHERE trade_date >= DATE '2025-01-01'"
-    )
+    feed, view = workspace.table("daily_bars"), workspace.table("recent_bars")
+    if feed in register_inputs(workspace, data_dir, *inputs):
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT * FROM {feed} WHERE trade_date >= DATE '2025-01-01'")
     outcomes = tuning.optimise_database(spark, workspace.database, layout_only=layout_only)
     if not layout_only:
         settings = {outcome.object_name: outcome.suggested_settings for outcome in outcomes if outcome.optimised}

@@ -8,13 +8,14 @@ import logging
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.files import absolute_path, hadoop_location, write_text
+from candlemill.sources.files import absolute_path, hadoop_location, path_exists, write_text
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +78,7 @@ class Workspace:
         self.root = absolute_path(spark, root).rstrip("/")
         self.database = database
         self.reports: dict[str, dict[str, Any]] = {}
+        self._creating = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
@@ -92,11 +94,17 @@ class Workspace:
 
     def table(self, name: str) -> str:
         """The qualified name of a table in the workspace's database, which is created on first use."""
-        if not self.spark.catalog.databaseExists(self.database):
-            statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}"
-            self.spark.sql(statement, folder=self.path("tables"))
+        with self._creating:
+            if not self.spark.catalog.databaseExists(self.database):
+                self._create_database()
         return f"{self.database}.{name}"
 
+    def _create_database(self) -> None:
+        folder = self.path("tables")
+        if path_exists(self.spark, folder):
+            log.warning("The catalog has forgotten the tables in %s, so they start anew. Use a lasting one.", folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}", folder=folder)
+
     def report(self, name: str, **figures: Any) -> None:
         """Log a job's figures and keep them, in :attr:`reports` and as JSON under ``reports/<name>``."""
         self.reports[name] = figures

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -29,9 +30,9 @@ def test_options_take_the_types_of_a_jobs_keywords(job, option, text, value):
     assert getattr(options, option) == value
 
 
-def test_help_describes_every_job():
-    listing = build_parser(all_jobs()).format_help()
-    assert all(name in listing for name in all_jobs())
+def test_help_and_documentation_list_every_job():
+    for listing in (build_parser(all_jobs()).format_help(), (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")):
+        assert [name for name in all_jobs() if name not in listing] == []
 
 
 def test_a_job_is_run_shown_and_saved(spark, sample_dir, tmp_path, capsys):

@@ -93,9 +93,11 @@ def test_distributed_numbering_equals_a_window(configure, skewed, within):
     assert_same_rows(ranking.number_rows(rows, order, "number", within), expected)
 
 
-def test_a_limit_too_large_for_one_task_keeps_the_first_rows(spark):
-    limit = ranking.LARGEST_TOP_K + 1
+def test_a_limit_too_large_for_one_task_keeps_the_first_rows(spark, configure, plan_of):
+    configure({"spark.sql.shuffle.partitions": "100"})
+    limit = ranking.LARGEST_MERGE // 100 + 1
     kept = ranking.first_rows(spark.range(limit + 500), [F.desc("id")], limit)
+    assert "TakeOrdered" not in plan_of(kept)
     assert tuple(kept.agg(F.count("*"), F.min("id")).first()) == (limit, 500)
 
 
@@ -152,6 +154,15 @@ def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, sample_dir, c
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(all_jobs()[name](spark, sample_dir)))
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_files(spark, configure, skewed):
+    configure({**NO_BROADCAST, **MANY_TASKS})
+    numbered = ranking.number_rows(skewed, ["id"], "number", ["key"])
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered, before)
+
+
 def test_only_narrow_input_is_spread(spark):
     wide = spark.range(100, numPartitions=20)
     assert spread(wide) is wide
