@@ -220,6 +220,7 @@ def test_ad_hoc_sql_returns_rows_or_the_error(spark, sample_dir, workspace):
     assert run("SELECT * FROM range(20000)").count() == browse.RESULT_ROWS
     assert run("SELECT :text AS text, '{x}' AS braces", text="it's").first() == ("it's", "{x}")
     assert run("CREATE VIEW coins AS SELECT * FROM crypto_bars").columns == ["result"]
+    assert "coins" in [row.tableName for row in run("SHOW TABLES").collect()]
     assert "TABLE_OR_VIEW_NOT_FOUND" in run("SELECT * FROM nowhere").first().error
     assert "stopped" in run("SELECT raise_error('stopped') FROM coins").first().error
     assert spark.catalog.currentDatabase() == "default"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.catalog import publish
 from candlemill.operators.quality import ISSUES
-from candlemill.plans import bronze, refresh, silver, validation
+from candlemill.plans import admin, bronze, refresh, silver, upkeep, validation
 from candlemill.sources.landing import read_folder
 from candlemill.sources.tables import read_table
 from candlemill.streaming.bars import bar_files_stream_ingest
@@ -98,6 +98,19 @@ def test_a_refresh_that_was_stopped_is_simply_run_again(spark, data_dir, landing
     assert list(workspace.reports["consistency"].values()) == [5, 4, 1, 1]
 
 
+def test_refreshed_tables_can_be_optimised_exported_and_refreshed_again(spark, data_dir, landing_dir, workspace):
+    before = refresh.market_refresh_full_run(spark, data_dir, workspace, landing_dir=landing_dir).collect()
+    outcomes = upkeep.optimise_all_tables(spark, data_dir, workspace, inputs=[]).collect()
+    assert [row.object_name for row in outcomes if not row.optimised] == ["all_bars"]
+    assert_same_rows(
+        admin.filtered_table_export(spark, data_dir, workspace, table="gold_sector_summary", filters=[], sort_by=None),
+        before,
+    )
+    Path(landing_dir, "NEW.csv").write_text(f"{HEADER}\n2025-01-02,1,2,1,2,10,0,0,NEW\n")
+    after = refresh.market_refresh_full_run(spark, data_dir, workspace, landing_dir=landing_dir)
+    assert_same_rows(after, [("Energy", 1, 3), (None, 2, 2)])
+
+
 def test_a_validation_run_replaces_all_findings_of_the_last(spark, dirty_dir, data_dir, landing_dir, workspace):
     validation.bar_files_validation_run(spark, dirty_dir, workspace)
     for kind in ISSUES:
