@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import decontamination, importance, language, pieces, sharding, simhash
+from candlemill.llm import (
+    decontamination,
+    importance,
+    language,
+    lm_scoring,
+    neighbours,
+    pieces,
+    sharding,
+    simhash,
+    suffix_dedup,
+    word_baseline,
+)
 from candlemill.llm.frames import in_fold, join_stored
+from candlemill.operators.joins import lookup_join
 from candlemill.sources.tables import table_path
 from candlemill.workspace import materialise
 
@@ -53,6 +65,12 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> D
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", sharding.equal_weights(shards + 1)))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages of 50 words or more that occur earlier, and what was cut."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.cut_repeats(docs).select("doc_id", "removed_words", "removed_spans", "text")
+
+
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to its text."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -60,6 +78,27 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None =
     return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), "round_trip")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's log10 probability under the attention model (``score``) and under word counts alone.
+
+    Both are learned without the tenth of the documents that is ``held_out``.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", in_fold(10, 0).alias("held_out"))
+    vocabulary = pieces.PieceModel.load(model_path)
+    tokenised = materialise(lm_scoring.tokenise(docs, vocabulary))
+    model = lm_scoring.fit_attention_model(tokenised.where(~F.col("held_out")), vocabulary)
+    baseline = word_baseline.baseline_scores(docs, word_baseline.count_words(docs.where(~F.col("held_out"))))
+    return lookup_join(lm_scoring.with_model_score(tokenised, model), baseline, ["document"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_pieces"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """The ``k`` largest inner products among all embeddings, for each whose id is divisible by ``query_every``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles that are learned without the third of them that is ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(3, 1))
