@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,8 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from candlemill.llm.arrays import offsets_of, ranges
 
-# Logits are kept within this range, which spares the softmax a search for its maximum.
-LOGIT_LIMIT = 30.0
+# Logits are kept within this range, which spares every softmax a search for its maximum.
+LOGIT_LIMIT = 70.0
 SCORING_BATCH_TOKENS = 2**13
 ADAM_DECAYS = 0.9, 0.99
 ADAM_EPSILON = 1e-3
@@ -28,8 +29,8 @@ ADAM_EPSILON = 1e-3
 class Architecture:
     """The model's size. In scoring, windows of ``window`` tokens advance by ``stride``, so they overlap."""
 
-    width: int = 16
-    hidden: int = 16
+    width: int = 8
+    hidden: int = 12
     window: int = 16
     stride: int = 8
 
@@ -54,33 +55,37 @@ class AttentionModel:
     def untrained(cls, counts: np.ndarray, shape: Architecture, seed: int = 0) -> AttentionModel:
         """A model with random weights that starts out near the given frequencies of all ids."""
         seen = np.argsort(-counts, kind="stable")[: min(np.count_nonzero(counts), len(counts) - 1)]
-        row_of = np.full(len(counts), len(seen), np.int32)
+        row_of = np.full(len(counts), len(seen))
         row_of[seen] = np.arange(len(seen))
         shares = np.bincount(row_of, counts) + 1
         shares /= shares.sum()
         # Classes that hold equal sums of the roots of their shares make both levels about equally cheap.
         roots = np.sqrt(shares).cumsum()
-        cuts = np.searchsorted(roots, np.linspace(0, roots[-1], math.ceil(roots[-1] / 2), endpoint=False))
+        cuts = np.searchsorted(roots, np.linspace(0, roots[-1], math.ceil(roots[-1]), endpoint=False))
         model = cls(shape, row_of, np.append(np.unique(cuts), len(shares)), np.empty(0))
         size = sum(map(math.prod, model._shapes().values()))
         model = replace(model, weights=np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32))
         parts, class_shares = model._parts(model.weights), np.add.reduceat(shares, model.class_bounds[:-1])
         parts.distance[:] = -np.log1p(np.arange(shape.window))
-        parts.classes[:, -1] = np.log(class_shares)
-        parts.members[:, -1] = np.log(shares / np.repeat(class_shares, np.diff(model.class_bounds)))
+        parts.classes[:, -1] = np.log2(class_shares)
+        parts.members[:, -1] = np.log2(shares / np.repeat(class_shares, np.diff(model.class_bounds)))
         return model
 
     def trained(self, ids: np.ndarray, batch_tokens: int, learning_rate: float) -> AttentionModel:
         """The model after one pass of Adam over a stream of ids, in which every text is followed by the end mark."""
-        model, rows = replace(self, weights=self.weights.copy()), np.append(self.row_of[-1], self.row_of[ids])
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        model, stream = replace(self, weights=self.weights.copy()), np.insert(ids, 0, len(self.row_of) - 1)
+        parts, mean, square = self._parts(model.weights), np.zeros_like(self.weights), np.zeros_like(self.weights)
         for step, start in enumerate(range(0, len(ids), batch_tokens), 1):
             # Without this floor, the moments of rare pieces decay into subnormal numbers, which are very slow.
-            gradient = model.gradient(rows[start : start + batch_tokens + 1]) + 1e-12
+            gradient = model.gradient(self.row_of[stream[start : start + batch_tokens + 1]]) + 1e-12
             mean += (1 - ADAM_DECAYS[0]) * (gradient - mean)
             square += (1 - ADAM_DECAYS[1]) * (gradient * gradient - square)
             rate = learning_rate * math.sqrt(1 - ADAM_DECAYS[1] ** step) / (1 - ADAM_DECAYS[0] ** step)
             model.weights[:] -= rate * mean / (np.sqrt(square) + ADAM_EPSILON)
+            # Hidden units lie within ±1, so the size of its weights bounds a logit.
+            for matrix in (parts.classes, parts.members):
+                sizes = np.abs(matrix) @ np.ones(matrix.shape[1], matrix.dtype)
+                matrix[sizes > LOGIT_LIMIT] *= LOGIT_LIMIT / sizes[sizes > LOGIT_LIMIT, None]
         return model
 
     def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -106,18 +111,19 @@ class AttentionModel:
             order, softmaxes = self._by_class(targets[tokens])
             hidden, chosen = hidden.take(places[tokens][order] - start * stride, axis=0), np.ones(len(order))
             for name, some_rows, some, choice in softmaxes:
-                odds = _odds(getattr(parts, name)[some_rows] @ hidden[some].T)
-                chosen[some] *= odds[choice, np.arange(len(choice))] / odds.sum(axis=0)
+                odds = _odds(getattr(parts, name)[some_rows], hidden[some])
+                chosen[some] *= odds.take(choice) / (np.ones(len(odds), odds.dtype) @ odds)
             result[tokens][order] = np.log(chosen)
         unseen = self.class_bounds[-1] - 1
-        return result - (targets == unseen) * math.log(np.count_nonzero(self.row_of == unseen))
+        result[targets == unseen] -= math.log(np.count_nonzero(self.row_of == unseen))
+        return result
 
     def gradient(self, rows: np.ndarray) -> np.ndarray:
-        """The gradient of the summed loss of predicting ``rows[1:]``, in windows that don't overlap."""
+        """The gradient of the bits that it costs to predict ``rows[1:]``, in windows that don't overlap."""
         window, width = self.shape.window, self.shape.width
         flat = np.zeros_like(self.weights)
         parts, gradient, targets = self._parts(self.weights), self._parts(flat), rows[1:]
-        inputs = np.pad(rows[:-1], (0, -len(targets) % window))
+        inputs = np.concatenate((rows[:-1], np.zeros(-len(targets) % window, rows.dtype)))
         state = self._attend(inputs.reshape(-1, window), window)
 
         order, softmaxes = self._by_class(targets)
@@ -125,9 +131,9 @@ class AttentionModel:
         by_class = np.zeros_like(hidden)
         for name, some_rows, some, choice in softmaxes:
             weights = getattr(parts, name)[some_rows]
-            error = _odds(weights @ hidden[some].T)
-            error *= 1 / error.sum(axis=0)
-            error[choice, np.arange(len(choice))] -= 1
+            error = _odds(weights, hidden[some])
+            error *= 1 / (np.ones(len(error), error.dtype) @ error)
+            error.ravel()[choice] -= 1
             getattr(gradient, name)[some_rows] = error @ hidden[some]
             by_class[some] += error.T @ weights
         d_hidden = np.zeros_like(state.hidden)
@@ -136,15 +142,17 @@ class AttentionModel:
 
         x = state.x.reshape(-1, width)
         gradient.own[:], gradient.context[:] = x.T @ d_hidden, state.context.T @ d_hidden
-        d_context = (d_hidden @ parts.context.T).reshape(state.x.shape)
+        d_context = (d_hidden @ parts.context.T.copy()).reshape(state.x.shape)
         d_scores = d_context @ state.keys
         d_scores -= (d_scores * state.attention) @ np.ones((window, window), flat.dtype)
         d_scores *= state.attention
         gradient.distance[:] = np.bincount(self._distances().clip(0).ravel(), d_scores.sum(axis=0).ravel())
         d_query = (d_scores @ state.x).reshape(-1, width)
         gradient.query[:] = x.T @ d_query
-        d_x = (d_scores.mT @ state.query + state.attention.mT @ d_context).reshape(x.shape)
-        d_x += d_query @ parts.query.T + d_hidden @ parts.own.T
+        d_x = d_query @ parts.query.T.copy()
+        d_x += d_hidden @ parts.own.T.copy()
+        d_x += (d_scores.mT @ state.query).reshape(x.shape)
+        d_x += (state.attention.mT @ d_context).reshape(x.shape)
         for column in range(width):
             gradient.embedding[:, column] = np.bincount(inputs, d_x[:, column], len(gradient.embedding))
         return flat
@@ -159,28 +167,35 @@ class AttentionModel:
         own, keys = x[:, -scored:].reshape(-1, width), np.ascontiguousarray(x.mT)
         query = (own @ parts.query).reshape(-1, scored, width)
         distances = self._distances()[-scored:]
-        attention = _odds(query @ keys)
+        attention = query @ keys
+        np.exp(attention.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=attention), out=attention)
         attention *= np.exp(parts.distance[distances]) * (distances >= 0)
         if foreign is not None:
             attention[foreign > 0] *= np.arange(window) >= foreign[foreign > 0, None, None]
         # A product with ones sums each row and repeats the sum along it, faster than numpy does either.
         attention /= attention @ np.ones((window, window), x.dtype)
         context = (attention @ x).reshape(-1, width)
-        hidden = np.tanh(own @ parts.own + context @ parts.context)
+        hidden = own @ parts.own
+        hidden += context @ parts.context
+        np.tanh(hidden, out=hidden)
         # A constant unit carries the biases of the softmax.
         hidden[:, -1] = 1
         return SimpleNamespace(x=x, keys=keys, query=query, attention=attention, context=context, hidden=hidden)
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[str, slice, slice, np.ndarray]]]:
-        """The order that sorts targets by class, and each softmax's matrix, rows, tokens and right choices."""
+        """The order that sorts targets by class, and the softmaxes over them.
+
+        Each is given by its matrix, its rows, its tokens, and the places of the right choices in its flattened odds.
+        """
         bounds = self.class_bounds
-        classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint16), np.diff(bounds))[targets]
-        order, starts = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
-        levels, targets = [("classes", slice(None), slice(None), classes[order])], targets[order]
-        for number in np.flatnonzero(np.diff(starts)):
-            some = slice(starts[number], starts[number + 1])
-            levels.append(("members", slice(bounds[number], bounds[number + 1]), some, targets[some] - bounds[number]))
-        return order, levels
+        classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds))), np.diff(bounds))[targets]
+        order, sizes = np.argsort(classes, kind="stable"), np.bincount(classes)
+        classes, starts, tokens = np.repeat(np.arange(len(sizes)), sizes), offsets_of(sizes), np.arange(len(order))
+        choices = targets[order] * sizes[classes] + tokens - (bounds[: len(sizes)] * sizes + starts[:-1])[classes]
+        softmaxes = [("classes", slice(None), slice(None), classes * len(order) + tokens)]
+        for rows, some in zip(starmap(slice, pairwise(bounds.tolist())), starmap(slice, pairwise(starts.tolist()))):
+            softmaxes.append(("members", rows, some, choices[some]))
+        return order, softmaxes
 
     def _distances(self) -> np.ndarray:
         return np.subtract.outer(np.arange(self.shape.window), np.arange(self.shape.window))
@@ -205,5 +220,7 @@ class AttentionModel:
         return parts
 
 
-def _odds(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+def _odds(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """Two to the power of the logits, which numpy does fastest, in one column for each token."""
+    logits = weights @ hidden.T
+    return np.exp2(logits, out=logits)

@@ -8,7 +8,7 @@ and a whitespace marker that occurs in it is spelt in bytes, so decoding gives b
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from candlemill.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, slices_by_size
+from candlemill.llm.arrays import binary_array, flat_bytes, offsets_of, slices_by_size
 from candlemill.llm.frames import with_computed
 from candlemill.llm.trie import NONE, DoubleArrayTrie
 
@@ -32,6 +32,9 @@ ENCODING_CHUNK_BYTES = 2**22
 LATTICE_BYTES = 2**16
 DECODING_CHUNK_IDS = 2**17
 SPACE = ord(" ")
+# The search adds scores as whole multiples of a small unit, so that equal sums are exactly equal.
+SCORE_UNITS = 2**16
+NO_PIECE = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,10 @@ class PieceModel:
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = binary_array(data, cuts).dictionary_encode()
-        groups = slices_by_size(pc.binary_length(words.dictionary).to_numpy(), LATTICE_BYTES)
-        searched = pa.chunked_array([self._viterbi(words.dictionary[some]) for some in groups], pa.list_(pa.int32()))
-        by_word = searched.combine_chunks().take(words.indices)
+        groups = list(_of_like_length(pc.binary_length(words.dictionary).to_numpy()))
+        searched = [self._viterbi(words.dictionary.take(numbers)) for numbers in groups]
+        places = np.argsort(np.concatenate([np.empty(0, int), *groups]), kind="stable")
+        by_word = pa.chunked_array(searched, pa.list_(pa.int32())).combine_chunks().take(places[words.indices])
         bounds = by_word.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(bounds, by_word.values, mask=texts.is_null())
 
@@ -108,40 +112,46 @@ class PieceModel:
         ]
 
     def _viterbi(self, words: pa.Array) -> pa.ListArray:
-        """The best pieces of each word. All words are searched in step, from their ends to their starts."""
+        """The best pieces of words of like length. They stand side by side, and are searched from end to start."""
         data, offsets = flat_bytes(words)
         lengths = np.diff(offsets)
         room = np.repeat(offsets[1:], lengths) - np.arange(len(data))
+        cells = room * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)
         matches = list(self.trie.matches(data, room))
-        lattice = np.full((len(data), len(matches)), NONE, np.int32)
-        lattice[:, 0] = self.byte_ids[data]
-        for column, (starts, ids) in enumerate(matches):
-            lattice[starts, column] = ids
-        # Appending the score of "no piece" makes NONE, which is -1, its index.
-        scores, reach = np.append(self.scores, -np.inf), np.arange(1, len(matches) + 1)
-        best, step = np.zeros(len(data) + 1), np.zeros(len(data), np.int64)
-        positions, starts = offsets[1:] - 1, offsets[:-1]
-        for remaining in range(1, lengths.max() + 1):
-            totals = scores.take(lattice[positions, :remaining]) + best.take(positions[:, None] + reach[:remaining])
-            choice = totals.argmax(axis=1)
-            step[positions] = choice + 1
-            # A word's start keeps the score zero, since it is also the end of the word before.
-            inner = np.flatnonzero(positions > starts)
-            best[positions[inner]] = totals[inner, choice[inner]]
-            positions, starts = positions[inner] - 1, starts[inner]
-        on_path, positions = np.zeros(len(data), bool), offsets[:-1]
+        # A piece's id rides in the low bits of its score, so one maximum both scores and names the best choice.
+        id_mask = 2 ** len(self.scores).bit_length() - 1
+        marked = np.round(self.scores * SCORE_UNITS).astype(np.int64) * (id_mask + 1) + np.arange(len(self.scores))
+        lattice = np.full((len(matches), lengths.max() + 1, len(lengths)), NO_PIECE)
+        lattice[0].ravel()[cells] = marked[self.byte_ids][data]
+        for layer, (starts, ids) in zip(lattice, matches):
+            layer.ravel()[cells[starts]] = marked[ids]
+        best, choice = np.zeros((2, *lattice.shape[1:]), np.int64)
+        for left in range(1, len(best)):
+            choice[left] = (lattice[:left, left] + best[left - 1 :: -1][: len(lattice)]).max(axis=0)
+            best[left] = choice[left] & ~id_mask
+
+        piece_lengths = pc.binary_length(self.surfaces).to_numpy()
+        chosen, positions = np.full(len(data), NONE, np.int32), offsets[:-1]
         while len(positions):
-            on_path[positions] = True
-            positions = (positions + step[positions])[step[positions] < room[positions]]
-        path = np.flatnonzero(on_path)
-        return pa.ListArray.from_arrays(np.searchsorted(path, offsets), lattice[path, step[path] - 1])
+            chosen[positions] = ids = choice.ravel()[cells[positions]] & id_mask
+            positions = (positions + piece_lengths[ids])[piece_lengths[ids] < room[positions]]
+        path = np.flatnonzero(chosen != NONE)
+        return pa.ListArray.from_arrays(np.searchsorted(path, offsets), chosen[path])
+
+
+def _of_like_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of all words, in groups of bounded size within which lengths differ by less than half."""
+    grades = (2 * np.log2(lengths)).astype(int)
+    for grade in np.flatnonzero(np.bincount(grades)):
+        numbers = np.flatnonzero(grades == grade)
+        yield from (numbers[some] for some in slices_by_size(lengths[numbers], LATTICE_BYTES))
 
 
 def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``piece_ids`` of each whole ``text``, and ``round_trip``: whether decoding them gives the text back.
 
-    A null text has null ids and an empty one has none. Of two cuts with one score, that with the shorter first
-    piece wins. Rows are encoded one for one, without a shuffle.
+    A null text has null ids and an empty one has none. Of two cuts with one score, that whose first piece has
+    the higher id wins. Rows are encoded one for one, without a shuffle.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

@@ -61,7 +61,7 @@ def baseline_scores(docs: DataFrame, counts: DataFrame, frequent_share: float =
     )
     rare = (
         split.select("row", F.explode("rare_words").alias("word"))
-        .join(counts, "word")
+        .join(counts.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_score"))
     )

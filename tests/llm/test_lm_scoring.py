@@ -30,14 +30,14 @@ def random_model(window: int, stride: int) -> AttentionModel:
     return replace(model, weights=np.random.default_rng(1).normal(0, 0.7, len(model.weights)))
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits) / np.exp(logits).sum()
+def softmax(logits: np.ndarray, base: float = 2) -> np.ndarray:
+    return base**logits / (base**logits).sum()
 
 
 def log_probability(model: AttentionModel, context: list[int], token: int) -> float:
     parts, row, bounds = model._parts(model.weights), model.row_of[token], model.class_bounds
     x = parts.embedding[model.row_of[context]]
-    weights = softmax(x @ (x[-1] @ parts.query) + parts.distance[: len(x)][::-1])
+    weights = softmax(x @ (x[-1] @ parts.query) + parts.distance[: len(x)][::-1], math.e)
     hidden = np.append(np.tanh(x[-1] @ parts.own + weights @ x @ parts.context)[:-1], 1)
     group = np.searchsorted(bounds, row, "right") - 1
     within = softmax(parts.members[bounds[group] : bounds[group + 1]] @ hidden)[row - bounds[group]]
@@ -66,7 +66,7 @@ def test_the_gradient_agrees_with_finite_differences():
     model, ids = random_model(4, 4), np.random.default_rng(2).integers(0, END, 23)
 
     def loss(weights: np.ndarray) -> float:
-        return -replace(model, weights=weights).log_probabilities(ids, np.array([len(ids)])).sum()
+        return -replace(model, weights=weights).log_probabilities(ids, np.array([len(ids)])).sum() / math.log(2)
 
     steps = 1e-6 * np.eye(len(model.weights))
     slopes = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in steps]
