@@ -1,85 +1,121 @@
-"""Reading elements out of HTML. Patterns can't follow nested tags or decode entities, so a parser does."""
+"""Reading elements out of HTML: always the whole page, in time that is linear in its length."""
 
-from html.parser import HTMLParser
-from xml.etree.ElementTree import Element, SubElement
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from html import unescape
+from typing import Any
+from xml.etree.ElementTree import Element, TreeBuilder
 
-# HTML's elements that have no content, and those whose content is code.
+import pyarrow as pa
+
+# HTML's elements that have no content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-CODE_TAGS = frozenset(["script", "style"])
 # The open elements of the same table that a start tag ends, where the page omits their end tags.
 IMPLIED_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 
+# A comment, code, a tag, or a declaration of any kind. As in a browser, one that never ends takes the rest of the page.
+MARKUP = re.compile(
+    r"""
+    (?: <!(?=--) .*? (?:--!?(?=>)|\Z)
+      | <(?P<code>script|style) (?=[\s>]) (?![^>]*/>) .*? (?:</(?P=code)\s*(?=>)|\Z)
+      | <(?P<end>/?) (?P<tag>[a-z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)
+      | <[!?/] [^>]*+
+    ) (?P<closed>>?)
+    """,
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++) (?:\s*+=\s*+ (?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.VERBOSE)
+OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
-class _TreeBuilder(HTMLParser):
-    """Builds an element tree from whatever markup it is fed.
 
-    Each class token also becomes an attribute ``class.<token>``, so that an XPath can ask for one among several.
-    """
+class _Page:
+    """An element tree in the making. It knows at which depths each tag is open, so an end tag needs no search."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.root = Element("page")
-        self.open = [self.root]
+        self.tree, self.open, self.depths = TreeBuilder(), [], defaultdict(list)
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in IMPLIED_ENDS:
-            self._end(IMPLIED_ENDS[tag])
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        attributes.update((f"class.{token}", "") for token in attributes.get("class", "").split())
-        element = SubElement(self.open[-1], tag, attributes)
-        if tag not in VOID_TAGS:
-            self.open.append(element)
-
-    def handle_endtag(self, tag):
-        self._end((tag,))
-
-    def handle_data(self, data):
-        parent = self.open[-1]
-        if len(parent):
-            parent[-1].tail = (parent[-1].tail or "") + data
-        elif parent.tag not in CODE_TAGS:
-            parent.text = (parent.text or "") + data
-
-    def _end(self, tags):
-        """End the innermost open element with one of the tags, looking no further out than the current table."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag == "table":
-                return
+            self.end(*IMPLIED_ENDS[tag])
+        self.tree.start(tag, attributes)
+        self.depths[tag].append(len(self.open))
+        self.open.append(tag)
 
-
-def parse(html: str | None) -> Element:
-    """The page as a tree. If the parser gives up on it, the tree holds what came before."""
-    builder = _TreeBuilder()
-    try:
-        builder.feed(html or "")
-        builder.close()
-    except (AssertionError, ValueError):
-        pass
-    return builder.root
+    def end(self, *tags: str) -> None:
+        """End the innermost open element with one of the tags, looking no further out than the current table."""
+        tables = self.depths["table"]
+        for depths in map(self.depths.get, tags):
+            if depths and (not tables or depths[-1] >= tables[-1]):
+                self.end_from(depths[-1])
+
+    def end_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.depths[self.open[-1]].pop()
+            self.tree.end(self.open.pop())
+
+
+def parse(html: str) -> tuple[Element, bool]:
+    """The page as a tree, and whether it breaks off inside a tag, comment or script."""
+    page, position, closed = _Page(), 0, True
+    page.start("", {})
+    for found in MARKUP.finditer(html):
+        if position < found.start():
+            page.tree.data(_decoded(html[position : found.start()]))
+        position, (_, is_end, tag, attributes, closed) = found.end(), found.groups()
+        if tag and is_end:
+            page.end(tag.lower())
+        elif tag and closed:
+            page.start(tag.lower(), _attributes(attributes) if attributes else {})
+            if page.open[-1] in VOID_TAGS or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+                page.end(page.open[-1])
+    page.tree.data(_decoded(html[position:]))
+    page.end_from(0)
+    return page.tree.close(), not closed
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """A tag's attributes. Each class token also becomes ``class.<token>``, so that an XPath can ask for just one."""
+    attributes = {name.lower(): _decoded("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(text))}
+    return attributes | {f"class.{token}": "" for token in attributes.get("class", "").split()}
+
+
+def _decoded(text: str) -> str:
+    return unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
+def read_pages(
+    batches: Iterable[pa.RecordBatch], reader: Callable[[Element], Any], found_type: pa.DataType
+) -> Iterator[pa.RecordBatch]:
+    """Replace each page's ``html`` by what the reader ``found`` in it, and by its ``fault`` if it has one."""
+    for batch in batches:
+        found, faults = [], []
+        for html in batch["html"]:
+            page, breaks_off = parse(html.as_py() or "")
+            found.append(reader(page))
+            faults.append("breaks_off" if breaks_off else None if html.is_valid else "no_html")
+        kept = batch.drop_columns("html").append_column("found", pa.array(found, found_type))
+        yield kept.append_column("fault", pa.array(faults, pa.string()))
 
 
 def _text(element: Element | None) -> str | None:
     return None if element is None else "".join(element.itertext()).strip()
 
 
-def first_texts(html: str | None, paths: dict[str, str]) -> dict[str, str | None]:
+def first_texts(page: Element, paths: dict[str, str]) -> dict[str, str | None]:
     """For each named XPath, the trimmed text of the first element that it finds."""
-    page = parse(html)
     return {name: _text(page.find(path)) for name, path in paths.items()}
 
 
-def attribute_values(html: str | None, path: str, attribute: str) -> list[str | None]:
+def attribute_values(page: Element, path: str, attribute: str) -> list[str | None]:
     """An attribute of every element that an XPath finds, in document order."""
-    return [element.get(attribute) for element in parse(html).iterfind(path)]
+    return [element.get(attribute) for element in page.iterfind(path)]
 
 
-def tables(html: str | None) -> list[dict]:
+def tables(page: Element) -> list[dict]:
     """The page's tables in document order, each with its class tokens and the cells of its own rows."""
     found = []
-    for table in parse(html).iter("table"):
+    for table in page.iter("table"):
         rows = [
             [{"tag": cell.tag, "text": _text(cell)} for cell in _own(row, ("td", "th"))] for row in _own(table, ("tr",))
         ]

@@ -1,21 +1,25 @@
 """Symbols, indicator tables and product offers from downloaded web pages.
 
-Python only turns a page into its elements, once and in the task that read it; no HTML is shuffled. Choosing,
-cleaning and joining are left to Spark.
+Python only turns a page into its elements, once and in the task that read it; no HTML is shuffled. That is the
+work of the ``find_`` functions. The others take their result, and leave choosing, cleaning and joining to Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from candlemill.functions.text import digits_as_number, halve_doubled, last_segment, text_after, url_host, url_origin
 from candlemill.kernels import markup
 from candlemill.operators.bars import keep_least
-from candlemill.operators.joins import lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join
+from candlemill.workspace import materialise
 
 # Class tokens of the table of symbols, and the url parts that precede a list's name; each in order of preference.
 SYMBOL_TABLE_CLASSES = ("cwl-symbols", "W(100%)")
@@ -39,13 +43,26 @@ OFFER_FIELDS = ("title", "price", "rating", "reviews", "availability")
 TABLES_TYPE = "array<struct<classes: array<string>, rows: array<array<struct<tag: string, text: string>>>>>"
 
 
-def _parsed(reader: partial, result_type: str) -> Column:
-    # Marked as nondeterministic so that Spark never copies the call into a filter, and parses the page twice.
-    return F.udf(reader, result_type, useArrow=True).asNondeterministic()("html")
+def _find(pages: DataFrame, reader: Callable, found_type: str) -> DataFrame:
+    """The pages with ``html`` replaced by what was ``found``, and by a ``fault``: no_html, breaks_off or null."""
+    read = partial(markup.read_pages, reader=reader, found_type=to_arrow_type(DataType.fromDDL(found_type)))
+    return pages.mapInArrow(read, f"{pages.drop('html').schema.toDDL()}, found {found_type}, fault string")
 
 
-def _with_tables(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("tables", _parsed(partial(markup.tables), TABLES_TYPE))
+def find_tables(pages: DataFrame) -> DataFrame:
+    """Parse pages for :func:`listed_symbols` or :func:`table_rows`."""
+    return _find(pages, markup.tables, TABLES_TYPE)
+
+
+def find_product_elements(pages: DataFrame) -> DataFrame:
+    """Parse pages for :func:`product_fields`."""
+    found_type = f"struct<{', '.join(f'{name}: string' for name in PRODUCT_ELEMENTS)}>"
+    return _find(pages, partial(markup.first_texts, paths=PRODUCT_ELEMENTS), found_type)
+
+
+def find_result_links(pages: DataFrame) -> DataFrame:
+    """Parse pages for :func:`result_links`."""
+    return _find(pages, partial(markup.attribute_values, path=RESULT_LINKS, attribute="href"), "array<string>")
 
 
 def _data_cells(cells: Column) -> Column:
@@ -56,15 +73,14 @@ def listed_symbols(pages: DataFrame) -> DataFrame:
     """The symbols on watch-list and screener pages, each with the name of its list."""
 
     def first_table_of(token: str) -> Column:
-        return F.get(F.filter("tables", lambda table: F.array_contains(table["classes"], token)), 0)
+        return F.get(F.filter("found", lambda table: F.array_contains(table["classes"], token)), 0)
 
     table = F.coalesce(*map(first_table_of, SYMBOL_TABLE_CLASSES))
     first_cells = F.array_compact(F.transform(table["rows"], lambda cells: F.get(_data_cells(cells), 0)["text"]))
     text = F.col("text")
     unlabelled = halve_doubled(F.replace(text, F.lit(CHECKBOX_LABEL)), LONGEST_DOUBLED_SYMBOL)
     return (
-        _with_tables(pages)
-        .withColumn("list_type", text_after(F.col("url"), *LIST_NAME_MARKERS))
+        pages.withColumn("list_type", text_after(F.col("url"), *LIST_NAME_MARKERS))
         .select("page_id", "page_kind", "list_type", F.posexplode(first_cells).alias("position", "text"))
         .select(
             "page_id",
@@ -79,8 +95,7 @@ def table_rows(pages: DataFrame) -> DataFrame:
     """Every row of every table, as a list of its cells' texts."""
     texts = F.transform("row", lambda cell: F.regexp_replace(cell["text"], r"(?U)\s+", " "))
     return (
-        _with_tables(pages)
-        .select("page_id", "url", F.posexplode("tables.rows").alias("table_no", "rows"))
+        pages.select("page_id", "url", F.posexplode("found.rows").alias("table_no", "rows"))
         .select("page_id", "url", "table_no", F.posexplode("rows").alias("row_no", "row"))
         .select(
             "page_id",
@@ -95,13 +110,12 @@ def table_rows(pages: DataFrame) -> DataFrame:
 
 def product_fields(pages: DataFrame) -> DataFrame:
     """The title, price, rating, reviews and availability on each product page; empty text where it has none."""
-    found_type = f"struct<{', '.join(f'{name}: string' for name in PRODUCT_ELEMENTS)}>"
     found, nothing = F.col("found"), F.lit("")
     whole = found["price"]
     # Outside Japan the whole part of a price ends in its decimal mark.
     in_dollars = F.concat(F.lit("$"), F.left(whole, F.length(whole) - 1))
     price = F.coalesce(F.when(url_host(F.col("url")).contains("jp"), whole).otherwise(in_dollars), nothing)
-    return pages.withColumn("found", _parsed(partial(markup.first_texts, paths=PRODUCT_ELEMENTS), found_type)).select(
+    return pages.select(
         "page_id",
         "url",
         F.coalesce(found["title"], nothing).alias("title"),
@@ -115,26 +129,21 @@ def product_fields(pages: DataFrame) -> DataFrame:
 
 def result_links(search_pages: DataFrame) -> DataFrame:
     """The result links of each search page, numbered from 1, as full urls."""
-    targets = _parsed(partial(markup.attribute_values, path=RESULT_LINKS, attribute="href"), "array<string>")
-    return (
-        search_pages.select("page_id", "url", targets.alias("targets"))
-        .select("page_id", "url", F.posexplode("targets").alias("position", "target"))
-        .select(
-            "page_id",
-            (F.col("position") + 1).alias("link_no"),
-            F.col("url").alias("address"),
-            F.concat(url_origin(F.col("url")), "target").alias("product_url"),
-        )
+    return search_pages.select("page_id", "url", F.posexplode("found").alias("position", "target")).select(
+        "page_id",
+        (F.col("position") + 1).alias("link_no"),
+        F.col("url").alias("address"),
+        F.concat(url_origin(F.col("url")), "target").alias("product_url"),
     )
 
 
 def product_offers(links: DataFrame, products: DataFrame) -> DataFrame:
     """Each link with the fields of its product's latest download, unless they lack a title or hold stray markup."""
     downloads = products.select("page_id", F.col("url").alias("product_url"), *OFFER_FIELDS)
-    latest = keep_least(downloads, ["product_url"], [F.bitwise_not("page_id")]).drop("page_id")
+    latest = materialise(keep_least(downloads, ["product_url"], [F.bitwise_not("page_id")]).drop("page_id"))
     has_markup = reduce(or_, (F.col(name).contains("<") for name in ("address", *OFFER_FIELDS)))
     return (
-        lookup_join(links, latest, ["product_url"])
+        broadcast_or_salted_join(links, latest, ["product_url"], row_id="page_id")
         .where((F.col("title") != "") & ~has_markup)
         .select(*links.columns, *OFFER_FIELDS)
     )

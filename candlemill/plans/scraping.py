@@ -1,24 +1,43 @@
-"""Turning downloaded web pages into tables."""
+"""Turning downloaded web pages into tables.
+
+No page stops a job. Those without HTML, or that break off inside markup, are listed under ``reports/faulty_pages``.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import pages
+from candlemill.session import run_together
 from candlemill.sources.files import write_csv
 from candlemill.sources.tables import read_table, spread
 from candlemill.workspace import Workspace, materialise
 
+# For each group of pages, their kinds and how they are parsed.
+PAGE_GROUPS = {
+    "lists": (("watchlist", "screener"), pages.find_tables),
+    "indicators": (("indicator",), pages.find_tables),
+    "searches": (("search",), pages.find_result_links),
+    "products": (("product",), pages.find_product_elements),
+}
+
 
-def _pages(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "web_pages").where(F.col("page_kind").isin(*kinds)), "page_id")
+def _parsed(data_dir: str, workspace: Workspace, group: str) -> DataFrame:
+    """Parse a group of pages once, list the faulty ones, and return all as stored."""
+    kinds, find = PAGE_GROUPS[group]
+    downloads = read_table(workspace.spark, data_dir, "web_pages").where(F.col("page_kind").isin(*kinds))
+    parsed = materialise(find(spread(downloads.drop("fetched_at"), "page_id")))
+    write_csv(parsed.dropna(subset="fault").drop("found"), workspace.path("reports", "faulty_pages", group))
+    return parsed
 
 
 def watchlist_scrape(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Collect the symbols of all watch-list and screener pages, each tagged with its list."""
     workspace = workspace or Workspace.scratch(spark)
-    symbols = materialise(pages.listed_symbols(_pages(spark, data_dir, "watchlist", "screener")))
+    symbols = pages.listed_symbols(_parsed(data_dir, workspace, "lists"))
     write_csv(symbols.select("symbol", "list_type").toDF("Symbol", "Type"), workspace.path("watch_lists"))
     return symbols
 
@@ -29,20 +48,21 @@ def html_tables_extract(spark: SparkSession, data_dir: str, workspace: Workspace
     In the CSV, topic and table number are columns rather than folders: there may be as many topics as pages.
     """
     workspace = workspace or Workspace.scratch(spark)
-    rows = materialise(pages.table_rows(_pages(spark, data_dir, "indicator")))
+    rows = pages.table_rows(_parsed(data_dir, workspace, "indicators"))
     write_csv(rows, workspace.path("indicator_tables"))
     return rows
 
 
-def product_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_page_fields(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Read the title, price, rating, review count and availability of every product page."""
-    return pages.product_fields(_pages(spark, data_dir, "product"))
+    return pages.product_fields(_parsed(data_dir, workspace or Workspace.scratch(spark), "products"))
 
 
 def product_offers_scrape(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Follow each search page's result links to the downloaded product pages, and keep the clean offers."""
     workspace = workspace or Workspace.scratch(spark)
-    links = pages.result_links(_pages(spark, data_dir, "search"))
-    offers = materialise(pages.product_offers(links, product_page_fields(spark, data_dir)))
+    parse = partial(_parsed, data_dir, workspace)
+    searches, products = run_together(spark, partial(parse, "searches"), partial(parse, "products"))
+    offers = pages.product_offers(pages.result_links(searches), pages.product_fields(products))
     write_csv(offers, workspace.path("product_offers"))
     return offers

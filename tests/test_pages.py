@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+import time
 from html import unescape
 
+import pytest
+
+from candlemill.kernels import markup
 from candlemill.plans import scraping
 from candlemill.sources.tables import read_table
 from tests.compare import assert_same_rows, csv_rows
@@ -45,7 +49,7 @@ def test_symbols_come_from_the_preferred_table(spark, tmp_path, workspace):
     assert len(csv_rows(workspace.path("watch_lists"), ["Symbol", "Type"])) == len(expected)
 
 
-def test_rows_belong_to_their_nearest_table(spark, tmp_path):
+def test_rows_belong_to_their_nearest_table(spark, tmp_path, workspace):
     html = (
         f"{DECOYS}<table><thead><tr><th>Pa&iacute;s</th><th> </th></tr></thead>"
         "<tr><td colspan=2>a&nbsp;\n b<script>1<2</script> <table><tr><td>&lt;0.1</td></tr></table></td></tr>"
@@ -59,7 +63,9 @@ def test_rows_belong_to_their_nearest_table(spark, tmp_path):
         (0, 3, 0, "gdp", False, ["x", "1,50"]),
     ]
     data = pages_of(tmp_path, ("indicator", "https://e.example/by/gdp", html), ("indicator", "u", None))
-    assert_same_rows(scraping.html_tables_extract(spark, data), expected)
+    assert_same_rows(scraping.html_tables_extract(spark, data, workspace), expected)
+    written = csv_rows(workspace.path("indicator_tables"), "page_id table_no row_no topic is_header cells".split())
+    assert len(written) == 5 and ["0", "3", "0", "gdp", "false", '["x","1,50"]'] in written
 
 
 def test_product_fields_and_their_fallbacks(spark, tmp_path):
@@ -88,7 +94,7 @@ def test_product_fields_and_their_fallbacks(spark, tmp_path):
     assert_same_rows(scraping.product_page_fields(spark, data).drop("page_id", "url"), expected)
 
 
-def test_links_lead_to_the_latest_download_of_a_product(spark, tmp_path):
+def test_links_lead_to_the_latest_download_of_a_product(spark, tmp_path, workspace):
     shop = "https://shop.example"
     targets = ['href="/never"', 'href="/a?x=1&amp;y=2"', "", "href=/markup", "href=/gone", 'href="/a?x=1&amp;y=2"']
     search = DECOYS + '<a class="a-link-normal" href="/a">' + "".join(
@@ -100,8 +106,35 @@ def test_links_lead_to_the_latest_download_of_a_product(spark, tmp_path):
         ("search", f"{shop}/s?k=a b", search),
         *(("product", shop + path, f'<span id="productTitle">{title}</span>') for path, title in titles),
     )
-    offers = scraping.product_offers_scrape(spark, data).select("link_no", "product_url", "title")
-    assert_same_rows(offers, [(number, f"{shop}/a?x=1&y=2", "new") for number in (2, 6)])
+    offers, url = scraping.product_offers_scrape(spark, data, workspace), f"{shop}/a?x=1&y=2"
+    assert_same_rows(offers.select("link_no", "product_url", "title"), [(number, url, "new") for number in (2, 6)])
+    assert_same_rows(csv_rows(workspace.path("product_offers"), offers.columns), [map(str, o) for o in offers.collect()])
+
+
+@pytest.mark.parametrize("flaw", ["<![ if ]><![foo[ x ]]><!><?x></ ><!-->", f"<p>&#{'9' * 5000};</p>"], ids=["<!", "&"])
+def test_all_that_follows_a_flaw_is_read_and_broken_pages_are_listed(spark, tmp_path, workspace, flaw):
+    rows = f'<table class="cwl-symbols"><tr><td>A</td></tr>{flaw}<tr><td>B</td></tr></table>'
+    data = pages_of(
+        tmp_path,
+        ("watchlist", "u", rows),
+        ("indicator", "u", f"{rows}<!-- cut off <table><tr>"),
+        ("search", "https://shop.example/s", f'{flaw}<a title="1>0" class="a-link-normal s-no-outline" href="/p">'),
+        ("product", "https://shop.example/p", f'<script src="x"/>{flaw}<span id="productTitle">a > b</span>'),
+        ("indicator", "v", None),
+    )
+    assert_same_rows(scraping.watchlist_scrape(spark, data).select("symbol"), ["A", "B"])
+    assert_same_rows(scraping.html_tables_extract(spark, data, workspace).select("cells"), [(["A"],), (["B"],)])
+    assert scraping.product_page_fields(spark, data).first().title == "a > b"
+    assert scraping.product_offers_scrape(spark, data).first().title == "a > b"
+    faulty = csv_rows(workspace.path("reports", "faulty_pages"), ["page_id", "page_kind", "url", "fault"])
+    assert sorted(faulty) == [["1", "indicator", "u", "breaks_off"], ["4", "indicator", "v", "no_html"]]
+
+
+@pytest.mark.parametrize("piece", ["<p>x</b>", "x</b>", "<!--", "<a ", '<a b="', "<script>", "<", "<td>", "&"])
+def test_a_page_of_a_million_odd_characters_takes_seconds(piece):
+    started = time.process_time()
+    markup.tables(markup.parse(piece * (1_000_000 // len(piece)))[0])
+    assert time.process_time() - started < 10
 
 
 def elements(tag: str, html: str | None, attribute: str = "") -> list[str]:
