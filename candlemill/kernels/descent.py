@@ -84,18 +84,16 @@ def _windows(series: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_shard(
-    batches: Iterable[pa.RecordBatch], learners: np.ndarray, rules: list[str], epochs: int, step: int, batch_size: int
-) -> Iterator[pa.RecordBatch]:
-    """Train all learners on a shard for some epochs, going on from ``step``; yields its window count and the result."""
-    learners, shuffler, seen = learners.copy(), np.random.default_rng(step), 0
-    for batch in batches:
-        runs, valid = _windows(batch["closes"], learners.shape[2])
-        seen += len(valid)
-        for _ in range(epochs):
-            for chosen in np.array_split(shuffler.permutation(valid), max(1, len(valid) // batch_size)):
-                step += 1
-                _descend(learners, rules, runs[chosen], step)
-    yield pa.record_batch({"windows": [seen], "learners": [learners.ravel()]})
+    shard: pa.Table, learners: np.ndarray, rules: list[str], epochs: int, step: int, batch_size: int
+) -> pa.Table:
+    """Train all learners for some passes over a whole shard, going on from ``step``. One row holds the result."""
+    learners, shuffler = learners.copy(), np.random.default_rng(step)
+    runs, valid = _windows(shard.sort_by("ticker")["closes"].combine_chunks(), learners.shape[2])
+    for _ in range(epochs):
+        for chosen in np.array_split(shuffler.permutation(valid), max(1, len(valid) // batch_size)):
+            step += 1
+            _descend(learners, rules, runs[chosen], step)
+    return pa.table({"windows": [len(valid)], "learners": [learners.ravel()]})
 
 
 def _descend(learners: np.ndarray, rules: list[str], windows: np.ndarray, step: int) -> None:

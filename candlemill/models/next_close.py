@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.bars import BAR_KEY
 from candlemill.operators.features import LAGS
 
-# Log returns are clipped to this. Larger ones are splits or bad prints, and would dominate a squared loss.
+# By default, log returns are clipped to this. Larger ones are splits or bad prints, and would dominate the loss.
 LARGEST_MOVE = 0.2
 # Weights are drawn towards "no change" as if that had been seen in so many more windows.
 PRIOR_WINDOWS = 50
@@ -23,38 +23,40 @@ PRIOR_WINDOWS = 50
 WEIGHT_DECIMALS = 9
 
 
-def _move(new: Column, old: Column) -> Column:
-    return F.greatest(F.least(F.ln(new) - F.ln(old), F.lit(LARGEST_MOVE)), F.lit(-LARGEST_MOVE))
+def _move(new: Column, old: Column, largest: float) -> Column:
+    return F.greatest(F.least(F.ln(new) - F.ln(old), F.lit(largest)), F.lit(-largest))
 
 
 @dataclass(frozen=True)
 class NextCloseModel:
-    """The weights of the older and the newer of the two last log returns."""
+    """The weights of the older and the newer of the two last log returns, and the size to which these are clipped."""
 
     older_weight: float
     newer_weight: float
+    largest_move: float = LARGEST_MOVE
 
     @classmethod
-    def fit(cls, windows: DataFrame) -> NextCloseModel:
+    def fit(cls, windows: DataFrame, largest_move: float = LARGEST_MOVE) -> NextCloseModel:
         """Least squares on the train windows. One aggregation yields the normal equations, for any number of rows."""
         oldest, middle, last = map(F.col, LAGS)
         moves = windows.where(F.col("split_name") == "train").select(
-            _move(middle, oldest).alias("older"),
-            _move(last, middle).alias("newer"),
-            _move(F.col("target"), last).alias("next"),
+            _move(middle, oldest, largest_move).alias("older"),
+            _move(last, middle, largest_move).alias("newer"),
+            _move(F.col("target"), last, largest_move).alias("next"),
         )
         products = [[F.sum(F.col(a) * F.col(b)) for b in ("older", "newer", "next")] for a in ("older", "newer")]
         count, *sums = moves.agg(F.count("*"), *(F.array(*row) for row in products)).first()
         if not count:
-            return cls(0.0, 0.0)
+            return cls(0.0, 0.0, largest_move)
         gram, moments = np.array(sums)[:, :2], np.array(sums)[:, 2]
         ridge = np.diag(np.diag(gram)) * PRIOR_WINDOWS / count
         weights = np.linalg.lstsq(gram + ridge, moments, rcond=None)[0]
-        return cls(*weights.round(WEIGHT_DECIMALS).tolist())
+        return cls(*weights.round(WEIGHT_DECIMALS).tolist(), largest_move)
 
     def next_close(self, oldest: Column, middle: Column, last: Column) -> Column:
         """The close expected after these three."""
-        return last * F.exp(self.older_weight * _move(middle, oldest) + self.newer_weight * _move(last, middle))
+        older, newer = _move(middle, oldest, self.largest_move), _move(last, middle, self.largest_move)
+        return last * F.exp(self.older_weight * older + self.newer_weight * newer)
 
     def predict(self, windows: DataFrame) -> DataFrame:
         """Each window's target next to what the model predicts from its three true closes."""

@@ -1,7 +1,7 @@
 """A linear model of the next scaled close given the thirty before it, trained by several optimizers side by side.
 
 Each task runs mini-batch descent on its shard of the tickers, for all optimizers at once, and every few epochs the
-results are averaged. Only the weights travel, a few kilobytes per task, and there are no more tasks than cores.
+results are averaged. Shards go by a hash of the ticker, so the models depend on the data and not on the cluster.
 """
 
 from __future__ import annotations
@@ -9,21 +9,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.kernels import descent
 from candlemill.operators.features import SEQUENCE_LENGTH
-from candlemill.workspace import checkpoint
 
 OPTIMIZERS = tuple(descent.RULES)
 EPOCHS_PER_AVERAGE = 5
 WINDOWS_PER_SHARD = 25_000
 STEPS_PER_EPOCH = 32
-SMALLEST_BATCH, LARGEST_BATCH = 32, 4096
+SMALLEST_BATCH = 32
 
 
 def split_series(scaled: DataFrame) -> DataFrame:
@@ -38,6 +38,14 @@ def split_series(scaled: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Batching:
+    """How training is cut up. By default a shard has about 25,000 windows, and takes 32 steps to go through them."""
+
+    shards: int | None = None
+    batch_size: int | None = None
+
+
 @dataclass(frozen=True)
 class SequenceModels:
     """Each optimizer's weights, with the bias last; and the mean train target, if there was anything to train on."""
@@ -46,7 +54,13 @@ class SequenceModels:
     mean_target: float | None
 
     @classmethod
-    def fit(cls, series: DataFrame, optimizers: Sequence[str] = OPTIMIZERS, epochs: int = 50) -> SequenceModels:
+    def fit(
+        cls,
+        series: DataFrame,
+        optimizers: Sequence[str] = OPTIMIZERS,
+        epochs: int = 50,
+        batching: Batching = Batching(),
+    ) -> SequenceModels:
         """Minimise the absolute error on the train windows of :func:`split_series`, starting from zero weights."""
         if unknown := set(optimizers) - set(OPTIMIZERS):
             raise ValueError(f"Unknown optimizer {', '.join(sorted(unknown))}; choose from {', '.join(OPTIMIZERS)}.")
@@ -56,7 +70,7 @@ class SequenceModels:
         windows, mean_target = targets.agg(F.count("*"), F.avg("target")).first()
         learners = np.zeros((len(optimizers), 3, SEQUENCE_LENGTH + 1))
         if windows:
-            learners = _run_epochs(train, windows, learners, list(optimizers), epochs)
+            learners = _run_epochs(train, windows, learners, list(optimizers), epochs, batching)
         return cls(dict(zip(optimizers, learners[:, 0], strict=True)), mean_target)
 
     def predict(self, series: DataFrame) -> DataFrame:
@@ -67,21 +81,29 @@ class SequenceModels:
         return series.mapInArrow(predict, f"{details}, trade_date date, {scores}")
 
 
-def _run_epochs(train: DataFrame, windows: int, learners: np.ndarray, rules: list[str], epochs: int) -> np.ndarray:
-    shard_count = min(math.ceil(windows / WINDOWS_PER_SHARD), train.sparkSession.sparkContext.defaultParallelism)
-    batch_size = min(max(windows // (shard_count * STEPS_PER_EPOCH), SMALLEST_BATCH), LARGEST_BATCH)
+def _run_epochs(
+    train: DataFrame, windows: int, learners: np.ndarray, rules: list[str], epochs: int, batching: Batching
+) -> np.ndarray:
+    shard_count = batching.shards or math.ceil(windows / WINDOWS_PER_SHARD)
+    batch_size = batching.batch_size or max(windows // (shard_count * STEPS_PER_EPOCH), SMALLEST_BATCH)
     steps_per_epoch = max(1, windows // (shard_count * batch_size))
-    # Shards and their order depend on the tickers alone, so that a repeated run or task takes the same steps.
-    shards = checkpoint(train.repartition(shard_count, "ticker").sortWithinPartitions(F.xxhash64("ticker"), "ticker"))
-    for done in range(0, epochs, EPOCHS_PER_AVERAGE):
-        stretch = partial(
-            descent.train_shard,
-            learners=learners,
-            rules=rules,
-            epochs=min(EPOCHS_PER_AVERAGE, epochs - done),
-            step=done * steps_per_epoch,
-            batch_size=batch_size,
+    dealt = train.withColumn("shard", F.pmod(F.xxhash64("ticker"), F.lit(shard_count)))
+    # A shard is few bytes but much work, so the number of tasks is given and not left to adaptive execution.
+    shards = dealt.repartition(shard_count, "shard").groupBy("shard")
+
+    def stretch(start: np.ndarray, done: int) -> np.ndarray:
+        def train_shard(shard: pa.Table) -> pa.Table:
+            passes = min(EPOCHS_PER_AVERAGE, epochs - done)
+            return descent.train_shard(shard, start, rules, passes, done * steps_per_epoch, batch_size)
+
+        # Decimals add up exactly, so the mean doesn't depend on the order in which the shards arrive.
+        share = (F.col("value") * F.col("windows") / windows).cast("decimal(38,24)")
+        means = (
+            shards.applyInArrow(train_shard, "windows bigint, learners array<double>")
+            .select("windows", F.posexplode("learners").alias("place", "value"))
+            .groupBy("place")
+            .agg(F.sum(share).cast("double"))
         )
-        counts, results = zip(*shards.mapInArrow(stretch, "windows bigint, learners array<double>").collect())
-        learners = np.average(results, axis=0, weights=counts).reshape(learners.shape)
-    return learners
+        return np.reshape([mean for _, mean in sorted(means.collect())], start.shape)
+
+    return reduce(stretch, range(0, epochs, EPOCHS_PER_AVERAGE), learners)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.losses import mean_absolute_error
-from candlemill.models.next_close import NextCloseModel
-from candlemill.models.sequence import OPTIMIZERS, SequenceModels, split_series
+from candlemill.models.next_close import LARGEST_MOVE, NextCloseModel
+from candlemill.models.sequence import OPTIMIZERS, Batching, SequenceModels, split_series
 from candlemill.operators import features
 from candlemill.operators.bars import BAR_KEY, clean_bars
 from candlemill.operators.features import SEQUENCE_LENGTH
@@ -46,22 +46,30 @@ def direction_cross_entropy(spark: SparkSession, data_dir: str, *, history: int
 
 
 def next_close_forecast(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, start: date = START, end: date = END
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    start: date = START,
+    end: date = END,
+    largest_move: float = LARGEST_MOVE,
 ) -> DataFrame:
     """Fit a model of the next close given the last three, predict every window, and report the errors per split."""
     workspace = workspace or Workspace.scratch(spark)
     windows = materialise(lag_feature_table(spark, data_dir, start=start, end=end))
-    model = NextCloseModel.fit(windows)
+    model = NextCloseModel.fit(windows, largest_move)
     forecasts = model.predict(windows)
     scores = features.score_forecasts(forecasts, "split_name").collect()
     workspace.report("next_close_forecast", model=vars(model), splits=[split.asDict() for split in sorted(scores)])
     return forecasts
 
 
-def recursive_close_forecast(spark: SparkSession, data_dir: str, *, start: date = START, end: date = END) -> DataFrame:
+def recursive_close_forecast(
+    spark: SparkSession, data_dir: str, *, start: date = START, end: date = END, largest_move: float = LARGEST_MOVE
+) -> DataFrame:
     """Forecast each ticker's whole validation and test period by feeding the model its own predictions."""
     windows = materialise(lag_feature_table(spark, data_dir, start=start, end=end))
-    return NextCloseModel.fit(windows).predict_recursively(windows)
+    return NextCloseModel.fit(windows, largest_move).predict_recursively(windows)
 
 
 def optimizer_comparison(
@@ -71,6 +79,7 @@ def optimizer_comparison(
     *,
     optimizers: Sequence[str] = OPTIMIZERS,
     epochs: int = 50,
+    batching: Batching = Batching(),
 ) -> DataFrame:
     """Train the same sequence model with each optimizer and compare their errors, in scaled units.
 
@@ -78,7 +87,7 @@ def optimizer_comparison(
     """
     workspace = workspace or Workspace.scratch(spark)
     series = materialise(split_series(features.scaled_closes(_bars(spark, data_dir))))
-    models = SequenceModels.fit(series, optimizers, epochs)
+    models = SequenceModels.fit(series, optimizers, epochs, batching)
     is_test = F.col("split_name") == "test"
 
     prices = (features.unscaled(F.col(name)).alias(name) for name in ("target", *optimizers))

@@ -7,10 +7,11 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from candlemill.models.next_close import NextCloseModel
-from candlemill.models.sequence import OPTIMIZERS, SequenceModels, split_series
+from candlemill.models.sequence import OPTIMIZERS, Batching, SequenceModels, split_series
 from candlemill.operators import features
 from candlemill.plans import forecasting
 from candlemill.sources.tables import SCHEMAS, frame_of
@@ -117,3 +118,19 @@ def test_sequence_models_see_only_train_closes_and_predict_from_the_right_window
         for row in features.sequence_windows(scaled).collect()
     ]
     assert_same_rows(models.predict(split_series(scaled)).select("ticker", "trade_date", "adam"), expected)
+
+
+def test_errors_depend_on_neither_cores_nor_arrow_batches(spark, sample_dir, configure, monkeypatch):
+    def errors(cores: int, rows_per_batch: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": cores, "spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+        return forecasting.optimizer_comparison(spark, sample_dir, epochs=15, batching=Batching(shards=3)).collect()
+
+    assert_same_rows(errors(1, 10_000), errors(7, 1))
+
+
+def test_clipping_of_moves_can_be_turned_off(spark):
+    windows = windows_of(spark, {"DOUBLING": [2.0**day for day in range(500)]})
+    for largest_move, least, most in ((0.2, 1.15, 1.25), (math.inf, 1.9, 2)):
+        predicted = NextCloseModel.fit(windows, largest_move).predict(windows).first()
+        assert least < 2 * predicted.predicted / predicted.target < most
