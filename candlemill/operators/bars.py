@@ -67,3 +67,9 @@ def newest_downloads(feed: DataFrame) -> DataFrame:
 def latest_day(feed: DataFrame) -> date | None:
     """The latest day that has a bar. It is fetched as a value so that filters built on it reach the scan."""
     return feed.where(has_usable_close()).agg(F.max("trade_date")).first()[0]
+
+
+def trading_periods(feed: DataFrame) -> DataFrame:
+    """Each ticker's ``first_date`` and ``last_date`` with a bar."""
+    usable = feed.where(has_usable_close())
+    return usable.groupBy("ticker").agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"))

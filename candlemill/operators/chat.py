@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from candlemill.functions.aggregates import day_of_greatest, day_of_least
 from candlemill.functions.dates import DAY_PATTERN, parse_day, utc_day
 from candlemill.functions.numbers import change_pct
-from candlemill.operators.bars import PRICES, clean_bars
-from candlemill.operators.joins import fits_broadcast, salted_join
+from candlemill.operators.bars import PRICES, clean_bars, trading_periods
+from candlemill.operators.joins import fits_broadcast, lookup_join, salted_join
 from candlemill.operators.series import by_date, first_close, with_changes
 from candlemill.workspace import materialise
 
@@ -49,14 +49,15 @@ def _span(day: Column) -> Column:
     return F.floor(F.unix_date(day) / DAYS_PER_SPAN)
 
 
-def _request_spans(requests: DataFrame) -> DataFrame:
+def _request_spans(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Each request once per span of time that it touches, stored.
 
-    Joining on the ticker alone would hold every request against a whole history.
+    Joining on the ticker alone would hold every request against a whole history. Only spans within the ticker's own
+    history count, so the work follows the bars that exist and not the dates that someone typed.
     """
-    start, end = F.col("start_date"), F.col("end_date")
-    touched = F.when(start <= end, F.sequence(_span(start), _span(end)))
-    return materialise(requests.withColumn("span", F.explode(touched)))
+    start, end = F.greatest("start_date", "first_date"), F.least("end_date", "last_date")
+    touched = F.explode(F.when(start <= end, F.sequence(_span(start), _span(end)))).alias("span")
+    return materialise(lookup_join(requests, trading_periods(feed), ["ticker"]).select(*requests.columns, touched))
 
 
 def _bars_for(spans: DataFrame, feed: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def _pair_up(spans: DataFrame, bars: DataFrame) -> DataFrame:
 
 def analyse_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Per request: the volatility, mean and extremes of its ticker's closes in its period."""
-    spans = _request_spans(requests)
+    spans = _request_spans(requests, feed)
     changes = with_changes(_bars_for(spans, feed).withColumn("previous_date", F.lag("trade_date").over(by_date())))
     change_inside = F.when(F.col("previous_date") >= F.col("start_date"), F.col("change_pct"))
     measures = (
@@ -96,7 +97,7 @@ def analyse_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
 
 def request_candles(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """The candles that each request asks for, with the return since the first of them."""
-    spans = _request_spans(requests)
+    spans = _request_spans(requests, feed)
     since_start = change_pct(F.col("close_price"), first_close("request_id"))
     return _pair_up(spans, _bars_for(spans, feed)).select(
         "request_id", "trade_date", "ticker", *PRICES, since_start.alias("cumulative_return_pct")

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from candlemill.functions.aggregates import correlation
 from candlemill.kernels import correlation as kernel
 from candlemill.operators.instruments import only_tickers
-from candlemill.operators.joins import lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join, salted_join
+from candlemill.workspace import materialise
 
 MEMBERS_PER_BLOCK = 64
+# Each entry of a list gets a whole series attached, so few of them fill a task.
+ENTRIES_PER_TASK = 5_000
 
 
 def correlation_with(bars: DataFrame, lead: str) -> DataFrame:
@@ -26,6 +29,16 @@ def correlation_with(bars: DataFrame, lead: str) -> DataFrame:
     )
 
 
+def with_series(members: DataFrame, bars: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """Each list entry with its ticker's ``bars`` as one array. A ticker that most lists hold is spread over tasks."""
+    series = (
+        only_tickers(bars, members.select("ticker").distinct())
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "close_price")).alias("bars"))
+    )
+    return salted_join(members, series, ["ticker"], row_id="list_type", rows_per_task=entries_per_task)
+
+
 def correlation_within_lists(
     bars: DataFrame, watch_lists: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK
 ) -> DataFrame:
@@ -34,16 +47,13 @@ def correlation_within_lists(
     Bars are never joined with bars. Each ticker's series travels as one row to the lists that hold it. A long
     list is cut into blocks, and every two blocks form a tile of bounded size that any task can work on.
     """
-    members = watch_lists.dropna().select("list_type", F.col("symbol").alias("ticker")).distinct()
-    series = (
-        only_tickers(bars, members.select("ticker").distinct())
-        .groupBy("ticker")
-        .agg(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "close_price")).alias("bars"))
-    )
+    members = materialise(watch_lists.dropna().select("list_type", F.col("symbol").alias("ticker")).distinct())
     sizes = members.groupBy("list_type").agg(F.ceil(F.count("*") / members_per_block).alias("blocks"))
+    long_lists = materialise(sizes.where(F.col("blocks") > 1))
+    sized = broadcast_or_salted_join(members, long_lists, ["list_type"], "left", row_id="ticker").fillna({"blocks": 1})
     block, partner = F.pmod(F.xxhash64("ticker"), F.col("blocks")), F.col("partner")
     tiles = (
-        lookup_join(lookup_join(members, sizes, ["list_type"]), series, ["ticker"])
+        with_series(sized, bars)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "list_type",

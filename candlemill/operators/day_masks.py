@@ -44,12 +44,16 @@ def runs_with_repeats(feed: DataFrame) -> DataFrame:
 
 
 def with_period_masks(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Each row once per ``mask_no`` that its period touches, with the period's days as the mask ``wanted``."""
+    """Each row once per ``mask_no`` that its period touches, with the period's days as the mask ``wanted``.
+
+    Only the row's masks from ``first_mask`` to ``last_mask`` count, however far its period reaches.
+    """
     first_day = F.col("mask_no") * DAYS_PER_MASK
     too_early = F.greatest(F.unix_date(start) - first_day, F.lit(0))
     too_late = F.greatest(first_day + DAYS_PER_MASK - 1 - F.unix_date(end), F.lit(0))
     wanted = _shifted("shiftleft", -1, too_early).bitwiseAND(_shifted("shiftrightunsigned", -1, too_late))
-    touched = F.explode(F.sequence(_mask_no(start), _mask_no(end)))
+    first, last = F.greatest(_mask_no(start), "first_mask"), F.least(_mask_no(end), "last_mask")
+    touched = F.explode(F.when(F.isnotnull("first_mask") & (first <= last), F.sequence(first, last)))
     return rows.where(start <= end).withColumn("mask_no", touched).withColumn("wanted", wanted)
 
 

@@ -16,8 +16,9 @@ from candlemill.functions.dates import DAY_PATTERN, parse_day
 from candlemill.functions.text import comma_items
 from candlemill.operators.day_masks import MASK_KEY, bars_per_day, traded_days, with_period_masks
 from candlemill.operators.instruments import only_tickers
-from candlemill.operators.joins import lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join, lookup_join
 from candlemill.operators.ranking import first_rows
+from candlemill.workspace import materialise
 
 # The screen's column names and the bar columns behind them.
 SCREEN_COLUMNS = {
@@ -107,14 +108,16 @@ def parse_saved_queries(texts: DataFrame) -> DataFrame:
 
 def _matching_bars(queries: DataFrame, masks: DataFrame) -> DataFrame:
     """How many ``bars`` each valid query matches, counted without pairing queries with bars."""
-    start, end, has_list = F.col("start_date"), F.col("end_date"), F.col("ticker").isNotNull()
-    per_ticker = queries.where("is_valid").select("request_id", start, end, F.explode_outer("tickers").alias("ticker"))
-    wanted = with_period_masks(per_ticker, start, end)
-    of_listed = lookup_join(wanted.where(has_list), masks, MASK_KEY).select(
+    start, end, valid = F.col("start_date"), F.col("end_date"), queries.where("is_valid")
+    reach = F.min("mask_no").alias("first_mask"), F.max("mask_no").alias("last_mask")
+    listed = valid.select("request_id", start, end, F.explode("tickers").alias("ticker"))
+    wanted = with_period_masks(lookup_join(listed, masks.groupBy("ticker").agg(*reach), ["ticker"]), start, end)
+    of_listed = broadcast_or_salted_join(wanted, masks, MASK_KEY, row_id="request_id").select(
         "request_id", F.bit_count(F.col("days").bitwiseAND(F.col("wanted"))).alias("bars")
     )
+    market_reach = {name: F.lit(mask_no) for name, mask_no in masks.agg(*reach).first().asDict().items()}
     of_all = (
-        wanted.where(~has_list)
+        with_period_masks(valid.where(F.isnull("tickers")).withColumns(market_reach), start, end)
         .join(F.broadcast(bars_per_day(masks)), "mask_no")  # One row per day, whatever the number of tickers.
         .where(F.getbit("wanted", "bit") == 1)
     )
@@ -137,5 +140,5 @@ def profile_saved_queries(queries: DataFrame, feed: DataFrame) -> DataFrame:
     is_valid = F.col("is_valid")
     rows = F.when(is_valid, F.least(F.coalesce("bars", F.lit(0)), "row_limit"))
     sizes = export_size(rows, F.when(is_valid, F.array_size("columns")))
-    counted = queries.join(_matching_bars(queries, traded_days(feed)), "request_id", "left")
+    counted = queries.join(_matching_bars(queries, materialise(traded_days(feed))), "request_id", "left")
     return counted.withColumns(sizes).select("request_id", is_valid, *sizes)

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.workspace import materialise
+
 LARGEST_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_BROADCAST_ROW = 64
 ROWS_PER_TASK = 200_000
 PROBES_PER_SHARE = 200
-# Bounds the broadcast list of hot keys. A key that misses the list has under 1/10,000 of the rows and joins unsplit.
-MAX_HOT_KEYS = 10_000
 
 
 def salted_join(
@@ -30,16 +30,15 @@ def salted_join(
     copy of the key's right rows; keys below that size are not copied. Where each left row meets many right rows,
     choose small shares: adaptive execution goes by a task's input, and would miss one whose output explodes.
     """
-    # Sizes only choose the number of shares, so an estimate will do. Hashes make it the same for both sides.
+    # Sizes only choose the number of shares, so an estimate will do. Stored, it is the same for both sides.
     one_in = max(1, rows_per_task // PROBES_PER_SHARE)
-    hot_keys = F.broadcast(
+    hot_keys = materialise(
         left.where(F.pmod(F.hash(row_id), F.lit(one_in)) == 0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") * one_in / rows_per_task).alias("_shares"))
         .where(F.col("_shares") > 1)
-        .orderBy(F.desc("_shares"), *keys)
-        .limit(MAX_HOT_KEYS)
     )
+    hot_keys = F.broadcast(hot_keys) if fits_broadcast(hot_keys) else hot_keys
     shares = F.coalesce("_shares", F.lit(1))
     dealt = left.join(hot_keys, list(keys), "left").withColumn("_share", F.pmod(F.xxhash64(row_id), shares))
     copied = right.join(hot_keys, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))

@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 
 from candlemill.catalog.publish import publish
 from candlemill.operators import indicators, signals
-from candlemill.operators.bars import clean_bars
+from candlemill.operators.bars import BAR_KEY, clean_bars
 from candlemill.operators.extracts import export_size
 from candlemill.operators.instruments import with_company_name
 from candlemill.operators.silver import EMA_PASSES, EMA_PERIODS
 from candlemill.session import run_together
 from candlemill.sources.files import write_csv, write_measured_csv
 from candlemill.sources.tables import read_table
-from candlemill.workspace import Workspace
+from candlemill.workspace import Workspace, materialise
 
 ANALYSIS_START = date(2020, 1, 1)
 
@@ -67,8 +67,8 @@ def gold_trading_signals(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, since: date = ANALYSIS_START
 ) -> DataFrame:
     """Build ``gold_signals``: each bar against its month's market extremes, with RSI and band signals."""
-    months = signals.market_months(_since(_bars(spark, data_dir), since))
-    gold = signals.trading_signals(_since(_indicators(spark, data_dir), since), months)
+    recent = materialise(_since(_indicators(spark, data_dir), since).select(*BAR_KEY, *signals.SIGNAL_INPUTS))
+    gold = signals.trading_signals(recent, signals.market_months(recent))
     return publish(gold, (workspace or Workspace.scratch(spark)).table("gold_signals"))
 
 

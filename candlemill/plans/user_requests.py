@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_day
 from candlemill.operators import chat, extracts
-from candlemill.operators.bars import clean_bars, has_usable_close
+from candlemill.operators.bars import clean_bars, trading_periods
 from candlemill.operators.instruments import listed_tickers, only_tickers
 from candlemill.session import run_together
 from candlemill.sources.files import read_csv, write_csv, write_measured_csv, write_text
@@ -66,16 +66,14 @@ def run_saved_query(feed: DataFrame, query_file: str) -> DataFrame:
     if query is None or not query.is_valid:
         raise ValueError(f"{query_file} does not hold a query of the builder screen.")
     tickers = parsed.select(F.explode("tickers").alias("ticker")) if query.tickers else None
-    names = list(dict.fromkeys(query.columns))
-    columns = [extracts.SCREEN_COLUMNS[name] for name in names]
+    columns = [extracts.SCREEN_COLUMNS[name] for name in query.columns]
     rows = extracts.extract(clean_bars(feed), columns, query.start_date, query.end_date, tickers, query.row_limit)
-    return rows.toDF(*names)
+    return rows.toDF(*query.columns)
 
 
 def builder_screen_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tickers that the builder screen can offer, each with its first and last date."""
-    usable = read_table(spark, data_dir, "daily_bars").where(has_usable_close())
-    return usable.groupBy("ticker").agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"))
+    return trading_periods(read_table(spark, data_dir, "daily_bars"))
 
 
 def query_builder_extract(
