@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from candlemill.catalog.tables import quoted
+from candlemill.catalog.publish import quoted
 from candlemill.functions.numbers import finite_or_null
 
 GIB = 2**30
@@ -24,11 +24,13 @@ RANGE_PER_BUCKET = 10_000
 # A Bloom filter pays where distinct values per row lie strictly between these.
 BLOOM_RATIOS = (0.001, 0.1)
 
+SHUFFLE_PARTITIONS_PER_GIB = 5
+GIB_PER_EXECUTOR = 100
+
 # Settings that are suggested whatever the table's size.
 STANDARD_SETTINGS = {
     "spark.dynamicAllocation.enabled": "true",
     "spark.dynamicAllocation.minExecutors": "2",
-    "spark.dynamicAllocation.maxExecutors": "10",
     "spark.sql.files.maxPartitionBytes": "134217728",
     "spark.sql.files.openCostInBytes": "4194304",
     "spark.memory.fraction": "0.8",
@@ -126,8 +128,9 @@ def suggest_settings(size_bytes: int) -> dict[str, str]:
     size = size_bytes / GIB
     return {
         "spark.executor.memory": f"{_within(size / 2, 4, 32)}g",
-        "spark.sql.shuffle.partitions": str(_within(size * 5, 10, 200)),
+        "spark.sql.shuffle.partitions": str(max(10, int(size * SHUFFLE_PARTITIONS_PER_GIB))),
         "spark.sql.autoBroadcastJoinThreshold": str(min(size_bytes // 10, 2 * GIB)),
+        "spark.dynamicAllocation.maxExecutors": str(max(10, int(size / GIB_PER_EXECUTOR))),
         **STANDARD_SETTINGS,
     }
 

@@ -11,8 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.catalog.publish import RETIRED_SUFFIX, STAGED_SUFFIX, SUPERSEDED_SUFFIX
-from candlemill.catalog.tables import quoted
+from candlemill.catalog.publish import RETIRED_SUFFIX, STAGED_SUFFIX, SUPERSEDED_SUFFIX, quoted, required_columns
 from candlemill.sources.tables import frame_of
 from candlemill.workspace import checkpoint
 
@@ -36,13 +35,15 @@ def list_objects(spark: SparkSession, database: str) -> list[str]:
 
 
 def list_columns(spark: SparkSession, database: str) -> DataFrame:
-    """Every column of a database, with its position and type."""
-    columns = [
-        {"table_name": table, "column_name": name.lower(), "column_no": number, "data_type": data_type}
-        for table in list_objects(spark, database)
-        for number, (name, data_type) in enumerate(spark.table(f"{database}.{table}").dtypes, start=1)
-    ]
-    return frame_of(spark, columns, "table_name string, column_name string, column_no int, data_type string")
+    """Every column of a database, with its position and type, and whether it may hold nulls."""
+    schema = "table_name string, column_name string, column_no int, data_type string, is_nullable boolean"
+    columns = []
+    for table in list_objects(spark, database):
+        required = required_columns(spark, f"{database}.{table}")
+        for number, (name, data_type) in enumerate(spark.table(f"{database}.{table}").dtypes, start=1):
+            place = {"table_name": table, "column_name": name.lower(), "column_no": number}
+            columns.append({**place, "data_type": data_type, "is_nullable": name not in required})
+    return frame_of(spark, columns, schema)
 
 
 def mark_shared_columns(columns: DataFrame) -> DataFrame:

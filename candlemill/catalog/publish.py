@@ -1,19 +1,22 @@
 """Replacing a table so that a stop at any moment leaves the old or the new one whole.
 
 New content is written to a folder of its own, read back and checked, and only then does the catalog point to it.
-The folder that it supersedes is left for queries that still read it, and for the storage's retention rule.
+The folder that it supersedes is left for queries that still read it; see :mod:`candlemill.catalog.space`.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.sources.files import READ_OPTIONS
 from candlemill.workspace import new_run_id
@@ -21,6 +24,8 @@ from candlemill.workspace import new_run_id
 STAGED_SUFFIX = "__staged"
 RETIRED_SUFFIX = "__retired"
 SUPERSEDED_SUFFIX = "__superseded"
+# Spark's file tables make every column nullable, so those that are NOT NULL are listed in this table property.
+REQUIRED_PROPERTY = "candlemill.required"
 
 # A table has one set of options for writing and reading, so in CSV its nulls need a visible marker.
 TABLE_OPTIONS = {**READ_OPTIONS, "csv": {**READ_OPTIONS["csv"], "nullValue": r"\N"}}
@@ -71,6 +76,32 @@ class Layout:
         return writer
 
 
+@dataclass(frozen=True)
+class Version:
+    """A folder that holds, or held, a table's content."""
+
+    folder: str
+    layout: Layout
+    schema: StructType
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows in the folder."""
+        return spark.read.load(self.folder, self.layout.file_format, self.schema, **self.layout.options)
+
+    def claim(self) -> None:
+        """Note that this run made the folder, and so may delete it once it is superseded."""
+        OWN_VERSIONS[self.folder.rpartition("/")[2]] = self
+
+
+# The versions that this run has made live, by the unique name of their folder.
+OWN_VERSIONS: dict[str, Version] = {}
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever spaces or dots it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def describe(spark: SparkSession, table: str) -> dict[str, Any]:
     """All that the catalog knows of a table or view: type, format, location, columns, statistics."""
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
@@ -81,11 +112,35 @@ def location_of(spark: SparkSession, table: str) -> str:
     return describe(spark, table)["location"]
 
 
+def table_property(spark: SparkSession, table: str, name: str) -> str | None:
+    """A property of a table or view, if it is set."""
+    return describe(spark, table).get("table_properties", {}).get(name)
+
+
+def set_table_property(spark: SparkSession, table: str, name: str, value: str) -> None:
+    """Keep a value with the table in the catalog."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({{name}} = {{value}})", name=name, value=value)
+
+
+def required_columns(spark: SparkSession, table: str) -> list[str]:
+    """The table's NOT NULL columns."""
+    return json.loads(table_property(spark, table, REQUIRED_PROPERTY) or "[]")
+
+
+def lacks_any(columns: Sequence[str]) -> Column:
+    """Whether a row has a null in one of the columns. NaN and empty text are values."""
+    return reduce(or_, (F.isnull(quoted(name)) for name in columns), F.lit(False))
+
+
+def database_folder(spark: SparkSession, database: str) -> str:
+    """The folder in which a database keeps its tables' files."""
+    return unquote(dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"])
+
+
 def new_location(spark: SparkSession, table: str) -> str:
     """An unused folder for the table's next content, inside the folder of its database."""
     database, _, name = table.rpartition(".")
-    facts = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}").collect()
-    return f"{unquote(dict(facts)['Location'])}/{name}-{new_run_id()}"
+    return f"{database_folder(spark, database or spark.catalog.currentDatabase())}/{name}-{new_run_id()}"
 
 
 def replace_table(
@@ -100,20 +155,28 @@ def replace_table(
 
     The row count and any further ``checks`` (exact aggregates, such as a date range) are taken from the rows on
     their way out and again from the files. The table changes only if they agree, and match ``expected_rows``
-    where that is given. Returns these figures, the count as ``rows``.
+    where that is given, and if no NOT NULL column holds a null. Returns these figures, the count as ``rows``.
     """
     spark, staged = frame.sparkSession, table + STAGED_SUFFIX
-    recover_table(spark, table)
-    measures = [measure.alias(name) for name, measure in {"rows": F.count("*"), **(checks or {})}.items()]
-    outgoing = Observation()
-    writer = (layout or Layout()).writer(frame.observe(outgoing, *measures))
-    writer.option("path", new_location(spark, table)).saveAsTable(staged)
+    declared = required_columns(spark, table) if recover_table(spark, table) else []
+    required = [name for name in declared if name in frame.columns]
+    figures = {"rows": F.count("*"), **(checks or {})}
+    if required:
+        figures["incomplete_rows"] = F.count_if(lacks_any(required))
+    measures = [measure.alias(name) for name, measure in figures.items()]
+    outgoing, version = Observation(), Version(new_location(spark, table), layout or Layout(), frame.schema)
+    version.layout.writer(frame.observe(outgoing, *measures)).option("path", version.folder).saveAsTable(staged)
 
     stored = spark.table(staged).agg(*measures).first().asDict()
     wanted = outgoing.get if expected_rows is None else {**outgoing.get, "rows": expected_rows}
     if stored != wanted:
         raise TableCheckError(f"{table} was not replaced: expected {wanted}, but the new files hold {stored}.")
+    if stored.pop("incomplete_rows", 0):
+        raise TableCheckError(f"{table} was not replaced: there are nulls in one of {', '.join(required)}.")
+    if required:
+        set_table_property(spark, staged, REQUIRED_PROPERTY, json.dumps(required))
     _switch(spark, staged, table)
+    version.claim()
     return stored
 
 

@@ -5,14 +5,29 @@ Plain file tables know no UPDATE, DELETE or DROP COLUMN. Those are rewrites here
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.catalog.publish import Layout, new_location, open_table, recover_table, replace_table
+from candlemill.catalog.publish import (
+    REQUIRED_PROPERTY,
+    Layout,
+    Version,
+    lacks_any,
+    location_of,
+    new_location,
+    open_table,
+    quoted,
+    recover_table,
+    replace_table,
+    required_columns,
+    set_table_property,
+    table_property,
+)
 from candlemill.session import run_together
 from candlemill.sources.files import FILE_FORMATS, absolute_path
 from candlemill.sources.tables import table_path
@@ -20,38 +35,61 @@ from candlemill.workspace import Workspace
 
 Edit = Callable[[DataFrame], DataFrame]
 
-
-def quoted(name: str) -> str:
-    """A column name as an identifier, whatever spaces or dots it holds."""
-    return "`" + name.replace("`", "``") + "`"
+INPUT_PROPERTY = "candlemill.input"
+REFUSED_SUFFIX = "_refused"
 
 
 def register_inputs(workspace: Workspace, data_dir: str, *names: str) -> list[str]:
-    """Enter input tables into the workspace's database, unless they are there already, and return their full names.
+    """Enter input tables into the workspace's database, and return their full names.
 
-    Nothing is copied. Rewrites of such a table go to the workspace and leave the input's files as they are; only
-    an INSERT before the first rewrite would write among them.
+    Nothing is copied, and every call brings such a table up to date with ``data_dir``. The first insert, edit or
+    rewrite turns it into the workspace's own copy, which is left alone from then on. The input's files never change.
     """
     spark = workspace.spark
 
     def register(name: str) -> str:
         table = workspace.table(name)
-        if not recover_table(spark, table):
-            spark.catalog.createTable(table, absolute_path(spark, table_path(data_dir, name)), "parquet")
+        if recover_table(spark, table):
+            if not reads_input(spark, table):
+                return table
+            spark.sql(f"DROP TABLE {table}")
+        folder = absolute_path(spark, table_path(data_dir, name))
+        marked = f"TBLPROPERTIES ('{INPUT_PROPERTY}' = {{name}})"
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {{folder}} {marked}", folder=folder, name=name)
         return table
 
     return run_together(spark, *(partial(register, name) for name in names))
 
 
-def create_table(spark: SparkSession, table: str, columns: Mapping[str, str], file_format: str = "parquet") -> None:
-    """Create an empty table from column names and their SQL types."""
+def reads_input(spark: SparkSession, table: str) -> bool:
+    """Whether a table was registered as an input, and still lies on the input's own files."""
+    name = table_property(spark, table, INPUT_PROPERTY)
+    return name is not None and location_of(spark, table).endswith(table_path("", name))
+
+
+def create_table(
+    spark: SparkSession,
+    table: str,
+    columns: Mapping[str, str],
+    file_format: str = "parquet",
+    required: Collection[str] = (),
+) -> None:
+    """Create an empty table from column names and their SQL types.
+
+    A column is NOT NULL if it is ``required`` or its type says so. All of the library's writes honour that.
+    """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; choose from {', '.join(FILE_FORMATS)}.")
+    if unknown := set(required) - columns.keys():
+        raise ValueError(f"The table has no column {', '.join(sorted(unknown))}.")
     if recover_table(spark, table):
         raise ValueError(f"The table {table} exists already.")
     schema = StructType.fromDDL(", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items()))
-    options = Layout.plain(file_format).options
-    spark.catalog.createTable(table, new_location(spark, table), file_format, schema, **options)
+    version = Version(new_location(spark, table), Layout.plain(file_format), schema.toNullable())
+    spark.catalog.createTable(table, version.folder, file_format, version.schema, **version.layout.options)
+    version.claim()
+    if not_null := [field.name for field in schema if field.name in required or not field.nullable]:
+        set_table_property(spark, table, REQUIRED_PROPERTY, json.dumps(not_null))
 
 
 def create_statement(spark: SparkSession, table: str) -> str:
@@ -74,9 +112,26 @@ def conform(rows: DataFrame, schema: StructType, mapping: Mapping[str, str] | No
     return rows.select(*(sources.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema))
 
 
+def _admit(rows: DataFrame, table: str, mapping: Mapping[str, str] | None) -> DataFrame:
+    """The rows conformed to a table. Those with a null in a NOT NULL column go to ``<table>_refused`` instead."""
+    spark, quarantine = rows.sparkSession, table + REFUSED_SUFFIX
+    conformed = conform(rows, open_table(spark, table).schema, mapping)
+    if required := required_columns(spark, table):
+        mode = "append" if recover_table(spark, quarantine) else "create"
+        for field in conformed.schema if mode == "append" else ():
+            if field.name not in spark.table(quarantine).columns:
+                add_column(spark, quarantine, field.name, field.dataType.simpleString())
+        import_rows(conformed.where(lacks_any(required)), quarantine, mode=mode)
+    return conformed.where(~lacks_any(required))
+
+
 def insert_rows(rows: DataFrame, table: str, mapping: Mapping[str, str] | None = None) -> None:
-    """Add rows to a table by column name, converting them as :func:`conform` does."""
-    conform(rows, open_table(rows.sparkSession, table).schema, mapping).write.insertInto(table)
+    """Add rows to a table by column name, converting them as :func:`conform` does and setting refused ones aside."""
+    spark, admitted = rows.sparkSession, _admit(rows, table, mapping)
+    if reads_input(spark, table):
+        replace_table(spark.table(table).union(admitted), table)
+    else:
+        admitted.write.insertInto(table)
 
 
 def import_rows(rows: DataFrame, table: str, mapping: Mapping[str, str] | None = None, mode: str = "append") -> None:
@@ -85,7 +140,7 @@ def import_rows(rows: DataFrame, table: str, mapping: Mapping[str, str] | None =
     if mode == "append":
         insert_rows(rows, table, mapping)
     elif mode == "overwrite":
-        replace_table(conform(rows, open_table(spark, table).schema, mapping), table, Layout.of(spark, table))
+        replace_table(_admit(rows, table, mapping), table, Layout.of(spark, table))
     elif mode != "create":
         raise ValueError(f"Unknown mode {mode!r}; choose from append, overwrite, create.")
     elif recover_table(spark, table):

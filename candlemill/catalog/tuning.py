@@ -15,16 +15,13 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from candlemill.catalog import advice
 from candlemill.catalog.browse import list_objects
-from candlemill.catalog.publish import Layout, describe, open_table, replace_table
-from candlemill.catalog.tables import quoted
+from candlemill.catalog.publish import Layout, describe, open_table, quoted, replace_table
 from candlemill.session import run_together
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 BLOOM_FALSE_POSITIVES = 0.05
 BYTES_PER_TASK = advice.GIB // 2
 SHARES_PER_PARTITION = 8
-# Caching a larger table would only push everything else out of memory.
-LARGEST_CACHED_TABLE = 4 * advice.GIB
 
 
 @dataclass(frozen=True)
@@ -40,6 +37,7 @@ class Outcome:
     target_files: int | None = None
     files_after: int | None = None
     suggested_settings: Mapping[str, str] | None = None
+    cached: bool = False
 
 
 def table_size(spark: SparkSession, table: str) -> int:
@@ -137,13 +135,13 @@ def pruning_report(spark: SparkSession, table: str, column: str, value: Any) ->
     return {"column": column, "value": value, "skips_other_partitions": any(column in line for line in filters)}
 
 
-def optimise_table(spark: SparkSession, table: str, *, layout_only: bool = False) -> Outcome:
+def optimise_table(spark: SparkSession, table: str, *, layout_only: bool = False, cache: bool = True) -> Outcome:
     """Compact a table into Parquet with the buckets, order and Bloom filter that its profile suggests.
 
     It is all one rewrite, since a second would undo the first; existing partitions stay. Where the advice is to go
     by date, each file covers a span of dates, which prunes like a folder per day without making thousands of
-    folders. Unless ``layout_only``, statistics are computed, a small table is cached and settings are suggested.
-    Views are left alone.
+    folders. Unless ``layout_only``, statistics are computed, settings are suggested and, if ``cache``, the table is
+    cached; what doesn't fit the executors' memory goes to their disks. Views are left alone.
     """
     name = table.rpartition(".")[2]
     rows = open_table(spark, table)
@@ -162,9 +160,9 @@ def optimise_table(spark: SparkSession, table: str, *, layout_only: bool = False
         return outcome
 
     compute_statistics(spark, table)
-    if size <= LARGEST_CACHED_TABLE:
-        spark.sql(f"CACHE TABLE {table}")
-    return replace(outcome, suggested_settings=advice.suggest_settings(size))
+    if cache:
+        spark.sql(f"CACHE TABLE {table} OPTIONS ('storageLevel' 'MEMORY_AND_DISK')")
+    return replace(outcome, suggested_settings=advice.suggest_settings(size), cached=cache)
 
 
 def _advised_layout(profile: advice.TableProfile, sort_column: str | None, partitions: tuple[str, ...]) -> Layout:
@@ -177,10 +175,10 @@ def _advised_layout(profile: advice.TableProfile, sort_column: str | None, parti
     return layout
 
 
-def optimise_database(spark: SparkSession, database: str, *, layout_only: bool = False) -> list[Outcome]:
-    """Apply :func:`optimise_table` to all tables of a database, several at a time."""
+def optimise_database(spark: SparkSession, database: str, **options: bool) -> list[Outcome]:
+    """Apply :func:`optimise_table`, with its options, to all tables of a database, several at a time."""
     tables = [f"{database}.{name}" for name in list_objects(spark, database)]
-    return run_together(spark, *(partial(optimise_table, spark, table, layout_only=layout_only) for table in tables))
+    return run_together(spark, *(partial(optimise_table, spark, table, **options) for table in tables))
 
 
 def time_probes(spark: SparkSession, table: str) -> dict[str, float]:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.catalog.browse import preview
 from candlemill.jobs import all_jobs
+from candlemill.plans.upkeep import report_superseded
 from candlemill.session import build_session
 from candlemill.workspace import Workspace, store
 
@@ -65,6 +66,7 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argum
         command.add_argument("--output", help="folder for all that the job writes (default: a scratch folder)")
         command.add_argument("--database", default="candlemill", help="database for its tables, used with --output")
         command.add_argument("--save", action="store_true", help="also write the result to results/JOB in that folder")
+        command.add_argument("--reclaim", action="store_true", help="delete table versions that this run superseded")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for keyword, hint in _keywords(job).items():
@@ -90,3 +92,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.save:
         result = store(result, workspace.path("results", options.job))
     preview(result, options.show).show(options.show, truncate=40)
+    if options.reclaim:
+        report_superseded(workspace, free=True)

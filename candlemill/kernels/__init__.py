@@ -1,4 +1,4 @@
-"""The little Python that runs inside tasks, on Arrow batches: HTML parsing, pair correlation and gradient steps.
+"""The little Python that runs inside tasks: reading folders and HTML, pair correlation and gradient steps.
 
 These modules travel with the tasks that use them, so executors need no copy of the library. They must therefore
 import nothing else from it.

@@ -24,6 +24,8 @@ COUNTRY_GROUPS = {
 OTHER_GROUP = "Others"
 UNKNOWN = "Other"
 
+LONGEST_PUSHED_LIST = 200
+
 
 def listed_tickers(instruments: DataFrame, condition: Column, *details: str) -> DataFrame:
     """The distinct tickers, with any details, of the instruments that meet a condition."""
@@ -41,6 +43,12 @@ def among(rows: DataFrame, tickers: Sequence[str]) -> DataFrame:
     return rows.where(F.col("ticker").isin(*tickers)) if tickers else rows
 
 
+def among_stored(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The rows whose ticker is in a stored list: by a filter that reaches the scan if it is short, else by a join."""
+    some = [row.ticker for row in tickers.take(LONGEST_PUSHED_LIST + 1)]
+    return only_tickers(rows, tickers) if len(some) > LONGEST_PUSHED_LIST else rows.where(F.col("ticker").isin(some))
+
+
 def with_sector(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add the ticker's ``sector``: the smallest if it is listed under several, null if under none."""
     return _with_detail(rows, instruments, F.min("sector").alias("sector"))

@@ -1,7 +1,8 @@
 """Parsing landed CSV files, each by its own header, and deciding which of them load.
 
-A file arrives as one row, and a long one is cut into several. The task that holds such a row turns it into lines and
-reduces those to findings again, so checking the files shuffles about a row per file and none of their lines.
+A file arrives as one row, and a long one is cut into several. The task that holds such a row turns it into typed lines
+with flags for their faults, and all else starts from those. A job that only checks reduces them to findings in the
+same task; one that also loads stores them. Either way the text is parsed once and never takes part in a join.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import parse_instant
-from candlemill.functions.numbers import is_decimal, parse_decimal, whole_part
+from candlemill.functions.dates import parse_day, parse_instant
+from candlemill.functions.numbers import parse_decimal, whole_part
 from candlemill.functions.text import empty_to_null, last_segment
+from candlemill.operators.joins import broadcast_or_salted_join
+from candlemill.sources.landing import SKIPPED_FOLDERS
 from candlemill.sources.tables import spread
 
 # The header names of a bar file, and the bronze columns that they fill.
@@ -25,8 +28,10 @@ REQUIRED_COLUMNS = ["Date", "Open", "High", "Low", "Close", "Volume", "Ticker"]
 NUMBER_COLUMNS = [*PRICE_FIELDS, "Volume"]
 KNOWN_COLUMNS = [*REQUIRED_COLUMNS, *OPTIONAL_FIELDS]
 
-# Folders with reports and backups, and the name of the machine that downloaded a file.
-SKIPPED_FOLDERS = r"(?:\A|/)(?:validation_results|_[^/]*)/"
+# For each price and the volume, the flag of a line that has no text for it.
+EMPTY_FLAGS = {name: f"lacks_{name.lower()}" for name in NUMBER_COLUMNS}
+
+# The name of the machine that downloaded a file.
 NODE_PATTERN = r"node-\d{2}"
 
 LONGEST_UNCUT_BYTES = 2**19
@@ -68,7 +73,7 @@ def file_pieces(
     return spread(cut_files, "file_path", "lines_before")
 
 
-def file_lines(pieces: DataFrame) -> DataFrame:
+def _split_lines(pieces: DataFrame) -> DataFrame:
     """One row per data line, with its ``fields``, its ``position`` in its piece and its file's ``header_line``.
 
     Empty lines don't count. A file without data lines keeps one row, whose position and fields are null.
@@ -84,28 +89,62 @@ def file_lines(pieces: DataFrame) -> DataFrame:
     )
 
 
-def field(name: str) -> Column:
+def _field(name: str) -> Column:
     """A line's text in one of the known columns; null if the header lacks the column or the line is too short."""
     return F.expr(f"get(fields, indexes[{KNOWN_COLUMNS.index(name)}])")
 
 
-def profile_files(pieces: DataFrame, measures: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per data file with its ``header``, ``line_count`` and any further aggregates over its lines.
+def typed_lines(pieces: DataFrame) -> DataFrame:
+    """One row per data line with its values, null where they don't parse, and what is wrong with it.
+
+    ``bar_time`` is the instant of the line's date, and ``local_day`` its day as written, whatever the offset. A file
+    without data lines keeps one row, whose ``line_no`` is null.
+    """
+    date, volume = _field("Date"), F.col("volume_number")
+    numbers = {**PRICE_FIELDS, "Volume": "volume_number"}
+    parsed = {column: parse_decimal(_field(name)) for name, column in (numbers | OPTIONAL_FIELDS).items()}
+    bad_numbers = ((_field(name) != "") & F.isnull(column) for name, column in numbers.items())
+    return (
+        _split_lines(pieces)
+        .withColumns({"bar_time": parse_instant(date), **parsed})
+        .select(
+            "file_path",
+            "ticker",
+            "header_line",
+            (F.col("lines_before") + F.col("position") + 1).alias("line_no"),
+            F.array_size("fields").alias("field_count"),
+            _field("Ticker").alias("line_ticker"),
+            "bar_time",
+            parse_day(F.substring_index(date, " ", 1)).alias("local_day"),
+            *PRICE_FIELDS.values(),
+            F.when(volume.isNotNull(), whole_part(_field("Volume"))).alias("volume"),
+            *OPTIONAL_FIELDS.values(),
+            ((date != "") & F.isnull("bar_time")).alias("has_bad_date"),
+            reduce(or_, bad_numbers).alias("has_bad_number"),
+            (volume == 0).alias("has_zero_volume"),
+            *((F.isnotnull("position") & empty_to_null(_field(n)).isNull()).alias(f) for n, f in EMPTY_FLAGS.items()),
+        )
+    )
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """The :func:`typed_lines` of the data files among landed files."""
+    return typed_lines(file_pieces(files))
+
 
-    Those can use :func:`field`, and the lines' ``bar_time`` and prices, which are null where they don't parse. A file
-    ``is_readable`` if it has a header and no line with more fields than that.
+def profile_files(lines: DataFrame, measures: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per data file with its ``header``, ``line_count`` and any further aggregates over its typed lines.
+
+    A file ``is_readable`` if it has a header and no line with more fields than that.
     """
-    parsed = {column: parse_decimal(field(name)) for name, column in PRICE_FIELDS.items()}
     header = F.split("header_line", ",")
-    fits_header = F.coalesce(F.max(F.array_size("fields")), F.lit(0)) <= F.array_size(header)
+    fits_header = F.coalesce(F.max("field_count"), F.lit(0)) <= F.array_size(header)
     return (
-        file_lines(pieces)
-        .withColumns({"bar_time": parse_instant(field("Date")), **parsed})
-        .groupBy("file_path", "ticker", "header_line")
+        lines.groupBy("file_path", "ticker", "header_line")
         .agg(
             header.alias("header"),
             F.coalesce(fits_header, F.lit(False)).alias("is_readable"),
-            F.count("position").alias("line_count"),
+            F.count("line_no").alias("line_count"),
             *(measure.alias(name) for name, measure in (measures or {}).items()),
         )
         .drop("header_line")
@@ -119,14 +158,7 @@ def lacking(names: list[str]) -> Column:
 
 def load_measures() -> dict[str, Column]:
     """What :func:`load_report` needs in a profile."""
-
-    def is_bad_number(text: Column) -> Column:
-        return (text != "") & ~is_decimal(text)
-
-    return {
-        "has_bad_date": F.bool_or((field("Date") != "") & F.isnull("bar_time")),
-        "has_bad_number": F.bool_or(reduce(or_, (is_bad_number(field(name)) for name in NUMBER_COLUMNS))),
-    }
+    return {flag: F.bool_or(flag) for flag in ("has_bad_date", "has_bad_number")}
 
 
 def load_report(profile: DataFrame) -> DataFrame:
@@ -148,9 +180,9 @@ def load_report(profile: DataFrame) -> DataFrame:
     )
 
 
-def assess_files(pieces: DataFrame) -> DataFrame:
-    """The :func:`load_report` of landed files."""
-    return load_report(profile_files(pieces, load_measures()))
+def assess_files(lines: DataFrame) -> DataFrame:
+    """The :func:`load_report` of the files behind typed lines."""
+    return load_report(profile_files(lines, load_measures()))
 
 
 def rejected_files(report: DataFrame) -> DataFrame:
@@ -158,20 +190,19 @@ def rejected_files(report: DataFrame) -> DataFrame:
     return report.where(~F.col("accepted")).select("file_path", "reject_reason", "missing_columns")
 
 
-def bronze_rows(pieces: DataFrame, rejected: DataFrame, *file_columns: str) -> DataFrame:
-    """One typed row per line of each file that was not rejected, with its origin and any further file columns."""
-    accepted = pieces.join(rejected, "file_path", "left_anti")
-    lines = file_lines(accepted).where(F.isnotnull("position"))
-    return lines.select(
+def bronze_rows(lines: DataFrame, rejected: DataFrame, *more_columns: str) -> DataFrame:
+    """One row per line of each file that isn't in ``rejected``, a stored list, with its origin."""
+    data_lines, paths = lines.where(F.isnotnull("line_no")), rejected.select("file_path")
+    return broadcast_or_salted_join(data_lines, paths, ["file_path"], "left_anti", row_id="line_no").select(
         "file_path",
-        (F.col("lines_before") + F.col("position") + 1).alias("line_no"),
+        "line_no",
         last_segment(F.col("file_path")).alias("source_file"),
-        empty_to_null(field("Ticker")).alias("ticker"),
-        parse_instant(field("Date")).alias("bar_time"),
-        *(empty_to_null(field(name)).try_cast("double").alias(column) for name, column in PRICE_FIELDS.items()),
-        whole_part(empty_to_null(field("Volume"))).alias("volume"),
-        *(F.coalesce(parse_decimal(field(name)), F.lit(0.0)).alias(column) for name, column in OPTIONAL_FIELDS.items()),
-        *file_columns,
+        empty_to_null(F.col("line_ticker")).alias("ticker"),
+        "bar_time",
+        *PRICE_FIELDS.values(),
+        "volume",
+        *(F.coalesce(column, F.lit(0.0)).alias(column) for column in OPTIONAL_FIELDS.values()),
+        *more_columns,
     )
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.arrays import count_where, without
 from candlemill.functions.dates import business_days, in_year, utc_day
-from candlemill.functions.numbers import parse_decimal
-from candlemill.operators.landed import NUMBER_COLUMNS, PRICE_FIELDS, field, lacking
+from candlemill.operators.landed import EMPTY_FLAGS, NUMBER_COLUMNS, PRICE_FIELDS, lacking
 from candlemill.operators.ranking import top_ranked
 from candlemill.operators.repair import is_flat_bar_of, is_stale
 
@@ -42,7 +41,7 @@ class Expectations:
 
 def ticker_measures() -> dict[str, Column]:
     """Which tickers a file's lines name, and how many name another than the file does."""
-    named = F.when(F.isnotnull("position"), F.coalesce(field("Ticker"), F.lit("")))
+    named = F.when(F.isnotnull("line_no"), F.coalesce("line_ticker", F.lit("")))
     return {"foreign_rows": F.count_if(named != F.col("ticker")), "tickers_inside": F.sort_array(F.collect_set(named))}
 
 
@@ -68,7 +67,7 @@ def duplicate_measures() -> dict[str, Column]:
 
 def missing_value_measures() -> dict[str, Column]:
     """How many lines have no text for each price and for the volume."""
-    return {count: F.count("position") - F.count_if(field(name) != "") for name, count in MISSING_COUNTS.items()}
+    return {count: F.count_if(EMPTY_FLAGS[name]) for name, count in MISSING_COUNTS.items()}
 
 
 def price_rule_measures() -> dict[str, Column]:
@@ -76,7 +75,7 @@ def price_rule_measures() -> dict[str, Column]:
     return {
         **{count: F.count_if(F.col(price) < 0) for price, count in NEGATIVE_COUNTS.items()},
         "high_below_low": F.count_if(F.col("high_price") < F.col("low_price")),
-        "zero_volume_days": F.count_if(parse_decimal(field("Volume")) == 0),
+        "zero_volume_days": F.count_if("has_zero_volume"),
     }
 
 
@@ -255,6 +254,12 @@ def worst_gaps(profile: DataFrame, count: int) -> DataFrame:
     return top_ranked(gaps, [-F.col("missing_days"), "file_path"], count, "gap_rank")
 
 
+def top_mismatch_tickers(profile: DataFrame, count: int) -> DataFrame:
+    """The tickers with the most files that have a ticker issue of any kind."""
+    files = issue_table(profile, "ticker").groupBy("ticker").agg(F.count("*").alias("issue_files"))
+    return top_ranked(files, [-F.col("issue_files"), "ticker"], count, "ticker_rank")
+
+
 def _readable_headers(profile: DataFrame) -> DataFrame:
     return _files_with(profile, _issue(F.col("is_readable"), header=F.col("header")))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.aggregates import day_of_greatest, day_of_least
@@ -125,12 +125,16 @@ def unusual_volumes(bars: DataFrame, deviations: float) -> DataFrame:
     )
 
 
-def big_moves(bars: DataFrame, threshold_pct: float) -> DataFrame:
-    """The bars whose close moved more than the threshold, up or down."""
+def is_big_move(threshold_pct: float) -> Column:
+    """Whether a bar's ``change_pct`` passes the threshold, up or down."""
     size = F.abs("change_pct")
     # The plain comparison spares most bars the slow decimal arithmetic of the exact one.
-    is_big = (size > threshold_pct) & (comparable(size) > threshold_pct)
-    return with_changes(bars).where(is_big).select(*MOVE_COLUMNS)
+    return (size > threshold_pct) & (comparable(size) > threshold_pct)
+
+
+def big_moves(bars: DataFrame, threshold_pct: float) -> DataFrame:
+    """The bars whose close moved more than the threshold."""
+    return with_changes(bars).where(is_big_move(threshold_pct)).select(*MOVE_COLUMNS)
 
 
 def worst_drops(changes: DataFrame) -> DataFrame:

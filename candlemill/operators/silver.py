@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from candlemill.functions.numbers import DECIMAL_PATTERN, finite_or_null
 from candlemill.operators.bars import BAR_KEY, BAR_VALUES, PRICES, keep_least
 from candlemill.operators.day_masks import MASK_KEY, runs_with_repeats, with_mask_no
 from candlemill.operators.instruments import with_sector
-from candlemill.operators.joins import broadcast_or_salted_join, lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join
 from candlemill.operators.series import with_iterated_ema, with_sma
 from candlemill.workspace import materialise
 
@@ -38,11 +40,11 @@ ARCHIVE_AS_SILVER = {
 ARCHIVE_SELECT = [f"{expression} AS {name}" for name, expression in ARCHIVE_AS_SILVER.items()]
 
 
-def bars_from_bronze(bronze: DataFrame) -> DataFrame:
-    """One bar per ticker and UTC day: the first usable line, by file path and line number."""
+def bars_from_bronze(bronze: DataFrame, local_days: bool = False) -> DataFrame:
+    """One bar per ticker and UTC day, or ``local_day``: the first usable line, by file path and line number."""
     usable = bronze.dropna(subset=["ticker", "bar_time"]).where(F.col("close_price") > 0)
-    origin = ["file_path", "line_no"]
-    dated = usable.select("ticker", utc_day(F.col("bar_time")).alias("trade_date"), *SILVER_VALUES, *origin)
+    origin, day = ["file_path", "line_no"], F.col("local_day") if local_days else utc_day(F.col("bar_time"))
+    dated = usable.select("ticker", day.alias("trade_date"), *SILVER_VALUES, *origin)
     return keep_least(dated, BAR_KEY, origin).drop(*origin)
 
 
@@ -121,12 +123,15 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
 def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
     """The target after an upsert, with each row's ``change_kind``: updated, inserted or kept.
 
-    ``changes`` has one row per key, which takes the place of all target rows with that key.
+    ``changes`` has one row per key, which takes the place of all target rows with that key. It is computed
+    once. Target rows with a null in their key can't be replaced, and bypass the join.
     """
-    keys = list(keys)
+    keys, is_keyed = list(keys), reduce(and_, map(F.isnotnull, keys))
     values = [name for name in target.columns if name != "change_kind"]
     known = target.select(*keys, F.lit("updated").alias("change_kind")).distinct()
-    applied = changes.select(*values).join(known, keys, "left").fillna({"change_kind": "inserted"})
-    replaced = known.join(changes, keys, "left_semi").select(*keys)
-    kept = lookup_join(target, replaced, keys, "left_anti").withColumn("change_kind", F.lit("kept"))
-    return kept.select(*values, "change_kind").unionByName(applied)
+    applied = materialise(changes.select(*values).join(known, keys, "left").fillna({"change_kind": "inserted"}))
+    replaced = applied.where(F.col("change_kind") == "updated").select(*keys)
+    keyed = target.where(is_keyed).withColumn("row_id", F.xxhash64(*values))
+    unmatched = broadcast_or_salted_join(keyed, replaced, keys, "left_anti", row_id="row_id").select(*values)
+    kept = unmatched.union(target.where(~is_keyed).select(*values))
+    return kept.withColumn("change_kind", F.lit("kept")).unionByName(applied)

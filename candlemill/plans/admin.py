@@ -159,11 +159,50 @@ def table_schema_change(
     return spark.table(table)
 
 
+def required_columns_load(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    source: str = "archive_bars",
+    table: str = "checked_bars",
+    required: Sequence[str] = ("ticker", "bar_time", "close_price"),
+) -> DataFrame:
+    """Load an input table anew into one with NOT NULL columns, and list its columns with their nullability and nulls.
+
+    Rows with a null in a required column go to ``<table>_refused``, now and in later inserts and imports.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    rows, target = read_table(spark, data_dir, source), workspace.table(table)
+    both = [target, target + tables.REFUSED_SUFFIX]
+    for name in both:
+        tables.drop_table(spark, name)
+    tables.create_table(spark, target, dict(rows.dtypes), required=required)
+    tables.insert_rows(rows, target)
+
+    nulls = F.array(*(F.count_if(F.isnull(name)) for name in rows.columns))
+    counts = F.struct(nulls.alias("nulls"), F.count("*").alias("rows"))
+    stored, refused = (spark.table(name).agg(counts).scalar() for name in both)
+    return (
+        browse.list_columns(spark, workspace.database)
+        .where(F.col("table_name") == table.lower())
+        .drop("table_name")
+        .withColumns(
+            {
+                "stored_nulls": F.get(stored["nulls"], F.col("column_no") - 1),
+                "refused_nulls": F.get(refused["nulls"], F.col("column_no") - 1),
+                "stored_rows": stored["rows"],
+                "refused_rows": refused["rows"],
+            }
+        )
+    )
+
+
 def catalog_common_columns(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """List the columns of all input tables and others in the database, and mark those shared between tables."""
     workspace = workspace or Workspace.scratch(spark)
     tables.register_inputs(workspace, data_dir, *SCHEMAS)
-    return browse.mark_shared_columns(browse.list_columns(spark, workspace.database))
+    return browse.mark_shared_columns(browse.list_columns(spark, workspace.database).drop("is_nullable"))
 
 
 def adhoc_sql_run(

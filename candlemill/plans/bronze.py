@@ -12,6 +12,9 @@ from candlemill.sources.landing import landed_files
 from candlemill.sources.tables import read_table
 from candlemill.workspace import Workspace, materialise, new_run_id
 
+# What a parsed line holds beyond the needs of a plain load.
+UNLOADED_COLUMNS = ("local_day", "has_zero_volume", *landed.EMPTY_FLAGS.values())
+
 
 def publish_quarantine(report: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace ``quarantined_files`` by the rejected files of a load report, and return it as stored."""
@@ -28,9 +31,9 @@ def bar_files_to_bronze(
 ) -> DataFrame:
     """Combine per-ticker CSV files with drifting headers into one typed table, and quarantine the invalid files."""
     workspace = workspace or Workspace.scratch(spark)
-    pieces = landed.file_pieces(landed_files(spark, data_dir, landing_dir))
-    rejected = publish_quarantine(landed.assess_files(pieces), workspace)
-    return publish_bronze(landed.bronze_rows(pieces, rejected), workspace)
+    lines = materialise(landed.parse_files(landed_files(spark, data_dir, landing_dir)).drop(*UNLOADED_COLUMNS))
+    rejected = publish_quarantine(landed.assess_files(lines), workspace)
+    return publish_bronze(landed.bronze_rows(lines, rejected), workspace)
 
 
 def bar_files_load_report(
@@ -38,7 +41,7 @@ def bar_files_load_report(
 ) -> DataFrame:
     """Tell for each landed file whether it loads and why not, and add the rejected ones to ``reject_log``."""
     workspace = workspace or Workspace.scratch(spark)
-    report = materialise(landed.assess_files(landed.file_pieces(landed_files(spark, data_dir, landing_dir))))
+    report = materialise(landed.assess_files(landed.parse_files(landed_files(spark, data_dir, landing_dir))))
     rejected = landed.rejected_files(report).withColumn("run_id", F.lit(new_run_id()))
     rejected.write.mode("append").parquet(workspace.path("reject_log"))
     return report

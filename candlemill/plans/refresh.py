@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_day
 from candlemill.operators import landed, quality, repair
+from candlemill.operators.joins import broadcast_or_salted_join
 from candlemill.operators.quality import Expectations
 from candlemill.operators.silver import bars_from_bronze, records_per_ticker
 from candlemill.plans import bronze, silver, validation
@@ -23,22 +24,29 @@ def market_refresh_full_run(
     *,
     landing_dir: str | None = None,
     expectations: Expectations = Expectations(),
+    local_days: bool = False,
 ) -> DataFrame:
     """Validate and repair the landed files, build bronze, silver, the union view and gold, and return gold.
 
     The files come from the folder tree ``landing_dir``, or else from the ``bar_files`` table. They are never changed.
     The tables go to the workspace's database. Every step replaces its own output whole, so after a stop at any point
-    the job is simply started again.
+    the job is simply started again. Silver's days are UTC days, or with ``local_days`` those that the files write.
     """
     workspace = workspace or Workspace.scratch(spark)
-    pieces = landed.file_pieces(landed_files(spark, data_dir, landing_dir))
+    parsed = landed.parse_files(landed_files(spark, data_dir, landing_dir))
+    lines = materialise(parsed if local_days else parsed.drop("local_day"))
     measures = {**quality.issue_measures(expectations), **quality.flat_measures(expectations), **landed.load_measures()}
-    profile = materialise(landed.profile_files(pieces, measures))
+    profile = materialise(landed.profile_files(lines, measures))
     loads = landed.load_report(profile)
-    rows = _repaired_rows(pieces, profile, landed.rejected_files(loads), expectations.flat_year)
+
+    def publish_layers() -> DataFrame:
+        rows = landed.bronze_rows(lines, landed.rejected_files(loads), *(["local_day"] if local_days else []))
+        stored = bronze.publish_bronze(_repaired(rows, profile, expectations.flat_year), workspace)
+        return _publish_upper_layers(bars_from_bronze(stored, local_days), data_dir, workspace)
+
     gold, *_ = run_together(
         spark,
-        lambda: _publish_layers(rows, data_dir, workspace),
+        publish_layers,
         lambda: bronze.publish_quarantine(loads, workspace),
         lambda: validation.write_validation(profile, read_table(spark, data_dir, "master_tickers"), workspace),
         lambda: validation.write_good_tickers(profile, workspace),
@@ -46,12 +54,10 @@ def market_refresh_full_run(
     return gold
 
 
-def _publish_layers(rows: DataFrame, data_dir: str, workspace: Workspace) -> DataFrame:
-    """Replace bronze, silver, the union view and gold, each from the stored layer before it, and return gold."""
-    bars = bars_from_bronze(bronze.publish_bronze(rows, workspace))
+def _publish_upper_layers(bars: DataFrame, data_dir: str, workspace: Workspace) -> DataFrame:
+    """Replace silver, the union view and gold, each from the stored layer before it, and return gold."""
     silver.publish_silver(bars, read_optional_table(workspace.spark, data_dir, "instruments"), workspace)
-    silver.register_archive(workspace, data_dir)
-    view = silver.publish_union_view(workspace)
+    view = silver.publish_union_view(workspace, data_dir)
     gold, _ = run_together(
         workspace.spark,
         lambda: silver.publish_sector_summary(records_per_ticker(view), workspace),
@@ -60,9 +66,9 @@ def _publish_layers(rows: DataFrame, data_dir: str, workspace: Workspace) -> Dat
     return gold
 
 
-def _repaired_rows(pieces: DataFrame, profile: DataFrame, rejected: DataFrame, year: int) -> DataFrame:
+def _repaired(rows: DataFrame, profile: DataFrame, year: int) -> DataFrame:
     """The bronze rows, with the flat candles of stale files jittered."""
     stale = quality.flat_shares(profile).where("is_flagged").select("file_path", "is_flagged")
-    rows = landed.bronze_rows(pieces.join(stale, "file_path", "left"), rejected, "is_flagged")
+    marked = broadcast_or_salted_join(rows, stale, ["file_path"], "left", row_id="line_no")
     chosen = F.col("is_flagged") & repair.is_flat_bar_of(year, utc_day(F.col("bar_time")))
-    return repair.jitter(rows, chosen, ["file_path", "line_no"]).drop("is_flagged")
+    return repair.jitter(marked, chosen, ["file_path", "line_no"]).drop("is_flagged")

@@ -7,24 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.catalog.publish import publish, recover_table, replace_table
-from candlemill.catalog.tables import register_inputs
+from candlemill.catalog.publish import publish, quoted, recover_table, replace_table
 from candlemill.functions.dates import utc_day
 from candlemill.operators import silver
 from candlemill.operators.bars import BAR_KEY, PRICES, clean_bars, newest_downloads
 from candlemill.operators.day_masks import bars_per_ticker, traded_days
 from candlemill.operators.instruments import with_sector
-from candlemill.sources.files import path_exists
+from candlemill.sources.files import absolute_path, path_exists
 from candlemill.sources.tables import read_optional_table, read_table, table_path
 from candlemill.workspace import Workspace
 
 
-def register_archive(workspace: Workspace, data_dir: str) -> None:
-    """Enter the archive into the workspace's database as ``archive_bars``, if there is one."""
-    if path_exists(workspace.spark, table_path(data_dir, "archive_bars")):
-        register_inputs(workspace, data_dir, "archive_bars")
-
-
 def publish_silver(bars: DataFrame, instruments: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace ``silver_bars`` after checking its row count and dates, report on it, and return it as stored."""
     table = workspace.table("silver_bars")
@@ -39,13 +32,18 @@ def publish_silver(bars: DataFrame, instruments: DataFrame, workspace: Workspace
     return workspace.spark.table(table)
 
 
-def publish_union_view(workspace: Workspace) -> DataFrame:
-    """Create or replace the view ``all_bars`` over silver and archive, and return it."""
-    spark, view = workspace.spark, workspace.table("all_bars")
-    tables = [workspace.table("silver_bars"), workspace.table("archive_bars")]
-    if absent := [table for table in tables if not recover_table(spark, table)]:
+def publish_union_view(workspace: Workspace, data_dir: str) -> DataFrame:
+    """Create or replace the view ``all_bars`` over silver and archive, and return it.
+
+    The view names the archive's input folder rather than a table. So it sees every new file, and no edit or upkeep of
+    a copy in the workspace can come between the two.
+    """
+    spark, view, table = workspace.spark, workspace.table("all_bars"), workspace.table("silver_bars")
+    archive = absolute_path(spark, table_path(data_dir, "archive_bars"))
+    sides = {table: recover_table(spark, table), archive: path_exists(spark, archive)}
+    if absent := [side for side, exists in sides.items() if not exists]:
         raise LookupError(f"The view {view} can't be created, because there is no table {' and no '.join(absent)}.")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {silver.union_view_query(*tables)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {silver.union_view_query(table, f'parquet.{quoted(archive)}')}")
     return spark.table(view)
 
 
@@ -73,9 +71,8 @@ def silver_moving_averages(spark: SparkSession, data_dir: str, workspace: Worksp
 def silver_union_view(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Build the silver table and publish one view over it and the older archive."""
     workspace = workspace or Workspace.scratch(spark)
-    register_archive(workspace, data_dir)
     silver_moving_averages(spark, data_dir, workspace)
-    view = publish_union_view(workspace)
+    view = publish_union_view(workspace, data_dir)
     report_repeated_days(view, workspace)
     return view
 

@@ -1,124 +1,201 @@
-"""Questions about stocks and sectors: rankings, screens and correlations."""
+"""Questions about stocks and sectors: rankings, screens and correlations.
+
+A question covers the ``tickers`` that it names, or else all. It reads the stored ``table`` of clean bars that it
+names, such as a workspace's ``silver_bars``, or else cleans the feed.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import in_year
+from candlemill.catalog.publish import recover_table
 from candlemill.operators import instruments, screens
-from candlemill.operators.bars import PRICES, clean_bars, latest_day, year_with_bar_before
+from candlemill.operators.bars import clean_bars
 from candlemill.operators.correlation import correlation_within_lists
-from candlemill.operators.series import with_changes
-from candlemill.sources.tables import read_table
+from candlemill.operators.market import Market
+from candlemill.operators.questions import BIG_STOCK_MOVE_PCT, TOP_CLOSES, UNUSUAL_DEVIATIONS, answer_questions
+from candlemill.plans.silver import silver_moving_averages
+from candlemill.sources.tables import frame_of, read_table
+from candlemill.workspace import Workspace, materialise
 
 YEAR = 2024
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(read_table(spark, data_dir, "daily_bars"))
-
-
-def _bars_of(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return _bars(spark, data_dir).where(in_year(F.col("trade_date"), year))
-
-
-def _changes_of(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    bars = year_with_bar_before(read_table(spark, data_dir, "daily_bars"), year, PRICES)
-    return with_changes(bars).where(in_year(F.col("trade_date"), year))
+def _market(spark: SparkSession, data_dir: str, table: str | None, tickers: Sequence[str] = ()) -> Market:
+    rows = spark.table(table) if table else read_table(spark, data_dir, "daily_bars")
+    return Market(rows, is_clean=bool(table), choose=partial(instruments.among, tickers=tickers))
 
 
-def _today(spark: SparkSession, data_dir: str, today: date | None) -> Column:
-    return F.lit(today or latest_day(read_table(spark, data_dir, "daily_bars"))).cast("date")
-
-
-def ticker_year_profile(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+def stored_ticker_questions_run(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    table: str | None = None,
+    tickers: Sequence[str] = (),
+    year: int = YEAR,
+) -> DataFrame:
+    """Answer the usual price and volume questions about named tickers from the silver table, one row per ticker.
+
+    The tickers default to those of the watch lists. The table defaults to the workspace's ``silver_bars``, which is
+    built only if it isn't there.
+    """
+    if not table:
+        workspace = workspace or Workspace.scratch(spark)
+        if not recover_table(spark, table := workspace.table("silver_bars")):
+            silver_moving_averages(spark, data_dir, workspace)
+    if tickers:
+        listed = frame_of(spark, ({"ticker": ticker} for ticker in tickers), "ticker string")
+    else:
+        listed = read_table(spark, data_dir, "watch_lists").select(F.col("symbol").alias("ticker"))
+    named = materialise(listed.dropna().distinct())
+    market = Market(spark.table(table), is_clean=True, choose=partial(instruments.among_stored, tickers=named))
+    return answer_questions(named, market, year)
+
+
+def ticker_year_profile(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, tickers: Sequence[str] = (), table: str | None = None
+) -> DataFrame:
     """Compare tickers by their mean close, mean volume and busiest day of a year."""
-    return screens.trading_profile(_bars_of(spark, data_dir, year))
+    return screens.trading_profile(_market(spark, data_dir, table, tickers).bars_of(year))
 
 
-def top_volume_days(spark: SparkSession, data_dir: str, *, year: int = YEAR, count: int = 10) -> DataFrame:
+def top_volume_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = YEAR,
+    count: int = 10,
+    tickers: Sequence[str] = (),
+    table: str | None = None,
+) -> DataFrame:
     """Find the trading days with the highest volume of a year, over all tickers."""
-    return screens.busiest_days(_bars_of(spark, data_dir, year), count)
+    return screens.busiest_days(_market(spark, data_dir, table, tickers).bars_of(year), count)
 
 
 def top_closes_last_month(
-    spark: SparkSession, data_dir: str, *, today: date | None = None, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date | None = None,
+    count: int = TOP_CLOSES,
+    tickers: Sequence[str] = (),
+    table: str | None = None,
 ) -> DataFrame:
     """Find each ticker's highest closes of the month up to ``today``, by default the latest day with a bar."""
-    day, end = F.col("trade_date"), _today(spark, data_dir, today)
-    return screens.highest_closes(_bars(spark, data_dir).where((day > F.add_months(end, -1)) & (day <= end)), count)
+    return screens.highest_closes(_market(spark, data_dir, table, tickers).last_month(today), count)
 
 
 def latest_prices(
-    spark: SparkSession, data_dir: str, *, today: date | None = None, days: int = 7, count: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date | None = None,
+    days: int = 7,
+    count: int = 20,
+    tickers: Sequence[str] = (),
+    table: str | None = None,
 ) -> DataFrame:
     """Show the newest closes of the days up to ``today``, by default the latest day with a bar."""
-    end = _today(spark, data_dir, today)
-    recent = _bars(spark, data_dir).where(F.col("trade_date").between(F.date_sub(end, days), end))
-    return screens.newest_closes(recent, count)
+    return screens.newest_closes(_market(spark, data_dir, table, tickers).last_days(days, today), count)
 
 
 def recent_candles(
-    spark: SparkSession, data_dir: str, *, today: date | None = None, days: int = 30, tickers: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date | None = None,
+    days: int = 30,
+    tickers: Sequence[str] = (),
+    table: str | None = None,
 ) -> DataFrame:
     """Fetch the last days' candles of some tickers, by default all, for charting."""
-    end = _today(spark, data_dir, today)
-    recent = _bars(spark, data_dir).where(F.col("trade_date").between(F.date_sub(end, days), end))
-    return screens.chart_candles(instruments.among(recent, tickers))
+    return screens.chart_candles(_market(spark, data_dir, table, tickers).last_days(days, today))
 
 
-def monthly_top_gainers(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+def monthly_top_gainers(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, tickers: Sequence[str] = (), table: str | None = None
+) -> DataFrame:
     """Find the ticker with the greatest gain in each month of a year."""
-    return screens.top_gainer_per_month(_bars_of(spark, data_dir, year))
+    return screens.top_gainer_per_month(_market(spark, data_dir, table, tickers).bars_of(year))
 
 
-def unusual_volume_days(spark: SparkSession, data_dir: str, *, year: int = YEAR, deviations: float = 2) -> DataFrame:
+def unusual_volume_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = YEAR,
+    deviations: float = UNUSUAL_DEVIATIONS,
+    tickers: Sequence[str] = (),
+    table: str | None = None,
+) -> DataFrame:
     """Find the days on which a ticker traded far more than it usually did that year."""
-    return screens.unusual_volumes(_bars_of(spark, data_dir, year), deviations)
+    return screens.unusual_volumes(_market(spark, data_dir, table, tickers).bars_of(year), deviations)
 
 
-def big_price_moves(spark: SparkSession, data_dir: str, *, stock_pct: float = 5, coin_pct: float = 10) -> DataFrame:
+def big_price_moves(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stock_pct: float = BIG_STOCK_MOVE_PCT,
+    coin_pct: float = 10,
+    tickers: Sequence[str] = (),
+    table: str | None = None,
+) -> DataFrame:
     """List the days on which a stock or a coin moved by more than the threshold for its kind."""
-    stocks = screens.big_moves(_bars(spark, data_dir), stock_pct)
-    coins = screens.big_moves(clean_bars(read_table(spark, data_dir, "crypto_bars"), "quote_id"), coin_pct)
+    stocks = screens.big_moves(_market(spark, data_dir, table, tickers).bars(), stock_pct)
+    quotes = instruments.among(read_table(spark, data_dir, "crypto_bars"), tickers)
+    coins = screens.big_moves(clean_bars(quotes, "quote_id"), coin_pct)
     return stocks.select(F.lit("stock").alias("asset_class"), "*").union(coins.select(F.lit("crypto"), "*"))
 
 
-def biggest_daily_drop(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+def biggest_daily_drop(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, tickers: Sequence[str] = (), table: str | None = None
+) -> DataFrame:
     """Find each ticker's worst loss from one bar to the next in a year."""
-    return screens.worst_drops(_changes_of(spark, data_dir, year))
+    return screens.worst_drops(_market(spark, data_dir, table, tickers).changes_of(year))
 
 
-def volatility_ranking(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+def volatility_ranking(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, tickers: Sequence[str] = (), table: str | None = None
+) -> DataFrame:
     """Rank all tickers by how much their daily changes varied in a year."""
-    return screens.rank_by_volatility(_changes_of(spark, data_dir, year))
+    return screens.rank_by_volatility(_market(spark, data_dir, table, tickers).changes_of(year))
 
 
-def most_volatile_week_candles(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+def most_volatile_week_candles(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, tickers: Sequence[str] = (), table: str | None = None
+) -> DataFrame:
     """Fetch the candles of each ticker's most volatile week of a year."""
-    return screens.most_volatile_weeks(_changes_of(spark, data_dir, year))
+    return screens.most_volatile_weeks(_market(spark, data_dir, table, tickers).changes_of(year))
 
 
-def above_30_day_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_30_day_average(
+    spark: SparkSession, data_dir: str, *, tickers: Sequence[str] = (), table: str | None = None
+) -> DataFrame:
     """Screen for tickers whose latest close is above the mean of their last thirty."""
-    return screens.above_average(_bars(spark, data_dir), 30)
+    return screens.above_average(_market(spark, data_dir, table, tickers).bars(), 30)
 
 
 def consistent_growth_stocks(
-    spark: SparkSession, data_dir: str, *, year: int = YEAR, sector: str = "Technology"
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, sector: str = "Technology", table: str | None = None
 ) -> DataFrame:
     """Screen a sector for stocks whose month-end close rose in every month of a year."""
     members = instruments.listed_tickers(read_table(spark, data_dir, "instruments"), F.col("sector") == sector)
-    return screens.rising_every_month(instruments.only_tickers(_bars_of(spark, data_dir, year), members))
+    return screens.rising_every_month(instruments.only_tickers(_market(spark, data_dir, table).bars_of(year), members))
 
 
-def watchlist_pair_correlation(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+def watchlist_pair_correlation(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, table: str | None = None
+) -> DataFrame:
     """Correlate a year's closes of every two tickers that share a watch list, to show which move together."""
-    return correlation_within_lists(_bars_of(spark, data_dir, year), read_table(spark, data_dir, "watch_lists"))
+    bars = _market(spark, data_dir, table).bars_of(year)
+    return correlation_within_lists(bars, read_table(spark, data_dir, "watch_lists"))
 
 
 def sector_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +205,9 @@ def sector_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sector_size_and_volume(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+def sector_size_and_volume(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, table: str | None = None
+) -> DataFrame:
     """Compare sectors by their number of instruments and their mean daily volume in a year."""
-    return instruments.sector_volumes(read_table(spark, data_dir, "instruments"), _bars_of(spark, data_dir, year))
+    bars = _market(spark, data_dir, table).bars_of(year)
+    return instruments.sector_volumes(read_table(spark, data_dir, "instruments"), bars)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import instruments, quality
-from candlemill.operators.landed import file_pieces, profile_files
+from candlemill.operators.landed import parse_files, profile_files
 from candlemill.sources.files import write_csv
 from candlemill.sources.landing import landed_files
 from candlemill.sources.tables import read_table
@@ -17,10 +17,15 @@ WORKERS = 6
 
 def symbol_list_merge(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Merge the watch lists' symbols into the workspace's copy of the master list, and report how it grew."""
-    workspace = workspace or Workspace.scratch(spark)
     merged = instruments.merge_symbol_lists(
         read_table(spark, data_dir, "master_tickers"), read_table(spark, data_dir, "watch_lists")
     )
+    write_master_list(merged, workspace or Workspace.scratch(spark))
+    return merged
+
+
+def write_master_list(merged: DataFrame, workspace: Workspace) -> None:
+    """Replace the workspace's copy of the master list by the merged symbols, sorted, and report how it grew."""
     lengths = Observation()
     measured = merged.orderBy("symbol").observe(
         lengths,
@@ -30,7 +35,6 @@ def symbol_list_merge(spark: SparkSession, data_dir: str, workspace: Workspace |
     )
     write_csv(measured.select(F.col("symbol").alias("Symbol")), workspace.path("master_list"))
     workspace.report("master_list", **lengths.get)
-    return merged
 
 
 def symbol_country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def pending_ticker_fetch_plan(
 ) -> DataFrame:
     """Resume a download: deal the listed tickers that have no good file yet out to the workers, a list for each."""
     workspace = workspace or Workspace.scratch(spark)
-    profile = profile_files(file_pieces(landed_files(spark, data_dir, landing_dir)), quality.ticker_measures())
+    profile = profile_files(parse_files(landed_files(spark, data_dir, landing_dir)), quality.ticker_measures())
     standing = quality.ticker_standing(profile)
     pending = instruments.pending_tickers(read_table(spark, data_dir, "master_tickers"), standing)
     plan = instruments.deal_to_workers(pending, workers)

@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.catalog import advice, tuning
-from candlemill.catalog.browse import estimate_row_counts
-from candlemill.catalog.publish import Layout, location_of, new_location, recover_table
+from candlemill.catalog import advice, space, tuning
+from candlemill.catalog.browse import estimate_row_counts, list_objects
+from candlemill.catalog.publish import Layout, describe, location_of, new_location, recover_table
 from candlemill.catalog.tables import register_inputs
 from candlemill.functions.numbers import finite_or_null
 from candlemill.session import run_together
@@ -36,7 +36,10 @@ BLOOM_ADVICE_SCHEMA = (
     "table_name string, column_name string, row_count bigint, distinct_count bigint, distinct_ratio double, "
     "is_candidate boolean, is_chosen boolean"
 )
-SETTINGS_SCHEMA = "table_name string, num_rows bigint, size_in_bytes bigint, setting string, value string"
+SPACE_SCHEMA = (
+    "table_name string, row_count bigint, ticker_count bigint, freed_rows bigint, freed_bytes bigint, "
+    "live_bytes bigint, leftover_files bigint"
+)
 
 
 def _profiles(
@@ -74,20 +77,6 @@ def bloom_filter_advice(spark: SparkSession, data_dir: str, *, tables: Sequence[
     return frame_of(spark, rows, BLOOM_ADVICE_SCHEMA)
 
 
-def session_settings_advice(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, tables: Sequence[str] = LARGE_TABLES
-) -> DataFrame:
-    """Analyse each table, and suggest memory, shuffle and broadcast settings for its size."""
-    registered = register_inputs(workspace or Workspace.scratch(spark), data_dir, *tables)
-    statistics = run_together(spark, *(partial(tuning.compute_statistics, spark, table) for table in registered))
-    rows = [
-        {"table_name": table, **figures, "setting": setting, "value": value}
-        for table, figures in zip(tables, statistics, strict=True)
-        for setting, value in advice.suggest_settings(figures["size_in_bytes"]).items()
-    ]
-    return frame_of(spark, rows, SETTINGS_SCHEMA)
-
-
 def approx_row_counts(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = ("instruments", *LARGE_TABLES), seed: int = 0
 ) -> DataFrame:
@@ -102,23 +91,55 @@ def optimise_all_tables(
     *,
     inputs: Sequence[str] = LARGE_TABLES,
     layout_only: bool = False,
+    cache: bool = True,
 ) -> DataFrame:
     """Compact, bucket, sort and analyse every table of the workspace's database, without changing a row.
 
     The ``inputs`` are entered into the database first, the feed together with its view ``recent_bars``. Name none to
-    work only on what is there.
+    work only on what is there. Reports tell the suggested settings, the cached tables and the superseded folders.
     """
     workspace = workspace or Workspace.scratch(spark)
     feed, view = workspace.table("daily_bars"), workspace.table("recent_bars")
     if feed in register_inputs(workspace, data_dir, *inputs):
         spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT * FROM {feed} WHERE trade_date >= DATE '2025-01-01'")
-    outcomes = tuning.optimise_database(spark, workspace.database, layout_only=layout_only)
+    outcomes = tuning.optimise_database(spark, workspace.database, layout_only=layout_only, cache=cache)
     if not layout_only:
         settings = {outcome.object_name: outcome.suggested_settings for outcome in outcomes if outcome.optimised}
         workspace.report("suggested_settings", tables=settings)
+        workspace.report("cached_tables", tables=[outcome.object_name for outcome in outcomes if outcome.cached])
+    report_superseded(workspace)
     return frame_of(spark, map(asdict, outcomes), OUTCOME_SCHEMA)
 
 
+def report_superseded(workspace: Workspace, *, free: bool = False) -> list[space.SupersededFolder]:
+    """Report each superseded folder of the workspace's tables with its bytes; with ``free``, delete this run's."""
+    has_tables = workspace.spark.catalog.databaseExists(workspace.database)
+    folders = space.superseded_folders(workspace.spark, workspace.database, free=free) if has_tables else []
+    workspace.report("superseded_folders", folders=list(map(asdict, folders)))
+    return folders
+
+
+def reclaim_space(workspace: Workspace) -> DataFrame:
+    """Free the table versions that any job of this run wrote and superseded, and measure every table afterwards."""
+    spark, folders = workspace.spark, report_superseded(workspace, free=True)
+
+    def measure(name: str) -> dict[str, str | int | None]:
+        live, old = spark.table(workspace.table(name)), [folder for folder in folders if folder.table_name == name]
+        tickers = F.count_distinct("ticker") if "ticker" in live.columns else F.lit(None)
+        return {
+            "table_name": name,
+            **live.agg(F.count("*").alias("row_count"), tickers.alias("ticker_count")).first().asDict(),
+            "freed_rows": sum(folder.row_count for folder in old if folder.freed),
+            "freed_bytes": sum(folder.size_bytes for folder in old if folder.freed),
+            "live_bytes": tuning.table_size(spark, workspace.table(name)),
+            "leftover_files": sum(folder.data_files for folder in old if not folder.freed),
+        }
+
+    names = list_objects(spark, workspace.database)
+    tables = [name for name in names if describe(spark, workspace.table(name))["type"] != "VIEW"]
+    return frame_of(spark, run_together(spark, *(partial(measure, name) for name in tables)), SPACE_SCHEMA)
+
+
 def bucketed_sorted_rewrite(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, buckets: int = 32
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import quality
-from candlemill.operators.landed import data_files, file_pieces, profile_files
+from candlemill.operators.landed import data_files, parse_files, profile_files
 from candlemill.operators.quality import Expectations
 from candlemill.session import run_together
 from candlemill.sources.files import write_csv
@@ -21,12 +21,13 @@ from candlemill.sources.tables import frame_of, read_table
 from candlemill.workspace import Workspace, materialise
 
 REPORTED_FILES = 10
+REPORTED_TICKERS = 10
 
 
 def _profile(
     spark: SparkSession, data_dir: str, landing_dir: str | None, measures: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    return profile_files(file_pieces(landed_files(spark, data_dir, landing_dir)), measures)
+    return profile_files(parse_files(landed_files(spark, data_dir, landing_dir)), measures)
 
 
 def write_validation(profile: DataFrame, master_tickers: DataFrame, workspace: Workspace) -> DataFrame:
@@ -38,16 +39,22 @@ def write_validation(profile: DataFrame, master_tickers: DataFrame, workspace: W
     def write(rows: DataFrame, *folder: str, **options: list[str]) -> partial:
         return partial(write_csv, rows, workspace.path("validation", *folder), **options)
 
-    totals, worst, *_ = run_together(
+    totals, worst, mismatched, *_ = run_together(
         workspace.spark,
         summary.first,
         quality.worst_gaps(profile, REPORTED_FILES).collect,
+        quality.top_mismatch_tickers(profile, REPORTED_TICKERS).collect,
         write(tickers_by_issue, "tickers_by_issue", partition_by=["issue"]),
         write(problems.select("ticker").orderBy("ticker"), "problem_tickers"),
         write(quality.tickers_without_file(master_tickers, profile).orderBy("ticker"), "missing_tickers"),
         *(write(quality.issue_table(profile, kind), "issues", kind) for kind in quality.ISSUES),
     )
-    workspace.report("validation", **totals.asDict(), files_missing_most_days=[file.asDict() for file in worst])
+    workspace.report(
+        "validation",
+        **totals.asDict(),
+        files_missing_most_days=[file.asDict() for file in worst],
+        top_mismatch_tickers=[ticker.asDict() for ticker in mismatched],
+    )
     return frame_of(workspace.spark, [totals.asDict()], summary.schema.toDDL())
 
 
@@ -101,6 +108,13 @@ def file_ticker_mismatches(spark: SparkSession, data_dir: str, *, landing_dir: s
     return quality.issue_table(_profile(spark, data_dir, landing_dir, quality.ticker_measures()), "ticker")
 
 
+def top_mismatch_tickers(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, count: int = REPORTED_TICKERS
+) -> DataFrame:
+    """Name the tickers with the most files that fail the ticker check."""
+    return quality.top_mismatch_tickers(_profile(spark, data_dir, landing_dir, quality.ticker_measures()), count)
+
+
 def file_duplicate_dates(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Find the files that hold the same date more than once."""
     return quality.issue_table(_profile(spark, data_dir, landing_dir, quality.duplicate_measures()), "duplicate_dates")

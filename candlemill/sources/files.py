@@ -104,10 +104,17 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return path if location.isAbsolute() else file_system.makeQualified(location).toString()
 
 
-def absolute_uri_path(spark: SparkSession, path: str) -> str:
-    """A path from the root of its file system, percent-encoded as in the URIs of Spark's file metadata."""
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """A path as a percent-encoded URI that names its file system."""
     file_system, location = hadoop_location(spark, path)
-    return file_system.makeQualified(location).toUri().getRawPath()
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly inside one, such as a table's versions; none if it is absent."""
+    file_system, location = hadoop_location(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -1,15 +1,32 @@
-"""The landing folder: a tree of CSV files, each of which should hold one ticker's bars."""
+"""The landing folder: a tree of CSV files, each of which should hold one ticker's bars.
+
+Spark's file sources pass over empty files and over names that start with ``.`` or ``_``, but ``.DJI`` is a ticker like
+any other, and an empty file must be reported. So tasks list and read the tree through Arrow, which reaches shared
+disks, HDFS, S3, Google Cloud Storage and Azure. No list of paths passes through the driver.
+"""
 
 from __future__ import annotations
 
+import math
+import re
+from functools import partial, reduce
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.sources.files import absolute_uri_path
-from candlemill.sources.tables import read_table
+from candlemill.kernels import folders
+from candlemill.sources.files import absolute_uri, path_exists
+from candlemill.sources.tables import frame_of, read_table
+from candlemill.workspace import materialise
+
+# Folders with reports and backups.
+SKIPPED_FOLDERS = r"(?:\A|/)(?:validation_results|_[^/]*)/"
 
-WHOLE_CSV_FILES = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+LISTING_SCHEMA = "path string, size bigint, landed_at timestamp"
+BYTES_PER_TASK = 64 * 2**20
+# Opening a file takes about as long as reading this much.
+BYTES_PER_OPENING = 2**16
 
 
 def landed_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -18,39 +35,52 @@ def landed_files(spark: SparkSession, data_dir: str, landing_dir: str | None = N
 
 
 def read_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every ``.csv`` file below a folder, in the layout of the ``bar_files`` table.
+    """Every data file below a folder, in the layout of the ``bar_files`` table."""
+    return read_listed(list_folder(spark, landing_dir), landing_dir)
 
-    Files are read whole because each has a header of its own, whereas Spark's CSV reader applies one schema to
-    all files by position. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-    """
-    scan = spark.read.load(landing_dir, **WHOLE_CSV_FILES)
-    filled = _as_bar_files(scan, landing_dir)
-    # Scans pass over files of zero bytes, but these must be reported too. The scan's own listing still has them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = (
-        listed.select(_file_path(spark, F.col("uri"), landing_dir))
-        .where(F.col("file_path").endswith(".csv"))
-        .join(filled.select("file_path"), "file_path", "left_anti")
-    )
-    return filled.unionByName(empty.withColumn("csv_text", F.lit("")), allowMissingColumns=True)
 
+def list_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored listing of all ``.csv`` files outside report and backup folders, made level by level."""
+    if not path_exists(spark, landing_dir):
+        raise FileNotFoundError(f"There is no folder {landing_dir}.")
+    list_folders = partial(folders.list_folders, root_uri=_arrow_uri(spark, landing_dir))
+    waiting, levels = frame_of(spark, [{"path": ""}], "path string"), []
+    while count := waiting.count():
+        spread = waiting.repartition(min(count, spark.sparkContext.defaultParallelism), "path")
+        level = spread.mapInArrow(list_folders, "path string, is_folder boolean, size bigint, landed_at timestamp")
+        levels.append(materialise(level))
+        waiting = levels[-1].where(F.col("is_folder") & ~F.concat("path", F.lit("/")).rlike(SKIPPED_FOLDERS))
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.col("path").endswith(".csv")).drop("is_folder")
 
-def stream_folder(spark: SparkSession, landing_dir: str, bytes_per_batch: int) -> DataFrame:
-    """The same as a stream of arriving files, less the empty ones. Files must be moved into place when complete."""
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return _as_bar_files(reader.load(landing_dir, **WHOLE_CSV_FILES, maxBytesPerTrigger=bytes_per_batch), landing_dir)
 
+def shares_of(listing: DataFrame, bytes_per_share: int) -> int:
+    """Into how many shares of about this size the listed files fall; none if there are no files."""
+    files, size = listing.agg(F.count("*"), F.sum(F.col("size") + BYTES_PER_OPENING)).first()
+    return min(files, math.ceil((size or 0) / bytes_per_share))
+
+
+def read_listed(listing: DataFrame, landing_dir: str) -> DataFrame:
+    """The listed files in the layout of the ``bar_files`` table, with paths from the folder's own name on.
+
+    Files are read whole because each has a header of its own, whereas Spark's CSV reader applies one schema to
+    all files by position.
+    """
+    spark = listing.sparkSession
+    root_uri = _arrow_uri(spark, landing_dir)
+
+    def read_texts(paths: pa.Array) -> pa.Array:
+        return folders.read_texts(paths, root_uri)
 
-def _as_bar_files(scan: DataFrame, landing_dir: str) -> DataFrame:
-    return scan.select(
-        _file_path(scan.sparkSession, F.col("_metadata.file_path"), landing_dir),
-        F.col("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    # The folder that was asked for is never a backup, whatever its name.
+    name = re.sub(SKIPPED_FOLDERS, "landing/", f"{landing_dir.rstrip('/').rpartition('/')[2]}/").rstrip("/")
+    tasks = max(shares_of(listing, BYTES_PER_TASK), spark.sparkContext.defaultParallelism + 1)
+    return listing.repartition(tasks, "path").select(
+        F.concat(F.lit(name), "path").alias("file_path"),
+        "landed_at",
+        # Marked as nondeterministic so that Spark never copies the call into a filter, and reads the file twice.
+        F.arrow_udf(read_texts, "string").asNondeterministic()("path").alias("csv_text"),
     )
 
 
-def _file_path(spark: SparkSession, uri: Column, landing_dir: str) -> Column:
-    """A file's path from the landing folder's own name on, so that the names of its parents never matter."""
-    parents = absolute_uri_path(spark, landing_dir).rpartition("/")[0]
-    inside = F.substr(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""), F.lit(len(parents) + 2))
-    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))).alias("file_path")
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", absolute_uri(spark, path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import is_present
 from candlemill.operators import landed, segments
 from candlemill.operators.bars import BAR_KEY, has_usable_close, keep_first
-from candlemill.operators.instruments import only_tickers
+from candlemill.operators.instruments import among_stored
 from candlemill.session import run_together
-from candlemill.sources.landing import stream_folder
+from candlemill.sources import landing
+from candlemill.sources.files import path_exists
 from candlemill.sources.tables import stream_table
-from candlemill.streaming.sink import Pace, Stream, StreamTable, with_shard
+from candlemill.streaming.sink import Pace, Stream, StreamTable, VersionedTable
 from candlemill.workspace import Workspace, store
 
 # Earlier years share this one's partition: few tickers reach back so far, and they bring those years all at once.
@@ -30,7 +33,7 @@ YEARS_SCHEMA = (
 )
 AVERAGES_SCHEMA = (
     "ticker string, last_date date, last_close double, bar_count bigint, daily_return_pct double, "
-    "cumulative_return_pct double, sma_20 double, ema_20 double, shard int"
+    "cumulative_return_pct double, sma_20 double, ema_20 double"
 )
 BRONZE_SCHEMA = (
     "file_path string, line_no int, source_file string, ticker string, bar_time timestamp, open_price double, "
@@ -88,11 +91,12 @@ def moving_averages_stream(
 
     Besides the closes, the job stores a summary of each ticker and year. A batch summarises again only the tickers
     and years that it touches, and a ticker's figures follow from its summaries without reading its history.
+    Summaries and figures are added as new versions, so no other ticker's rows are written again.
     """
     stream = Stream(workspace or Workspace.scratch(spark), "moving_averages")
     closes = stream.table("closes", CLOSES_SCHEMA, "bar_year")
-    years = stream.table("years", YEARS_SCHEMA, "bar_year")
-    averages = stream.table("averages", AVERAGES_SCHEMA, "shard")
+    years = VersionedTable(stream, "years", YEARS_SCHEMA, ("ticker", "bar_year"))
+    averages = VersionedTable(stream, "averages", AVERAGES_SCHEMA, ("ticker",))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         keys = _with_year(batch).select("ticker", "bar_year").distinct()
@@ -101,14 +105,13 @@ def moving_averages_stream(
             lambda: store(keys, stream.path("checkpoint", "touched")),
             lambda: merge_first_bars(closes, batch, batch_no),
         )
-        changed = closes.read(closes.partitions_of(touched)).join(touched, keys.columns, "left_semi")
-        years.upsert(segments.summarise(changed, "bar_year"), batch_no, keys.columns)
-        figures = segments.current_figures(only_tickers(years.read(), touched))
-        averages.upsert(with_shard(figures, "ticker"), batch_no, ["ticker"])
+        nearby = among_stored(closes.read(closes.partitions_of(touched)), touched)
+        years.write(segments.summarise(nearby.join(touched, keys.columns, "left_semi"), "bar_year"), batch_no)
+        averages.write(segments.current_figures(among_stored(years.read(batch_no), touched)), batch_no)
 
     feed = stream_table(spark, data_dir, "daily_bars", pace.bytes_per_batch)
     stream.run(feed.where(has_usable_close()).select(*BAR_KEY, "bar_id", "close_price"), apply, pace)
-    return averages.read().drop("shard")
+    return averages.read()
 
 
 def bar_files_stream_ingest(
@@ -134,17 +137,44 @@ def bar_files_stream_ingest(
         def write(table: StreamTable, rows: DataFrame) -> None:
             table.overwrite(rows.withColumn("batch_no", F.lit(batch_no)))
 
-        earlier = taken.read().where(F.col("batch_no") < batch_no)
-        pieces = landed.file_pieces(batch).join(earlier, "file_path", "left_anti")
+        files = landing.read_listed(batch, landing_dir) if landing_dir else batch
+        lines = store(landed.parse_files(files), stream.path("checkpoint", "lines"))
+        report = store(landed.assess_files(lines), stream.path("checkpoint", "report"))
+        # Stored, the report has a known size. If that is small it is broadcast, and the earlier paths are only scanned.
+        again = taken.read().where(F.col("batch_no") < batch_no).join(report, "file_path", "left_semi")
+        again = store(again.select("file_path"), stream.path("checkpoint", "again"))
+        new = report.join(again, "file_path", "left_anti")
+        rejected = landed.rejected_files(new)
         run_together(
             spark,
-            lambda: write(quarantine, landed.rejected_files(landed.assess_files(pieces))),
-            lambda: write(taken, batch.select("file_path")),
+            lambda: write(quarantine, rejected),
+            lambda: write(taken, new.select("file_path")),
+            lambda: write(bronze, landed.bronze_rows(lines, again.union(rejected.select("file_path")))),
         )
-        write(bronze, landed.bronze_rows(pieces, quarantine.read([batch_no])))
 
     if landing_dir:
-        stream.run(stream_folder(spark, landing_dir, pace.bytes_per_batch), apply, pace)
+        _stream_folder(stream, landing_dir, apply, pace)
     else:
         stream.run(stream_table(spark, data_dir, "bar_files", pace.bytes_per_batch), apply, pace)
     return landed.bronze_summary(bronze.read())
+
+
+def _stream_folder(stream: Stream, landing_dir: str, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
+    """Stream the listing of a folder, since Spark's own file stream would miss empty files and hidden names.
+
+    Each look at the folder adds its new files to a log, one part for each batch, and the stream follows that log.
+    Files must be moved into the folder when they are complete.
+    """
+    spark, log = stream.workspace.spark, stream.path("arrivals")
+    while True:
+        listing = landing.list_folder(spark, landing_dir)
+        if path_exists(spark, log):
+            listing = listing.join(spark.read.schema(landing.LISTING_SCHEMA).parquet(log), "path", "left_anti")
+        new = store(listing, stream.path("checkpoint", "new_files"))
+        if batches := landing.shares_of(new, pace.bytes_per_batch):
+            new.repartition(batches, "path").write.parquet(log, mode="append")
+        if path_exists(spark, log):
+            stream.run(spark.readStream.load(log, "parquet", landing.LISTING_SCHEMA, maxFilesPerTrigger=1), apply, Pace())
+        if not pace.every_seconds:
+            return
+        time.sleep(pace.every_seconds)

@@ -9,11 +9,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.sources.files import path_exists
+from candlemill.operators.bars import keep_least
+from candlemill.sources.files import path_exists, subfolders
 from candlemill.sources.tables import frame_of
 from candlemill.workspace import Workspace
 
 SHARDS = 8
+BATCHES_PER_SNAPSHOT = 100
 
 
 def with_shard(rows: DataFrame, key: str) -> DataFrame:
@@ -126,3 +128,38 @@ class StreamTable:
     def upsert(self, rows: DataFrame, batch_no: int, keys: Sequence[str]) -> None:
         """Put each of a batch's rows in place of the stored row with its key, or add it."""
         self.merge(rows, batch_no, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A keyed table to which a batch only adds its own rows, in a folder of its own. A key's newest row counts.
+
+    So a batch costs what it brings, and a stop harms no earlier row. Now and then a batch writes all rows, as a
+    snapshot. Folders before the last snapshot are never read again, and may be given a retention rule.
+    """
+
+    stream: Stream
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Store a batch's rows, in place of those of an interrupted attempt. They are sorted so that reads can skip."""
+        if batch_no and batch_no % BATCHES_PER_SNAPSHOT == 0:
+            rows = self.read(batch_no - 1).join(rows, list(self.keys), "left_anti").unionByName(rows)
+        rows.sortWithinPartitions(*self.keys).write.parquet(self._log.partition_path(batch_no), mode="overwrite")
+
+    def read(self, batch_no: int | None = None) -> DataFrame:
+        """The table as it was after a batch; by default the last that was written whole."""
+        last = self._last_whole_batch() if batch_no is None else batch_no
+        versions = self._log.read(range(max(0, last - last % BATCHES_PER_SNAPSHOT), last + 1))
+        return keep_least(versions, self.keys, [-F.col("batch_no")]).drop("batch_no")
+
+    @property
+    def _log(self) -> StreamTable:
+        return self.stream.table(self.name, f"{self.schema}, batch_no bigint", "batch_no")
+
+    def _last_whole_batch(self) -> int:
+        spark = self.stream.workspace.spark
+        last = max((int(name.removeprefix("batch_no=")) for name in subfolders(spark, self._log.path)), default=0)
+        return last if path_exists(spark, f"{self._log.partition_path(last)}/_SUCCESS") else last - 1

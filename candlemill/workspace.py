@@ -19,6 +19,8 @@ from candlemill.sources.files import absolute_path, hadoop_location, path_exists
 
 log = logging.getLogger(__name__)
 
+RUN_ID_PATTERN = r"\d{8}_\d{6}_[0-9a-f]{8}"
+
 
 def new_run_id() -> str:
     """A name that is unique, sorts by time, and is valid in both paths and SQL identifiers."""

@@ -50,16 +50,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Sample tables with enough tickers for statistical claims."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")

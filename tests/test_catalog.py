@@ -17,6 +17,7 @@ from candlemill.plans import admin, upkeep
 from candlemill.sources.files import FILE_FORMATS, read_foreign_csv
 from candlemill.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.made_up import add_rows
 
 ROWS = [(1, "a"), (2, None), (3, "")]
 
@@ -194,15 +195,79 @@ def test_estimates_are_close_to_the_truth(spark, larger_sample_dir):
         assert row.estimated_rows == (exact if row.sample_rows < 100 else 100 * row.sample_rows)
 
 
-@pytest.mark.parametrize(("gib", "expected"), [(1, ["4g", "10", "107374182"]), (30, ["15g", "150", "2147483648"])])
+@pytest.mark.parametrize(
+    ("gib", "expected"),
+    [
+        (1, ["4g", "10", "107374182", "10"]),
+        (30, ["15g", "150", "2147483648", "10"]),
+        (100_000, ["32g", "500000", "2147483648", "1000"]),
+    ],
+)
 def test_settings_follow_the_size(gib, expected):
-    assert list(advice.suggest_settings(gib * advice.GIB).values())[:3] == expected
+    assert list(advice.suggest_settings(gib * advice.GIB).values())[:4] == expected
 
 
-def test_settings_are_advised_from_the_measured_table(spark, sample_dir):
-    advised = upkeep.session_settings_advice(spark, sample_dir, tables=["crypto_bars"]).first()
-    assert advised.num_rows == read_table(spark, sample_dir, "crypto_bars").count()
-    assert advised.size_in_bytes == Path(sample_dir, "crypto_bars.parquet").stat().st_size
+def test_the_cache_is_warmed_at_any_size_unless_turned_off(spark, table, workspace, monkeypatch):
+    monkeypatch.setattr(tuning, "table_size", lambda *_: 5 * advice.GIB)
+    for cache in (False, True):
+        upkeep.optimise_all_tables(spark, "unused", workspace, inputs=[], cache=cache)
+        assert spark.catalog.isCached(table) == cache
+        assert workspace.reports["cached_tables"]["tables"] == ["items"] * cache
+    spark.catalog.uncacheTable(table)
+    assert [folder["freed"] for folder in workspace.reports["superseded_folders"]["folders"]] == [False, False]
+
+
+def test_a_registered_input_stays_fresh_and_is_copied_before_an_insert(spark, tmp_path, workspace):
+    def registered(folder: str, ticker: str) -> list[str]:
+        data = add_rows(tmp_path / folder, "archive_bars", [{"ticker": ticker}])
+        [table] = tables.register_inputs(workspace, data, "archive_bars")
+        return sorted(row.ticker for row in spark.table(table).collect())
+
+    assert (registered("one", "A"), registered("one", "B"), registered("two", "C")) == (["A"], ["A", "B"], ["C"])
+    before = set((tmp_path / "two").rglob("*"))
+    (tmp_path / "upload.csv").write_text("2023-01-02,NEW,1,2")
+    upload = {"csv_dir": str(tmp_path / "upload.csv"), "mapping": {"ticker": "ticker"}}
+    admin.csv_import_mapped(spark, "unused", workspace, table="archive_bars", **upload)
+    assert set((tmp_path / "two").rglob("*")) == before
+    assert registered("two", "D") == ["C", "NEW"]
+
+
+def test_not_null_outlives_rewrites_and_holds_for_every_kind_of_write(spark, rows, workspace):
+    table, complete = workspace.table("items"), [ROWS[0], ROWS[2]]
+    tables.create_table(spark, table, {"id": "bigint", "the name": "string not null"})
+    tables.insert_rows(rows, table)
+    tuning.optimise_table(spark, table, layout_only=True)
+    assert_same_rows(spark.table(table), complete)
+
+    tables.add_column(spark, table, "note", "string")
+    tables.import_rows(rows, table, mode="overwrite")
+    tables.drop_column(spark, table, "note")
+    tables.import_rows(rows, table)
+    with pytest.raises(TableCheckError, match="nulls"):
+        tables.edit_rows(spark, table, tables.update({"the name": F.lit(None)}, F.col("id") == 1))
+    assert_same_rows(spark.table(table), complete * 2)
+    assert_same_rows(spark.table(table + tables.REFUSED_SUFFIX), [(2, None, None)] * 3)
+    listed = browse.list_columns(spark, workspace.database).where("table_name = 'items'")
+    assert_same_rows(listed.select("column_name", "is_nullable"), [("id", True), ("the name", False)])
+
+
+def test_only_superseded_versions_of_this_run_are_freed(spark, rows, table, tmp_path, workspace):
+    data = add_rows(tmp_path, "master_tickers", [("A",), ("A",), (None,)])
+    [listed] = tables.register_inputs(workspace, data, "master_tickers")
+    spark.sql(f"CREATE VIEW {workspace.table('seen')} AS SELECT * FROM {table}")
+    rows.coalesce(1).write.parquet(workspace.path("tables", "items-20200101_000000_0123abcd"))
+    old_files = files_of(spark, table)
+    replace_table(rows.limit(2), table)
+    old_bytes = sum(Path(file).stat().st_size for file in [*old_files, *files_of(spark, table)])
+    tuning.compact_table(spark, table)
+    tuning.compact_table(spark, listed)
+    sizes = [sum(Path(file).stat().st_size for file in files_of(spark, name)) for name in (table, listed)]
+
+    untouched = ("master_tickers", 3, 1, 0, 0, sizes[1], 0)
+    assert_same_rows(upkeep.reclaim_space(workspace), [("items", 2, None, 5, old_bytes, sizes[0], 1), untouched])
+    assert_same_rows(upkeep.reclaim_space(workspace), [("items", 2, None, 0, 0, sizes[0], 1), untouched])
+    assert not any(Path(file).exists() for file in old_files)
+    assert (read_table(spark, data, "master_tickers").count(), spark.table(workspace.table("seen")).count()) == (3, 2)
 
 
 def test_the_benchmark_times_four_probes_twice(spark, sample_dir):

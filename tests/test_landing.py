@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill import Workspace
 from candlemill.catalog import publish
 from candlemill.operators.quality import ISSUES
-from candlemill.plans import admin, bronze, refresh, silver, upkeep, validation
+from candlemill.plans import admin, bronze, refresh, silver, stocks, upkeep, validation
 from candlemill.sources.landing import read_folder
 from candlemill.sources.tables import read_table
 from candlemill.streaming.bars import bar_files_stream_ingest
+from candlemill.streaming.sink import Pace
 from tests.compare import assert_same_rows, csv_parts, csv_rows
 from tests.made_up import HEADER, NOON, add_rows, feed_of
 
@@ -27,6 +31,7 @@ FILES = {
     "_backup/OLD.csv": HEADER,
     "validation_results/REPORT.csv": HEADER,
 }
+STREAM_TABLES = ("bronze", "quarantine")
 
 
 @pytest.fixture
@@ -46,8 +51,32 @@ def data_dir(tmp_path):
 
 
 def test_a_folder_is_read_with_odd_names_and_empty_files(spark, landing_dir):
-    wanted = [(f"landing/{name}", text) for name, text in FILES.items() if name.endswith(".csv") and name[0] != "_"]
+    wanted = [(f"landing/{name}", text) for name, text in FILES.items() if re.fullmatch(r"node.*\.csv", name)]
     assert_same_rows(read_folder(spark, landing_dir).select("file_path", "csv_text"), wanted)
+    assert read_folder(spark, f"{landing_dir}/_backup/").first().file_path == "landing/OLD.csv"
+    with pytest.raises(FileNotFoundError):
+        read_folder(spark, f"{landing_dir}/nowhere")
+
+
+def test_table_folder_and_stream_load_and_quarantine_the_same_files(spark, tmp_path):
+    loaded = {"n/AAA.csv": "AAA", "n/.DJI.csv": ".DJI", "n/_X.csv": "_X", ".old/B.csv": "B", "a=b/É.csv": "É"}
+    files = {name: f"{HEADER}\n2025-01-02,1,2,1,2,10,0,0,{ticker}\n" for name, ticker in loaded.items()}
+    files |= {"n/EMPTY.csv": "", "n/._junk.csv": "junk", "_backup/C.csv": files["n/AAA.csv"], "n/_old/D.csv": ""}
+    for name, text in files.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_bytes(text.encode())
+    data = add_rows(tmp_path, "bar_files", [(f"landing/{name}", NOON, text) for name, text in files.items()])
+
+    for source in (None, str(tmp_path / "landing")):
+        workspace = Workspace.scratch(spark)
+        batch = bronze.bar_files_to_bronze(spark, data, workspace, landing_dir=source)
+        bar_files_stream_ingest(spark, data, workspace, landing_dir=source, pace=Pace(bytes_per_batch=250_000))
+        streamed = {name: spark.read.parquet(workspace.path("streams", "bar_files", name)) for name in STREAM_TABLES}
+        assert_same_rows(batch.select("file_path", "ticker"), [(f"landing/{n}", ticker) for n, ticker in loaded.items()])
+        assert_same_rows(streamed["bronze"].drop("batch_no"), batch)
+        for rejected in (spark.table(workspace.table("quarantined_files")), streamed["quarantine"]):
+            reasons = [("landing/n/EMPTY.csv", "unreadable"), ("landing/n/._junk.csv", "missing_columns")]
+            assert_same_rows(rejected.select("file_path", "reject_reason"), reasons)
 
 
 def test_bronze_takes_valid_files_and_quarantines_the_rest(spark, data_dir, landing_dir, workspace):
@@ -107,8 +136,28 @@ def test_refreshed_tables_can_be_optimised_exported_and_refreshed_again(spark, d
         before,
     )
     Path(landing_dir, "NEW.csv").write_text(f"{HEADER}\n2025-01-02,1,2,1,2,10,0,0,NEW\n")
+    add_rows(Path(data_dir), "archive_bars", [{"ticker": "LATE", "bar_time": NOON, "sector": "Energy"}])
     after = refresh.market_refresh_full_run(spark, data_dir, workspace, landing_dir=landing_dir)
-    assert_same_rows(after, [("Energy", 1, 3), (None, 2, 2)])
+    assert_same_rows(after, [("Energy", 2, 4), (None, 2, 2)])
+
+
+def test_the_view_follows_new_archive_files_and_another_input_folder(spark, tmp_path, workspace):
+    def tickers_after_archiving(folder: str, ticker: str) -> set[str]:
+        add_rows(tmp_path / folder, "daily_bars", [])
+        data = add_rows(tmp_path / folder, "archive_bars", [{"ticker": ticker}])
+        return {row.ticker for row in silver.silver_union_view(spark, data, workspace).collect()}
+
+    assert tickers_after_archiving("one", "A") == {"A"}
+    assert tickers_after_archiving("one", "B") == {"A", "B"}
+    assert tickers_after_archiving("the other", "C") == {"C"}
+
+
+@pytest.mark.parametrize(("local_days", "day"), [(False, 5), (True, 6)])
+def test_a_refresh_dates_bars_by_the_chosen_day_and_can_be_asked(spark, data_dir, workspace, local_days, day):
+    add_rows(Path(data_dir), "bar_files", [("T.csv", NOON, f"{HEADER}\n2025-01-06 00:00:00+09:00,1,2,1,2,10,0,0,T")])
+    refresh.market_refresh_full_run(spark, data_dir, workspace, local_days=local_days)
+    answer = stocks.stored_ticker_questions_run(spark, data_dir, workspace, tickers=["T"], year=2025).first()
+    assert (answer.max_volume_date, answer.top_closes) == (date(2025, 1, day), [2])
 
 
 def test_a_validation_run_replaces_all_findings_of_the_last(spark, dirty_dir, data_dir, landing_dir, workspace):
@@ -124,6 +173,7 @@ def test_a_validation_run_replaces_all_findings_of_the_last(spark, dirty_dir, da
     summary = json.loads(spark.read.text(workspace.path("reports", "validation")).first().value)
     assert summary["total_files"] == 5
     assert [file["missing_days"] for file in summary["files_missing_most_days"]] == [42, 42, 42, 41]
+    assert [tuple(entry.values()) for entry in summary["top_mismatch_tickers"]] == [("BAD", 1, 1), ("EMPTY", 1, 2)]
 
 
 def test_silver_goes_on_without_instruments_but_its_view_needs_the_archive(spark, tmp_path, workspace):

@@ -13,6 +13,14 @@ from tests.made_up import add_rows
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if expected_sql(name)]
+# Jobs that have a row for each table, probe or optimizer, whatever the input holds.
+ROWS_WITHOUT_INPUT = {
+    "approx_row_counts": 6,
+    "bloom_filter_advice": 7,
+    "optimise_all_tables": 6,
+    "optimizer_comparison": 8,
+    "table_benchmark": 4,
+}
 
 
 @pytest.fixture(scope="module")
@@ -36,16 +44,16 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "dirty"])
+@pytest.mark.parametrize("tables", ["sample", "dirty", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_agrees_with_its_sql(results, folders, name, tables):
     assert_same_table(results[name, tables].result(), run_duckdb(expected_sql(name), folders[tables]))
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_without_rows(results, name, tables):
-    assert results[name, tables].result().num_columns > 0
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_job_makes_up_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("other", [[("a", 1.001)], [("a", None)], [("A", 1.0)], [("a", 1.0)] * 2, []])

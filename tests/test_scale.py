@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from candlemill.jobs import all_jobs
-from candlemill.operators import joins, landed, quality, ranking
+from candlemill.operators import chat, day_masks, joins, landed, quality, ranking
 from candlemill.operators.bars import clean_bars
-from candlemill.operators.correlation import correlation_within_lists
+from candlemill.operators.correlation import correlation_within_lists, with_series
 from candlemill.operators.indicators import with_indicators
 from candlemill.operators.silver import silver_bars
 from candlemill.sources.tables import read_table, spread
 from candlemill.workspace import materialise, shared_folder
 from tests.compare import assert_same_rows
+from tests.made_up import NOON, add_rows, feed_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -33,6 +35,27 @@ def plan_of(capsys, configure):
     return explained
 
 
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Nothing measures small enough for a broadcast."""
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(joins, "LARGEST_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure):
+    """The physical plans of all frames that are written from now on."""
+    plans = []
+
+    def note(writer, frame, initialise=DataFrameWriter.__init__):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        initialise(writer, frame)
+
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(DataFrameWriter, "__init__", note)
+    return plans
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which more than half have the key 0."""
@@ -54,7 +77,17 @@ def test_salted_join_splits_a_hot_key_and_loses_nothing(spark, configure, skewed
     assert largest_task_share(plain) > 0.5 > 0.2 > largest_task_share(salted)
 
 
-@pytest.mark.parametrize("name", ["normalised_close_levels", "duplicate_bar_keys", "flat_candle_repair"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "normalised_close_levels",
+        "duplicate_bar_keys",
+        "flat_candle_repair",
+        "archive_latest_upsert",
+        "bar_files_to_bronze",
+        "saved_query_export",
+    ],
+)
 def test_a_summary_too_large_to_broadcast_is_joined_with_salt(spark, dirty_dir, monkeypatch, name):
     broadcast = all_jobs()[name](spark, dirty_dir)
     calls = []
@@ -110,6 +143,7 @@ def test_cutting_files_into_pieces_changes_nothing(spark, dirty_dir):
     files = read_table(spark, dirty_dir, "bar_files")
     whole, cut = landed.file_pieces(files), landed.file_pieces(files, longest_uncut=0, lines_per_piece=6)
     assert cut.count() > 5 * whole.count()
+    whole, cut = landed.typed_lines(whole), landed.typed_lines(cut)
     measures = {**quality.issue_measures(quality.Expectations()), **landed.load_measures()}
     assert_same_rows(landed.profile_files(cut, measures), landed.profile_files(whole, measures))
     rejected = landed.rejected_files(landed.assess_files(whole))
@@ -149,11 +183,53 @@ def test_periods_and_columns_are_pruned_at_the_scan(spark, sample_dir, plan_of,
 @pytest.mark.parametrize(
     "name", ["sector_coverage_summary", "silver_freshness_check", "symbol_country_groups", "watchlist_pair_correlation"]
 )
-def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, sample_dir, configure, plan_of, name):
-    configure(NO_BROADCAST)
+def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, sample_dir, as_if_large, plan_of, name):
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(all_jobs()[name](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("name", ["bar_files_to_bronze", "market_refresh_full_run", "bar_files_stream_ingest"])
+def test_landed_text_is_parsed_once_and_meets_no_join(spark, dirty_dir, as_if_large, written_plans, name):
+    all_jobs()[name](spark, dirty_dir)
+    [parsing] = [plan for plan in written_plans if "csv_text" in plan]
+    assert "Join" not in parsing
+
+
+@pytest.mark.parametrize("name", ["gold_trading_signals", "archive_latest_upsert"])
+def test_the_feed_is_scanned_once(spark, sample_dir, as_if_large, written_plans, name):
+    all_jobs()[name](spark, sample_dir)
+    assert "".join(written_plans).count("daily_bars.parquet") == 1
+
+
+def test_a_ticker_that_all_lists_hold_is_spread_over_tasks(spark, configure):
+    configure({**NO_BROADCAST, **MANY_TASKS})
+    members = spark.range(4000).selectExpr("string(id) AS list_type", "'HOT' AS ticker")
+    bars = spark.sql("SELECT 'HOT' AS ticker, DATE '2024-01-02' AS trade_date, 1d AS close_price")
+    attached = with_series(members, bars, entries_per_task=100)
+    assert attached.count() == 4000 and largest_task_share(attached) < 0.25
+
+
+def test_requests_cost_what_the_bars_do_whatever_dates_were_typed(spark, tmp_path):
+    # Made-up requests.
+    saved = "SELECT * FROM bars WHERE Date BETWEEN 1900-01-01 AND 9999-12-31 {} ORDER BY Date DESC LIMIT 900"
+    texts = [("chat", "A, 1900-01-01 to 9999-12-31"), *(("builder", saved.format(t)) for t in ("", "AND Ticker IN (A, Z)"))]
+    add_rows(tmp_path, "daily_bars", feed_of({"A": [1] * 100, "B": [1] * 7}))
+    data = add_rows(tmp_path, "data_requests", [(no, origin, NOON, text) for no, (origin, text) in enumerate(texts)])
+    assert all_jobs()["chat_request_analysis"](spark, data).first().bar_count == 100
+    assert_same_rows(all_jobs()["saved_query_export"](spark, data).select("row_count"), [(107,), (100,)])
+
+    requests = chat.parse_requests(read_table(spark, data, "data_requests"))
+    assert chat._request_spans(requests, read_table(spark, data, "daily_bars")).count() <= 3
+    reach = spark.sql("SELECT 308 AS first_mask, 310 AS last_mask")
+    assert day_masks.with_period_masks(reach, F.lit(date(1900, 1, 1)), F.lit(date.max)).count() == 3
+
+
+@pytest.mark.parametrize("name", ["chat_request_analysis", "chat_request_candles"])
+def test_too_many_requests_to_broadcast_get_the_same_answers(spark, dirty_dir, request, name):
+    few = all_jobs()[name](spark, dirty_dir).collect()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(all_jobs()[name](spark, dirty_dir), few)
+
+
 def test_numbers_survive_the_loss_of_all_shuffle_files(spark, configure, skewed):
     configure({**NO_BROADCAST, **MANY_TASKS})
     numbered = ranking.number_rows(skewed, ["id"], "number", ["key"])

@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 
 from candlemill.jobs import all_jobs, expected_sql
 from candlemill.sources.tables import table_path
-from candlemill.streaming.bars import incremental_bars_stream
+from candlemill.streaming.bars import incremental_bars_stream, moving_averages_stream
 from candlemill.streaming.sink import Pace, StreamTable
 from candlemill.streaming.ticks import spot_tick_stream
 from tests.compare import assert_same_rows, assert_same_table, run_duckdb
@@ -129,3 +129,22 @@ def test_a_year_is_rewritten_only_when_a_stored_row_loses_or_files_pile_up(spark
     assert len(late) == 3
     assert len(load((9, date(2024, 1, 3)))) == 2
     assert incremental_bars_stream(spark, str(tmp_path), workspace).count() == 4
+
+
+def test_a_batch_of_one_ticker_writes_no_other_tickers_rows(spark, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr("candlemill.streaming.sink.BATCHES_PER_SNAPSHOT", 2)
+    stream = Path(workspace.path("streams", "moving_averages"))
+
+    def load(day: int, closes: dict) -> tuple[set[Path], dict]:
+        data = add_rows(tmp_path, "daily_bars", feed_of(closes, date(2024, 1, day)))
+        averages = dict(moving_averages_stream(spark, data, workspace).select("ticker", "sma_20").collect())
+        return {file for name in ("closes", "years", "averages") for file in (stream / name).rglob("part-*")}, averages
+
+    before, _ = load(1, {"A": [1, 2], "B": [5, 7], "C": [9]})
+    after, averages = load(3, {"A": [6]})
+    assert before < after and averages == {"A": 3, "B": 6, "C": 9}
+    assert {ticker for file in after - before for ticker in pq.read_table(file)["ticker"].to_pylist()} == {"A"}
+
+    assert load(3, {"B": [3]})[1] == {"A": 3, "B": 5, "C": 9}
+    assert pq.read_table(stream / "averages" / "batch_no=2").num_rows == 3
+    assert load(3, {"C": [1]})[1] == {"A": 3, "B": 5, "C": 5}
