@@ -58,6 +58,7 @@ def superseded_folders(spark: SparkSession, database: str, *, free: bool = False
             freed = file_system.delete(folder, True)
         return SupersededFolder(table_name, f"{parent}/{name}", *sizes, row_count, freed)
 
-    versions = (re.fullmatch(f"(.+)-{RUN_ID_PATTERN}", name) for name in subfolders(spark, parent) if name not in in_use)
+    unused = [name for name in subfolders(spark, parent) if name not in in_use]
+    versions = (re.fullmatch(f"(.+)-{RUN_ID_PATTERN}", name) for name in unused)
     old = [(found[1].lower(), found[0]) for found in versions if found and locations.get(found[1].lower())]
     return run_together(spark, *(partial(examine, *version) for version in old))

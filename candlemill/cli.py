@@ -57,7 +57,7 @@ def parse_option(hint: Any, text: str) -> Any:
 
 def build_parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="candlemill", description="Market-data jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="candlemill", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
@@ -75,9 +75,13 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argum
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name, and print the start of its result."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
+    """Run the job that the arguments name, by default one of the market jobs, and print the start of its result."""
+    jobs = jobs or all_jobs()
     options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -8,6 +8,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,16 +17,22 @@ from candlemill import plans, streaming
 JOB_PACKAGES = (plans, streaming)
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's jobs by their names: its own public functions that need only a session and ``data_dir``."""
+
+    def is_job(function: object) -> bool:
+        if not inspect.isfunction(function) or function.__module__ != module.__name__:
+            return False
+        parameters = inspect.signature(function).parameters.values()
+        return [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]
+
+    return {name: job for name, job in vars(module).items() if not name.startswith("_") and is_job(job)}
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name: the public functions of the job packages that take a session and ``data_dir``."""
-    jobs = {}
-    for package in JOB_PACKAGES:
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_"):
-                    if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                        jobs[name] = function
-    return jobs
+    """Every job of the job packages by its name."""
+    found = (one.name for each in JOB_PACKAGES for one in pkgutil.iter_modules(each.__path__, f"{each.__name__}."))
+    return {name: job for module in found for name, job in jobs_of(importlib.import_module(module)).items()}
 
 
 def expected_sql(name: str) -> str | None:

@@ -46,7 +46,8 @@ def country_prices_full_run(
     bronze = landed.bronze_rows(lines, materialise(landed.rejected_files(landed.assess_files(lines))), "local_day")
     bars = bars_from_bronze(bronze.where(has_usable_close()), local_days=True)
     returns = with_log_returns(bars.select(*BAR_KEY, "open_price", "close_price")).dropna(subset="open_price")
-    rows = materialise(returns.join(members, "ticker").select("country_group", *BAR_KEY, "is_new", *returns.columns[2:]))
+    columns = ["country_group", *BAR_KEY, "is_new", "open_price", "close_price", "log_close", "log_diff"]
+    rows = materialise(returns.join(members, "ticker").select(*columns))
 
     def write(name: str) -> None:
         write_csv(rows.where(rows.country_group == name).drop("country_group"), workspace.path("country_prices", name))

@@ -174,7 +174,8 @@ def _stream_folder(stream: Stream, landing_dir: str, apply: Callable[[DataFrame,
         if batches := landing.shares_of(new, pace.bytes_per_batch):
             new.repartition(batches, "path").write.parquet(log, mode="append")
         if path_exists(spark, log):
-            stream.run(spark.readStream.load(log, "parquet", landing.LISTING_SCHEMA, maxFilesPerTrigger=1), apply, Pace())
+            arrivals = spark.readStream.load(log, "parquet", landing.LISTING_SCHEMA, maxFilesPerTrigger=1)
+            stream.run(arrivals, apply, Pace())
         if not pace.every_seconds:
             return
         time.sleep(pace.every_seconds)

@@ -12,6 +12,7 @@ from datetime import date
 
 import pytest
 
+from candlemill.operators.bars import PRICES
 from candlemill.plans import collection, price_files, returns, signals, silver, stocks, user_requests, validation
 from tests.compare import assert_same_rows, csv_rows
 from tests.made_up import HEADER, NOON, add_rows, feed_of
@@ -82,7 +83,7 @@ def test_the_flattest_files_are_reported(spark, files_dir, workspace):
 
 
 def test_chat_answers_include_both_ends_and_no_change_from_outside(spark, tmp_path):
-    texts = [" a , 2024-01-02 to 2024-01-05", "A, 2024-01-05", "A", "A, 2024-01-05 to 2024-01-02", "A, 2024-02-30", None]
+    texts = [" a , 2024-01-02 to 2024-01-05", "A, 2024-01-05", "A", "A, 2024-01-05 to 2024-01-02", "A,2024-02-30", None]
     add_rows(tmp_path, "daily_bars", feed_of({"A": [99, 4, 2, 4, 2, 3]}))
     data = add_rows(tmp_path, "data_requests", [(number, "chat", NOON, text) for number, text in enumerate(texts)])
     nothing = (0, *[None] * 6)
@@ -95,7 +96,7 @@ def test_chat_answers_include_both_ends_and_no_change_from_outside(spark, tmp_pa
             (3, "A", january(5), january(2), *nothing),
         ],
     )
-    candles = user_requests.chat_request_candles(spark, data).select("request_id", "trade_date", "cumulative_return_pct")
+    candles = user_requests.chat_request_candles(spark, data).drop("ticker", *PRICES)
     expected = [(0, 2, 0.0), (0, 3, -50.0), (0, 4, 0.0), (0, 5, -50.0), (1, 5, 0.0), (1, 6, 50.0)]
     assert_same_rows(candles, [(request, january(day), gain) for request, day, gain in expected])
 
@@ -144,7 +145,7 @@ def test_questions_about_named_tickers(spark, tmp_path):
     )
 
 
-def test_screens_push_named_tickers_into_the_scan_of_feed_or_stored_table(spark, dirty_dir, workspace, configure, capsys):
+def test_named_tickers_reach_the_scan_of_feed_or_stored_table(spark, dirty_dir, workspace, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     silver.silver_moving_averages(spark, dirty_dir, workspace)
     for screen in (
@@ -202,12 +203,16 @@ def test_the_daily_collection_dates_bars_by_their_local_day(spark, tmp_path, wor
         (
             price_files.price_lines_log_returns,
             "log_returns",
-            ["ticker,trade_date,close_price,log_close,log_diff", "A,2023-01-03,16.0,4.0,2.0", "A,2023-01-04,16.0,4.0,0.0"],
+            [
+                "ticker,trade_date,close_price,log_close,log_diff",
+                "A,2023-01-03,16.0,4.0,2.0",
+                "A,2023-01-04,16.0,4.0,0.0",
+            ],
         ),
     ],
 )
 def test_derived_price_files(spark, tmp_path, workspace, job, folder, lines):
-    appended = ["2023-01-04,A,1,16", "Date,Ticker,Open,Close", "2023-01-02,A,1,4", "2023-01-03,A,1,16", "2023-01-02,B,1,x"]
+    appended = "2023-01-04,A,1,16 Date,Ticker,Open,Close 2023-01-02,A,1,4 2023-01-03,A,1,16 2023-01-02,B,1,x".split()
     job(spark, add_rows(tmp_path, "price_lines", [(no, "f.csv", line) for no, line in enumerate(appended)]), workspace)
     header, *expected = (line.split(",") for line in lines)
     assert sorted(csv_rows(workspace.path("price_files", folder, "file_name=f.csv"), header)) == expected

@@ -123,7 +123,8 @@ def test_sequence_models_see_only_train_closes_and_predict_from_the_right_window
 def test_errors_depend_on_neither_cores_nor_arrow_batches(spark, sample_dir, configure, monkeypatch):
     def errors(cores: int, rows_per_batch: int) -> list:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        configure({"spark.sql.shuffle.partitions": cores, "spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+        configure({"spark.sql.shuffle.partitions": cores})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
         return forecasting.optimizer_comparison(spark, sample_dir, epochs=15, batching=Batching(shards=3)).collect()
 
     assert_same_rows(errors(1, 10_000), errors(7, 1))

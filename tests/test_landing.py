@@ -72,7 +72,7 @@ def test_table_folder_and_stream_load_and_quarantine_the_same_files(spark, tmp_p
         batch = bronze.bar_files_to_bronze(spark, data, workspace, landing_dir=source)
         bar_files_stream_ingest(spark, data, workspace, landing_dir=source, pace=Pace(bytes_per_batch=250_000))
         streamed = {name: spark.read.parquet(workspace.path("streams", "bar_files", name)) for name in STREAM_TABLES}
-        assert_same_rows(batch.select("file_path", "ticker"), [(f"landing/{n}", ticker) for n, ticker in loaded.items()])
+        assert {row.file_path.removeprefix("landing/"): row.ticker for row in batch.collect()} == loaded
         assert_same_rows(streamed["bronze"].drop("batch_no"), batch)
         for rejected in (spark.table(workspace.table("quarantined_files")), streamed["quarantine"]):
             reasons = [("landing/n/EMPTY.csv", "unreadable"), ("landing/n/._junk.csv", "missing_columns")]

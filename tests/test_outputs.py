@@ -121,15 +121,15 @@ def test_symbol_lists_are_written_sorted(spark, sample_dir, workspace):
 def test_only_the_newest_valid_saved_query_is_run(spark, tmp_path, workspace):
     # Made-up requests; the newest tries to smuggle in a second statement.
     text = (
-        "SELECT Date, Close FROM bars WHERE Date BETWEEN 2024-01-01 AND '2024-01-03' "
+        "SELECT Close, Date, Close FROM bars WHERE Date BETWEEN 2024-01-01 AND '2024-01-03' "
         "AND Ticker IN (A) ORDER BY Date DESC LIMIT 2"
     )
     add_rows(tmp_path, "daily_bars", feed_of({"A": [1, 2, 3, 4], "B": [9, 9, 9]}))
     requests = [(1, "builder", NOON, text), (2, "builder", NOON, f"{text}; DROP TABLE x")]
     data = add_rows(tmp_path, "data_requests", requests)
     user_requests.saved_query_export(spark, data, workspace)
-    exported = csv_rows(workspace.path("exports", "20250407"), ["Date", "Close"])
-    assert exported == [["2024-01-03", "3.0"], ["2024-01-02", "2.0"]]
+    exported = csv_rows(workspace.path("exports", "20250407"), ["Close", "Date", "Close"])
+    assert exported == [["3.0", "2024-01-03", "3.0"], ["2.0", "2024-01-02", "2.0"]]
     assert spark.read.text(workspace.path("saved_query")).first().value == text
 
     write_text(spark, "DROP TABLE x", workspace.path("saved_query"))

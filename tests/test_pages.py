@@ -108,7 +108,8 @@ def test_links_lead_to_the_latest_download_of_a_product(spark, tmp_path, workspa
     )
     offers, url = scraping.product_offers_scrape(spark, data, workspace), f"{shop}/a?x=1&y=2"
     assert_same_rows(offers.select("link_no", "product_url", "title"), [(number, url, "new") for number in (2, 6)])
-    assert_same_rows(csv_rows(workspace.path("product_offers"), offers.columns), [map(str, o) for o in offers.collect()])
+    written = csv_rows(workspace.path("product_offers"), offers.columns)
+    assert_same_rows(written, [map(str, offer) for offer in offers.collect()])
 
 
 @pytest.mark.parametrize("flaw", ["<![ if ]><![foo[ x ]]><!><?x></ ><!-->", f"<p>&#{'9' * 5000};</p>"], ids=["<!", "&"])

@@ -211,7 +211,8 @@ def test_a_ticker_that_all_lists_hold_is_spread_over_tasks(spark, configure):
 def test_requests_cost_what_the_bars_do_whatever_dates_were_typed(spark, tmp_path):
     # Made-up requests.
     saved = "SELECT * FROM bars WHERE Date BETWEEN 1900-01-01 AND 9999-12-31 {} ORDER BY Date DESC LIMIT 900"
-    texts = [("chat", "A, 1900-01-01 to 9999-12-31"), *(("builder", saved.format(t)) for t in ("", "AND Ticker IN (A, Z)"))]
+    texts = [("builder", saved.format(listed)) for listed in ("", "AND Ticker IN (A, Z)")]
+    texts.append(("chat", "A, 1900-01-01 to 9999-12-31"))
     add_rows(tmp_path, "daily_bars", feed_of({"A": [1] * 100, "B": [1] * 7}))
     data = add_rows(tmp_path, "data_requests", [(no, origin, NOON, text) for no, (origin, text) in enumerate(texts)])
     assert all_jobs()["chat_request_analysis"](spark, data).first().bar_count == 100
