@@ -17,7 +17,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees in one heap: the roots are the nodes from ``trees`` on, and ``n`` has ``2n`` and ``2n + 1``.
+    """Complete binary trees in one heap: the roots are numbered from ``trees`` on, and ``n`` has ``2n``, ``2n + 1``.
 
     ``directions`` and ``thresholds`` describe the inner nodes. The nodes after them are the rows of ``leaves``, which
     list points.

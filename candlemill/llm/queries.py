@@ -34,7 +34,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def importance_resampling(spark: SparkSession, data_dir: str, share: float | None = None) -> DataFrame:
+def importance_resampling(spark: SparkSession, data_dir: str, *, share: float | None = None) -> DataFrame:
     """Every document's importance weight and draw, aiming at the documents labelled good and not toxic.
 
     ``share`` of the corpus is selected; by default as much as is of good quality among the labels.
@@ -49,7 +49,7 @@ def importance_resampling(spark: SparkSession, data_dir: str, share: float | Non
     return drawn.select("document.doc_id", "selected", "log_weight", "gumbel_key", "draw", "n_features")
 
 
-def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+def rendezvous_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:
     """The manifest of the corpus in equal shards, with each document's shard if there were one more.
 
     A null text has no bytes, so its checksum is 0.
@@ -71,14 +71,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_dedup.cut_repeats(docs).select("doc_id", "removed_words", "removed_spans", "text")
 
 
-def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def piece_encoding(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to its text."""
     docs = read_corpus_table(spark, data_dir, "documents")
     encoded = pieces.with_piece_ids(docs, pieces.PieceModel.load(model_path))
     return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), "round_trip")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Every document's log10 probability under the attention model (``score``) and under word counts alone.
 
     Both are learned without the tenth of the documents that is ``held_out``.
@@ -93,7 +93,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, model_path: str |
     )
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
     """The ``k`` largest inner products among all embeddings, for each whose id is divisible by ``query_every``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)

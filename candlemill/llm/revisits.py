@@ -49,7 +49,7 @@ def canonical_url(url: Column) -> Column:
         up = F.regexp_replace(so_far, "/[^/]*$", "")
         return F.when(segment == ".", so_far).when(segment == "..", up).otherwise(F.concat(so_far, F.lit("/"), segment))
 
-    walked = F.aggregate(F.slice(segments, 2, F.size(segments)), F.lit(""), walk, lambda way: F.greatest(way, F.lit("/")))
+    walked = F.greatest(F.aggregate(F.slice(segments, 2, F.size(segments)), F.lit(""), walk), F.lit("/"))
     page = F.concat(F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2"), walked)
     return F.when(host != "", F.concat_ws("?", page, F.nullif(F.array_join(F.array_sort(parameters), "&"), F.lit(""))))
 
@@ -131,7 +131,8 @@ def _latest_earlier_responses(stored: DataFrame) -> DataFrame:
     """
     order = ["canonical_url", "warc_date", "is_response", "record_id", "row"]
     usable = ~F.col("is_response") | (F.col("canonical_url").isNotNull() & F.col("warc_date").isNotNull())
-    history = materialise(stored.where(usable).select(*order).orderBy(*order).withColumn("slice", F.spark_partition_id()))
+    in_order = stored.where(usable).select(*order).orderBy(*order)
+    history = materialise(in_order.withColumn("slice", F.spark_partition_id()))
     response = F.when(F.col("is_response"), F.struct(*order))
     # One row per partition of the sort, so both the single window and the broadcast are bounded.
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

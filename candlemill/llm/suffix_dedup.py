@@ -1,4 +1,4 @@
-"""Removing repeated passages (Lee et al. 2022) with a sparse suffix array over minimisers (Grabowski, Raniszewski 2015).
+"""Removing repeated passages (Lee et al. 2022) with a suffix array sampled at minimisers (Grabowski, Raniszewski 2015).
 
 A word is removed if it lies in a window of ``min_words`` words that also occurs earlier, in order of ``doc_id`` and
 position. So the first copy of a passage stays.
@@ -182,7 +182,8 @@ def _later_copies(suffixes: pa.RecordBatch, passages: Passages) -> pa.RecordBatc
     copies = np.flatnonzero(end > start)
     parts = [(copies, start[copies], end[copies], pa.nulls(len(copies), pa.int64())), *open_windows]
     names = ["document", "start", "end", "open_window"]
-    return pa.concat_batches([pa.record_batch([suffixes["document"].take(rows), *rest], names) for rows, *rest in parts])
+    names, documents = ["document", "start", "end", "open_window"], suffixes["document"]
+    return pa.concat_batches([pa.record_batch([documents.take(rows), *rest], names) for rows, *rest in parts])
 
 
 def _word_matrix(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:

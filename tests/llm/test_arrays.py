@@ -32,8 +32,8 @@ def test_the_trie_finds_exactly_its_keys(keys, text):
     values, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode()
     matches = DoubleArrayTrie.of(values).matches(np.frombuffer(data, np.uint8), np.arange(len(data), 0, -1))
     found = {(start, length, value) for length, pair in enumerate(matches, 1) for start, value in zip(*pair)}
-    places = range(len(data))
-    assert found == {(at, len(key), value) for key, value in values.items() for at in places if data.startswith(key, at)}
+    keyed = ((at, key) for key in values for at in range(len(data)) if data.startswith(key, at))
+    assert found == {(at, len(key), values[key]) for at, key in keyed}
 
 
 def test_stars_lead_to_the_smallest_node_of_each_component():

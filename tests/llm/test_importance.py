@@ -48,7 +48,7 @@ def test_draws_follow_the_weights_and_depend_only_on_the_seed(spark):
     ratios = np.full(8, math.log(3))
 
     def draw(frame, seed):
-        return {row[0] for row in gumbel_top_k(frame, ratios, 600, seed).where("selected").select("document.doc_id").collect()}
+        return {row.document.doc_id for row in gumbel_top_k(frame, ratios, 600, seed).where("selected").collect()}
 
     drawn = draw(docs, 1)
     assert len(drawn) == 600 and sum(number % 2 == 0 for number in drawn) == pytest.approx(450, abs=35)

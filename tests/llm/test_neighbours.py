@@ -47,7 +47,7 @@ def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [9.0, 9.0]), (3, [1e30, 1.0]), (4, [1.0, 1.0, 1.0])]
+    usable = [*[(1, [1.0, 0.0])] * 2, (2, [-2.0, 1.0]), (2, [9.0, 9.0]), (3, [1e30, 1.0]), (4, [1.0, 1.0, 1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = table(spark, [*usable, *enumerate(odd, 10), (None, [1.0, 1.0])], VECTORS)
     rows = rows.withColumns(dict.fromkeys(["score", "segment", "dimensions"], F.lit("own")))

@@ -28,9 +28,10 @@ def unigram_model_file() -> bytes:
 
     entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
     entries += [(piece, score, NORMAL) for piece, score in SCORES.items()]
-    pieces = (field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in entries)
+    pieces = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries)
     unigram_with_byte_fallback, keep_extra_spaces = b"\x18\x01\x98\x02\x01", b"\x20\x00"
-    return b"".join(field(1, one) for one in pieces) + field(2, unigram_with_byte_fallback) + field(3, keep_extra_spaces)
+    settings = field(2, unigram_with_byte_fallback) + field(3, keep_extra_spaces)
+    return b"".join(field(1, piece) for piece in pieces) + settings
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,8 @@ def public() -> PieceModel:
 
 
 def best_score(text: str) -> float:
-    return max((score + best_score(text[len(piece) :]) for piece, score in SCORES.items() if text.startswith(piece)), default=0)
+    firsts = [piece for piece in SCORES if text.startswith(piece)]
+    return max((SCORES[piece] + best_score(text[len(piece) :]) for piece in firsts), default=0)
 
 
 @settings(deadline=None)
@@ -59,7 +61,8 @@ def test_no_cut_scores_higher(small, text):
 @settings(deadline=None)
 @given(st.lists(st.text("aabbé z\n😀", max_size=30), min_size=1, max_size=5))
 def test_ids_equal_those_of_the_sentencepiece_library(small, texts):
-    assert small.encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(model_proto=unigram_model_file()).encode(texts)
+    library = SentencePieceProcessor(model_proto=unigram_model_file())
+    assert small.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
 @settings(deadline=None)
@@ -84,5 +87,6 @@ def test_a_table_of_odd_and_very_long_texts_survives_a_round_trip(spark, public)
 
 def test_decoding_ids_that_no_text_gives(spark, small):
     lone_lead_byte, marker_a = 2 + 0xC3, 258 + list(SCORES).index("▁a")
-    ids = table(spark, [([1, marker_a, marker_a],), ([marker_a, 0, None, -5, 9999],), ([lone_lead_byte],)], "piece_ids array<int>")
+    lists = [[1, marker_a, marker_a], [marker_a, 0, None, -5, 9999], [lone_lead_byte]]
+    ids = table(spark, zip(lists), "piece_ids array<int>")
     assert [row.text for row in with_decoded_text(ids, small).collect()] == ["a a", "a" + " ⁇ " * 4, "�"]

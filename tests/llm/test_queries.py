@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from candlemill.cli import main
+from candlemill.jobs import jobs_of
 from candlemill.llm import queries
 from candlemill.llm.pieces import PieceModel, with_decoded_text
 from candlemill.sources.tables import table_path
@@ -102,9 +104,16 @@ def test_benchmark_leaks(spark, sample_dir):
     assert quoted and {row[:2] for row in queries.benchmark_leaks(spark, sample_dir).collect()} == quoted
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    folders = ["--data", sample_dir, "--output", str(tmp_path)]
+    main(["rendezvous_shards", *folders, "--shards", "3", "--save"], spark, jobs_of(queries))
+    assert set(pd.read_parquet(tmp_path / "results" / "rendezvous_shards")["shard"]) == {0, 1, 2}
+
+
 @pytest.fixture
 def corpus_dir(spark, tmp_path) -> str:
-    table(spark, [(1, prose(50, 20))], "item_id bigint, text string").write.parquet(table_path(str(tmp_path), "benchmark"))
+    benchmark = table(spark, [(1, prose(50, 20))], "item_id bigint, text string")
+    benchmark.write.parquet(table_path(str(tmp_path), "benchmark"))
     return str(tmp_path)
 
 

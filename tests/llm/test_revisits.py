@@ -45,7 +45,8 @@ def test_spellings_of_a_url(spark):
         "": None,
         None: None,
     }
-    assert dict(table(spark, zip(expected), "url string").select("url", canonical_url(F.col("url"))).collect()) == expected
+    urls = table(spark, zip(expected), "url string")
+    assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == expected
 
 
 def test_validators(spark):
@@ -76,8 +77,8 @@ def test_only_permitted_headers_are_merged_and_the_result_is_a_valid_record(spar
     url = "http://example.com/"
     resolved = resolve(spark, [response("r", url, 1, *stored, payload=payload), revisit("v", url.upper(), 2, *fresh)])
     (again,) = parse_records(as_response_records(resolved)).withColumn("at", F.unix_seconds("warc_date")).collect()
-    assert (again.warc_type, again.record_id, again.at, again.status, again.fault) == ("response", "v", 1709251202, 200, None)
-    assert again.payload == payload
+    assert (again.warc_type, again.record_id, again.at) == ("response", "v", 1709251202)
+    assert (again.status, again.fault, again.payload) == (200, None, payload)
     assert [": ".join(header) for header in again.http_headers] == [
         "Content-Length: 3000005",
         "X-Name: caf\xe9",
@@ -92,7 +93,8 @@ def test_the_as_of_join_equals_a_scan_when_a_hot_url_spans_many_slices(spark, co
     dice = random.Random(0)
 
     def fetches(kind: str, count: int) -> list[tuple]:
-        return [(f"{kind}{n}", f"http://example.com/{max(0, dice.randint(-9, 9))}", dice.randrange(30)) for n in range(count)]
+        pages = (max(0, dice.randint(-9, 9)) for _ in range(count))
+        return [(f"{kind}{n}", f"http://example.com/{page}", dice.randrange(30)) for n, page in enumerate(pages)]
 
     responses, revisits = fetches("r", 40), fetches("v", 400)
     expected = {}
@@ -128,7 +130,8 @@ def test_plain_gzipped_and_damaged_files(spark, tmp_path):
     (tmp_path / "deep" / "packed.warc.gz").write_bytes(gzip.compress(one) + gzip.compress(two))
     (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(one) + gzip.compress(two)[:60])
     (tmp_path / "notes.txt").write_bytes(one)
-    found = parse_records(read_records(spark, str(tmp_path))).select("record_id", F.col("payload").cast("string"), "fault")
+    parsed = parse_records(read_records(spark, str(tmp_path)))
+    found = parsed.select("record_id", F.col("payload").cast("string"), "fault")
     assert Counter(map(tuple, found.collect())) == {
         ("one", "WARC/1.1\r\n\r\nx", None): 3,
         ("two", "WARC/1.1\r\n\r\nx", None): 2,

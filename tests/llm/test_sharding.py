@@ -37,7 +37,11 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 @pytest.mark.parametrize(
     ("after", "end", "share"),
-    [({**WEIGHTS, 9: 2}, "to_shard = 9", 0.2), ({0: 1, 7: 5}, "from_shard = 3", 0.25), (WEIGHTS | {0: 3}, "to_shard = 0", 0.175)],
+    [
+        (WEIGHTS | {9: 2}, "to_shard = 9", 0.2),
+        ({0: 1, 7: 5}, "from_shard = 3", 0.25),
+        (WEIGHTS | {0: 3}, "to_shard = 0", 0.175),
+    ],
 )
 def test_a_change_moves_only_the_records_that_it_must(spark, after, end, share):
     moved = moved_records(spark.range(8000), "id", WEIGHTS, after)
@@ -58,7 +62,8 @@ def test_slots_have_no_gaps_with_odd_rows_a_hot_key_and_clashing_columns(spark):
 
 def test_files_hold_each_shard_in_slot_order_however_the_input_was_split(spark, tmp_path):
     placed = assign_shards(spark.range(300, numPartitions=7), "id", equal_weights(3))
-    assert sorted(placed.collect()) == sorted(assign_shards(spark.range(300, numPartitions=1), "id", equal_weights(3)).collect())
+    unsplit = assign_shards(spark.range(300, numPartitions=1), "id", equal_weights(3))
+    assert sorted(placed.collect()) == sorted(unsplit.collect())
     write_shards(placed, str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted(Path(tmp_path, "shards", f"shard={shard}").glob("*.parquet"))

@@ -47,7 +47,7 @@ def test_no_way_to_spread_the_differences_escapes_the_keys_or_the_chain(distance
     ring = Ring.sized_for(fingerprints, distance)
     bits = [[bit for bit in range(64) if mask >> bit & 1] for mask in ring.segment_masks.tolist()]
     spreads = map(Counter, combinations_with_replacement(range(ring.segments), distance))
-    flipped = [sum(1 << bit for segment, count in spread.items() for bit in bits[segment][:count]) for spread in spreads]
+    flipped = [sum(1 << bit for part, count in spread.items() for bit in bits[part][:count]) for spread in spreads]
     differences = np.array(flipped, np.uint64).view(np.int64)
     assert ring.has_viable_chain(differences).all()
     assert ((differences[:, None] & np.array(ring.key_masks())) == 0).any(axis=1).all()

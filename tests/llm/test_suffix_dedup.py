@@ -50,7 +50,8 @@ def test_parts_of_shared_passages_among_odd_rows(spark, share, configure):
 @pytest.mark.parametrize(("length", "anchor"), [(9, 3), (8, 1), (7, 7)])
 def test_texts_of_few_distinct_words_where_matches_overlap_everywhere(spark, length, anchor):
     dice = random.Random(length)
-    rows = [(number, " ".join(dice.choices(["a", "a\x01", "b"], [5, 1, 5], k=dice.randint(0, 60)))) for number in range(50)]
+    texts = (" ".join(dice.choices(["a", "a\x01", "b"], [5, 1, 5], k=dice.randint(0, 60))) for _ in range(50))
+    rows = list(enumerate(texts))
     assert_equals_the_scan(spark, rows, Passages(length, anchor, suffixes_per_share=20))
 
 
