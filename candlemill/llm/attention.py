@@ -22,7 +22,7 @@ from candlemill.llm.arrays import offsets_of, ranges
 LOGIT_LIMIT = 70.0
 SCORING_BATCH_TOKENS = 2**13
 ADAM_DECAYS = 0.9, 0.99
-ADAM_EPSILON = 1e-3
+ADAM_EPSILON = 1e-2
 
 
 @dataclass(frozen=True)
@@ -76,12 +76,8 @@ class AttentionModel:
         model, stream = replace(self, weights=self.weights.copy()), np.insert(ids, 0, len(self.row_of) - 1)
         parts, mean, square = self._parts(model.weights), np.zeros_like(self.weights), np.zeros_like(self.weights)
         for step, start in enumerate(range(0, len(ids), batch_tokens), 1):
-            # Without this floor, the moments of rare pieces decay into subnormal numbers, which are very slow.
-            gradient = model.gradient(self.row_of[stream[start : start + batch_tokens + 1]]) + 1e-12
-            mean += (1 - ADAM_DECAYS[0]) * (gradient - mean)
-            square += (1 - ADAM_DECAYS[1]) * (gradient * gradient - square)
-            rate = learning_rate * math.sqrt(1 - ADAM_DECAYS[1] ** step) / (1 - ADAM_DECAYS[0] ** step)
-            model.weights[:] -= rate * mean / (np.sqrt(square) + ADAM_EPSILON)
+            gradient = model.gradient(self.row_of.take(stream[start : start + batch_tokens + 1]))
+            model.weights[:] -= _adam_move(gradient, mean, square, step, learning_rate)
             # Hidden units lie within ±1, so the size of its weights bounds a logit.
             for matrix in (parts.classes, parts.members):
                 sizes = np.abs(matrix) @ np.ones(matrix.shape[1], matrix.dtype)
@@ -220,6 +216,22 @@ class AttentionModel:
         return parts
 
 
+def _adam_move(gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, step: int, rate: float) -> np.ndarray:
+    """Adam's next move. It takes the gradient's place, and the moments are decaying sums, so nothing is allocated."""
+    # Without this floor, the moments of rare pieces decay into subnormal numbers, which are very slow.
+    gradient += 1e-12
+    mean *= ADAM_DECAYS[0]
+    mean += gradient
+    square *= ADAM_DECAYS[1]
+    square += np.square(gradient, out=gradient)
+    in_mean, in_square = ((1 - decay**step) / (1 - decay) for decay in ADAM_DECAYS)
+    move = np.sqrt(square, out=gradient)
+    move += ADAM_EPSILON
+    np.divide(mean, move, out=move)
+    move *= rate * math.sqrt(in_square) / in_mean
+    return move
+
+
 def _odds(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """Two to the power of the logits, which numpy does fastest, in one column for each token."""
     logits = weights @ hidden.T

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import binary_array, flat_bytes
 from candlemill.llm.attention import Architecture, AttentionModel
-from candlemill.llm.frames import document_key, join_stored, map_chunks, with_computed
+from candlemill.llm.frames import document_key, join_stored, map_chunks, uniform, with_computed
 from candlemill.llm.pieces import ENCODING_CHUNK_BYTES, PieceModel
 from candlemill.workspace import materialise
 
-COUNTING_CHUNK_BYTES = 2**22
+COUNTING_CHUNK_BYTES = 2**20
+SCORING_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -36,21 +37,24 @@ class Training:
 
 
 def tokenise(docs: DataFrame, pieces: PieceModel) -> DataFrame:
-    """Replace ``text`` by the ``document`` key and by ``tokens``: its piece ids and an end mark, packed as bytes.
+    """Replace ``text`` by the ``document`` key and ``tokens``: ``n_pieces`` ids, the last an end mark, as bytes.
 
-    A null text counts as empty. Store the result, since training reads it once in every round.
+    A null text counts as empty. Store the result: each file is sorted by a random ``draw``, so that a round of
+    training reads only its own stretch of it.
     """
     end_mark = len(pieces.scores)
     id_type = np.min_scalar_type(end_mark)
 
-    def pack(texts: pa.Array) -> list[pa.Array]:
+    def pack(texts: pa.Array) -> list[pa.Array | np.ndarray]:
         ids = pieces.encode(texts.fill_null(""))
         offsets = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy().astype(id_type), offsets[1:], end_mark)
-        return [binary_array(ended, (offsets + np.arange(len(offsets))) * id_type.itemsize)]
+        bounds = offsets + np.arange(len(offsets))
+        return [binary_array(ended, bounds * id_type.itemsize), np.diff(bounds)]
 
     keyed = docs.withColumn("document", document_key())
-    return with_computed(keyed, pack, ["text"], "tokens binary", ENCODING_CHUNK_BYTES).drop("text")
+    packed = with_computed(keyed, pack, ["text"], "tokens binary, n_pieces bigint", ENCODING_CHUNK_BYTES).drop("text")
+    return packed.withColumn("draw", uniform("document")).sortWithinPartitions("draw")
 
 
 def fit_attention_model(
@@ -61,10 +65,11 @@ def fit_attention_model(
     model = AttentionModel.untrained(counts, shape, training.seed)
     shards = max(1, math.ceil(counts.sum() / training.rounds / training.shard_tokens))
     windows_per_step = counts.sum() / training.rounds / shards / training.steps_per_shard / shape.window
-    dealt = _dealt(tokenised, training).withColumn("shard", F.pmod("deal", F.lit(shards * training.rounds)))
+    hot = _hot_documents(tokenised, training.shard_tokens)
     for number in range(training.rounds):
+        in_round = (F.col("draw") >= number / training.rounds) & (F.col("draw") < (number + 1) / training.rounds)
         model = _train_round(
-            dealt.where(F.col("shard") % training.rounds == number),
+            _dealt(tokenised.where(in_round), hot, shards),
             model,
             batch_tokens=shape.window * max(1, math.ceil(windows_per_step)),
             learning_rate=training.learning_rate * (1 - number / training.rounds),
@@ -73,16 +78,16 @@ def fit_attention_model(
 
 
 def with_model_score(tokenised: DataFrame, model: AttentionModel) -> DataFrame:
-    """Add each row's ``score``, the log10 probability of its whole text, and ``n_pieces``. Both include the end."""
+    """Add each row's ``score``, the log10 probability of its whole text and its end."""
     id_type = np.min_scalar_type(len(model.row_of) - 1)
 
     def score(tokens: pa.Array) -> list[np.ndarray]:
         data, offsets = flat_bytes(tokens)
         bounds = offsets // id_type.itemsize
         by_token = model.log_probabilities(data.view(id_type), np.diff(bounds))
-        return [np.add.reduceat(by_token, bounds[:-1]) / math.log(10), np.diff(bounds)]
+        return [np.add.reduceat(by_token, bounds[:-1]) / math.log(10)]
 
-    return with_computed(tokenised, score, ["tokens"], "score double, n_pieces bigint")
+    return with_computed(tokenised, score, ["tokens"], "score double", SCORING_CHUNK_BYTES)
 
 
 def _id_counts(tokenised: DataFrame, ids: int) -> np.ndarray:
@@ -95,13 +100,18 @@ def _id_counts(tokenised: DataFrame, ids: int) -> np.ndarray:
     return np.bincount(totals["id"].to_numpy(), totals["count"].to_numpy(), ids)
 
 
-def _dealt(tokenised: DataFrame, training: Training) -> DataFrame:
-    """Each row's ``tokens`` and the hash that deals it. Repeats of a document part ways if they would fill a shard."""
-    rows = tokenised.select("document", "tokens", F.monotonically_increasing_id().alias("row"))
-    sizes = rows.groupBy("document").agg(F.count("*").alias("repeats"), F.sum(F.length("tokens")).alias("bytes"))
-    hot = materialise(sizes.where((F.col("repeats") > 1) & (F.col("bytes") > training.shard_tokens)))
-    deal = F.xxhash64("document", F.lit(training.seed), F.when(F.col("repeats").isNotNull(), F.col("row")))
-    return join_stored(rows, hot, ["document"], "left").select(deal.alias("deal"), "tokens")
+def _hot_documents(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
+    """The stored list of the documents whose ``repeats`` would fill a shard."""
+    sizes = tokenised.groupBy("document").agg(F.count("*").alias("repeats"), F.sum("n_pieces").alias("size"))
+    return materialise(sizes.where((F.col("repeats") > 1) & (F.col("size") > shard_tokens)))
+
+
+def _dealt(tokenised: DataFrame, hot: DataFrame, shards: int) -> DataFrame:
+    """Each row's ``tokens``, ``shard`` and ``deal``, its place there. Only the repeats of a hot document part ways."""
+    rows = tokenised.select("document", "draw", "tokens", F.monotonically_increasing_id().alias("row"))
+    deal = F.xxhash64("draw", F.when(F.col("repeats").isNotNull(), F.col("row")))
+    marked = join_stored(rows, hot, ["document"], "left")
+    return marked.select(F.pmod(deal, F.lit(shards)).alias("shard"), deal.alias("deal"), "tokens")
 
 
 def _train_round(dealt: DataFrame, model: AttentionModel, batch_tokens: int, learning_rate: float) -> AttentionModel:

@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from candlemill.llm.arrays import binary_array, flat_bytes, offsets_of, slices_by_size
 from candlemill.llm.frames import with_computed
-from candlemill.llm.trie import NONE, DoubleArrayTrie
+from candlemill.llm.trie import END, NONE, DoubleArrayTrie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece's whitespace marker, its spelling of an unknown piece, and how far such a piece scores below all others.
@@ -115,28 +115,34 @@ class PieceModel:
         """The best pieces of words of like length. They stand side by side, and are searched from end to start."""
         data, offsets = flat_bytes(words)
         lengths = np.diff(offsets)
-        room = np.repeat(offsets[1:], lengths) - np.arange(len(data))
-        cells = room * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)
-        matches = list(self.trie.matches(data, room))
+        in_word = np.arange(lengths.max() + 1) < lengths[:, None]
+        columns = np.full(in_word.shape, END, np.int16, order="F").T
+        columns.T[in_word] = data
+        matches = list(self.trie.matches(columns))
+
         # A piece's id rides in the low bits of its score, so one maximum both scores and names the best choice.
         id_mask = 2 ** len(self.scores).bit_length() - 1
         marked = np.round(self.scores * SCORE_UNITS).astype(np.int64) * (id_mask + 1) + np.arange(len(self.scores))
-        lattice = np.full((len(matches), lengths.max() + 1, len(lengths)), NO_PIECE)
-        lattice[0].ravel()[cells] = marked[self.byte_ids][data]
+        marked = np.append(marked, NO_PIECE)
+        lattice = np.full((len(matches), *columns.shape), NO_PIECE)
         for layer, (starts, ids) in zip(lattice, matches):
-            layer.ravel()[cells[starts]] = marked[ids]
-        best, choice = np.zeros((2, *lattice.shape[1:]), np.int64)
-        for left in range(1, len(best)):
-            choice[left] = (lattice[:left, left] + best[left - 1 :: -1][: len(lattice)]).max(axis=0)
-            best[left] = choice[left] & ~id_mask
-
-        piece_lengths = pc.binary_length(self.surfaces).to_numpy()
-        chosen, positions = np.full(len(data), NONE, np.int32), offsets[:-1]
-        while len(positions):
-            chosen[positions] = ids = choice.ravel()[cells[positions]] & id_mask
-            positions = (positions + piece_lengths[ids])[piece_lengths[ids] < room[positions]]
-        path = np.flatnonzero(chosen != NONE)
-        return pa.ListArray.from_arrays(np.searchsorted(path, offsets), chosen[path])
+            layer.ravel()[starts] = marked.take(ids)
+        # Every place starts out with its byte piece. Beyond a word's end there is nothing to pay.
+        choice, best = np.append(marked[self.byte_ids], 0).take(columns), np.zeros(columns.shape, np.int64)
+        for place in reversed(range(len(columns) - 1)):
+            beyond = best[place + 1 :][: len(lattice)]
+            by_piece = (lattice[: len(beyond), place] + beyond).max(axis=0, initial=NO_PIECE)
+            choice[place] = np.maximum(by_piece, choice[place] + best[place + 1])
+            best[place] = choice[place] & ~id_mask
+
+        steps = pc.binary_length(self.surfaces).to_numpy() * len(lengths)
+        chosen, places = np.full(columns.shape, NONE, np.int32), np.arange(len(lengths))
+        while len(places):
+            chosen.ravel()[places] = ids = choice.take(places) & id_mask
+            places = places + steps.take(ids)
+            places = places[columns.take(places) != END]
+        on_path = chosen.T != NONE
+        return pa.ListArray.from_arrays(offsets_of(on_path.sum(axis=1)), chosen.T.compress(on_path.ravel()))
 
 
 def _of_like_length(lengths: np.ndarray) -> Iterator[np.ndarray]:

@@ -11,7 +11,9 @@ import numpy as np
 
 ROOT = 0
 NONE = -1
-ALPHABET = 256
+# The symbol that follows a text. It is no byte, so no key reaches over it.
+END = 256
+ALPHABET = END + 1
 
 
 @dataclass(frozen=True)
@@ -45,20 +47,20 @@ class DoubleArrayTrie:
         size = len(taken) + ALPHABET
         return cls(_dense(bases, size, 0), _dense(parents, size, NONE), _dense(ends, size, NONE))
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For lengths 1, 2, ...: the positions where a key of that length starts, and its value.
+    def matches(self, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For lengths 1, 2, ...: the flat places where that much of a key starts, and its value or else NONE.
 
-        A key that starts at position ``i`` may be at most ``room[i]`` long, which is at least 1.
+        Each text is a column of bytes, followed by at least one END.
         """
-        starts, nodes, length = np.arange(len(data)), np.full(len(data), ROOT), 0
+        ahead = texts.ravel()
+        starts = np.flatnonzero(self.check.take(self.base[ROOT] + ahead) == ROOT)
+        nodes = self.base[ROOT] + ahead.take(starts)
         while len(starts):
-            following = self.base[nodes] + data[starts + length]
-            exists = self.check[following] == nodes
-            values, length = self.value[following], length + 1
-            complete = np.flatnonzero(exists & (values != NONE))
-            yield starts[complete], values[complete]
-            going_on = np.flatnonzero(exists & (room[starts] > length))
-            starts, nodes = starts[going_on], following[going_on]
+            yield starts, self.value.take(nodes)
+            ahead = ahead[texts.shape[1] :]
+            following = self.base.take(nodes) + ahead.take(starts)
+            going_on = np.flatnonzero(self.check.take(following) == nodes)
+            starts, nodes = starts.take(going_on), following.take(going_on)
 
 
 def _place(taken: bytearray, labels: list[int], start: int) -> int:

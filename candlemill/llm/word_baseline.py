@@ -1,60 +1,67 @@
 """A smoothed unigram model of words, as the yardstick for a language model's scores.
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark for each text. The vocabulary
-grows with the corpus, so it stays a table. Only its frequent words, whose number is bounded, travel to the tasks; the
-rest, among which no word is hot, are looked up by a join.
+Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark for each text; they are told
+apart by 64-bit hashes. The vocabulary grows with the corpus, so it stays a table. Only a bounded number of its most
+frequent words travel to the tasks; the rest, among which no word is hot, are looked up by a join.
 """
 
 from __future__ import annotations
 
 import math
-import string
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import WHITESPACE, Tokens, binary_array, offsets_of
+from candlemill.llm.arrays import Tokens, chunks
 from candlemill.llm.frames import document_key, map_chunks, with_computed
 from candlemill.workspace import materialise
 
 SMOOTHING = 0.1
-# A word is frequent if it makes up this share of the tokens, so there are at most a million, none longer than this.
-FREQUENT_SHARE = 1e-6
-FREQUENT_BYTES = 32
+FREQUENT_WORDS = 2**19
+END_MARK = 0
 
-CHUNK_BYTES = 2**22
-LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
+# Hashing is fastest on little text at a time, whereas counting merges more repeats the more it sees.
+HASHING_CHUNK_BYTES = 2**18
+COUNTING_CHUNK_BYTES = 2**25
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """A stored table of every token, as the bytes of a ``word``, and its ``count``. The end mark is the empty word."""
+    """A stored table of every token, as the hash of a ``word``, and its ``count``."""
 
-    def count(texts: pa.Array) -> list[pa.Array]:
-        return _tokens(texts)[0].value_counts().flatten()
+    def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens = np.concatenate([_tokens(texts[some])[0] for some in chunks(texts, HASHING_CHUNK_BYTES)])
+        return np.unique(tokens, return_counts=True)
 
-    by_chunk = map_chunks(docs.select("text"), count, "word binary, count bigint", CHUNK_BYTES)
-    return materialise(by_chunk.groupBy("word").agg(F.sum("count").alias("count")))
+    # The chunks are merged already, so they are shuffled first: Spark's own merging before that would find little.
+    by_chunk = map_chunks(docs.select("text"), count, "word bigint, count bigint", COUNTING_CHUNK_BYTES)
+    return materialise(by_chunk.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def baseline_scores(docs: DataFrame, counts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+def baseline_scores(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """For each distinct ``document``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The score sums ``log10((c + 0.1) / (N + 0.1 * (V + 1)))`` over the tokens, where ``c`` is a token's count, ``N`` the
     sum of all counts and ``V`` their number. A null text counts as empty, and so has one token.
     """
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where((F.col("count") >= total * frequent_share) & (F.length("word") <= FREQUENT_BYTES)).toArrow()
+    grade = F.floor(4 * F.log2("count")).alias("grade")
+    grades = counts.groupBy(grade).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toPandas()
+    total, distinct = int(grades["tokens"].sum()), int(grades["words"].sum())
+    grades = grades.sort_values("grade", ascending=False)
+    frequent = counts.where(grade.isin(grades["grade"][grades["words"].cumsum() <= frequent_words].tolist())).toArrow()
+    log_counts = np.log10(frequent["count"].to_numpy() + SMOOTHING)
+    score = partial(_score_frequent, words=pd.Index(frequent["word"].to_numpy()), log_counts=np.append(log_counts, 0))
     split = materialise(
         with_computed(
             docs.select(document_key(), "text"),
-            partial(_score_frequent, frequent=frequent.combine_chunks()),
+            score,
             ["text"],
-            "n_tokens bigint, frequent_score double, n_rare bigint, rare_words array<binary>",
-            CHUNK_BYTES,
+            "n_tokens bigint, frequent_score double, n_rare bigint, rare_words array<bigint>",
+            HASHING_CHUNK_BYTES,
         )
         .drop("text")
         .withColumn("row", F.monotonically_increasing_id())
@@ -66,7 +73,7 @@ def baseline_scores(docs: DataFrame, counts: DataFrame, frequent_share: float =
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_score"))
     )
     unknown = F.col("n_rare") - F.coalesce("rare_known", F.lit(0))
-    log_counts = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + unknown * math.log10(SMOOTHING)
+    summed = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + unknown * math.log10(SMOOTHING)
     return (
         split.join(rare, "row", "left")
         .select(
@@ -74,23 +81,23 @@ def baseline_scores(docs: DataFrame, counts: DataFrame, frequent_share: float =
             "n_tokens",
             (F.col("n_tokens") - unknown).alias("n_known"),
             F.lit(total).cast("bigint").alias("train_tokens"),
-            (log_counts - F.col("n_tokens") * math.log10(total + SMOOTHING * (distinct + 1))).alias("base_score"),
+            (summed - F.col("n_tokens") * math.log10(total + SMOOTHING * (distinct + 1))).alias("base_score"),
         )
         .dropDuplicates(["document"])
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All tokens, and the offsets between the texts."""
-    words = Tokens.of(texts)
-    lengths = np.insert(words.lengths, words.bounds[1:], 0)
-    tokens = binary_array(words.data.translate(LOWER_CASE, WHITESPACE), offsets_of(lengths))
+    words = Tokens.of(pc.ascii_lower(texts))
+    tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], END_MARK)
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
-def _score_frequent(texts: pa.Array, frequent: pa.Table) -> list[np.ndarray | pa.Array]:
+def _score_frequent(texts: pa.Array, words: pd.Index, log_counts: np.ndarray) -> list[np.ndarray | pa.Array]:
+    """``log_counts`` ends in a zero, which is what a word that isn't found gets."""
     tokens, bounds = _tokens(texts)
-    found = pc.index_in(tokens, frequent["word"].cast(tokens.type)).fill_null(-1).to_numpy()
-    log_counts, rare = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0), np.flatnonzero(found < 0)
-    rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens.take(rare))
+    found = words.get_indexer(tokens)
+    rare = np.flatnonzero(found < 0)
+    rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens[rare])
     return [np.diff(bounds), np.add.reduceat(log_counts[found], bounds[:-1]), rare_words.value_lengths(), rare_words]

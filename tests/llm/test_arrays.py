@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from candlemill.llm.arrays import Tokens, slices_by_size
 from candlemill.llm.components import spanning_stars
 from candlemill.llm.frames import with_computed
-from candlemill.llm.trie import DoubleArrayTrie
+from candlemill.llm.trie import END, NONE, DoubleArrayTrie
 from tests.llm.samples import table
 
 
@@ -30,10 +30,10 @@ def test_slices_cover_all_items_and_isolate_oversized_ones():
 @given(st.sets(st.text("ab\x00ÿ", min_size=1, max_size=4), max_size=30), st.text("ab\x00ÿc", min_size=1, max_size=20))
 def test_the_trie_finds_exactly_its_keys(keys, text):
     values, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode()
-    matches = DoubleArrayTrie.of(values).matches(np.frombuffer(data, np.uint8), np.arange(len(data), 0, -1))
+    matches = DoubleArrayTrie.of(values).matches(np.array([*data, END])[:, None])
     found = {(start, length, value) for length, pair in enumerate(matches, 1) for start, value in zip(*pair)}
     keyed = ((at, key) for key in values for at in range(len(data)) if data.startswith(key, at))
-    assert found == {(at, len(key), values[key]) for at, key in keyed}
+    assert {match for match in found if match[2] != NONE} == {(at, len(key), values[key]) for at, key in keyed}
 
 
 def test_stars_lead_to_the_smallest_node_of_each_component():

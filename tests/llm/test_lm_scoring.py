@@ -103,11 +103,12 @@ def test_odd_rows_are_scored_even_by_a_model_that_saw_nothing(spark):
 
 def test_a_document_repeated_beyond_a_shard_is_dealt_out(spark):
     tokenised = materialise(tokenise(table(spark, [(1, "hot")] * 50 + [(2, "cold")] * 2), BYTES_ONLY))
-    assert lm_scoring._dealt(tokenised, Training(shard_tokens=100)).select("deal").distinct().count() == 51
+    dealt = lm_scoring._dealt(tokenised, lm_scoring._hot_documents(tokenised, shard_tokens=100), shards=4)
+    assert dealt.agg(F.count("*"), F.count_distinct("deal"), F.count_distinct("shard")).first() == (52, 51, 4)
 
 
-@pytest.mark.parametrize(("learned", "frequent_share"), [(12, 0), (12, 0.01), (12, 2), (0, 0)])
-def test_the_baseline_follows_its_formula_wherever_words_are_looked_up(spark, learned, frequent_share):
+@pytest.mark.parametrize(("learned", "frequent_words"), [(12, 0), (12, 30), (12, 10_000), (0, 30)])
+def test_the_baseline_follows_its_formula_wherever_words_are_looked_up(spark, learned, frequent_words):
     rows = [*((seed, f"{prose(seed, 80).title()} É é") for seed in range(8)), *odd_rows()]
 
     def tokens(text: str | None) -> list:
@@ -119,5 +120,5 @@ def test_the_baseline_follows_its_formula_wherever_words_are_looked_up(spark, le
         found = [counts[token] for token in tokens(text)]
         score = sum(math.log10((count + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for count in found)
         expected.append((doc_id, len(found), sum(map(bool, found)), counts.total(), score))
-    scores = baseline_scores(table(spark, rows), count_words(table(spark, rows[:learned])), frequent_share)
+    scores = baseline_scores(table(spark, rows), count_words(table(spark, rows[:learned])), frequent_words)
     assert_same_rows(scores.select("document.doc_id", *scores.columns[1:]), expected)
