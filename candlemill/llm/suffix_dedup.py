@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import GOLDEN, Tokens, mix, ranges
 from candlemill.llm.frames import DOCUMENT_TYPE, document_key, keyed_rows, map_chunks, with_computed
+from candlemill.llm.steps import store_step
 from candlemill.operators.joins import lookup_join
-from candlemill.workspace import materialise
 
 POSITION_MASK = np.uint64(2**32 - 1)
 SPANS_TYPE = "array<struct<start: int, end: int>>"
@@ -53,7 +53,7 @@ class Passages:
 def repeated_spans(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """``document``, ``start`` and ``end`` of spans of words, from 0, that together cover all later copies."""
     compare = partial(_compare_sorted, passages=passages)
-    found = materialise(
+    found = store_step(
         _repeated_suffixes(docs.select("text", document_key()), passages)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "suffix")
@@ -73,7 +73,7 @@ def cut_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     repeat within one document counts too. Null ids come last. Repeats of a row are one document and are all cut alike.
     Null, empty and short texts stay as they are, and a text that is all copy becomes empty.
     """
-    spans = materialise(
+    spans = store_step(
         repeated_spans(docs, passages).groupBy("document").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     # Lists of spans compress far too well for their stored size to tell whether a broadcast is safe.
@@ -87,8 +87,8 @@ def cut_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
 def _repeated_suffixes(texts: DataFrame, passages: Passages) -> DataFrame:
     """The suffix at every anchor that occurs more than once, cut to the windows that chose it."""
     anchor_schema = f"document {DOCUMENT_TYPE}, anchor bigint, position int, before int, after int"
-    anchors = materialise(map_chunks(texts, partial(_anchors, passages=passages), anchor_schema))
-    repeated = materialise(
+    anchors = store_step(map_chunks(texts, partial(_anchors, passages=passages), anchor_schema))
+    repeated = store_step(
         anchors.groupBy("anchor")
         .count()
         .where(F.col("count") > 1)
