@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import GOLDEN, offsets_of, ranges
-from candlemill.llm.frames import map_chunks, with_computed
+from candlemill.llm.frames import join_stored, map_chunks, with_computed
 from candlemill.workspace import materialise
 
 UNDETERMINED = "und"
@@ -32,6 +32,7 @@ GRAM_BITS = 48
 GRAM_MASK = 2**GRAM_BITS - 1
 SCORING_CHUNK_BYTES = 2**16
 COUNTING_CHUNK_BYTES = 2**20
+POINTS_AT_ONCE = 2**17
 BLANK = ord(" ")
 
 
@@ -55,14 +56,11 @@ def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, longest_gram: in
     """
     known = labelled.select("text", F.col("lang").cast("string")).dropna()
     count = partial(_count_by_language, longest_gram=longest_gram)
+    by_chunk = map_chunks(known, count, "lang string, gram bigint, count bigint", COUNTING_CHUNK_BYTES)
+    counts = materialise(by_chunk.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
-    ranked = materialise(
-        map_chunks(known, count, "lang string, gram bigint, count bigint", COUNTING_CHUNK_BYTES)
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-        .select("lang", "gram", F.row_number().over(by_frequency).alias("rank"))
-        .where(F.col("rank") <= size)
-    )
+    ranked = _contenders(counts, size).select("lang", "gram", F.row_number().over(by_frequency).alias("rank"))
+    ranked = materialise(ranked.where(F.col("rank") <= size))
     if ranked.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it can hardly name languages.")
     entries = ranked.toArrow().sort_by("gram")
@@ -94,15 +92,33 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: floa
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
+def _contenders(counts: DataFrame, size: int) -> DataFrame:
+    """Each language's ``size`` most frequent n-grams and a few more, so that no task has to rank a whole language.
+
+    Counts are graded on a logarithmic scale, and a histogram of the grades tells down to which one a profile reaches.
+    """
+    grade = F.floor(8 * F.log2("count"))
+    higher = Window.partitionBy("lang").orderBy(F.desc("grade")).rowsBetween(Window.unboundedPreceding, -1)
+    reach = materialise(
+        counts.groupBy("lang", grade.alias("grade"))
+        .agg(F.count("*").alias("grams"))
+        .withColumn("ahead", F.coalesce(F.sum("grams").over(higher), F.lit(0)))
+        .where(F.col("ahead") < size)
+        .groupBy("lang")
+        .agg(F.min("grade").alias("lowest_grade"))
+    )
+    return join_stored(counts, reach, ["lang"]).where(grade >= F.col("lowest_grade"))
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts' words, in lower case and between single blanks, and the row of each."""
     padded = [f" {text or ''} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
-    folded = np.full(points.max() + 1, BLANK, np.uint64)
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    folded = np.full(points.max() + 1, BLANK, np.uint32)
     for point in np.flatnonzero(np.bincount(points)):
         if unicodedata.category(chr(point))[0] in "LM":
             folded[point] = ord(chr(point).lower()[0])
-    points, rows = folded[points], np.repeat(np.arange(len(padded)), [len(text) for text in padded])
+    points, rows = folded[points], np.repeat(np.arange(len(padded), dtype=np.uint16), [len(text) for text in padded])
     kept = points != BLANK
     kept[1:] |= kept[:-1] | (rows[1:] != rows[:-1])
     kept[0] = True
@@ -112,14 +128,28 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(texts: pa.Array, groups: np.ndarray, longest_gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group, n-gram and count, sorted, given each text's group. A blank may only begin or end an n-gram."""
     points, rows = _letters(texts)
-    in_word, group_bits = points != BLANK, groups.astype(np.uint64)[rows] << GRAM_BITS
+    parts = []
+    for start in range(0, len(points), POINTS_AT_ONCE):
+        some = slice(start, start + POINTS_AT_ONCE + longest_gram - 1)
+        found = _gram_keys(points[some].astype(np.uint64), groups[rows[some]].astype(np.uint64), longest_gram)
+        parts.append(np.unique(found, return_counts=True))
+    keys, counts = map(np.concatenate, zip(*parts))
+    if len(parts) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
+    return keys >> GRAM_BITS, keys & GRAM_MASK, counts
+
+
+def _gram_keys(points: np.ndarray, groups: np.ndarray, longest_gram: int) -> np.ndarray:
+    """The keys of the n-grams that start among the first ``POINTS_AT_ONCE`` points."""
+    in_word, group_bits = points != BLANK, groups << GRAM_BITS
     hashes, valid, keys = points * GOLDEN, in_word, []
     for length in range(1, longest_gram + 1):
-        keys.append((group_bits[: len(hashes)] | (hashes >> (64 - GRAM_BITS)))[valid])
+        keyed = group_bits[: len(hashes)] | (hashes >> (64 - GRAM_BITS))
+        keys.append(keyed[:POINTS_AT_ONCE][valid[:POINTS_AT_ONCE]])
         hashes = (hashes[:-1] + points[length:]) * GOLDEN
         valid = in_word[:-1] | in_word[1:] if length == 1 else valid[:-1] & in_word[length - 1 : -1]
-    distinct, counts = np.unique(np.concatenate(keys).view(np.int64), return_counts=True)
-    return distinct >> GRAM_BITS, distinct & GRAM_MASK, counts
+    return np.concatenate(keys).view(np.int64)
 
 
 def _count_by_language(texts: pa.Array, languages: pa.Array, longest_gram: int) -> list[pa.Array | np.ndarray]:
