@@ -60,13 +60,14 @@ def with_computed(
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
-    def compute(*columns: pa.Array) -> pa.Array:
-        parts = [batch.to_struct_array() for batch in _by_chunks(kernel, columns, fields, chunk_bytes)]
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (part.to_struct_array() for part in _by_chunks(kernel, batch.flatten(), fields, chunk_bytes))
 
+    computed = F.arrow_udf(compute, added)(F.struct(*inputs))
     kept = [F.col(f"`{name.replace('`', '``')}`") for name in frame.drop(*added.names).columns]
     # Behind a generator the function runs once. In a projection, Spark would copy it into every later filter.
-    return frame.select(*kept, F.inline(F.array(F.arrow_udf(compute, added)(*inputs))))
+    return frame.select(*kept, F.inline(F.array(computed)))
 
 
 def map_chunks(frame: DataFrame, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -83,3 +84,5 @@ def map_chunks(frame: DataFrame, kernel: Kernel, schema: str, chunk_bytes: int =
 def _by_chunks(kernel: Kernel, columns: Sequence[pa.Array], fields: pa.Schema, limit: int) -> Iterator[pa.RecordBatch]:
     for rows in chunks(columns[0], limit):
         yield pa.record_batch(list(kernel(*(column[rows] for column in columns))), schema=fields)
+    # Workers outlive their tasks, and Arrow would keep what one of them once needed.
+    pa.default_memory_pool().release_unused()
