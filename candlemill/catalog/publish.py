@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.operators.years import YEAR_FOLDER, partition_of
 from candlemill.sources.files import READ_OPTIONS
 from candlemill.workspace import new_run_id
 
@@ -186,6 +187,13 @@ def publish(frame: DataFrame, table: str) -> DataFrame:
     return frame.sparkSession.table(table)
 
 
+def replace_by_year(bars: DataFrame, table: str, checks: Mapping[str, Column] | None = None) -> dict[str, Any]:
+    """:func:`replace_table` with a folder for each year, sorted so that a read of few tickers can skip."""
+    dated = bars.withColumn(YEAR_FOLDER, partition_of(F.col("trade_date")))
+    in_order = dated.sortWithinPartitions(YEAR_FOLDER, "ticker", "trade_date")
+    return replace_table(in_order, table, Layout(partition_by=(YEAR_FOLDER,)), checks=checks)
+
+
 def recover_table(spark: SparkSession, table: str) -> bool:
     """Settle a replacement that was interrupted, and tell whether the table exists."""
     exists = spark.catalog.tableExists(table)

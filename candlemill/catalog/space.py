@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.catalog.browse import list_objects
 from candlemill.catalog.publish import OWN_VERSIONS, database_folder, describe, recover_table
 from candlemill.session import run_together
-from candlemill.sources.files import hadoop_location, subfolders
+from candlemill.sources.files import hadoop_location, measure_folder, subfolders
 from candlemill.workspace import RUN_ID_PATTERN
 
 
@@ -32,12 +31,6 @@ class SupersededFolder:
     freed: bool
 
 
-def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The number of data files below a folder, and their bytes. Markers and checksums don't count."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return tuple(files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first())
-
-
 def superseded_folders(spark: SparkSession, database: str, *, free: bool = False) -> list[SupersededFolder]:
     """The old versions of all tables of a database, oldest first. With ``free``, this run's own are deleted.
 
@@ -51,7 +44,7 @@ def superseded_folders(spark: SparkSession, database: str, *, free: bool = False
     parent = database_folder(spark, database)
 
     def examine(table_name: str, name: str) -> SupersededFolder:
-        own, sizes = OWN_VERSIONS.get(name), data_files(spark, f"{parent}/{name}")
+        own, sizes = OWN_VERSIONS.get(name), measure_folder(spark, f"{parent}/{name}")
         row_count, freed = own.read(spark).count() if own else None, False
         if own and free:
             file_system, folder = hadoop_location(spark, own.folder)

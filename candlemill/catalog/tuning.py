@@ -15,8 +15,9 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from candlemill.catalog import advice
 from candlemill.catalog.browse import list_objects
-from candlemill.catalog.publish import Layout, describe, open_table, quoted, replace_table
+from candlemill.catalog.publish import Layout, describe, location_of, open_table, quoted, replace_table
 from candlemill.session import run_together
+from candlemill.sources.files import measure_folder
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 BLOOM_FALSE_POSITIVES = 0.05
@@ -152,7 +153,7 @@ def optimise_table(spark: SparkSession, table: str, *, layout_only: bool = False
     layout = _advised_layout(profile, sort_column, Layout.of(spark, table).partition_by)
     dates = [profile.date_column] if profile.distribution.advice == "date_partition" else []
     rows_after = rewrite_table(spark, table, layout, cluster_by=dates, row_count=profile.row_count)
-    files_after = len(spark.table(table).inputFiles())
+    files_after, _ = measure_folder(spark, location_of(spark, table))
     outcome = Outcome(
         name, "TABLE", True, profile.row_count, rows_after, sort_column, advice.target_files(size), files_after
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import in_year
 from candlemill.operators.bars import PRICES, clean_bars, latest_day, year_with_bar_before
 from candlemill.operators.series import with_changes
+from candlemill.operators.years import in_period
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Market:
 
     def bars_of(self, year: int) -> DataFrame:
         """The bars of one year."""
-        return self.bars().where(in_year(F.col("trade_date"), year))
+        return in_period(self.bars(), date(year, 1, 1), date(year, 12, 31))
 
     def changes_of(self, year: int) -> DataFrame:
         """The bars of one year, each with its change against the bar before, which may be years older."""
@@ -41,9 +42,9 @@ class Market:
     def last_days(self, days: int, today: date | None = None) -> DataFrame:
         """The bars from so many days before ``today`` up to it. By default, today is the latest day of any ticker."""
         end = F.lit(today or latest_day(self.rows)).cast("date")
-        return self.bars().where(F.col("trade_date").between(F.date_sub(end, days), end))
+        return in_period(self.bars(), F.date_sub(end, days), end)
 
     def last_month(self, today: date | None = None) -> DataFrame:
         """The bars after the day one month before ``today``, up to it."""
-        day, end = F.col("trade_date"), F.lit(today or latest_day(self.rows)).cast("date")
-        return self.bars().where((day > F.add_months(end, -1)) & (day <= end))
+        end = F.lit(today or latest_day(self.rows)).cast("date")
+        return in_period(self.bars(), F.date_add(F.add_months(end, -1), 1), end)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import DAY_PATTERN
 from candlemill.functions.numbers import parse_decimal
 from candlemill.operators.bars import keep_first
-from candlemill.operators.joins import broadcast_or_salted_join, lookup_join
+from candlemill.operators.joins import broadcast_or_salted_join
 from candlemill.operators.series import with_log_returns
 from candlemill.workspace import materialise
 
@@ -48,10 +48,11 @@ def log_returns(prices: DataFrame) -> DataFrame:
 def _level_shifts(prices: DataFrame) -> DataFrame:
     """Per file and ticker, the ``shift`` that moves the ticker's mean close to the file's."""
     close = F.col("close_price")
-    tickers = prices.groupBy(*SERIES_KEY).agg(F.sum(close).alias("total"), F.count(close).alias("closes"))
+    tickers = materialise(prices.groupBy(*SERIES_KEY).agg(F.sum(close).alias("total"), F.count(close).alias("closes")))
     files = tickers.groupBy("file_name").agg(F.try_divide(F.sum("total"), F.sum("closes")).alias("file_mean"))
     shift = F.col("file_mean") - F.try_divide("total", "closes")
-    return lookup_join(tickers, files, ["file_name"]).select(*SERIES_KEY, shift.alias("shift"))
+    with_mean = broadcast_or_salted_join(tickers, files, ["file_name"], row_id="ticker")
+    return with_mean.select(*SERIES_KEY, shift.alias("shift"))
 
 
 def normalised_closes(prices: DataFrame) -> DataFrame:

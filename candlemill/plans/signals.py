@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.catalog.publish import publish
+from candlemill.catalog.publish import publish, replace_by_year
 from candlemill.operators import indicators, signals
 from candlemill.operators.bars import BAR_KEY, clean_bars
 from candlemill.operators.extracts import export_size
 from candlemill.operators.instruments import with_company_name
 from candlemill.operators.silver import EMA_PASSES, EMA_PERIODS
+from candlemill.operators.years import YEAR_FOLDER, in_period
 from candlemill.session import run_together
 from candlemill.sources.files import write_csv, write_measured_csv
 from candlemill.sources.tables import read_table
@@ -35,10 +35,6 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(read_table(spark, data_dir, "daily_bars"))
 
 
-def _since(bars: DataFrame, start: date) -> DataFrame:
-    return bars.where(F.col("trade_date") >= start)
-
-
 def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = indicators.with_indicators(_bars(spark, data_dir))
     named = with_company_name(measured, read_table(spark, data_dir, "instruments"))
@@ -53,7 +49,8 @@ def _growth(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 def indicator_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Build ``indicators``: averages, RSI, MACD, Bollinger bands, momentum and calendar features for every bar."""
     workspace = workspace or Workspace.scratch(spark)
-    stored = publish(_indicators(spark, data_dir), workspace.table("indicators"))
+    replace_by_year(_indicators(spark, data_dir), workspace.table("indicators"))
+    stored = spark.table(workspace.table("indicators")).drop(YEAR_FOLDER)
     write_csv(indicators.coverage(stored), workspace.path("reports", "indicator_coverage"))
     return stored
 
@@ -67,27 +64,27 @@ def gold_trading_signals(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, since: date = ANALYSIS_START
 ) -> DataFrame:
     """Build ``gold_signals``: each bar against its month's market extremes, with RSI and band signals."""
-    recent = materialise(_since(_indicators(spark, data_dir), since).select(*BAR_KEY, *signals.SIGNAL_INPUTS))
+    recent = materialise(in_period(_indicators(spark, data_dir), since).select(*BAR_KEY, *signals.SIGNAL_INPUTS))
     gold = signals.trading_signals(recent, signals.market_months(recent))
     return publish(gold, (workspace or Workspace.scratch(spark)).table("gold_signals"))
 
 
 def monthly_market_extremes(spark: SparkSession, data_dir: str, *, since: date = ANALYSIS_START) -> DataFrame:
     """Name the bars behind the signals' benchmarks: each month's highest and lowest close of the whole market."""
-    return signals.market_extremes(_since(_bars(spark, data_dir), since))
+    return signals.market_extremes(in_period(_bars(spark, data_dir), since))
 
 
 def gold_investment_growth(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, since: date = ANALYSIS_START
 ) -> DataFrame:
     """Build ``gold_investment_growth``: what one unit in each ticker became, with its volatility and drawdown."""
-    growth = _growth(_since(_bars(spark, data_dir), since), read_table(spark, data_dir, "instruments"))
+    growth = _growth(in_period(_bars(spark, data_dir), since), read_table(spark, data_dir, "instruments"))
     return publish(growth, (workspace or Workspace.scratch(spark)).table("gold_investment_growth"))
 
 
 def investment_growth_path(spark: SparkSession, data_dir: str, *, since: date = ANALYSIS_START) -> DataFrame:
     """Follow day by day the value of one unit invested in each ticker."""
-    return signals.growth_path(_since(_bars(spark, data_dir), since)).drop("drawdown_pct")
+    return signals.growth_path(in_period(_bars(spark, data_dir), since)).drop("drawdown_pct")
 
 
 def signal_insights_full_run(
@@ -104,7 +101,8 @@ def signal_insights_full_run(
     to the folder ``gold_signals`` inside ``export_dir``, by default the workspace's ``exports``.
     """
     workspace = workspace or Workspace.scratch(spark)
-    recent = _since(indicator_table(spark, data_dir, workspace), since)
+    indicator_table(spark, data_dir, workspace)
+    recent = in_period(spark.table(workspace.table("indicators")), since)
     growth = _growth(recent, read_table(spark, data_dir, "instruments"))
     signalled = signals.trading_signals(recent, signals.market_months(recent))
     gold, _ = run_together(

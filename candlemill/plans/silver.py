@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.catalog.publish import publish, quoted, recover_table, replace_table
+from candlemill.catalog.publish import publish, quoted, recover_table, replace_by_year, replace_table
 from candlemill.functions.dates import utc_day
 from candlemill.operators import silver
 from candlemill.operators.bars import BAR_KEY, PRICES, clean_bars, newest_downloads
 from candlemill.operators.day_masks import bars_per_ticker, traded_days
 from candlemill.operators.instruments import with_sector
+from candlemill.operators.years import YEAR_FOLDER
 from candlemill.sources.files import absolute_path, path_exists
 from candlemill.sources.tables import read_optional_table, read_table, table_path
 from candlemill.workspace import Workspace
@@ -26,10 +27,10 @@ def publish_silver(bars: DataFrame, instruments: DataFrame, workspace: Workspace
         "last_date": F.max("trade_date"),
         "rows_without_sector": F.count_if(F.col("sector").isNull()),
     }
-    figures = replace_table(silver.silver_bars(bars, instruments), table, checks=checks)
+    figures = replace_by_year(silver.silver_bars(bars, instruments), table, checks)
     share = 100 * figures["rows_without_sector"] / figures["rows"] if figures["rows"] else None
     workspace.report("silver", **figures, without_sector_pct=share)
-    return workspace.spark.table(table)
+    return workspace.spark.table(table).drop(YEAR_FOLDER)
 
 
 def publish_union_view(workspace: Workspace, data_dir: str) -> DataFrame:

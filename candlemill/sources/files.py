@@ -117,6 +117,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def measure_folder(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of data files below a folder, and their bytes. Markers and checksums don't count."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return tuple(files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first())
+
+
 def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects; PySpark has no interface of its own to them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

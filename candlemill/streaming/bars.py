@@ -13,6 +13,7 @@ from candlemill.functions.numbers import is_present
 from candlemill.operators import landed, segments
 from candlemill.operators.bars import BAR_KEY, has_usable_close, keep_first
 from candlemill.operators.instruments import among_stored
+from candlemill.operators.years import partition_of
 from candlemill.session import run_together
 from candlemill.sources import landing
 from candlemill.sources.files import path_exists
@@ -20,8 +21,6 @@ from candlemill.sources.tables import stream_table
 from candlemill.streaming.sink import Pace, Stream, StreamTable, VersionedTable
 from candlemill.workspace import Workspace, store
 
-# Earlier years share this one's partition: few tickers reach back so far, and they bring those years all at once.
-OLDEST_PARTITION = 2018
 # Every so often a batch rewrites the years that it touches, which merges the files that the others appended.
 BATCHES_PER_COMPACTION = 100
 
@@ -44,7 +43,7 @@ QUARANTINE_SCHEMA = "file_path string, reject_reason string, missing_columns arr
 
 
 def _with_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bar_year", F.greatest(F.year("trade_date"), F.lit(OLDEST_PARTITION)))
+    return rows.withColumn("bar_year", partition_of(F.col("trade_date")))
 
 
 def merge_first_bars(table: StreamTable, batch: DataFrame, batch_no: int) -> None:
@@ -145,12 +144,8 @@ def bar_files_stream_ingest(
         again = store(again.select("file_path"), stream.path("checkpoint", "again"))
         new = report.join(again, "file_path", "left_anti")
         rejected = landed.rejected_files(new)
-        run_together(
-            spark,
-            lambda: write(quarantine, rejected),
-            lambda: write(taken, new.select("file_path")),
-            lambda: write(bronze, landed.bronze_rows(lines, again.union(rejected.select("file_path")))),
-        )
+        run_together(spark, lambda: write(quarantine, rejected), lambda: write(taken, new.select("file_path")))
+        write(bronze, landed.bronze_rows(lines, again.union(rejected.select("file_path"))))
 
     if landing_dir:
         _stream_folder(stream, landing_dir, apply, pace)

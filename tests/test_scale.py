@@ -231,6 +231,15 @@ def test_too_many_requests_to_broadcast_get_the_same_answers(spark, dirty_dir, r
     assert_same_rows(all_jobs()[name](spark, dirty_dir), few)
 
 
+def test_a_question_about_one_year_reads_one_folder_of_silver(spark, dirty_dir, workspace, plan_of):
+    all_jobs()["silver_moving_averages"](spark, dirty_dir, workspace)
+    profile = all_jobs()["ticker_year_profile"]
+    for year, folder in ((2024, 2024), (1969, 2018)):
+        stored = profile(spark, dirty_dir, year=year, table=workspace.table("silver_bars"))
+        assert re.search(rf"PartitionFilters: \[[^]]*>= {folder}\)[^]]*<= {folder}\)", plan_of(stored))
+        assert_same_rows(stored, profile(spark, dirty_dir, year=year))
+
+
 def test_numbers_survive_the_loss_of_all_shuffle_files(spark, configure, skewed):
     configure({**NO_BROADCAST, **MANY_TASKS})
     numbered = ranking.number_rows(skewed, ["id"], "number", ["key"])

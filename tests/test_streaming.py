@@ -17,7 +17,7 @@ from pyspark.errors import StreamingQueryException
 from candlemill.jobs import all_jobs, expected_sql
 from candlemill.sources.tables import table_path
 from candlemill.streaming.bars import incremental_bars_stream, moving_averages_stream
-from candlemill.streaming.sink import Pace, StreamTable
+from candlemill.streaming.sink import Pace, StreamTable, VersionedTable
 from candlemill.streaming.ticks import spot_tick_stream
 from tests.compare import assert_same_rows, assert_same_table, run_duckdb
 from tests.made_up import NOON, add_rows, feed_of
@@ -33,7 +33,7 @@ STREAMS = {
 
 @pytest.fixture
 def stop_at_every_write(monkeypatch):
-    """From the call on, each table's next overwrite is stopped twice, and its next append once.
+    """From the call on, each table's next overwrite is stopped twice, and its next append or version once.
 
     The first stop is the worst: the old partitions are gone, and the new ones not yet in place. The other stops
     come after the write, but before Spark has noted the batch as done.
@@ -57,7 +57,14 @@ def stop_at_every_write(monkeypatch):
         if attempts["append"] == 1:
             raise InterruptedError
 
+    def write_version(table, rows, batch_no, write=VersionedTable.write):
+        attempts[table.name] += 1
+        write(table, rows.limit(1) if attempts[table.name] == 1 else rows, batch_no)
+        if attempts[table.name] == 1:
+            raise InterruptedError
+
     def start():
+        monkeypatch.setattr(VersionedTable, "write", write_version)
         monkeypatch.setattr(StreamTable, "overwrite", overwrite)
         monkeypatch.setattr(StreamTable, "append", append)
 
