@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.aggregates import correlation
 from candlemill.kernels import correlation as kernel
 from candlemill.operators.instruments import only_tickers
-from candlemill.operators.joins import broadcast_or_salted_join, salted_join
+from candlemill.operators.joins import lookup_join, salted_join
 from candlemill.workspace import materialise
 
 MEMBERS_PER_BLOCK = 64
@@ -47,13 +47,11 @@ def correlation_within_lists(
     Bars are never joined with bars. Each ticker's series travels as one row to the lists that hold it. A long
     list is cut into blocks, and every two blocks form a tile of bounded size that any task can work on.
     """
-    members = materialise(watch_lists.dropna().select("list_type", F.col("symbol").alias("ticker")).distinct())
+    members = watch_lists.dropna().select("list_type", F.col("symbol").alias("ticker")).distinct()
     sizes = members.groupBy("list_type").agg(F.ceil(F.count("*") / members_per_block).alias("blocks"))
-    long_lists = materialise(sizes.where(F.col("blocks") > 1))
-    sized = broadcast_or_salted_join(members, long_lists, ["list_type"], "left", row_id="ticker").fillna({"blocks": 1})
     block, partner = F.pmod(F.xxhash64("ticker"), F.col("blocks")), F.col("partner")
     tiles = (
-        with_series(sized, bars)
+        with_series(materialise(lookup_join(members, sizes, ["list_type"])), bars)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "list_type",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlemill.workspace import materialise
@@ -32,13 +32,15 @@ def salted_join(
     """
     # Sizes only choose the number of shares, so an estimate will do. Stored, it is the same for both sides.
     one_in = max(1, rows_per_task // PROBES_PER_SHARE)
-    hot_keys = materialise(
+    hot_keys, size = store_measured(
         left.where(F.pmod(F.hash(row_id), F.lit(one_in)) == 0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") * one_in / rows_per_task).alias("_shares"))
         .where(F.col("_shares") > 1)
     )
-    hot_keys = F.broadcast(hot_keys) if fits_broadcast(hot_keys) else hot_keys
+    if not size:
+        return left.join(right, list(keys), how)
+    hot_keys = F.broadcast(hot_keys) if size <= LARGEST_BROADCAST_BYTES else hot_keys
     shares = F.coalesce("_shares", F.lit(1))
     dealt = left.join(hot_keys, list(keys), "left").withColumn("_share", F.pmod(F.xxhash64(row_id), shares))
     copied = right.join(hot_keys, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
@@ -46,11 +48,20 @@ def salted_join(
     return dealt.drop("_shares").join(copied.drop("_shares").hint("merge"), [*keys, "_share"], how).drop("_share")
 
 
+def _size(frame: DataFrame) -> Column:
+    as_text = F.concat_ws("", *(frame[name].cast("string") for name in frame.columns))
+    return F.coalesce(F.sum(F.octet_length(as_text) + BYTES_PER_BROADCAST_ROW), F.lit(0)).alias("size")
+
+
+def store_measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame as stored, and the size of its values, measured on their way out."""
+    outgoing = Observation()
+    return materialise(frame.observe(outgoing, _size(frame))), outgoing.get["size"]
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored frame is small enough to copy to every executor, by the measured size of its values."""
-    as_text = F.concat_ws("", *(stored[name].cast("string") for name in stored.columns))
-    size = stored.agg(F.sum(F.octet_length(as_text) + BYTES_PER_BROADCAST_ROW)).first()[0]
-    return (size or 0) <= LARGEST_BROADCAST_BYTES
+    return stored.agg(_size(stored)).first()[0] <= LARGEST_BROADCAST_BYTES
 
 
 def broadcast_or_salted_join(

@@ -5,6 +5,7 @@ No page stops a job. Those without HTML, or that break off inside markup, are li
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +26,26 @@ PAGE_GROUPS = {
 }
 
 
-def _parsed(data_dir: str, workspace: Workspace, group: str) -> DataFrame:
-    """Parse a group of pages once, list the faulty ones, and return all as stored."""
+def _parsed(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
+    """Parse a group of pages once, and return it as stored."""
     kinds, find = PAGE_GROUPS[group]
-    downloads = read_table(workspace.spark, data_dir, "web_pages").where(F.col("page_kind").isin(*kinds))
-    parsed = materialise(find(spread(downloads.drop("fetched_at"), "page_id")))
-    write_csv(parsed.dropna(subset="fault").drop("found"), workspace.path("reports", "faulty_pages", group))
-    return parsed
+    downloads = read_table(spark, data_dir, "web_pages").where(F.col("page_kind").isin(*kinds))
+    return materialise(find(spread(downloads.drop("fetched_at"), "page_id")))
+
+
+def _write(workspace: Workspace, groups: Mapping[str, DataFrame], **outputs: DataFrame) -> None:
+    """Replace the CSV folders of the outputs, and the list of faulty pages of each parsed group."""
+    for group, parsed in groups.items():
+        outputs[f"reports/faulty_pages/{group}"] = parsed.dropna(subset="fault").drop("found")
+    run_together(workspace.spark, *(partial(write_csv, rows, workspace.path(name)) for name, rows in outputs.items()))
 
 
 def watchlist_scrape(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Collect the symbols of all watch-list and screener pages, each tagged with its list."""
-    workspace = workspace or Workspace.scratch(spark)
-    symbols = pages.listed_symbols(_parsed(data_dir, workspace, "lists"))
-    write_csv(symbols.select("symbol", "list_type").toDF("Symbol", "Type"), workspace.path("watch_lists"))
+    lists = _parsed(spark, data_dir, "lists")
+    symbols = pages.listed_symbols(lists)
+    entries = symbols.select("symbol", "list_type").toDF("Symbol", "Type")
+    _write(workspace or Workspace.scratch(spark), {"lists": lists}, watch_lists=entries)
     return symbols
 
 
@@ -47,22 +54,23 @@ def html_tables_extract(spark: SparkSession, data_dir: str, workspace: Workspace
 
     In the CSV, topic and table number are columns rather than folders: there may be as many topics as pages.
     """
-    workspace = workspace or Workspace.scratch(spark)
-    rows = pages.table_rows(_parsed(data_dir, workspace, "indicators"))
-    write_csv(rows, workspace.path("indicator_tables"))
+    indicators = _parsed(spark, data_dir, "indicators")
+    rows = pages.table_rows(indicators)
+    _write(workspace or Workspace.scratch(spark), {"indicators": indicators}, indicator_tables=rows)
     return rows
 
 
 def product_page_fields(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Read the title, price, rating, review count and availability of every product page."""
-    return pages.product_fields(_parsed(data_dir, workspace or Workspace.scratch(spark), "products"))
+    products = _parsed(spark, data_dir, "products")
+    _write(workspace or Workspace.scratch(spark), {"products": products})
+    return pages.product_fields(products)
 
 
 def product_offers_scrape(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Follow each search page's result links to the downloaded product pages, and keep the clean offers."""
-    workspace = workspace or Workspace.scratch(spark)
-    parse = partial(_parsed, data_dir, workspace)
+    parse = partial(_parsed, spark, data_dir)
     searches, products = run_together(spark, partial(parse, "searches"), partial(parse, "products"))
     offers = pages.product_offers(pages.result_links(searches), pages.product_fields(products))
-    write_csv(offers, workspace.path("product_offers"))
+    _write(workspace or Workspace.scratch(spark), {"searches": searches, "products": products}, product_offers=offers)
     return offers
