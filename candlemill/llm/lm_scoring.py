@@ -111,7 +111,9 @@ def _dealt(tokenised: DataFrame, hot: DataFrame, shards: int) -> DataFrame:
     rows = tokenised.select("document", "draw", "tokens", F.monotonically_increasing_id().alias("row"))
     deal = F.xxhash64("draw", F.when(F.col("repeats").isNotNull(), F.col("row")))
     marked = join_stored(rows, hot, ["document"], "left")
-    return marked.select(F.pmod(deal, F.lit(shards)).alias("shard"), deal.alias("deal"), "tokens")
+    dealt = marked.select(F.pmod(deal, F.lit(shards)).cast("int").alias("shard"), deal.alias("deal"), "tokens")
+    # By hash, some tasks would get several shards and others none.
+    return dealt.repartitionById(shards, "shard")
 
 
 def _train_round(dealt: DataFrame, model: AttentionModel, batch_tokens: int, learning_rate: float) -> AttentionModel:
