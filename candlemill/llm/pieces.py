@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from candlemill.llm.arrays import binary_array, flat_bytes, offsets_of, slices_by_size
+from candlemill.llm.arrays import binary_array, chunks, flat_bytes, offsets_of, slices_by_size
 from candlemill.llm.frames import with_computed
 from candlemill.llm.trie import END, NONE, DoubleArrayTrie
 
@@ -162,7 +162,8 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids = model.encode(texts)
-        return [ids, pc.equal(pa.array(model.decode(ids), texts.type), texts).fill_null(True)]
+        decoded = [text for some in chunks(ids, DECODING_CHUNK_IDS) for text in model.decode(ids[some])]
+        return [ids, pc.equal(pa.array(decoded, texts.type), texts).fill_null(True)]
 
     return with_computed(docs, encode, ["text"], "piece_ids array<int>, round_trip boolean", ENCODING_CHUNK_BYTES)
 
