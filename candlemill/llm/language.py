@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 1000
 LONGEST_GRAM = 4
 MIN_SCORE = 0.1
-# Bounds the profiles that go to the driver and to every task.
+# Bounds the profiles that are collected and sent to every task.
 MAX_LANGUAGES = 2000
 
 # An n-gram is a hash in the low bits of a sort key, whose other bits number the rows of a chunk.

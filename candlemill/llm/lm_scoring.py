@@ -1,6 +1,6 @@
 """Training the attention model on a whole corpus, and scoring texts with it.
 
-Training is one pass over every token. The documents are dealt by hash into rounds, and a round into shards of bounded
+Training is one pass over every token. The documents are dealt by hash into cycles, and a cycle into shards of bounded
 size. Each shard trains its own copy of the current weights, and the copies are averaged (McMahan et al. 2017). Only the
 data decide the shards, so the model doesn't depend on the cluster, and a lost task is simply run again.
 """
@@ -29,7 +29,7 @@ SCORING_CHUNK_BYTES = 2**18
 class Training:
     """How the pass is cut up. A shard takes about ``steps_per_shard`` steps, so a small corpus has small batches."""
 
-    rounds: int = 4
+    cycles: int = 4
     shard_tokens: int = 2**22
     steps_per_shard: int = 512
     learning_rate: float = 0.02
@@ -39,7 +39,7 @@ class Training:
 def tokenise(docs: DataFrame, pieces: PieceModel) -> DataFrame:
     """Replace ``text`` by the ``document`` key and ``tokens``: ``n_pieces`` ids, the last an end mark, as bytes.
 
-    A null text counts as empty. Store the result: each file is sorted by a random ``draw``, so that a round of
+    A null text counts as empty. Store the result: each file is sorted by a random ``draw``, so that a cycle of
     training reads only its own stretch of it.
     """
     end_mark = len(pieces.scores)
@@ -63,16 +63,16 @@ def fit_attention_model(
     """The model after one pass over all rows. Without rows, it finds all pieces equally likely."""
     counts = _id_counts(tokenised, len(pieces.scores) + 1)
     model = AttentionModel.untrained(counts, shape, training.seed)
-    shards = max(1, math.ceil(counts.sum() / training.rounds / training.shard_tokens))
-    windows_per_step = counts.sum() / training.rounds / shards / training.steps_per_shard / shape.window
+    shards = max(1, math.ceil(counts.sum() / training.cycles / training.shard_tokens))
+    windows_per_step = counts.sum() / training.cycles / shards / training.steps_per_shard / shape.window
     hot = _hot_documents(tokenised, training.shard_tokens)
-    for number in range(training.rounds):
-        in_round = (F.col("draw") >= number / training.rounds) & (F.col("draw") < (number + 1) / training.rounds)
-        model = _train_round(
-            _dealt(tokenised.where(in_round), hot, shards),
+    for number in range(training.cycles):
+        in_cycle = (F.col("draw") >= number / training.cycles) & (F.col("draw") < (number + 1) / training.cycles)
+        model = _train_cycle(
+            _dealt(tokenised.where(in_cycle), hot, shards),
             model,
             batch_tokens=shape.window * max(1, math.ceil(windows_per_step)),
-            learning_rate=training.learning_rate * (1 - number / training.rounds),
+            learning_rate=training.learning_rate * (1 - number / training.cycles),
         )
     return model
 
@@ -116,7 +116,7 @@ def _dealt(tokenised: DataFrame, hot: DataFrame, shards: int) -> DataFrame:
     return dealt.repartitionById(shards, "shard")
 
 
-def _train_round(dealt: DataFrame, model: AttentionModel, batch_tokens: int, learning_rate: float) -> AttentionModel:
+def _train_cycle(dealt: DataFrame, model: AttentionModel, batch_tokens: int, learning_rate: float) -> AttentionModel:
     def train(shard: pa.Table) -> pa.Table:
         data, _ = flat_bytes(shard.sort_by("deal")["tokens"].combine_chunks())
         ids = data.view(np.min_scalar_type(len(model.row_of) - 1))

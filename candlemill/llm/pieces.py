@@ -66,7 +66,7 @@ class PieceModel:
     def load(cls, path: str | None = None) -> PieceModel:
         """Read a ``.model`` file with byte fallback; by default the one in the folder that ``TOKENIZER_DIR`` names.
 
-        Only the driver needs the file. A unigram model's scores are used as they are. A BPE model holds merge ranks
+        Executors don't need the file. A unigram model's scores are used as they are. A BPE model holds merge ranks
         in their place, in order of id, and Zipf's law turns these into log probabilities.
         """
         file = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
@@ -116,7 +116,7 @@ class PieceModel:
         data, offsets = flat_bytes(words)
         lengths = np.diff(offsets)
         in_word = np.arange(lengths.max() + 1) < lengths[:, None]
-        columns = np.full(in_word.shape, END, np.int16, order="F").T
+        columns = np.full(in_word.T.shape, END, np.int16)
         columns.T[in_word] = data
         matches = list(self.trie.matches(columns))
 

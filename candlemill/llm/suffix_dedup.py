@@ -181,7 +181,6 @@ def _later_copies(suffixes: pa.RecordBatch, passages: Passages) -> pa.RecordBatc
 
     copies = np.flatnonzero(end > start)
     parts = [(copies, start[copies], end[copies], pa.nulls(len(copies), pa.int64())), *open_windows]
-    names = ["document", "start", "end", "open_window"]
     names, documents = ["document", "start", "end", "open_window"], suffixes["document"]
     return pa.concat_batches([pa.record_batch([documents.take(rows), *rest], names) for rows, *rest in parts])
 

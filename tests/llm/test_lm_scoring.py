@@ -93,7 +93,7 @@ def test_training_learns_from_context_and_ignores_how_the_input_is_split(spark,
 
 
 def test_odd_rows_are_scored_even_by_a_model_that_saw_nothing(spark):
-    model = fit_attention_model(tokenise(table(spark, []), BYTES_ONLY), BYTES_ONLY, training=Training(rounds=1))
+    model = fit_attention_model(tokenise(table(spark, []), BYTES_ONLY), BYTES_ONLY, training=Training(cycles=1))
     rows = [*odd_rows(), (1, prose(1, 200_000))]
     docs = table(spark, rows).withColumns(dict.fromkeys(["score", "tokens", "document"], F.lit("own")))
     sizes = [(doc_id, len(text.encode()) + 2 if text else 1) for doc_id, text in rows]
