@@ -2,7 +2,7 @@
 
 Spark's file sources pass over empty files and over names that start with ``.`` or ``_``, but ``.DJI`` is a ticker like
 any other, and an empty file must be reported. So tasks list and read the tree through Arrow, which reaches shared
-disks, HDFS, S3, Google Cloud Storage and Azure. No list of paths passes through the driver.
+disks, HDFS, S3, Google Cloud Storage and Azure. No list of paths is ever collected.
 """
 
 from __future__ import annotations
