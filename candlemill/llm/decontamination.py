@@ -7,6 +7,8 @@
 3. Multi-index hashing (Norouzi et al. 2012) finds every item whose fingerprint lies within the radius of a window's:
    of ``blocks`` blocks of bits, at least one differs in at most ``radius // blocks``.
 4. The exact weighted Jaccard similarity of the two bags of shingles decides.
+
+Windows with the same content take steps 2 to 4 once, however many documents quote the same item.
 """
 
 from __future__ import annotations
@@ -66,8 +68,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .agg(F.collect_list(F.struct("shingle", "weight")).alias("bag"), F.sum("weight").alias("item_weight"))
         .select("item", "size", "item_weight", simhash(F.col("bag")).alias("item_fingerprint"))
     )
-    windows = materialise(_windows(docs, vocabulary, matching).withColumn("fingerprint", simhash(F.col("bag"))))
-    verified = _with_similarity(_within_radius(windows, items, matching), item_shingles)
+    windows = materialise(_windows(docs, vocabulary, matching))
+    contents = windows.drop("document", "start").distinct().withColumn("fingerprint", simhash(F.col("bag")))
+    compared = _with_similarity(_within_radius(materialise(contents), items, matching), item_shingles)
+    verified = materialise(compared.where(F.col("similarity") >= matching.min_similarity))
     window = F.struct(
         F.col("start").alias("start_word"),
         (F.col("length") + matching.shingle_words - 1).alias("n_words"),
@@ -75,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         "similarity",
     )
     return (
-        verified.where(F.col("similarity") >= matching.min_similarity)
+        join_stored(windows.select("document", "start", "content"), verified, ["content"])
         .groupBy("document", "item.item_id")
         .agg(F.min(F.struct(-F.col("similarity"), window.alias("window"))).alias("best"))
         .select("document", "item_id", "best.window.*")
@@ -129,6 +133,7 @@ def _windows(docs: DataFrame, vocabulary: DataFrame, matching: Matching) -> Data
     """Every item-sized window that could reach the threshold, with the ``bag`` of its shingles that items have.
 
     Any other shingle has full weight and matches nothing, so the share of known shingles bounds the similarity.
+    ``content`` is a hash of all that the later steps look at.
     """
     shingles = _shingles(docs.select(document_key(), "text"), "document", matching.shingle_words)
     by_document = (
@@ -147,6 +152,7 @@ def _windows(docs: DataFrame, vocabulary: DataFrame, matching: Matching) -> Data
         F.lit(0), F.get("known", first - 1).position + 1, F.get("known", first + needed - 1).position - size + 1
     )
     latest = F.least(F.get("known", first).position, F.col("total") - length)
+    bag = F.transform("inside", lambda one: one.dropFields("position"))
     return (
         by_document.withColumn("size", F.explode("sizes"))
         .where(F.size("known") >= needed)
@@ -154,13 +160,9 @@ def _windows(docs: DataFrame, vocabulary: DataFrame, matching: Matching) -> Data
         .where(earliest <= latest)
         .withColumns({"ahead": F.slice("known", first + 1, size), "earliest": earliest, "latest": latest})
         .withColumn("start", F.explode(F.sequence("earliest", "latest")))
-        .select(
-            "document",
-            "size",
-            "start",
-            length.alias("length"),
-            F.filter("ahead", lambda one: one.position < F.col("start") + size).alias("bag"),
-        )
+        .withColumn("inside", F.filter("ahead", lambda one: one.position < F.col("start") + size))
+        .select("document", "start", "size", length.alias("length"), bag.alias("bag"))
+        .withColumn("content", F.xxhash64("size", "length", "bag"))
     )
 
 
@@ -193,11 +195,11 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
 
 def _with_similarity(candidates: DataFrame, item_shingles: DataFrame) -> DataFrame:
     """Each candidate's weighted Jaccard ``similarity``: weighted minimum counts over weighted maximum counts."""
-    pair = ["document", "item", "item_weight", "start", "length", "distance"]
+    pair = ["content", "length", "item", "item_weight", "distance"]
     item_counts = materialise(item_shingles.groupBy("item", "shingle").agg(F.count("*").alias("in_item")))
     # One shuffle of whole bags serves both aggregations, unless the benchmark is too large to broadcast.
     window_counts = (
-        candidates.repartition("document", "start")
+        candidates.repartition("content")
         .select(*pair, F.inline("bag"))
         .groupBy(*pair, "shingle", "weight")
         .agg(F.count("*").alias("in_window"))
