@@ -48,7 +48,7 @@ class Forest:
                 thresholds[numbers] = np.take_along_axis(projections, order[:, half, None], 1)[:, 0]
                 nodes = np.take_along_axis(nodes, order, 1).reshape(-1, half)
             leaves.append(nodes)
-        return cls(directions, thresholds, np.stack(leaves).astype(np.int32))
+        return cls(directions, thresholds, np.stack(leaves).astype(np.min_scalar_type(len(points))))
 
     def nearest_leaves(self, query: np.ndarray) -> Iterator[int]:
         """All leaves of all trees, by the summed squares of the margins that the query must cross to reach them."""

@@ -24,7 +24,8 @@ from candlemill.llm.forest import Forest
 from candlemill.llm.frames import join_stored
 from candlemill.workspace import materialise
 
-QUERIES_PER_BLOCK = 1024
+# Every block gets its own copy of each segment, so it should bring work enough to pay for that.
+QUERIES_PER_BLOCK = 4096
 # A segment is stored in small parts, because Parquet is read thousands of rows at a time.
 PART_BYTES = 2**14
 
@@ -49,7 +50,8 @@ def build_index(vectors: DataFrame, indexing: Indexing = Indexing()) -> DataFram
     """
 
     def grow(rows: pa.Table) -> pa.Table:
-        saved = Segment.of(rows["vec_id"].to_numpy(), _matrix(rows), indexing).to_bytes()
+        segment = Segment.of(rows["vec_id"].to_numpy(), _matrix(rows), indexing)
+        saved = segment.to_bytes(rows["embedding"].type.value_type.to_pandas_dtype())
         parts = [saved[start : start + PART_BYTES] for start in range(0, len(saved), PART_BYTES)]
         keys = {name: pa.repeat(rows[name][0], len(parts)) for name in ("dimensions", "segment")}
         return pa.table({**keys, "part": range(len(parts)), "content": parts})
@@ -115,12 +117,12 @@ class Segment:
     def from_bytes(cls, saved: bytes) -> Segment:
         """The inverse of :meth:`to_bytes`."""
         vectors, ids, bounds, leaves_to_open, *forest = np.load(io.BytesIO(saved)).values()
-        return cls(vectors, ids, bounds, int(leaves_to_open), Forest(*forest))
+        return cls(vectors.astype(np.float64), ids, bounds, int(leaves_to_open), Forest(*forest))
 
-    def to_bytes(self) -> bytes:
-        """The segment's arrays in numpy's file format."""
-        file = io.BytesIO()
-        np.savez(file, self.vectors, self.ids, self.bounds, self.leaves_to_open, *vars(self.forest).values())
+    def to_bytes(self, vector_type: np.dtype) -> bytes:
+        """The segment's arrays in numpy's file format, with the vectors in the type that they came in."""
+        file, vectors = io.BytesIO(), self.vectors.astype(vector_type)
+        np.savez(file, vectors, self.ids, self.bounds, self.leaves_to_open, *vars(self.forest).values())
         return file.getvalue()
 
     def nearest(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
