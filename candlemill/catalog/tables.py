@@ -28,6 +28,7 @@ from candlemill.catalog.publish import (
     set_table_property,
     table_property,
 )
+from candlemill.operators.years import refiled
 from candlemill.session import run_together
 from candlemill.sources.files import FILE_FORMATS, absolute_path
 from candlemill.sources.tables import table_path
@@ -115,7 +116,7 @@ def conform(rows: DataFrame, schema: StructType, mapping: Mapping[str, str] | No
 def _admit(rows: DataFrame, table: str, mapping: Mapping[str, str] | None) -> DataFrame:
     """The rows conformed to a table. Those with a null in a NOT NULL column go to ``<table>_refused`` instead."""
     spark, quarantine = rows.sparkSession, table + REFUSED_SUFFIX
-    conformed = conform(rows, open_table(spark, table).schema, mapping)
+    conformed = refiled(conform(rows, open_table(spark, table).schema, mapping))
     if required := required_columns(spark, table):
         mode = "append" if recover_table(spark, quarantine) else "create"
         for field in conformed.schema if mode == "append" else ():
@@ -166,12 +167,14 @@ def delete(where: Column) -> Edit:
 
 def edit_rows(spark: SparkSession, table: str, *edits: Edit) -> None:
     """Apply updates and deletes one after the other. They share one rewrite, so all take effect or none."""
-    replace_table(reduce(DataFrame.transform, edits, open_table(spark, table)), table, Layout.of(spark, table))
+    edited = reduce(DataFrame.transform, edits, open_table(spark, table))
+    replace_table(refiled(edited), table, Layout.of(spark, table))
 
 
 def add_column(spark: SparkSession, table: str, name: str, sql_type: str) -> None:
-    """Add a column, null in the existing rows. No file is rewritten."""
-    recover_table(spark, table)
+    """Add a column, null in the existing rows. No file is rewritten, but an input table is copied first."""
+    if recover_table(spark, table) and reads_input(spark, table):
+        replace_table(spark.table(table), table)
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({quoted(name)} {sql_type})")
 
 

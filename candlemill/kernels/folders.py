@@ -23,12 +23,18 @@ def list_folders(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[p
 
 
 def read_texts(paths: pa.Array, root_uri: str) -> pa.Array:
-    """The whole text of each file. Bytes that aren't UTF-8 become replacement characters."""
+    """The whole text of each file. Bytes that aren't UTF-8 become replacement characters.
+
+    A file that has vanished since it was listed reads as empty, so it is quarantined instead of blocking its batch.
+    """
     file_system, root = _open(root_uri)
 
     def read(path: str) -> str:
-        with file_system.open_input_file(root + path) as file:
-            return file.read().decode(errors="replace")
+        try:
+            with file_system.open_input_file(root + path) as file:
+                return file.read().decode(errors="replace")
+        except FileNotFoundError:
+            return ""
 
     return pa.array(map(read, paths.to_pylist()), pa.string())
 

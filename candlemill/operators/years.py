@@ -17,6 +17,11 @@ def partition_of(day: Column) -> Column:
     return F.greatest(F.year(day), F.lit(OLDEST_PARTITION))
 
 
+def refiled(rows: DataFrame) -> DataFrame:
+    """New or changed rows of any table, each in the folder of its date if the table has such folders."""
+    return rows.withColumn(YEAR_FOLDER, partition_of(F.col("trade_date"))) if YEAR_FOLDER in rows.columns else rows
+
+
 def in_period(bars: DataFrame, first: date | Column, last: date | Column = date.max) -> DataFrame:
     """The bars from one day to another, both included. Of a partitioned table, only their years are listed and read."""
     first, last = F.lit(first), F.lit(last)

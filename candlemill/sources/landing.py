@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from candlemill.kernels import folders
 from candlemill.sources.files import absolute_uri, path_exists
 from candlemill.sources.tables import frame_of, read_table
-from candlemill.workspace import materialise
+from candlemill.workspace import materialise, store
 
 # Folders with reports and backups.
 SKIPPED_FOLDERS = r"(?:\A|/)(?:validation_results|_[^/]*)/"
@@ -39,8 +39,11 @@ def read_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_listed(list_folder(spark, landing_dir), landing_dir)
 
 
-def list_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The stored listing of all ``.csv`` files outside report and backup folders, made level by level."""
+def list_folder(spark: SparkSession, landing_dir: str, scratch: str | None = None) -> DataFrame:
+    """The stored listing of all ``.csv`` files outside report and backup folders, made level by level.
+
+    A caller that lists again and again names a ``scratch`` folder of its own, in which each listing replaces the last.
+    """
     if not path_exists(spark, landing_dir):
         raise FileNotFoundError(f"There is no folder {landing_dir}.")
     list_folders = partial(folders.list_folders, root_uri=_arrow_uri(spark, landing_dir))
@@ -48,7 +51,7 @@ def list_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     while count := waiting.count():
         spread = waiting.repartition(min(count, spark.sparkContext.defaultParallelism), "path")
         level = spread.mapInArrow(list_folders, "path string, is_folder boolean, size bigint, landed_at timestamp")
-        levels.append(materialise(level))
+        levels.append(store(level, f"{scratch}/level-{len(levels)}") if scratch else materialise(level))
         waiting = levels[-1].where(F.col("is_folder") & ~F.concat("path", F.lit("/")).rlike(SKIPPED_FOLDERS))
     return reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.col("path").endswith(".csv")).drop("is_folder")
 

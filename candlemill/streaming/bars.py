@@ -162,7 +162,7 @@ def _stream_folder(stream: Stream, landing_dir: str, apply: Callable[[DataFrame,
     """
     spark, log = stream.workspace.spark, stream.path("arrivals")
     while True:
-        listing = landing.list_folder(spark, landing_dir)
+        listing = landing.list_folder(spark, landing_dir, stream.path("checkpoint", "listing"))
         if path_exists(spark, log):
             listing = listing.join(spark.read.schema(landing.LISTING_SCHEMA).parquet(log), "path", "left_anti")
         new = store(listing, stream.path("checkpoint", "new_files"))

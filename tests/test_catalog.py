@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from candlemill.catalog import advice, browse, tables, tuning
-from candlemill.catalog.publish import RETIRED_SUFFIX, Layout, TableCheckError, describe, replace_table
+from candlemill.catalog.publish import RETIRED_SUFFIX, Layout, TableCheckError, describe, replace_by_year, replace_table
 from candlemill.plans import admin, upkeep
 from candlemill.sources.files import FILE_FORMATS, read_foreign_csv
 from candlemill.sources.tables import read_table
@@ -232,6 +232,21 @@ def test_a_registered_input_stays_fresh_and_is_copied_before_an_insert(spark, tm
     assert registered("two", "D") == ["C", "NEW"]
 
 
+def test_inserted_and_redated_bars_land_in_the_folder_of_their_year(spark, workspace):
+    table, bar = workspace.table("bars"), spark.sql("SELECT 'A' AS ticker, DATE '2023-05-01' AS trade_date")
+    replace_by_year(bar, table)
+    tables.edit_rows(spark, table, tables.update({"trade_date": F.lit("2024-05-01")}, F.lit(True)))
+    tables.insert_rows(bar, table)
+    assert_same_rows(spark.table(table).select(F.year("trade_date"), "year_folder"), [(2023, 2023), (2024, 2024)])
+
+
+def test_a_column_added_to_an_input_table_stays(spark, sample_dir, workspace):
+    [table] = tables.register_inputs(workspace, sample_dir, "master_tickers")
+    tables.add_column(spark, table, "note", "string")
+    tables.register_inputs(workspace, sample_dir, "master_tickers")
+    assert spark.table(table).columns == ["ticker", "note"]
+
+
 def test_not_null_outlives_rewrites_and_holds_for_every_kind_of_write(spark, rows, workspace):
     table, complete = workspace.table("items"), [ROWS[0], ROWS[2]]
     tables.create_table(spark, table, {"id": "bigint", "the name": "string not null"})

@@ -6,6 +6,7 @@ import json
 import re
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,12 @@ def test_a_folder_is_read_with_odd_names_and_empty_files(spark, landing_dir):
         read_folder(spark, f"{landing_dir}/nowhere")
 
 
+def test_a_file_that_vanishes_after_its_listing_reads_as_empty(spark, landing_dir):
+    files = read_folder(spark, landing_dir)
+    Path(landing_dir, "node-02/BAD.csv").unlink()
+    assert files.where("file_path = 'landing/node-02/BAD.csv'").first().csv_text == ""
+
+
 def test_table_folder_and_stream_load_and_quarantine_the_same_files(spark, tmp_path):
     loaded = {"n/AAA.csv": "AAA", "n/.DJI.csv": ".DJI", "n/_X.csv": "_X", ".old/B.csv": "B", "a=b/É.csv": "É"}
     files = {name: f"{HEADER}\n2025-01-02,1,2,1,2,10,0,0,{ticker}\n" for name, ticker in loaded.items()}
@@ -98,6 +105,21 @@ def test_a_folder_is_streamed_file_by_file(spark, data_dir, landing_dir, workspa
     assert_same_rows(ingest(), [("FLAT", 4), ("^A+B %41", 1)])
 
 
+def test_a_running_folder_stream_takes_files_that_land_while_it_waits(spark, landing_dir, workspace, monkeypatch):
+    late = Path(landing_dir, "node-03", ".LATE.csv")
+
+    def land_a_file_then_stop(_):
+        if late.exists():
+            raise InterruptedError
+        late.parent.mkdir()
+        late.write_text(FILES["node-02/FLAT.csv"])
+
+    monkeypatch.setattr("candlemill.streaming.bars.time", SimpleNamespace(sleep=land_a_file_then_stop))
+    with pytest.raises(InterruptedError):
+        bar_files_stream_ingest(spark, "unused", workspace, landing_dir=landing_dir, pace=Pace(every_seconds=1))
+    assert spark.read.parquet(workspace.path("streams", "bar_files", "bronze")).count() == 5
+
+
 def test_the_reject_log_keeps_every_run(spark, data_dir, landing_dir, workspace):
     for _ in range(2):
         bronze.bar_files_load_report(spark, data_dir, workspace, landing_dir=landing_dir)

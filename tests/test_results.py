@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from candlemill.jobs import all_jobs, expected_sql
-from candlemill.sources.tables import SCHEMAS
+from candlemill.sources.tables import SCHEMAS, table_path
 from tests.compare import assert_same_rows, assert_same_table, run_duckdb
 from tests.made_up import add_rows
 
@@ -56,6 +57,14 @@ def test_job_makes_up_no_rows(results, name, tables):
     assert results[name, tables].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+def test_the_daily_collection_agrees_with_sql_over_the_symbols_that_it_scraped(spark, larger_sample_dir, tmp_path):
+    for table in ("bar_files", "instruments", "master_tickers"):
+        os.symlink(table_path(larger_sample_dir, table), table_path(str(tmp_path), table))
+    scraped = JOBS["watchlist_scrape"](spark, larger_sample_dir).select("symbol", "list_type").collect()
+    expected = run_duckdb(expected_sql("country_group_log_returns"), add_rows(tmp_path, "watch_lists", scraped))
+    assert_same_table(JOBS["country_prices_full_run"](spark, larger_sample_dir), expected)
+
+
 @pytest.mark.parametrize("other", [[("a", 1.001)], [("a", None)], [("A", 1.0)], [("a", 1.0)] * 2, []])
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
