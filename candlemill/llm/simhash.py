@@ -15,7 +15,7 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -126,11 +126,12 @@ def drop_near_duplicates(
     return keyed_rows(docs).dropDuplicates(["document"]).join(kept, "document").select("row.*")
 
 
-def fingerprint_links(fingerprints: DataFrame, ring: Ring, block_size: int = BLOCK_FINGERPRINTS) -> DataFrame:
-    """Links (``node``, ``smaller``) that connect distinct fingerprints just as all their close pairs would.
+def fingerprint_roots(fingerprints: DataFrame, ring: Ring, block_size: int = BLOCK_FINGERPRINTS) -> DataFrame:
+    """``fingerprint`` and ``root``, the smallest that close pairs lead to, for all distinct fingerprints but the roots.
 
-    A bucket beyond ``block_size`` is cut into blocks, and each pair of blocks is a tile that any task can take. Tasks
-    reduce the close pairs that they find to stars, so a dense group costs links in proportion to its members.
+    A bucket beyond ``block_size`` is cut into blocks, which are first searched each by itself. That already joins
+    nearly all of a dense group. Pairs within a bucket's largest component can then add nothing, so only the *strays*
+    outside it are compared with all of its blocks. The result is exact, but a dense group doesn't cost its square.
     """
     masks = F.lit(ring.key_masks()).cast("array<bigint>")
     keyed = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
@@ -138,37 +139,65 @@ def fingerprint_links(fingerprints: DataFrame, ring: Ring, block_size: int = BLO
     )
     # Sizes only choose the number of blocks, so an estimate will do.
     one_in = max(1, block_size // PROBES_PER_BLOCK)
-    large = materialise(
-        keyed.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") * one_in / block_size).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = join_stored(keyed, large, ["bucket"], "left").select(
-        "bucket",
-        "fingerprint",
-        F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    tiled = dealt.select(
-        "bucket",
-        "fingerprint",
-        (F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")).alias("tile"),
-    )
+    probes = keyed.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
+    large = materialise(_block_counts(probes, block_size / one_in, "blocks").where(F.col("blocks") > 1))
+    dealt = join_stored(keyed, large, ["bucket"], "left").withColumn("block", _block("blocks"))
+    links = _tile_links(dealt.withColumn("seeks", F.lit(True)), ["bucket", "block"], ring)
+    roots = component_roots(links).toDF("fingerprint", "root")
+    if large.isEmpty():
+        return roots
+    across = _stray_links(materialise(_with_roots(dealt.dropna(), roots)), ring, block_size)
+    return component_roots(across.union(roots)).toDF("fingerprint", "root")
+
+
+def _stray_links(members: DataFrame, ring: Ring, block_size: int) -> DataFrame:
+    """The links between the strays of large buckets and all their members, from tiles of one block of either."""
+    sizes = members.groupBy("bucket", "root").count()
+    largest = materialise(sizes.groupBy("bucket").agg(F.max_by("root", "count").alias("root")))
+    strays = materialise(join_stored(members, largest, ["bucket", "root"], "anti"))
+    counts = materialise(_block_counts(strays, block_size, "stray_blocks"))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    seekers = join_stored(strays, counts, ["bucket"]).withColumn("stray_block", _block("stray_blocks"))
+    sought = join_stored(members, counts, ["bucket"]).withColumn("stray_block", every("stray_blocks"))
+    tiled = seekers.withColumn("block", every("blocks")).withColumn("seeks", F.lit(True))
+    tiled = tiled.unionByName(sought.withColumn("seeks", F.lit(False)))
+    return _tile_links(tiled, ["bucket", "block", "stray_block"], ring)
+
+
+def _tile_links(tiled: DataFrame, tile: list[str], ring: Ring) -> DataFrame:
+    """Links (``node``, ``smaller``) that connect each fingerprint that ``seeks`` with all close ones in its tile."""
+    seekers, others = (F.collect_list(F.when(F.col("seeks") == side, F.col("fingerprint"))) for side in (True, False))
     # Nearly every tile has one member, so gathering before the shuffle would only cost a sort.
-    tiles = tiled.repartition("bucket", "tile").groupBy("bucket", "tile").agg(F.collect_list("fingerprint").alias("of"))
-    shared = tiles.where(F.size("of") > 1).select("of")
-    return shared.mapInArrow(partial(_link_tiles, ring=ring), "node bigint, smaller bigint")
+    return (
+        tiled.repartition(*tile)
+        .groupBy(*tile)
+        .agg(F.concat(seekers, others).alias("members"), F.size(seekers).alias("seekers"))
+        .where(F.size("members") > 1)
+        .drop(*tile)
+        .mapInArrow(partial(_link_tiles, ring=ring), "node bigint, smaller bigint")
+    )
+
+
+def _block_counts(rows: DataFrame, rows_per_block: float, name: str) -> DataFrame:
+    return rows.groupBy("bucket").agg(F.ceil(F.count("*") / rows_per_block).alias(name))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), blocks)
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return join_stored(rows, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``document``, ``fingerprint`` and ``root``, the fingerprint that stands for its group."""
     rows = materialise(with_fingerprints(docs.select(document_key(), "text"), shingle_words).drop("text"))
     distinct = materialise(rows.select("fingerprint").distinct())
-    links = fingerprint_links(distinct, Ring.sized_for(distinct.count(), max_distance))
-    rooted = join_stored(rows, component_roots(links).toDF("fingerprint", "root"), ["fingerprint"], "left")
-    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    return _with_roots(rows, fingerprint_roots(distinct, Ring.sized_for(distinct.count(), max_distance)))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -183,10 +212,11 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
+    """Check pairs by the chain and then in full, and reduce the close ones to stars."""
     for batch in batches:
-        sizes, members = batch["of"].value_lengths().to_numpy(), batch["of"].flatten().to_numpy()
-        following = np.arange(1, len(members) + 1)
-        partners = np.repeat(np.cumsum(sizes), sizes) - following
+        sizes, members = batch["members"].value_lengths().to_numpy(), batch["members"].flatten().to_numpy()
+        following, place = np.arange(1, len(members) + 1), ranges(0, sizes)
+        partners = (np.repeat(sizes, sizes) - place - 1) * (place < np.repeat(batch["seekers"].to_numpy(), sizes))
         for some in slices_by_size(partners, PAIRS_AT_ONCE):
             left, right = np.repeat(members[some], partners[some]), members[ranges(following[some], partners[some])]
             viable = ring.has_viable_chain(left ^ right)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from candlemill.llm.components import component_roots
-from candlemill.llm.simhash import Ring, drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from candlemill.llm.simhash import Ring, drop_near_duplicates, fingerprint_roots, near_duplicate_groups
 from candlemill.operators import joins
 from tests.llm.samples import odd_rows, prose, table, words
 
@@ -73,13 +73,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     )
 
 
-def test_a_dense_group_is_cut_into_tiles_without_losing_a_link(spark):
+@pytest.mark.parametrize("block_size", [3, 64])
+def test_a_dense_group_is_cut_into_blocks_without_losing_a_link(spark, block_size):
     dice = random.Random(0)
     near = {-(2**62) ^ sum(1 << bit for bit in dice.sample(range(30), dice.randint(0, 8))) for _ in range(700)}
-    links = fingerprint_links(table(spark, zip(near), "fingerprint bigint"), Ring.sized_for(700, 4), block_size=64)
+    roots = fingerprint_roots(table(spark, zip(near), "fingerprint bigint"), Ring.sized_for(700, 4), block_size)
     expected = {one: min(group) for one, group in groups_by_all_pairs(near).items() if one != min(group)}
-    assert dict(component_roots(links).collect()) == expected
-    assert links.count() < 30 * len(near)
+    assert dict(roots.collect()) == expected
 
 
 def test_components_of_a_long_shuffled_path_without_broadcasts(spark, monkeypatch, configure):
