@@ -18,7 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from candlemill.llm.arrays import offsets_of, ranges
 
-# Logits are kept within this range, which spares every softmax a search for its maximum.
+# Attention scores and logits are kept within these ranges, which spares every softmax a search for its maximum.
+SCORE_LIMIT = 30.0
 LOGIT_LIMIT = 70.0
 SCORING_BATCH_TOKENS = 2**13
 ADAM_DECAYS = 0.9, 0.99
@@ -164,7 +165,7 @@ class AttentionModel:
         query = (own @ parts.query).reshape(-1, scored, width)
         distances = self._distances()[-scored:]
         attention = query @ keys
-        np.exp(attention.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=attention), out=attention)
+        np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
         attention *= np.exp(parts.distance[distances]) * (distances >= 0)
         if foreign is not None:
             attention[foreign > 0] *= np.arange(window) >= foreign[foreign > 0, None, None]
