@@ -15,6 +15,9 @@ BAR_KEY = ("ticker", "trade_date")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = (*PRICES, "volume", "dividends", "stock_splits")
 
+# The windows of all indicators hold about a kilobyte for each bar.
+BARS_PER_TASK = 300_000
+
 
 def has_usable_close() -> Column:
     """Whether the close is finite and above zero."""
@@ -46,6 +49,25 @@ def clean_bars(feed: DataFrame, position: str = "bar_id") -> DataFrame:
     return keep_first(feed.where(has_usable_close()), BAR_KEY, position).drop(position)
 
 
+def series_tasks(bars: DataFrame) -> int:
+    """How many tasks the windows over these stored bars need, as a multiple of the number of cores.
+
+    Adaptive execution goes by compressed bytes. A bar takes some thirty times as much in the sorts that windows
+    need, so the tasks that it would choose hold gigabytes.
+    """
+    cores = bars.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(bars.count() / (cores * BARS_PER_TASK)))
+
+
+def clean_series(feed: DataFrame, tasks: int) -> DataFrame:
+    """:func:`clean_bars`, dealt to so many tasks by ticker. Windows by ticker then need no shuffle of their own.
+
+    The feed is first dealt out by ticker and day, which spreads a hot ticker. Merging repeats in the scan instead
+    would hold every bar of a split in memory, and a split of Parquet has millions.
+    """
+    return clean_bars(feed.repartition(tasks, *BAR_KEY)).repartition(tasks, "ticker")
+
+
 def year_with_bar_before(feed: DataFrame, year: int, values: Sequence[str] = ("close_price",)) -> DataFrame:
     """The clean bars of a year plus each ticker's last earlier bar, against which its first change is measured.
 

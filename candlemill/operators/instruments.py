@@ -49,18 +49,22 @@ def among_stored(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return only_tickers(rows, tickers) if len(some) > LONGEST_PUSHED_LIST else rows.where(F.col("ticker").isin(some))
 
 
-def with_sector(rows: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the ticker's ``sector``: the smallest if it is listed under several, null if under none."""
-    return _with_detail(rows, instruments, F.min("sector").alias("sector"))
+def with_sector(rows: DataFrame, instruments: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add the ticker's ``sector``: the smallest if it is listed under several, null if under none.
+
+    If the rows were dealt to a number of ``tasks`` by ticker, pass it, so that the join leaves them where they are.
+    """
+    return _with_detail(rows, instruments, F.min("sector").alias("sector"), tasks)
 
 
-def with_company_name(rows: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the ticker's ``company_name``, chosen like the sector."""
-    return _with_detail(rows, instruments, F.min("long_name").alias("company_name"))
+def with_company_name(rows: DataFrame, instruments: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add the ticker's ``company_name``, chosen and joined like the sector."""
+    return _with_detail(rows, instruments, F.min("long_name").alias("company_name"), tasks)
 
 
-def _with_detail(rows: DataFrame, instruments: DataFrame, detail: Column) -> DataFrame:
-    return rows.join(instruments.groupBy(F.col("symbol").alias("ticker")).agg(detail), "ticker", "left")
+def _with_detail(rows: DataFrame, instruments: DataFrame, detail: Column, tasks: int | None) -> DataFrame:
+    details = instruments.groupBy(F.col("symbol").alias("ticker")).agg(detail)
+    return rows.join(details.repartition(tasks, "ticker") if tasks else details, "ticker", "left")
 
 
 def merge_symbol_lists(master_tickers: DataFrame, watch_lists: DataFrame) -> DataFrame:

@@ -53,11 +53,12 @@ def silver_bars(
     instruments: DataFrame,
     sma_periods: Sequence[int] = SMA_PERIODS,
     ema_periods: Sequence[int] = EMA_PERIODS,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Bars with their sector, simple averages and five-pass exponential averages."""
+    """Bars with their sector, simple averages and five-pass exponential averages. ``tasks`` is for the sector join."""
     averaged = with_iterated_ema(with_sma(bars, sorted({*sma_periods, *ema_periods})), ema_periods, EMA_PASSES)
     averages = [f"sma_{period}" for period in sma_periods] + [f"ema_{period}" for period in ema_periods]
-    return with_sector(averaged, instruments).select(*BAR_KEY, *SILVER_VALUES, "sector", *averages)
+    return with_sector(averaged, instruments, tasks).select(*BAR_KEY, *SILVER_VALUES, "sector", *averages)
 
 
 def union_view_query(silver_table: str, archive_table: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_day
 from candlemill.operators import landed, quality, repair
+from candlemill.operators.bars import series_tasks
 from candlemill.operators.joins import broadcast_or_salted_join
 from candlemill.operators.quality import Expectations
 from candlemill.operators.silver import bars_from_bronze, records_per_ticker
@@ -42,7 +43,7 @@ def market_refresh_full_run(
     def publish_layers() -> DataFrame:
         rows = landed.bronze_rows(lines, landed.rejected_files(loads), *(["local_day"] if local_days else []))
         stored = bronze.publish_bronze(_repaired(rows, profile, expectations.flat_year), workspace)
-        return _publish_upper_layers(bars_from_bronze(stored, local_days), data_dir, workspace)
+        return _publish_upper_layers(bars_from_bronze(stored, local_days), data_dir, workspace, series_tasks(stored))
 
     gold, *_ = run_together(
         spark,
@@ -54,9 +55,10 @@ def market_refresh_full_run(
     return gold
 
 
-def _publish_upper_layers(bars: DataFrame, data_dir: str, workspace: Workspace) -> DataFrame:
+def _publish_upper_layers(bars: DataFrame, data_dir: str, workspace: Workspace, tasks: int) -> DataFrame:
     """Replace silver, the union view and gold, each from the stored layer before it, and return gold."""
-    silver.publish_silver(bars, read_optional_table(workspace.spark, data_dir, "instruments"), workspace)
+    instruments = read_optional_table(workspace.spark, data_dir, "instruments")
+    silver.publish_silver(bars.repartition(tasks, "ticker"), instruments, workspace, tasks)
     view = silver.publish_union_view(workspace, data_dir)
     gold, _ = run_together(
         workspace.spark,

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.catalog.publish import publish, replace_by_year
 from candlemill.operators import indicators, signals
-from candlemill.operators.bars import BAR_KEY, clean_bars
+from candlemill.operators.bars import BAR_KEY, clean_bars, clean_series, series_tasks
 from candlemill.operators.extracts import export_size
 from candlemill.operators.instruments import with_company_name
 from candlemill.operators.silver import EMA_PASSES, EMA_PERIODS
@@ -35,9 +35,16 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(read_table(spark, data_dir, "daily_bars"))
 
 
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "daily_bars")
+    return clean_series(feed, series_tasks(feed))
+
+
 def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    measured = indicators.with_indicators(_bars(spark, data_dir))
-    named = with_company_name(measured, read_table(spark, data_dir, "instruments"))
+    feed = read_table(spark, data_dir, "daily_bars")
+    tasks = series_tasks(feed)
+    measured = indicators.with_indicators(clean_series(feed, tasks))
+    named = with_company_name(measured, read_table(spark, data_dir, "instruments"), tasks)
     return named.to(StructType.fromDDL(INDICATOR_SCHEMA))
 
 
@@ -57,7 +64,7 @@ def indicator_table(spark: SparkSession, data_dir: str, workspace: Workspace | N
 
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per ticker how many bars have enough history for the 20-bar average and for the RSI."""
-    return indicators.coverage(indicators.with_indicators(_bars(spark, data_dir)))
+    return indicators.coverage(indicators.with_indicators(_series(spark, data_dir)))
 
 
 def gold_trading_signals(
@@ -117,11 +124,11 @@ def signal_insights_full_run(
 
 def exact_ema(spark: SparkSession, data_dir: str, *, periods: Sequence[int] = EMA_PERIODS) -> DataFrame:
     """Compute fully recursive exponential averages over each ticker's whole history."""
-    return indicators.exact_emas(_bars(spark, data_dir), periods)
+    return indicators.exact_emas(_series(spark, data_dir), periods)
 
 
 def ema_pass_convergence(
     spark: SparkSession, data_dir: str, *, periods: Sequence[int] = EMA_PERIODS, passes: int = EMA_PASSES
 ) -> DataFrame:
     """Show pass by pass how far silver's iterated exponential average is from the fully recursive one."""
-    return indicators.pass_errors(_bars(spark, data_dir), periods, passes)
+    return indicators.pass_errors(_series(spark, data_dir), periods, passes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.catalog.publish import publish, quoted, recover_table, replace_by_year, replace_table
 from candlemill.functions.dates import utc_day
 from candlemill.operators import silver
-from candlemill.operators.bars import BAR_KEY, PRICES, clean_bars, newest_downloads
+from candlemill.operators.bars import BAR_KEY, PRICES, clean_bars, clean_series, newest_downloads, series_tasks
 from candlemill.operators.day_masks import bars_per_ticker, traded_days
 from candlemill.operators.instruments import with_sector
 from candlemill.operators.years import YEAR_FOLDER
@@ -19,7 +19,9 @@ from candlemill.sources.tables import read_optional_table, read_table, table_pat
 from candlemill.workspace import Workspace
 
 
-def publish_silver(bars: DataFrame, instruments: DataFrame, workspace: Workspace) -> DataFrame:
+def publish_silver(
+    bars: DataFrame, instruments: DataFrame, workspace: Workspace, tasks: int | None = None
+) -> DataFrame:
     """Replace ``silver_bars`` after checking its row count and dates, report on it, and return it as stored."""
     table = workspace.table("silver_bars")
     checks = {
@@ -27,7 +29,7 @@ def publish_silver(bars: DataFrame, instruments: DataFrame, workspace: Workspace
         "last_date": F.max("trade_date"),
         "rows_without_sector": F.count_if(F.col("sector").isNull()),
     }
-    figures = replace_by_year(silver.silver_bars(bars, instruments), table, checks)
+    figures = replace_by_year(silver.silver_bars(bars, instruments, tasks=tasks), table, checks)
     share = 100 * figures["rows_without_sector"] / figures["rows"] if figures["rows"] else None
     workspace.report("silver", **figures, without_sector_pct=share)
     return workspace.spark.table(table).drop(YEAR_FOLDER)
@@ -64,9 +66,9 @@ def silver_moving_averages(spark: SparkSession, data_dir: str, workspace: Worksp
 
     Prices matter more than their sectors, so without an instruments table the job goes on with null sectors.
     """
-    bars = clean_bars(read_table(spark, data_dir, "daily_bars"))
-    instruments = read_optional_table(spark, data_dir, "instruments")
-    return publish_silver(bars, instruments, workspace or Workspace.scratch(spark))
+    feed, instruments = read_table(spark, data_dir, "daily_bars"), read_optional_table(spark, data_dir, "instruments")
+    tasks = series_tasks(feed)
+    return publish_silver(clean_series(feed, tasks), instruments, workspace or Workspace.scratch(spark), tasks)
 
 
 def silver_union_view(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -62,11 +62,25 @@ def skewed(spark):
     return spark.range(0, 20_000, numPartitions=8).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 101)"))
 
 
+@pytest.fixture
+def many_tickers_dir(tmp_path, monkeypatch):
+    """A feed of 4,000 bars, of which a task should hold about 250."""
+    tickers = [f"T{number}" for number in range(800)]
+    monkeypatch.setattr("candlemill.operators.bars.BARS_PER_TASK", 250)
+    add_rows(tmp_path, "instruments", [(ticker, f"{ticker} Ltd", "Energy", "Japan") for ticker in tickers])
+    return add_rows(tmp_path, "daily_bars", feed_of(dict.fromkeys(tickers, [1, 2, 3, 4, 5])))
+
+
 def largest_task_share(frame) -> float:
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
+def most_rows_written_by_a_task(stored) -> int:
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    return stored.select(task.alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_splits_a_hot_key_and_loses_nothing(spark, configure, skewed, how):
     configure({**NO_BROADCAST, **MANY_TASKS})
@@ -164,6 +178,22 @@ def test_all_indicators_share_one_shuffle_after_cleaning(spark, sample_dir, plan
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["indicator_table", "silver_moving_averages"])
+def test_a_long_feed_is_averaged_in_more_tasks_not_larger_ones(spark, many_tickers_dir, name):
+    stored = all_jobs()[name](spark, many_tickers_dir)
+    assert stored.count() == 4000
+    assert most_rows_written_by_a_task(stored) < 400
+
+
+@pytest.mark.parametrize("name", ["indicator_table", "silver_moving_averages"])
+def test_bars_stay_in_their_tasks_through_a_join(spark, many_tickers_dir, configure, written_plans, name):
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "50"})
+    all_jobs()[name](spark, many_tickers_dir)
+    [plan] = [plan for plan in written_plans if "daily_bars.parquet" in plan]
+    assert set(re.findall(r"Exchange hashpartitioning\(ticker[^)]*, (\d+)\), REPARTITION", plan)) == {"16"}
+    assert plan[: plan.index("daily_bars.parquet")].count("Exchange") == 2
+
+
 def test_joining_sectors_to_silver_does_not_shuffle_bars_again(spark, sample_dir, configure, plan_of):
     configure(NO_BROADCAST)
     bars = clean_bars(read_table(spark, sample_dir, "daily_bars"))
