@@ -59,6 +59,11 @@ def series_tasks(bars: DataFrame) -> int:
     return cores * max(1, math.ceil(bars.count() / (cores * BARS_PER_TASK)))
 
 
+def by_ticker(bars: DataFrame) -> DataFrame:
+    """Stored clean bars, dealt by ticker to as many tasks as windows over them need."""
+    return bars.repartition(series_tasks(bars), "ticker")
+
+
 def clean_series(feed: DataFrame, tasks: int) -> DataFrame:
     """:func:`clean_bars`, dealt to so many tasks by ticker. Windows by ticker then need no shuffle of their own.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.catalog.publish import publish, replace_by_year
 from candlemill.operators import indicators, signals
-from candlemill.operators.bars import BAR_KEY, clean_bars, clean_series, series_tasks
+from candlemill.operators.bars import BAR_KEY, by_ticker, clean_bars, clean_series, series_tasks
 from candlemill.operators.extracts import export_size
 from candlemill.operators.instruments import with_company_name
 from candlemill.operators.silver import EMA_PASSES, EMA_PERIODS
@@ -72,7 +72,7 @@ def gold_trading_signals(
 ) -> DataFrame:
     """Build ``gold_signals``: each bar against its month's market extremes, with RSI and band signals."""
     recent = materialise(in_period(_indicators(spark, data_dir), since).select(*BAR_KEY, *signals.SIGNAL_INPUTS))
-    gold = signals.trading_signals(recent, signals.market_months(recent))
+    gold = signals.trading_signals(by_ticker(recent), signals.market_months(recent))
     return publish(gold, (workspace or Workspace.scratch(spark)).table("gold_signals"))
 
 
@@ -85,13 +85,13 @@ def gold_investment_growth(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, since: date = ANALYSIS_START
 ) -> DataFrame:
     """Build ``gold_investment_growth``: what one unit in each ticker became, with its volatility and drawdown."""
-    growth = _growth(in_period(_bars(spark, data_dir), since), read_table(spark, data_dir, "instruments"))
+    growth = _growth(in_period(_series(spark, data_dir), since), read_table(spark, data_dir, "instruments"))
     return publish(growth, (workspace or Workspace.scratch(spark)).table("gold_investment_growth"))
 
 
 def investment_growth_path(spark: SparkSession, data_dir: str, *, since: date = ANALYSIS_START) -> DataFrame:
     """Follow day by day the value of one unit invested in each ticker."""
-    return signals.growth_path(in_period(_bars(spark, data_dir), since)).drop("drawdown_pct")
+    return signals.growth_path(in_period(_series(spark, data_dir), since)).drop("drawdown_pct")
 
 
 def signal_insights_full_run(
@@ -110,8 +110,9 @@ def signal_insights_full_run(
     workspace = workspace or Workspace.scratch(spark)
     indicator_table(spark, data_dir, workspace)
     recent = in_period(spark.table(workspace.table("indicators")), since)
-    growth = _growth(recent, read_table(spark, data_dir, "instruments"))
-    signalled = signals.trading_signals(recent, signals.market_months(recent))
+    series = by_ticker(recent)
+    growth = _growth(series, read_table(spark, data_dir, "instruments"))
+    signalled = signals.trading_signals(series, signals.market_months(recent))
     gold, _ = run_together(
         spark,
         lambda: publish(signalled, workspace.table("gold_signals")),

@@ -194,6 +194,14 @@ def test_bars_stay_in_their_tasks_through_a_join(spark, many_tickers_dir, config
     assert plan[: plan.index("daily_bars.parquet")].count("Exchange") == 2
 
 
+def test_the_analysis_run_builds_every_table_in_small_tasks(spark, many_tickers_dir, workspace):
+    assert all_jobs()["signal_insights_full_run"](spark, many_tickers_dir, workspace).count() == 800
+    for name, rows in {"indicators": 4000, "gold_signals": 8000, "gold_investment_growth": 800}.items():
+        stored = spark.table(workspace.table(name))
+        assert stored.count() == rows
+        assert most_rows_written_by_a_task(stored) < rows / 10
+
+
 def test_joining_sectors_to_silver_does_not_shuffle_bars_again(spark, sample_dir, configure, plan_of):
     configure(NO_BROADCAST)
     bars = clean_bars(read_table(spark, sample_dir, "daily_bars"))
