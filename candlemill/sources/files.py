@@ -13,6 +13,9 @@ FILE_FORMATS = ("csv", "json", "parquet", "orc")
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A field may hold line breaks, so a CSV file can't be split: one task reads all of it.
+ROWS_PER_CSV_FILE = 200_000
+
 # By default Spark trims text, cuts times to milliseconds and escapes quotes in a way that other tools misread.
 WRITE_OPTIONS = {
     "csv": {
@@ -21,6 +24,7 @@ WRITE_OPTIONS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
+        "maxRecordsPerFile": str(ROWS_PER_CSV_FILE),
         # Where gzip is asked for: a tenth more bytes than the default level, for a fraction of the work.
         "zlib.compress.level": "BEST_SPEED",
     },

@@ -178,6 +178,15 @@ def test_csv_is_converted_once_and_then_pruned_by_year(spark, dirty_dir, workspa
     assert not tuning.pruning_report(spark, table, "ticker", "AAA")["skips_other_partitions"]
 
 
+def test_a_csv_table_that_one_task_wrote_is_read_by_several(spark, workspace):
+    table, rows = workspace.table("numbers"), spark.range(450_000, numPartitions=1).withColumn("text", F.lit("a\nb"))
+    replace_table(rows, table, Layout.plain("csv"))
+    tables.insert_rows(rows, table)
+    per_task = spark.table(table).where(F.col("text") == "a\nb").groupBy(F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 900_000 and most < 450_000
+
+
 def test_estimates_are_close_to_the_truth(spark, larger_sample_dir):
     advised = upkeep.bloom_filter_advice(spark, larger_sample_dir).collect()
     for row in advised:
